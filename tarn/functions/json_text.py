@@ -15,17 +15,17 @@ from pyspark.sql.types import StringType, StructField, StructType
 STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Tokens of the JSON grammar (RFC 8259). Possessive repeats keep matching linear on long texts.
-SPACE = r"[ \t\r\n]*+"
-STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
-NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
+_SPACE = r"[ \t\r\n]*+"
+_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
 
-_SCALAR = f'"({STRING_BODY})"|({NUMBER}|true|false)'
+_SCALAR = f'"({_STRING_BODY})"|({_NUMBER}|true|false)'
 _MARK = "|"
 
 
 def opens_with(text: Column, bracket: str) -> Column:
     """Whether ``bracket`` is the first character of ``text`` that is not white space."""
-    return text.rlike(rf"\A{SPACE}\{bracket}")
+    return text.rlike(rf"\A{_SPACE}\{bracket}")
 
 
 def end_marker(text: Column) -> Column:

@@ -85,12 +85,12 @@ def click_robot_scores(spark: SparkSession, data_dir: str, threshold: float = 0.
     click count once. Reports can leave out the users marked ``is_suspect``.
     """
     clicks = timed_clicks(read_dataset(spark, data_dir, "click_history"), "user_id")
-    minute = F.col("minute")
+    minute, site = F.col("minute"), F.when(F.isnotnull("site_id"), F.xxhash64("site_id"))
     users = (
-        clicks.select("user_id", "click_time", "event", "site_id")
+        clicks.select("user_id", "click_time", "event", site.alias("site"))
         .distinct()
         .groupBy("user_id", period_number("click_time", MINUTE).alias("minute"))
-        .agg(F.count("*").alias("clicks"), (F.min("site_id") < F.max("site_id")).alias("is_multi"))
+        .agg(F.count("*").alias("clicks"), (F.min("site") < F.max("site")).alias("is_multi"))
         .groupBy("user_id", F.floor(minute * MINUTE / DAY))
         .agg(
             F.sum("clicks").alias("clicks"),

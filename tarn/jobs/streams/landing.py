@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +11,8 @@ from tarn.filesystem import FileSystem
 from tarn.functions.times import Moment, instant
 from tarn.operators.relational import count_by, stack_labelled, union_all
 from tarn.plans.compaction import TARGET_FILE_BYTES
-from tarn.sources.datasets import dataset_path, read_dataset
+from tarn.sources.datasets import dataset_path, read_dataset, read_spread
+from tarn.sources.files import MIN_TASK_BYTES
 from tarn.sources.topics import BATCH_BYTES_PER_CORE, FileTopic
 from tarn.sources.trips import PICKUP, deliveries
 from tarn.streaming.ingest import ingest_clicks, rejects_table, tidy_up
@@ -61,7 +60,7 @@ def click_stream_restart(
     new. Runs 2 and 3 must show what one undisturbed run would.
     """
     warehouse = _without_clicks(warehouse or Warehouse(spark))
-    messages = read_dataset(spark, data_dir, "click_messages")
+    messages = read_spread(spark, data_dir, "click_messages")
     is_early = F.col("received_at") < instant(restart_at)
     topic = FileTopic(new_folder(spark, "topic"))
 
@@ -174,9 +173,9 @@ def _click_totals(clicks: DataFrame, *keys: str) -> DataFrame:
 def _replay_in_batches(spark: SparkSession, data_dir: str, n_batches: int) -> FileTopic:
     """The archived messages as a topic that yields ``n_batches`` or more, if it has as many."""
     path = dataset_path(data_dir, "click_messages")
-    n_splits = math.ceil(FileSystem(spark, path).size(path) / BATCH_BYTES_PER_CORE)
-    n_files = max(n_batches, n_splits)
-    files_per_batch = min(n_files // n_batches, spark.sparkContext.defaultParallelism)
+    n_bytes, cores = FileSystem(spark, path).size(path), spark.sparkContext.defaultParallelism
+    files_per_batch = max(1, min(cores, n_bytes // (n_batches * MIN_TASK_BYTES)))
+    n_files = max(n_batches * files_per_batch, n_bytes // BATCH_BYTES_PER_CORE)
     topic = FileTopic(new_folder(spark, "topic"), files_per_batch)
     topic.replay(FileTopic(path).read(spark).repartitionByRange(n_files, "msg_offset"))
     return topic

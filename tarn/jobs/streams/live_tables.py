@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarn.sources.click_messages import decode_clicks, valid_clicks
-from tarn.sources.datasets import read_dataset
+from tarn.sources.datasets import read_spread
 from tarn.sources.topics import FileTopic
 from tarn.streaming.aggregates import keep_distinct_clicks, keep_site_windows, keep_user_profiles
 from tarn.streaming.attribution import keep_attributions
@@ -67,7 +67,7 @@ def _replay(
 ) -> DataFrame:
     warehouse = warehouse or Warehouse(spark)
     warehouse.drop_table(name)
-    messages = read_dataset(spark, data_dir, "click_messages")
+    messages = read_spread(spark, data_dir, "click_messages")
     middle = messages.agg(F.zeroifnull(F.avg("msg_offset")).cast("long")).first()[0]
     topic = FileTopic(new_folder(spark, "topic"))
     for half in (F.col("msg_offset") <= middle, F.col("msg_offset") > middle):

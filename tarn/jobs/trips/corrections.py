@@ -10,6 +10,7 @@ from tarn.operators.joins import Lookup, lookup_join
 from tarn.operators.relational import first_per_key, last_per_key, preview, union_all
 from tarn.sources.datasets import dataset_path, read_dataset
 from tarn.sources.files import read_parquet
+from tarn.sources.schemas import TRIP
 from tarn.sources.trips import DROPOFF, METER_COLUMNS, PICKUP
 from tarn.tables import Table, Warehouse, by_value, migration
 from tarn.tables.changes import delete_keys, delete_rows, rewrite_matches, update_rows
@@ -109,7 +110,7 @@ def remove_repeated_trips(table: Table) -> DataFrame:
     Only a hash of each trip is shuffled at first. Whole rows are compared just where that hash
     occurs twice, so a collision costs time but never a trip.
     """
-    trips = table.read().withColumn("hash", F.xxhash64(*METER_COLUMNS))
+    trips = table.read().select(*TRIP.names, F.xxhash64(*METER_COLUMNS).alias("hash"))
     shared = trips.groupBy("hash").count().where(F.col("count") > 1).select("hash")
     suspects = lookup_join(trips, shared, ["hash"], "left_semi").drop("hash")
     kept = first_per_key(suspects, METER_COLUMNS, ["trip_id"]).withColumnsRenamed(

@@ -82,12 +82,16 @@ def trip_duration_model(
     always predicting the median, are saved as tables.
     """
     warehouse = warehouse or Warehouse(spark)
-    trips, features = read_dataset(spark, data_dir, "taxi_trips"), _duration_features()
+    trips = _known_at_pickup(read_dataset(spark, data_dir, "taxi_trips"))
     minutes = within(minutes_between(PICKUP, DROPOFF), MIN_MINUTES, MAX_MINUTES)
-    is_past = F.col("file_month") < learn_before
+    is_past, features = F.col("file_month") < learn_before, _duration_features()
     training = trips.where(is_past & minutes.isNotNull())
     # Delays multiply, and the mean of logarithms is near the median, which has the least error.
-    learned = fit_least_squares(training, features, F.log(minutes))
+    # Trips that look alike are fitted as one weighted row, which gives the same solution.
+    alike = training.groupBy("miles", "hour", "same_zone", "airport").agg(
+        F.avg(F.log(minutes)).alias("log_minutes"), F.count("*").alias("n_trips")
+    )
+    learned = fit_least_squares(checkpoint(alike), features, F.col("log_minutes"), F.col("n_trips"))
     model = LinearModel.load(learned.save(warehouse, "taxi.duration_model"))
     predicted = F.exp(clamp(model.score(features), math.log(MIN_MINUTES), math.log(MAX_MINUTES)))
 
@@ -128,17 +132,23 @@ def zone_demand_clusters(
     return labelled.select("pulocationid", "n_trips", "cluster")
 
 
+def _known_at_pickup(trips: DataFrame) -> DataFrame:
+    return trips.withColumns(
+        {
+            "miles": F.rint(within("trip_distance", 0.01, MAX_MILES) * 100) / 100,
+            "hour": hour_of_day(PICKUP),
+            "same_zone": is_true(F.col("pulocationid") == F.col("dolocationid")),
+            "airport": is_true(F.col("ratecodeid") == AIRPORT_RATE),
+        }
+    )
+
+
 def _duration_features() -> Features:
-    log_miles = F.log(within("trip_distance", 0.01, MAX_MILES))
-    is_unmeasured, known = log_miles.isNull(), F.zeroifnull(log_miles)
+    is_unmeasured, known = F.isnull("miles"), F.zeroifnull(F.log("miles"))
     features = {"log_miles": known, "log_miles_squared": known * known, "no_miles": is_unmeasured}
-    kinds = {
-        "same_zone": is_true(F.col("pulocationid") == F.col("dolocationid")),
-        "airport": is_true(F.col("ratecodeid") == AIRPORT_RATE),
-    }
-    for name, is_kind in kinds.items():
-        features[name] = is_kind
-        features[f"{name}_no_miles"] = is_kind & is_unmeasured
+    for kind in ("same_zone", "airport"):
+        features[kind] = F.col(kind)
+        features[f"{kind}_no_miles"] = F.col(kind) & is_unmeasured
     for hour in HOURS:
-        features[f"hour_{hour}"] = is_true(hour_of_day(PICKUP) == hour)
+        features[f"hour_{hour}"] = F.col("hour").eqNullSafe(hour)
     return features

@@ -18,7 +18,8 @@ from tarn.tables import Table, Warehouse
 Features = Mapping[str, Column]
 
 INTERCEPT = "(intercept)"
-RIDGE_PENALTY = 1e-4
+LEAST_SQUARES_PENALTY = 1e-4
+LOGISTIC_PENALTY = 0.02
 
 
 @dataclass(frozen=True)
@@ -49,14 +50,18 @@ class LinearModel:
         return cls(dict(table.read().collect()))
 
 
-def fit_least_squares(rows: DataFrame, features: Features, label: Column) -> LinearModel:
-    """Fit a lightly penalised regression from the normal equations, in one pass."""
-    return _fit(LinearRegression(solver="normal", regParam=RIDGE_PENALTY), rows, features, label)
+def fit_least_squares(
+    rows: DataFrame, features: Features, label: Column, weight: Column
+) -> LinearModel:
+    """Fit a lightly penalised, weighted regression from the normal equations."""
+    estimator = LinearRegression(solver="normal", regParam=LEAST_SQUARES_PENALTY)
+    return _fit(estimator, rows, features, label, weight)
 
 
 def fit_logistic(rows: DataFrame, features: Features, label: Column) -> LinearModel:
     """Fit the log-odds of a boolean label."""
-    return _fit(LogisticRegression(regParam=0.02, maxIter=30, tol=1e-4), rows, features, label)
+    estimator = LogisticRegression(regParam=LOGISTIC_PENALTY, maxIter=30, tol=1e-4)
+    return _fit(estimator, rows, features, label, F.lit(1))
 
 
 def _fit(
@@ -64,11 +69,12 @@ def _fit(
     rows: DataFrame,
     features: Features,
     label: Column,
+    weight: Column,
 ) -> LinearModel:
     if rows.isEmpty():
         return LinearModel({})
     vector = array_to_vector(F.array([value.cast("double") for value in features.values()]))
-    examples = rows.select(vector.alias("features"), label.cast("double").alias("label"))
-    fitted = estimator.fit(examples)
+    examples = rows.select(vector, label.cast("double"), weight).toDF("features", "label", "weight")
+    fitted = estimator.setWeightCol("weight").fit(examples)
     weights = zip(features, fitted.coefficients.toArray().tolist())
     return LinearModel({INTERCEPT: fitted.intercept, **dict(weights)})

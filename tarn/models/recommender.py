@@ -68,9 +68,9 @@ class Recommender:
             .select("user_id", "url", "affinity")
         )
         scores = (
-            related.union(fallback.select("user_id", "url", F.lit(0.0)))
+            related.union(fallback.select("user_id", "url", F.lit(0)))
             .groupBy("user_id", "url")
-            .agg(F.round(F.sum("affinity") * 1e9).alias("score"))
+            .agg(F.sum("affinity").alias("score"))
         )
         candidates = self._pages.join(self._unseen(scores))
         best = top_k(candidates, ["user_id"], [F.desc("score"), "rank"], k)
@@ -96,5 +96,6 @@ class Recommender:
         links = checkpoint(count_by(pairs.select(both_ways), "source", "url", name="n_links"))
         totals = links.groupBy("source").agg(F.sum("n_links").alias("total"))
         closest = top_k(self._pages.join(links), ["source"], [F.desc("n_links"), "rank"], NEIGHBOURS)
-        affinity = (F.col("n_links") / (F.col("total") + SHRINKAGE)).alias("affinity")
-        return closest.join(totals, "source").select("source", "url", affinity)
+        # Whole billionths add up alike in any order, so ties are broken alike on every run.
+        affinity = F.ceil(1e9 * F.col("n_links") / (F.col("total") + SHRINKAGE))
+        return closest.join(totals, "source").select("source", "url", affinity.alias("affinity"))

@@ -20,9 +20,11 @@ MIN_SUPPORT = 3
 # A place with more different words than this holds a value and not a choice of wordings.
 MAX_WORDINGS = 8
 
-_UUID = r"\b[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\b"
-_HEXADECIMAL = r"\b(?:0x[0-9a-fA-F]++|(?=[a-fA-F]*+[0-9])[0-9a-fA-F]{8,}+)\b"
+_HEX = "[0-9a-fA-F]"
+_ID = rf"{_HEX}{{8}}(?:-{_HEX}{{4}}){{3}}-{_HEX}{{12}}|0x{_HEX}++|(?=[a-fA-F]*+[0-9]){_HEX}{{8,}}+"
 _NUMBER = r"[0-9]++(?:\.[0-9]++)*+"
+# The look-aheads let most places fail on one character, before the costlier tests.
+_VALUE = rf"(?={_HEX})(?:(?=0x|{_HEX}{{8}})\b(?:{_ID})\b|{_NUMBER})"
 _WILDCARD_RUN = r"(?<!\S)<\*>(?: <\*>(?!\S))++"
 
 
@@ -51,8 +53,8 @@ def assign_templates(logs: DataFrame, column: str, learned: DataFrame) -> DataFr
 
 
 def _shape(column: str) -> Column:
-    masked = F.regexp_replace(column, f"{_UUID}|{_HEXADECIMAL}|{_NUMBER}", WILDCARD)
-    return F.trim(F.regexp_replace(masked, r"\s{2,}+|[^\S ]", " "))
+    masked = F.regexp_replace(column, _VALUE, WILDCARD)
+    return F.trim(F.regexp_replace(masked, r"\s+", " "))
 
 
 def _variable_words(shapes: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.operators.joins import lookup_join
+from tarn.operators.joins import Lookup
 from tarn.session import session_settings
-from tarn.workspace import checkpoint, checkpoint_measured, store
+from tarn.workspace import checkpoint, store
 
 BATCH_ROWS_SETTING = "spark.tarn.chainBatchRows"
 DEFAULT_BATCH_ROWS = 250_000
@@ -39,33 +40,32 @@ def follow_links(links: DataFrame, amounts: Sequence[str], locality: Sequence[st
     )
     shortened = _skip_inner_links(ordered)
     entered = shortened.select(F.col("target").alias("node")).distinct()
-    entries, found = checkpoint_measured(shortened.join(entered, "node"), n=F.count("*"))
-    if found["n"] == 0:
-        return shortened
-    return _jump(shortened, _double_until_done(entries, amounts), amounts).drop("moved")
-
-
-def _double_until_done(links: DataFrame, amounts: Sequence[str]) -> DataFrame:
-    while True:
-        for _ in range(_STEPS_PER_STORE):
-            jumped, moves = checkpoint_measured(_jump(links, links, amounts), n=F.count_if("moved"))
-            links = jumped.drop("moved")
-            if moves["n"] == 0:
-                return links
-        links = store(links, "chain-entries")
-
-
-def _jump(links: DataFrame, onward: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    entries = _resolve(shortened.join(entered, "node").hint("rebalance"), amounts)
+    return _jump(shortened, entries, amounts)
+
+
+def _resolve(links: DataFrame, amounts: Sequence[str]) -> Lookup:
+    """Double the reach of links until no target is a node. Returns them ready to jump along."""
+    for step in count(1):
+        links = _skip_inner_links(links)
+        onward = Lookup(
+            links.toDF("target", *[f"next_{name}" for name in ("target", *amounts)]), ["target"]
+        )
+        if onward.n_rows == 0 or onward.join(links, "left_semi").isEmpty():
+            return onward
+        if 2 ** (step - 1) > onward.n_rows:
+            raise ValueError("the links form a cycle")
+        links = _jump(links, onward, amounts)
+        if step % _STEPS_PER_STORE == 0:
+            links = store(links, "chain-entries")
+
+
+def _jump(links: DataFrame, onward: Lookup, amounts: Sequence[str]) -> DataFrame:
     """Extend each link by the ``onward`` link of its target, if there is one."""
-    next_links = onward.select(
-        F.col("node").alias("target"),
-        *[F.col(name).alias(f"next_{name}") for name in ("target", *amounts)],
-    )
-    return lookup_join(links, next_links, ["target"], "left").select(
+    return onward.join(links, "left").select(
         "node",
         F.coalesce("next_target", "target").alias("target"),
         *[(F.col(name) + F.zeroifnull(f"next_{name}")).alias(name) for name in amounts],
-        F.col("next_target").isNotNull().alias("moved"),
     )
 
 

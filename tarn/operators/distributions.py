@@ -54,7 +54,7 @@ def count_in_periods(
     the two readings are subtracted, so the work is linear however much the periods overlap.
     Period ends must be whole milliseconds, which leaves at most 3.6 million rows per hour block.
     """
-    ends = periods.select(
+    ends = checkpoint(periods).select(
         "*",
         F.stack(F.lit(2), F.unix_millis(start), F.lit(-1), F.unix_millis(end), F.lit(1)).alias(
             "_millis", "_sign"

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tarn.operators.chains import follow_links
 from tarn.operators.joins import Lookup, lookup_join
 from tarn.operators.relational import union_all
-from tarn.workspace import checkpoint, checkpoint_measured, store
+from tarn.workspace import checkpoint, store
 
 DAMPING = 0.85
-RANK_TOLERANCE = 1e-10
+RANK_TOLERANCE = 1e-8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -46,30 +46,36 @@ def page_rank(
     """The ``score`` of each distinct ``node``, given links ``(source, target, weight)``.
 
     The walk follows a link, chosen by weight, with probability ``damping``. Otherwise, or if
-    there is none, it jumps to any node. Steps repeat until the scores change by less than
-    ``tolerance`` in all. A step is one pass over the links, which measures on its way both that
-    change and the share of the walk that is left to jump.
+    there is none, it jumps to any node. Steps repeat until no score changes by ``tolerance`` of
+    itself. A step is one pass over the links, which measures on its way both that change and the
+    share of the walk that is left to jump.
     """
-    node, inflow, old_inflow = F.col("node"), F.col("inflow"), F.col("old_inflow")
-    links = checkpoint(links.withColumnRenamed("source", "node"))
-    outflow = links.groupBy(node).agg(F.sum("weight").alias("outflow"))
-    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
-    links = checkpoint(lookup_join(links, outflow, ["node"]).select(node, "target", share))
+    numbered = Lookup(nodes.withColumn("id", F.monotonically_increasing_id()), ["node"])
+    shares = _link_shares(numbered, links, damping)
+    n_nodes, inflow, old_inflow = max(numbered.n_rows, 1), F.col("inflow"), F.col("old_inflow")
+    change = F.max(F.abs(inflow - old_inflow) / (inflow + (1 - damping) / n_nodes))
+    totals = [F.sum(inflow).alias("inflow"), F.sum(old_inflow).alias("old_inflow")]
+
+    ranks, jump = Lookup(numbered.rows.select("id", F.lit(0.0).alias("inflow")), ["id"]), 1 / n_nodes
+    while True:
+        scored = ranks.with_column("score", inflow + jump).join(shares)
+        flows = scored.select("target", F.col("share") * F.col("score"), F.lit(0.0))
+        before = ranks.rows.select("id", F.lit(0.0).alias("inflow"), inflow.alias("old_inflow"))
+        stepped = before.union(flows).groupBy("id").agg(*totals)
+        ranks = Lookup(stepped, ["id"], followed=F.sum(inflow), change=change)
+        jump = (1 - (ranks.metrics["followed"] or 0.0)) / n_nodes
+        if (ranks.metrics["change"] or 0.0) < tolerance:
+            break
+    return numbered.rows.join(ranks.rows, "id").select("node", (inflow + jump).alias("score"))
 
-    ranks = Lookup(nodes.select(node, F.lit(0.0).alias("inflow")), ["node"])
-    n_nodes = max(ranks.n_rows, 1)
-    jump, change = 1.0 / n_nodes, float("inf")
-    while change >= tolerance:
-        flows = ranks.join(links).select("target", F.col("share") * (inflow + jump), F.lit(0.0))
-        stepped = (
-            ranks.rows.select(node, F.lit(0.0).alias("inflow"), inflow.alias("old_inflow"))
-            .union(flows)
-            .groupBy(node)
-            .agg(F.sum(inflow).alias("inflow"), F.sum(old_inflow).alias("old_inflow"))
-        )
-        ranks = Lookup(
-            stepped, ["node"], followed=F.sum(inflow), change=F.sum(F.abs(inflow - old_inflow))
-        )
-        jump = (1.0 - (ranks.metrics["followed"] or 0.0)) / n_nodes
-        change = ranks.metrics["change"] or 0.0
-    return ranks.rows.select(node, (inflow + jump).alias("score"))
+
+def _link_shares(numbered: Lookup, links: DataFrame, damping: float) -> DataFrame:
+    """Links between node numbers, each with the share of its source's score that it carries."""
+    for end in ("source", "target"):
+        joined = numbered.join(links.withColumnRenamed(end, "node"))
+        links = joined.drop("node").withColumnRenamed("id", end)
+    # With a target's links in one task, a step adds them up before its shuffle.
+    links = checkpoint(links.withColumnRenamed("source", "id").hint("rebalance", "target"))
+    outflow = links.groupBy("id").agg(F.sum("weight").alias("outflow"))
+    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
+    return checkpoint(lookup_join(links, outflow, ["id"]).select("id", "target", share))

@@ -39,9 +39,9 @@ def number_subtrees(
     sums = follow_links(checkpoint(_link_steps(steps, locality)), ["weight", "depth"], locality)
     leaves = F.col("node").startswith("<")
     ranges = sums.groupBy(
-        F.substr("node", F.lit(2)).cast(nodes.schema[node_id].dataType).alias(node_id)
+        F.substr("node", F.lit(2)).cast(nodes.schema[node_id].dataType).alias(node_id),
+        F.col("target").alias("tree"),
     ).agg(
-        F.max("target").alias("tree"),
         F.max("depth").alias("depth"),
         F.max(F.when(~leaves, F.col("weight"))).alias("lo"),
         F.max(F.when(leaves, F.col("weight"))).alias("hi"),

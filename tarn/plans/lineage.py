@@ -50,12 +50,12 @@ def with_published_age(commits: DataFrame, moves: DataFrame) -> DataFrame:
     """
     numbered = number_commits(commits.drop("summary"), F.lit(1))
     heads = numbered.join(main_heads(moves), ["table_name", "snapshot_id"]).select(
-        "table_name", F.col("lo").alias("head_at"), F.col("depth").alias("head_depth")
+        "table_name", "tree", F.col("lo").alias("head_at"), F.col("depth").alias("head_depth")
     )
     is_ancestor = is_true((F.col("lo") <= F.col("head_at")) & (F.col("head_at") < F.col("hi")))
     age = F.when(is_ancestor, F.col("head_depth") - F.col("depth"))
     return (
-        lookup_join(numbered, heads, ["table_name"], "left")
+        lookup_join(numbered, heads, ["table_name", "tree"], "left")
         .withColumn("age", age)
         .drop("tree", "lo", "hi", "head_at")
     )

@@ -8,23 +8,25 @@ Integer fields take numbers, cut toward zero, or strings of digits, within 32 bi
 from __future__ import annotations
 
 import operator
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions import json_text
-from tarn.functions.json_text import SPACE, STRING_BODY, token_literal, token_string
+from tarn.functions.evaluation import computed_once, let
+from tarn.functions.json_text import token_literal, token_string
 from tarn.sources.schemas import CLICK, INT, MESSAGE, TEXT
 
-_TEXT_FIELDS = [field.name for field in CLICK if field.dataType == TEXT]
-_INT_FIELDS = [field.name for field in CLICK if field.dataType == INT]
-
-# What producers normally send: known keys, strings for text and short whole numbers for integers.
-_TEXT_MEMBER = f'"(?:{"|".join(_TEXT_FIELDS)})"{SPACE}:{SPACE}(?:"{STRING_BODY}"|null)'
-_INT_MEMBER = f'"(?:{"|".join(_INT_FIELDS)})"{SPACE}:{SPACE}(?:-?[1-9][0-9]{{0,8}}|0|null)'
-_MEMBER = f"{SPACE}(?:{_TEXT_MEMBER}|{_INT_MEMBER}){SPACE}"
-_PLAIN_CLICK = rf"\A{SPACE}\{{{_MEMBER}(?:,{_MEMBER})*+\}}{SPACE}\z"
+# A plain message is what producers normally send: known keys in any order, with strings of
+# printable ASCII that need no escapes, short whole numbers or nulls. The pattern has a group per
+# field and one for the closing brace. Any other message matches with all groups empty.
+_PLAIN_VALUES = {TEXT: r'"[ !#-\[\]-~]*"', INT: "-?[1-9][0-9]{0,8}|0"}
+_PLAIN_MEMBER = "|".join(f'{f.name}": *({_PLAIN_VALUES[f.dataType]}|null)' for f in CLICK)
+_PLAIN_MEMBERS = rf'(?:"(?:{_PLAIN_MEMBER})(?:, *(?=")|(?=\}}))){{1,{len(CLICK)}}}'
+_PLAIN_MESSAGE = rf"(?s)\A(?:\{{{_PLAIN_MEMBERS}(\}})\z|.*)"
+_GROUPS = "\t".join(f"${group}" for group in range(1, len(CLICK) + 2))
 
 
 def encode_clicks(clicks: DataFrame) -> DataFrame:
@@ -39,39 +41,18 @@ def decode_clicks(messages: DataFrame) -> DataFrame:
     """Add the seven click fields to each message, and a ``reason`` that is null if it is valid.
 
     The reasons, in the order in which they are tried, are ``empty``, ``not_json``,
-    ``not_object``, ``unknown_key`` and ``bad_value``. A plain message costs one pattern match
-    and one parse; only the others pay for the checks that find a reason.
+    ``not_object``, ``unknown_key`` and ``bad_value``. One pattern match both checks a plain
+    message and takes it apart; only the others go through the JSON parser.
     """
-    raw = F.col("msg_value").cast("string")
-    text, is_plain, odd = F.col("_text"), F.col("_is_plain"), F.col("_odd_text")
-    parsed = (
-        messages.withColumn("_text", F.try_validate_utf8(raw))
-        .withColumn("_is_plain", text.rlike(_PLAIN_CLICK))
-        .withColumns(
-            {
-                "_plain": F.when(is_plain, F.from_json(text, CLICK, json_text.STRICT_OPTIONS)),
-                "_odd_text": F.when(~is_plain & json_text.is_one_value(text), text),
-            }
-        )
-        .withColumn("_tokens", json_text.member_tokens(odd, CLICK.names))
-        .withColumn("_click", F.coalesce("_plain", _coerce_fields(F.col("_tokens"))))
-    )
-    lost_values = [
-        F.col("_tokens")[name].isNotNull() & F.col("_click")[name].isNull() for name in CLICK.names
-    ]
-    unknown_keys = F.array_except(F.json_object_keys(odd), F.lit(CLICK.names))
-    reason = (
-        F.when(is_plain, F.lit(None))
-        .when(F.zeroifnull(F.length("msg_value")) == 0, "empty")
-        .when(odd.isNull(), "not_json")
-        .when(~json_text.opens_with(odd, "{"), "not_object")
-        .when(F.size(unknown_keys) > 0, "unknown_key")
-        .when(reduce(operator.or_, lost_values), "bad_value")
-    )
-    fields = [F.col("_click")[name].alias(name) for name in CLICK.names]
-    # Filters are not pushed through a generator, so a filter on the result cannot parse again.
-    return parsed.select(
-        *messages.columns, F.inline(F.array(F.struct(*fields, reason.alias("reason"))))
+    value, groups = F.col("msg_value"), F.col("_groups")
+    matched = F.split(F.regexp_replace(value.cast("string"), _PLAIN_MESSAGE, _GROUPS), "\t")
+    is_plain = F.get(groups, len(CLICK)) == "}"
+    decoded = F.when(is_plain, _decode_plain(groups)).otherwise(_decode_any(value))
+    return (
+        messages.withColumn("_groups", matched)
+        .withColumn("_click", decoded)
+        .withColumn("_click", computed_once(F.col("_click")))
+        .select(*messages.columns, "_click.*")
     )
 
 
@@ -85,9 +66,45 @@ def rejected_messages(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull()).select(*MESSAGE.names, "reason")
 
 
-def _coerce_fields(tokens: Column) -> Column:
+def without_valid_payloads(decoded: DataFrame) -> DataFrame:
+    """Blank the raw bytes that only the quarantine needs, before decoded messages are kept."""
+    is_invalid = F.col("reason").isNotNull()
+    return decoded.withColumns({c: F.when(is_invalid, F.col(c)) for c in ("msg_key", "msg_value")})
+
+
+def _decode_plain(groups: Column) -> Column:
+    def read(token: Column, is_text: bool) -> Column:
+        known = F.when((token != "") & (token != "null"), token)
+        return F.btrim(known, F.lit('"')) if is_text else known.try_cast("int")
+
+    fields = [read(F.get(groups, i), field.dataType == TEXT) for i, field in enumerate(CLICK)]
+    return _outcome(fields, F.lit(None))
+
+
+def _decode_any(value: Column) -> Column:
+    text = F.try_validate_utf8(value.cast("string"))
+    unknown_keys = F.array_except(F.json_object_keys(text), F.lit(CLICK.names))
+    fault = (
+        F.when(F.zeroifnull(F.length(value)) == 0, "empty")
+        .when(~json_text.is_one_value(text), "not_json")
+        .when(~json_text.opens_with(text, "{"), "not_object")
+        .when(F.size(unknown_keys) > 0, "unknown_key")
+    )
+    coerced = let(json_text.member_tokens(text, CLICK.names), _coerce)
+    no_fields = [F.lit(None)] * len(CLICK)
+    return let(fault, lambda why: F.when(why.isNull(), coerced).otherwise(_outcome(no_fields, why)))
+
+
+def _coerce(tokens: Column) -> Column:
     readers = {TEXT: _token_text, INT: _token_integer}
-    return F.struct(*[readers[f.dataType](tokens[f.name]).alias(f.name) for f in CLICK])
+    fields = {field.name: readers[field.dataType](tokens[field.name]) for field in CLICK}
+    lost = [tokens[name].isNotNull() & value.isNull() for name, value in fields.items()]
+    return _outcome(fields.values(), F.when(reduce(operator.or_, lost), "bad_value"))
+
+
+def _outcome(fields: Iterable[Column], reason: Column) -> Column:
+    named = [value.alias(name) for name, value in zip(CLICK.names, fields)]
+    return F.struct(*named, reason.alias("reason"))
 
 
 def _token_text(token: Column) -> Column:

@@ -5,20 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarn.functions.evaluation import computed_once
 from tarn.functions.times import parse_seconds
 from tarn.operators.relational import filter_present
 
 # Rows that are equal in these fields, as text and with null equal to null, are the same click.
 CLICK_IDENTITY = ["timestamp", "event", "user_id"]
 
-LOGIN = "login"
 VIEW_ITEM = "view_item"
 ADD_TO_CART = "add_to_cart"
 VIEW_CART = "view_cart"
 REMOVE_FROM_CART = "remove_from_cart"
 PURCHASE = "purchase"
-LOGOUT = "logout"
-EVENTS = [LOGIN, VIEW_ITEM, ADD_TO_CART, VIEW_CART, REMOVE_FROM_CART, PURCHASE, LOGOUT]
 
 
 def is_event(*events: str) -> Column:
@@ -28,5 +26,5 @@ def is_event(*events: str) -> Column:
 
 def timed_clicks(clicks: DataFrame, *required: str) -> DataFrame:
     """The clicks with a readable time, added as ``click_time``, and all ``required`` fields."""
-    timed = clicks.withColumn("click_time", parse_seconds("timestamp"))
+    timed = clicks.withColumn("click_time", computed_once(parse_seconds("timestamp")))
     return filter_present(timed, *required, "click_time")

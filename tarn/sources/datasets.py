@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarn.sources import schemas
+from tarn.sources.files import spread_lone_file
 
 DATASETS = {
     "app_logs": schemas.RAW_LOG,
@@ -30,3 +31,9 @@ def dataset_path(data_dir: str, name: str) -> str:
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a data set with its declared schema, which spares Spark a pass over file footers."""
     return spark.read.schema(DATASETS[name]).parquet(dataset_path(data_dir, name))
+
+
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan a data set so that all cores have rows to work on, even if it is one small file."""
+    rows = read_dataset(spark, data_dir, name)
+    return spread_lone_file(spark, rows, dataset_path(data_dir, name))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tarn.functions.evaluation import computed_once
 from tarn.functions.json_text import STRICT_OPTIONS, end_marker, text_fields
 
 DOCUMENTS_PER_FILE = 64
@@ -25,9 +26,8 @@ def parse_documents(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
     parsed = F.from_json(pair, ArrayType(ArrayType(text_fields(columns))), STRICT_OPTIONS)
     records, behind = F.get("_pair", 0), F.get("_pair", 1)
     is_good = (F.get(behind, 0)[key] == end_marker(body)) & F.forall(records, F.isnotnull)
-    # Filters are not pushed through a generator, so a filter on the result cannot parse again.
     return feed.withColumn("_pair", parsed).select(
-        *feed.columns, F.explode(F.array(F.when(is_good, records))).alias("records")
+        *feed.columns, computed_once(F.when(is_good, records)).alias("records")
     )
 
 

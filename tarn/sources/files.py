@@ -9,15 +9,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tarn.filesystem import FileSystem
 from tarn.functions.json_text import text_fields
 from tarn.session import session_settings
 
+# Less input than this is not worth a task of its own.
+MIN_TASK_BYTES = 256 * 1024
+# Spark does not cut a file into smaller splits than this.
+MIN_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def read_parquet(spark: SparkSession, *paths: str) -> DataFrame:
     """Scan Parquet files with the schema that they were written with."""
     return spark.read.parquet(*paths)
 
 
+def spread_lone_file(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Share the rows of one small file among the cores, ahead of costly work such as decoding.
+
+    A folder, or a file that Spark can split among the cores itself, is left as it is.
+    """
+    filesystem, cores = FileSystem(spark, path), spark.sparkContext.defaultParallelism
+    n_bytes = filesystem.size(path) if filesystem.is_file(path) else 0
+    n_tasks = min(cores, n_bytes // MIN_TASK_BYTES)
+    return rows.repartition(n_tasks) if n_tasks > 1 + n_bytes // MIN_SPLIT_BYTES else rows
+
+
 def read_json_documents(spark: SparkSession, path: str) -> DataFrame:
     """Scan multi-line JSON files, one row per record, with inferred columns and types."""
     return spark.read.json(path, multiLine=True)

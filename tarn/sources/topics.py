@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarn.filesystem import FileSystem
+from tarn.sources.files import spread_lone_file
 from tarn.sources.schemas import MESSAGE
 
 BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
@@ -27,11 +28,11 @@ def watch_files(
         reader = reader.option("maxBytesPerTrigger", limit)
     else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if FileSystem(spark, path).is_file(path):
-        # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
-        folder, slash, name = path.rpartition("/")
-        path = f"{folder}{slash}{{{name}}}"
-    return reader.parquet(path)
+    if not FileSystem(spark, path).is_file(path):
+        return reader.parquet(path)
+    # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
+    folder, slash, name = path.rpartition("/")
+    return spread_lone_file(spark, reader.parquet(f"{folder}{slash}{{{name}}}"), path)
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,13 @@ from pyspark.sql.types import StructField, StructType
 
 from tarn.errors import InvalidMessage
 from tarn.plans.compaction import TARGET_FILE_BYTES
-from tarn.sources.click_messages import decode_clicks, rejected_messages, valid_clicks
+from tarn.session import session_settings
+from tarn.sources.click_messages import (
+    decode_clicks,
+    rejected_messages,
+    valid_clicks,
+    without_valid_payloads,
+)
 from tarn.sources.schemas import CLICK, MESSAGE, TEXT
 from tarn.sources.topics import Topic
 from tarn.streaming.runner import Batch, start_stream
@@ -23,6 +29,8 @@ from tarn.tables.upkeep import compact_files, expire_versions
 CHECKPOINT_INTERVAL_MS = 10_000
 REJECTED_MESSAGE = StructType([*MESSAGE, StructField("reason", TEXT)])
 
+_COMPRESS_CACHE = "spark.sql.inMemoryColumnarStorage.compressed"
+
 
 def ingest_clicks(
     warehouse: Warehouse,
@@ -59,12 +67,6 @@ def rejects_table(name: str) -> str:
     return f"{name}_rejects"
 
 
-def without_valid_payloads(decoded: DataFrame) -> DataFrame:
-    """Blank the raw bytes that only the quarantine needs, before decoded messages are kept."""
-    is_invalid = F.col("reason").isNotNull()
-    return decoded.withColumns({c: F.when(is_invalid, F.col(c)) for c in ("msg_key", "msg_value")})
-
-
 def tidy_up(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Merge the small files that short batches leave, and expire all versions but the last."""
     compact_files(table, target_file_bytes)
@@ -72,7 +74,9 @@ def tidy_up(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
 
 
 def _land(batch: Batch, clicks: Table, rejects: Table, strict: bool) -> None:
-    decoded = batch.rows.persist()
+    # The batch is decoded once for two writes, and is gone too soon for compression to pay.
+    with session_settings(batch.rows.sparkSession, {_COMPRESS_CACHE: "false"}):
+        decoded = batch.rows.persist()
     try:
         invalid = rejected_messages(decoded)
         if strict and (first := invalid.orderBy("msg_offset").first()):

@@ -55,18 +55,38 @@ class DataFolder:
     def folder(self, load_name: str) -> str:
         return f"{self.root}/{_LOAD}={load_name}"
 
-    def write(self, rows: DataFrame, layout: Layout, rows_per_file: int | None = None) -> Load:
-        """Write rows that carry their layout's helper columns as a new load."""
+    def write(
+        self, rows: DataFrame, layout: Layout, rows_per_file: int | None = None, shuffle: bool = True
+    ) -> Load:
+        """Write rows as a new load.
+
+        A partitioned write first gathers each partition's rows, so that it gets few files. Spark
+        splits a partition that is too large for one task while it does so.
+        """
+        helpers = {field.helper.name: field.folder_value(quoted(field.column)) for field in layout}
+        rows = rows.withColumns(helpers)
+        if layout and shuffle:
+            rows = rows.hint("rebalance", *helpers)
         name = uuid.uuid4().hex
         observation = Observation()
         writer = rows.observe(observation, F.count("*").alias("n_rows")).write
         if rows_per_file is not None:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
         with write_settings(rows.sparkSession, layout):
-            writer.partitionBy([field.helper.name for field in layout]).parquet(self.folder(name))
+            writer.partitionBy(list(helpers)).parquet(self.folder(name))
         self._made_here[name] = self.folder(name)
         return Load(name, layout, observation.get["n_rows"])
 
+    def without_empty(self, loads: Iterable[Load]) -> list[Load]:
+        """The loads that have rows. Spark writes a file even for none, and that is cleared away."""
+        filled = []
+        for load in loads:
+            if load.n_rows:
+                filled.append(load)
+            else:
+                self.remove(load)
+        return filled
+
     def scans(self, selection: Selection, schema: StructType) -> dict[Layout, DataFrame]:
         """The selected rows with their helper columns and origin, as one scan per layout."""
         return self._by_layout(selection, "parquet", schema)
@@ -121,9 +141,9 @@ class DataFolder:
     ) -> DataFrame:
         folders = [StructField(_LOAD, TEXT), *[field.helper for field in layout]]
         schema = StructType([*StructType.fromJson(json.loads(schema_json)), *folders])
-        reader = self._spark.read.format(file_format).schema(schema)
+        reader = self._spark.read.format("parquet").schema(schema)
         if paths:
-            reader = reader.option("basePath", self.root)
+            reader = reader.format(file_format).option("basePath", self.root)
         origin = _origin(layout)
         if file_format == "parquet":
             origin.append(F.col("_metadata.row_index").alias("row_index"))
@@ -138,11 +158,6 @@ class DataFolder:
         )
 
 
-def with_helpers(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Add the columns that name the partition folders."""
-    return rows.withColumns({f.helper.name: f.folder_value(quoted(f.column)) for f in layout})
-
-
 def _origin(layout: Layout) -> list[Column]:
     time = next((field for field in layout if field.is_time), None)
     folders = [

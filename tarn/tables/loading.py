@@ -18,7 +18,7 @@ from tarn.tables.table import Table
 from tarn.workspace import new_folder
 
 # This many rows are written on trial to learn how many bytes a row takes.
-SIZING_ROWS = 100_000
+SIZING_ROWS = 50_000
 
 
 def append(table: Table, rows: DataFrame, target_file_bytes: int | None = None) -> int:
@@ -96,8 +96,10 @@ def truncate_and_reload(table: Table, batches: Iterable[DataFrame]) -> list[int]
 def rows_per_file(rows: DataFrame, target_file_bytes: int) -> int:
     """How many rows like these fill a Parquet file of the target size."""
     folder, trial = new_folder(rows.sparkSession, "sizing"), Observation()
+    # A plain limit would take that many rows from every split. One task stops when it has enough.
+    first_rows = rows.coalesce(1).limit(SIZING_ROWS)
     with write_settings(rows.sparkSession, ()):
-        rows.limit(SIZING_ROWS).observe(trial, F.count("*").alias("n_rows")).write.parquet(folder)
+        first_rows.observe(trial, F.count("*").alias("n_rows")).write.parquet(folder)
     n_bytes = FileSystem(rows.sparkSession, folder).size(folder)
     return max(1, target_file_bytes * trial.get["n_rows"] // n_bytes)
 

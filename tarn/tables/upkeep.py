@@ -98,7 +98,7 @@ def _one_task_per_file(rows: DataFrame, planned: Lookup) -> DataFrame:
     """Give each planned file a task of its own, with an even share of its partition's rows."""
     n_files = planned.metrics["n_files"]
     if planned.n_rows == 1:
-        return rows.repartition(n_files)
+        return rows.coalesce(1) if n_files == 1 else rows.repartition(n_files)
     numbered = running_totals(planned.rows, [], ["partition"], {"_last": F.col("files_after")})
     tasks = numbered.select("partition", "_last", "files_after").toDF("_partition", "_last", "_n")
     placed = rows.withColumn("_partition", F.col(f"{ORIGIN}.partition"))

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tarn.errors import AlreadyExists, NotFound
-from tarn.filesystem import FileSystem
 from tarn.tables.data import DataFolder
 from tarn.tables.layout import PartitionField
-from tarn.tables.log import MAIN, RunLog
+from tarn.tables.log import MAIN, RunLog, version_entry
 from tarn.tables.table import Table, stored_layout
 from tarn.workspace import new_folder
 
@@ -22,7 +22,8 @@ _TABLE_NAME = re.compile(r"(\w+)\.(\w+)", re.ASCII)
 class Warehouse:
     """The tables below ``root``, named ``database.table``.
 
-    Without a root it is a fresh folder inside the cluster's shared folder.
+    A database is a folder, and comes into being with its first table.
+    Without a root the warehouse is a fresh folder inside the cluster's shared folder.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
@@ -58,21 +59,20 @@ class Warehouse:
     ) -> Table:
         """Drop any old table of this name and create an empty one, in one step."""
         table = self._handle(name)
-        FileSystem(self.spark, self.root).make_folder(self.location(name))
-        table.log.record(
-            reset=True,
-            schema=schema.jsonValue(),
-            layout=stored_layout(schema, layout),
-            moves={MAIN: None},
-        )
+        table.log.record(**_creation(schema, layout), moves={MAIN: None})
         return table
 
     def save_table(
         self, name: str, rows: DataFrame, layout: Sequence[PartitionField] = ()
     ) -> Table:
-        """Replace any old table by one with the schema of ``rows``, and those as version 1."""
-        table = self.replace_table(name, rows.schema.toNullable(), layout)
-        table.commit("append", [table.write(rows)])
+        """Make ``rows`` version 1 of a table with their schema.
+
+        Any old table of this name is replaced, but only once the rows are written.
+        """
+        table, schema = self._handle(name), rows.schema.toNullable()
+        load = table.data.write(rows, stored_layout(schema, layout))
+        version = version_entry(1, None, "append", added=table.data.without_empty([load]))
+        table.log.record(**_creation(schema, layout), version=version, moves={MAIN: 1})
         return table
 
     def drop_table(self, name: str) -> None:
@@ -95,3 +95,7 @@ class Warehouse:
             self._tables[name] = Table(self.spark, name, folder, log, data)
         self._tables[name].log.catch_up()
         return self._tables[name]
+
+
+def _creation(schema: StructType, layout: Sequence[PartitionField]) -> dict[str, Any]:
+    return {"reset": True, "schema": schema.jsonValue(), "layout": stored_layout(schema, layout)}

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tarn.sources.datasets import DATASETS, dataset_path
+from tarn.tables import Table
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -35,6 +36,15 @@ def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     return sorted((tuple(map(_plain, row)) for row in result), key=_sort_key)
 
 
+def ids(rows: DataFrame) -> list[int]:
+    return sorted(row.id for row in rows.select("id").collect())
+
+
+def data_files(table: Table) -> set[Path]:
+    """The table's data files on storage, in use or not."""
+    return set(Path(table.location).rglob("*.parquet"))
+
+
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     actual, expected = rows_of(actual), rows_of(expected)
     for left, right in zip(actual, expected):
