@@ -62,6 +62,15 @@ def utc_day(time: Column | str) -> Column:
     return F.date_from_unix_date(period_number(time, DAY).cast("int"))
 
 
+def days_touched(time: Column | str, margin_seconds: int = 0) -> Column:
+    """The aggregate of all UTC days, numbered from 1970, that hold a time or lie near one.
+
+    The margin is at most half a day. The list is bounded by the calendar and not by the rows.
+    """
+    earlier, later = (F.unix_seconds(time) + shift for shift in (-margin_seconds, margin_seconds))
+    return F.array_union(F.collect_set(F.floor(earlier / DAY)), F.collect_set(F.floor(later / DAY)))
+
+
 def utc_week(time: Column | str) -> Column:
     """The Monday of the UTC week that holds ``time``."""
     return F.date_sub(F.next_day(utc_day(time), "Monday"), 7)

@@ -39,6 +39,7 @@ from tarn.jobs.clicks.traffic import (
 from tarn.jobs.commits.files import (
     compaction_plan,
     expiry_plan,
+    file_skipping_report,
     live_files,
     load_report,
     partition_report,
@@ -61,6 +62,7 @@ from tarn.jobs.permits.audited_changes import (
 )
 from tarn.jobs.permits.feed import permit_change_history, permit_feed_upsert, permit_json_load
 from tarn.jobs.permits.inspection import (
+    permit_borough_counts,
     permit_pickup_activity,
     permit_street_search,
     permit_time_typing,
@@ -81,6 +83,7 @@ from tarn.jobs.streams.live_tables import (
     stream_user_profile_upsert,
 )
 from tarn.jobs.trips.corrections import (
+    trip_correction_feed,
     trip_corrections_merge,
     trip_duplicate_removal,
     trip_load_evolve_clean,
@@ -96,7 +99,9 @@ from tarn.jobs.trips.exploration import (
 )
 from tarn.jobs.trips.fares import (
     fare_repeated_trim,
+    trip_fare_histogram,
     trip_fare_zscores,
+    trip_ordinary_tips,
     trip_reload_fare_tip_study,
     trip_zone_fare_outliers,
 )
@@ -147,6 +152,7 @@ __all__ = [
     "expiry_plan",
     "fare_repeated_trim",
     "fare_tariff_fit",
+    "file_skipping_report",
     "item_navigation_rank",
     "item_recommendations",
     "live_files",
@@ -158,6 +164,7 @@ __all__ = [
     "log_validated_load",
     "partition_report",
     "permit_borough_audit",
+    "permit_borough_counts",
     "permit_branch_audit_publish",
     "permit_branch_discard",
     "permit_change_history",
@@ -180,18 +187,21 @@ __all__ = [
     "table_history",
     "trip_borough_flows",
     "trip_column_profile",
+    "trip_correction_feed",
     "trip_corrections_merge",
     "trip_daily_summary_refresh",
     "trip_delivery_audit_gate",
     "trip_delivery_drift",
     "trip_duplicate_removal",
     "trip_duration_model",
+    "trip_fare_histogram",
     "trip_fare_zscores",
     "trip_file_statistics",
     "trip_latest_preview",
     "trip_load_and_relayout",
     "trip_load_evolve_clean",
     "trip_mixed_layout_range_read",
+    "trip_ordinary_tips",
     "trip_partition_retention",
     "trip_reload_fare_tip_study",
     "trip_rollback_to_first_load",

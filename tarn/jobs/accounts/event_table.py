@@ -11,6 +11,7 @@ from tarn.sources.datasets import read_dataset
 from tarn.sources.schemas import INT, TEXT, USER_EVENT, optional_columns
 from tarn.tables import Warehouse, migration
 from tarn.tables.loading import add_finished_files, append
+from tarn.tables.reports import describe_table
 
 IMPORTED_EVENT = optional_columns(
     event_id=TEXT, given_event_id=TEXT, username=TEXT, userid=INT, api_version=TEXT, command=TEXT
@@ -33,9 +34,11 @@ def user_event_schema_migration(
 ) -> DataFrame:
     """Load the 1.x events, migrate the table, load the later ones, and read all as one table.
 
-    Commands of 1.x mean something else, so their column is dropped and a new one takes its name.
+    The user name becomes ``login`` and the account id grows to 64 bits. The old commands are
+    dropped, and a new column takes their name. The new description is saved beside the table.
     """
-    table = (warehouse or Warehouse(spark)).replace_table("app.migrated_events", USER_EVENT)
+    warehouse = warehouse or Warehouse(spark)
+    table = warehouse.replace_table("app.migrated_events", USER_EVENT)
     events = read_dataset(spark, data_dir, "user_events")
     is_old = is_true(F.col("api_version").startswith("1."))
     append(table, events.where(is_old))
@@ -46,6 +49,7 @@ def user_event_schema_migration(
     migration.move_column(table, "userid", after="event_id")
     migration.drop_column(table, "command")
     migration.add_column(table, "command", "string")
+    warehouse.save_table(f"{table.name}_columns", describe_table(table).coalesce(1))
 
     append(table, events.where(~is_old).withColumnRenamed("username", "login"))
     return table.read()

@@ -127,9 +127,8 @@ def _hour_bit(minute: Column) -> Column:
 
 def _user_days(clicks: DataFrame) -> DataFrame:
     """A row per user and day: whether they ``bought``, how the day opened, and earlier days."""
-    earlier = (
-        Window.partitionBy("user_id").orderBy("click_day").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    by_day = Window.partitionBy("user_id").orderBy("click_day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
     seconds, percent = within("on_site_seconds", 0, 100), within("viewed_percent", 0, 100)
     days = clicks.groupBy("user_id", utc_day("click_time").alias("click_day")).agg(
         F.min("click_time").alias("click_time"),

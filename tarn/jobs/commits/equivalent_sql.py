@@ -145,3 +145,22 @@ SELECT table_name, kept_versions, expired_versions, count(is_used) AS kept_files
 FROM versions LEFT JOIN paths USING (table_name) LEFT JOIN used USING (table_name, file_path)
 GROUP BY ALL
 """
+
+FILE_SKIPPING_SQL = f"""
+WITH {_PUBLISHED_FILES},
+files AS (
+    SELECT table_name, file_bytes, min_time::DATE AS first_day, max_time::DATE AS last_day,
+           (first_day <= last_day) IS TRUE AS is_bounded
+    FROM live),
+days AS (
+    SELECT table_name, unnest(generate_series(min(first_day), max(last_day), INTERVAL 1 DAY)) AS d
+    FROM files WHERE is_bounded GROUP BY table_name),
+reads AS (
+    SELECT table_name, d, count(*) AS n_files, count(*) FILTER (NOT is_bounded) AS unbounded_files,
+           sum(file_bytes * (NOT is_bounded OR d BETWEEN first_day AND last_day)::INT)
+           / nullif(sum(file_bytes), 0) AS read_share
+    FROM files LEFT JOIN days USING (table_name) GROUP BY ALL)
+SELECT table_name, n_files, unbounded_files, nullif(count(d), 0) AS n_days,
+       avg(read_share) AS read_share
+FROM reads GROUP BY ALL
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarn.functions.times import Moment
+from tarn.functions.times import DAY, Moment, period_number
 from tarn.operators.joins import lookup_join
 from tarn.plans.compaction import TARGET_FILE_BYTES, plan_compaction
 from tarn.plans.expiry import plan_expiry
@@ -67,6 +67,30 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def file_skipping_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how well the time bounds of each table's files let a query for one day skip files.
+
+    ``read_share`` is the share of the table's bytes that such a query reads, averaged over the
+    ``n_days`` from the table's first bound to its last. A file without bounds is always read. A
+    share far above one in ``n_days`` marks a table that is worth sorting or partitioning by time.
+    """
+    first, last = (period_number(bound, DAY) for bound in ("min_time", "max_time"))
+    days, n_bytes = F.when(first <= last, last - first + 1), F.col("file_bytes").cast("double")
+    n_days = F.max(F.when(days > 0, last)) - F.min(F.when(days > 0, first)) + 1
+    always_read = F.sum(F.when(days.isNull(), n_bytes).otherwise(0))
+    read_per_day = always_read + F.zeroifnull(F.sum(n_bytes * days) / n_days)
+    return (
+        live_files(spark, data_dir)
+        .groupBy("table_name")
+        .agg(
+            F.count("*").alias("n_files"),
+            F.count_if(days.isNull()).alias("unbounded_files"),
+            n_days.alias("n_days"),
+            F.try_divide(read_per_day, F.sum(n_bytes)).alias("read_share"),
+        )
+    )
+
+
 def compaction_plan(
     spark: SparkSession, data_dir: str, target_file_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:

@@ -128,3 +128,5 @@ SELECT p.*, count(t) AS n_pickups
 FROM periods p LEFT JOIN pickups k ON k.borough = p.borough AND t >= start_time AND t < end_time
 GROUP BY ALL
 """
+
+BOROUGH_COUNTS_SQL = "SELECT borough, count(*) AS permit_cnt FROM film_permits GROUP BY borough"

@@ -9,13 +9,18 @@ from tarn.functions.text import split_codes
 from tarn.functions.times import HOUR, parse_iso_millis, time_bucket, timestamp_text
 from tarn.operators.distributions import count_in_periods
 from tarn.operators.joins import lookup_join
-from tarn.operators.relational import filter_like, filter_present, project, unpivot_rows
+from tarn.operators.relational import count_by, filter_like, filter_present, project, unpivot_rows
 from tarn.sources.datasets import read_dataset
 from tarn.sources.trips import PICKUP
 
 STREET_PATTERN = "%AVENUE between _% LANE and %"
 
 
+def permit_borough_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the permits under each spelling of a borough, null included."""
+    return count_by(read_dataset(spark, data_dir, "film_permits"), "borough", name="permit_cnt")
+
+
 def permit_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every permit into column and value pairs, nulls included."""
     return unpivot_rows(read_dataset(spark, data_dir, "film_permits"), ["eventid"])

@@ -63,7 +63,8 @@ USER_PROFILES_SQL = f"""
 WITH {TIMED_MESSAGES}
 SELECT user_id, count(*) AS n_clicks, count(*) FILTER (event = 'purchase') AS n_purchases,
        min(t) AS first_seen, max(t) AS last_seen,
-       last(event ORDER BY t, msg_offset) AS last_event, last(url ORDER BY t, msg_offset) AS last_url
+       last(event ORDER BY t, msg_offset) AS last_event,
+       last(url ORDER BY t, msg_offset) AS last_url
 FROM timed WHERE user_id IS NOT NULL GROUP BY user_id
 """
 

@@ -15,7 +15,7 @@ from tarn.sources.trips import DROPOFF, METER_COLUMNS, PICKUP
 from tarn.tables import Table, Warehouse, by_value, migration
 from tarn.tables.changes import delete_keys, delete_rows, rewrite_matches, update_rows
 from tarn.tables.publishing import roll_back
-from tarn.tables.reports import history_report
+from tarn.tables.reports import changed_rows, history_report
 
 RATIO = "fare_per_distance_unit"
 MAX_RATIO = 4.0
@@ -60,17 +60,22 @@ def trip_corrections_merge(
 
     Corrections for trips that were never delivered are set aside in a table of their own.
     """
-    warehouse = warehouse or Warehouse(spark)
-    trips = read_dataset(spark, data_dir, "taxi_trips")
-    table = warehouse.save_table("taxi.corrected_trips", trips.withColumn("corrected", F.lit(False)))
-    corrections = read_dataset(spark, data_dir, "trip_corrections")
-    unknown = corrections.select("trip_id").distinct().join(table.read(), "trip_id", "left_anti")
-    unmatched = lookup_join(corrections, unknown, ["trip_id"], "left_semi")
-    warehouse.save_table("taxi.unmatched_corrections", unmatched)
-    merge_corrections(table, corrections)
+    table = _load_and_correct(warehouse or Warehouse(spark), data_dir)
     return table.read().select("trip_id", "file_month", *CORRECTED_AMOUNTS, "corrected")
 
 
+def trip_correction_feed(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Merge the corrections and list the rows that this removed (-1) and added (+1).
+
+    A copy of the table, or a sum over it, can follow these changes without reading it again.
+    """
+    table = _load_and_correct(warehouse or Warehouse(spark), data_dir)
+    changes = changed_rows(table, table.log.version(table.head).parent, table.head)
+    return changes.select("trip_id", "file_month", *CORRECTED_AMOUNTS, "change")
+
+
 def merge_corrections(table: Table, corrections: DataFrame) -> int:
     """Apply each trip's latest update or delete, all in one version.
 
@@ -126,6 +131,18 @@ def remove_repeated_trips(table: Table) -> DataFrame:
     return repeats.rows
 
 
+def _load_and_correct(warehouse: Warehouse, data_dir: str) -> Table:
+    trips = read_dataset(warehouse.spark, data_dir, "taxi_trips")
+    uncorrected = trips.withColumn("corrected", F.lit(False))
+    table = warehouse.save_table("taxi.corrected_trips", uncorrected)
+    corrections = read_dataset(warehouse.spark, data_dir, "trip_corrections")
+    unknown = corrections.select("trip_id").distinct().join(table.read(), "trip_id", "left_anti")
+    unmatched = lookup_join(corrections, unknown, ["trip_id"], "left_semi")
+    warehouse.save_table("taxi.unmatched_corrections", unmatched)
+    merge_corrections(table, corrections)
+    return table
+
+
 def _load_short_trips(warehouse: Warehouse, data_dir: str, name: str) -> Table:
     files = read_parquet(warehouse.spark, dataset_path(data_dir, "taxi_trips"))
     table = warehouse.save_table(name, files)

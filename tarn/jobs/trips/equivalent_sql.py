@@ -35,7 +35,8 @@ FROM history LEFT JOIN contents USING ("version") GROUP BY ALL
 CORRECTED_TRIPS_SQL = """
 WITH latest AS (
     SELECT * FROM trip_corrections WHERE kind IN ('update', 'delete')
-    QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY issued_at DESC, correction_id DESC) = 1)
+    QUALIFY row_number() OVER (
+        PARTITION BY trip_id ORDER BY issued_at DESC, correction_id DESC) = 1)
 SELECT trip_id, file_month, coalesce(c.fare_amount, t.fare_amount) AS fare_amount,
        coalesce(c.tip_amount, t.tip_amount) AS tip_amount,
        coalesce(c.total_amount, t.total_amount) AS total_amount, kind IS NOT NULL AS corrected
@@ -104,7 +105,8 @@ COLUMN_PROFILE_SQL = " UNION ALL ".join(
 )
 
 NEWEST_TRIPS_SQL = """
-SELECT row_number() OVER (ORDER BY tpep_pickup_datetime DESC NULLS LAST, trip_id)::INT AS "position",
+SELECT row_number() OVER (ORDER BY tpep_pickup_datetime DESC NULLS LAST, trip_id)::INT
+           AS "position",
        trip_id, vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, fare_amount, trip_distance
 FROM taxi_trips QUALIFY "position" <= 100
 """
@@ -196,3 +198,20 @@ SELECT round_number, count(*) AS n_values, avg(fare) AS mean_fare, stddev_pop(fa
        count(*) - lead(count(*)) OVER (ORDER BY round_number) AS n_removed
 FROM remaining GROUP BY round_number QUALIFY n_removed IS NOT NULL
 """
+
+FARE_HISTOGRAM_SQL = f"""
+SELECT * EXCLUDE (histogram) FROM ({FARE_AND_TIP_HISTOGRAMS_SQL}) WHERE histogram = 'fare_all'
+"""
+
+ORDINARY_TIPS_SQL = """
+SELECT trip_id, tip_amount FROM taxi_trips WHERE isfinite(tip_amount)
+QUALIFY tip_amount > 0 AND tip_amount < 3 * stddev_pop(tip_amount) OVER ()
+"""
+
+CORRECTION_FEED_SQL = f"""
+WITH merged AS ({CORRECTED_TRIPS_SQL})
+SELECT * EXCLUDE (corrected), 1::BIGINT AS change FROM merged WHERE corrected
+UNION ALL
+SELECT trip_id, file_month, fare_amount, tip_amount, total_amount, -1 FROM taxi_trips
+WHERE trip_id NOT IN (SELECT trip_id FROM merged WHERE NOT corrected)
+"""

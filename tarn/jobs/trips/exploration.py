@@ -66,7 +66,8 @@ def trip_delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     sides = comparisons.select(
         *pair, F.explode(F.array("file_month", "previous_month")).alias("month")
     )
-    counts = count_by(_measured_values(trips), F.col("file_month").alias("month"), "measure", "value")
+    values = _measured_values(trips).withColumnRenamed("file_month", "month")
+    counts = count_by(values, "month", "measure", "value")
     is_own = F.col("month") == F.col("file_month")
     paired = checkpoint(
         counts.join(sides, ["month", "measure"])

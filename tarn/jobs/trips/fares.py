@@ -9,7 +9,13 @@ from tarn.functions.numbers import is_finite
 from tarn.functions.times import Moment
 from tarn.operators import statistics
 from tarn.operators.joins import lookup_join
-from tarn.operators.relational import filter_present, named_query, project, stack_labelled
+from tarn.operators.relational import (
+    filter_present,
+    filter_since,
+    named_query,
+    project,
+    stack_labelled,
+)
 from tarn.operators.statistics import OUTLIER_DEVIATIONS, histogram, summarize
 from tarn.sources.datasets import read_dataset
 from tarn.sources.files import literal_rows
@@ -58,6 +64,22 @@ def fare_and_tip_histograms(trips: DataFrame) -> DataFrame:
     )
 
 
+def trip_fare_histogram(
+    spark: SparkSession, data_dir: str, since: Moment = "2022-01-01", bins: int = 10
+) -> DataFrame:
+    """Give a histogram of the fares since a date, straight from the delivered files."""
+    recent = filter_since(read_dataset(spark, data_dir, "taxi_trips"), PICKUP, since)
+    return histogram(recent, FARE, bins)
+
+
+def trip_ordinary_tips(
+    spark: SparkSession, data_dir: str, k: float = OUTLIER_DEVIATIONS
+) -> DataFrame:
+    """List the trips whose tip is above zero and below ``k`` standard deviations of all tips."""
+    tips = project(read_dataset(spark, data_dir, "taxi_trips"), "trip_id", TIP)
+    return statistics.below_deviations(tips, TIP, k=k)
+
+
 def trip_fare_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each fare against all fares, and mark the trips that outlier trimming keeps."""
     trips = read_dataset(spark, data_dir, "taxi_trips")

@@ -95,7 +95,8 @@ class Recommender:
         pairs = earlier.join(steps, ["user_id", "step"]).where(F.col("source") != F.col("url"))
         links = checkpoint(count_by(pairs.select(both_ways), "source", "url", name="n_links"))
         totals = links.groupBy("source").agg(F.sum("n_links").alias("total"))
-        closest = top_k(self._pages.join(links), ["source"], [F.desc("n_links"), "rank"], NEIGHBOURS)
+        strongest_first = [F.desc("n_links"), "rank"]
+        closest = top_k(self._pages.join(links), ["source"], strongest_first, NEIGHBOURS)
         # Whole billionths add up alike in any order, so ties are broken alike on every run.
         affinity = F.ceil(1e9 * F.col("n_links") / (F.col("total") + SHRINKAGE))
         return closest.join(totals, "source").select("source", "url", affinity.alias("affinity"))

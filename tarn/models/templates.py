@@ -34,10 +34,12 @@ def learn_templates(logs: DataFrame, column: str) -> DataFrame:
         count_by(filter_present(logs, column), _shape(column).alias("shape"), name="n_lines")
     ).select(F.md5("shape").alias("shape_id"), "n_lines", F.split("shape", " ").alias("words"))
     variable = _variable_words(shapes).groupBy("shape_id").agg(F.collect_set("place").alias("open"))
-    masked = F.transform(
-        "words", lambda word, place: F.when(F.array_contains("open", place), WILDCARD).otherwise(word)
-    )
-    template = F.regexp_replace(F.array_join(masked, " "), _WILDCARD_RUN, WILDCARD)
+
+    def mask(word: Column, place: Column) -> Column:
+        return F.when(F.array_contains("open", place), WILDCARD).otherwise(word)
+
+    masked = F.array_join(F.transform("words", mask), " ")
+    template = F.regexp_replace(masked, _WILDCARD_RUN, WILDCARD)
     return (
         shapes.join(variable, "shape_id", "left")
         .select("shape_id", "n_lines", template.alias("template"))

@@ -56,7 +56,8 @@ def page_rank(
     change = F.max(F.abs(inflow - old_inflow) / (inflow + (1 - damping) / n_nodes))
     totals = [F.sum(inflow).alias("inflow"), F.sum(old_inflow).alias("old_inflow")]
 
-    ranks, jump = Lookup(numbered.rows.select("id", F.lit(0.0).alias("inflow")), ["id"]), 1 / n_nodes
+    ranks = Lookup(numbered.rows.select("id", F.lit(0.0).alias("inflow")), ["id"])
+    jump = 1 / n_nodes
     while True:
         scored = ranks.with_column("score", inflow + jump).join(shares)
         flows = scored.select("target", F.col("share") * F.col("score"), F.lit(0.0))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -37,6 +38,10 @@ def filter_since(rows: DataFrame, column: str, start: Moment) -> DataFrame:
 
 def filter_like(rows: DataFrame, column: str, pattern: str) -> DataFrame:
     """The rows whose whole text matches a ``%`` and ``_`` pattern. Null never matches."""
+    if "\\" not in pattern:
+        # Plain searches reach the scan, and spare most long texts the pattern's backtracking.
+        for piece in re.findall("[^%_]+", pattern):
+            rows = rows.where(F.col(column).contains(piece))
     return rows.where(F.col(column).like(pattern))
 
 

@@ -6,12 +6,12 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tarn.filesystem import FileSystem
 from tarn.functions.json_text import text_fields
-from tarn.session import session_settings
 
 # Less input than this is not worth a task of its own.
 MIN_TASK_BYTES = 256 * 1024
@@ -43,16 +43,23 @@ def read_json_documents(spark: SparkSession, path: str) -> DataFrame:
 def read_json_documents_as_text(
     spark: SparkSession, path: str, expected: Sequence[str] = ()
 ) -> DataFrame:
-    """Scan multi-line JSON files with inferred columns, in name order, that all hold text.
+    """Scan files of one JSON array each, with inferred columns, in name order, that hold text.
 
-    Values that are not strings keep their JSON text. The ``expected`` columns are present even
-    if no record has them. JSON keys are case-sensitive and column names are not, so of keys that
-    differ only in case the expected one becomes the column, or else the one that sorts last.
+    Only the keys are inferred, so no mix of types or repeated key can fail the load, and values
+    that are not strings keep their JSON text. The ``expected`` columns are present even if no
+    record has them. Keys that start with ``_`` could pass for Spark's own columns and are left
+    out. Of keys that differ only in case, the expected one is taken, or else the last by name.
     """
-    with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
-        found = read_json_documents(spark, path).columns
-    unreadable = spark.conf.get("spark.sql.columnNameOfCorruptRecord")
-    names = {name.lower(): name for name in [*sorted(found), *expected] if name != unreadable}
+    records = F.explode(F.from_json("value", "array<map<string,string>>")).alias("record")
+    keys = (
+        spark.read.text(path, wholetext=True)
+        .select(records)
+        .select(F.explode(F.map_keys("record")).alias("key"))
+        .where(~F.col("key").startswith("_"))
+        .distinct()
+    )
+    found = sorted(row.key for row in keys.collect())
+    names = {name.lower(): name for name in [*found, *expected]}
     return spark.read.json(path, text_fields(sorted(names.values())), multiLine=True)
 
 

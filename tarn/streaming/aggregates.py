@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tarn.functions.times import days_touched
 from tarn.operators.joins import Lookup
 from tarn.operators.relational import first_per_key
 from tarn.sources.clicks import CLICK_IDENTITY, PURCHASE, is_event, timed_clicks
 from tarn.sources.schemas import CLICK
-from tarn.streaming.runner import days_touched, start_updating
+from tarn.streaming.runner import start_updating
 from tarn.tables import OnDays, Table, Warehouse, by_day
 from tarn.tables.changes import replace_keys, upsert
 from tarn.tables.loading import append
@@ -85,9 +86,8 @@ def keep_user_profiles(
 
 
 def _upsert_windows(table: Table, changed: DataFrame) -> None:
-    windows = Lookup(changed, ["window_start", "site_id"])
-    days = OnDays("window_start", days_touched(windows.rows, "window_start"))
-    replace_keys(table, windows, windows.rows, days)
+    windows = Lookup(changed, ["window_start", "site_id"], days=days_touched("window_start"))
+    replace_keys(table, windows, windows.rows, OnDays("window_start", windows.metrics["days"]))
 
 
 def _upsert_profiles(table: Table, changed: DataFrame) -> None:

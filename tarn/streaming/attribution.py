@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tarn.functions.times import period_number
+from tarn.functions.times import days_touched, period_number
 from tarn.operators.asof import in_reachable_slots, latest_before
 from tarn.operators.joins import lookup_join
 from tarn.operators.relational import filter_present
 from tarn.sources.clicks import PURCHASE, VIEW_ITEM, is_event, timed_clicks
 from tarn.sources.schemas import LONG, TEXT, TIME, optional_columns
-from tarn.streaming.runner import Batch, days_touched, start_stream
+from tarn.streaming.runner import Batch, start_stream
 from tarn.tables import OnDays, Table, Warehouse, by_day
 from tarn.tables.changes import upsert
 from tarn.tables.loading import append
-from tarn.workspace import checkpoint
+from tarn.workspace import checkpoint, checkpoint_measured
 
 LOOKBACK_SECONDS = 1800
 
@@ -56,14 +56,15 @@ def _attribute(batch: Batch, purchases: Table, views: Table) -> None:
     result = purchases.once(batch.token)
     if result is None:
         return
-    clicks = checkpoint(batch.rows)
+    # A view reopens purchases up to two look-backs away, and those need their own views again.
+    nearby = days_touched("click_time", 2 * LOOKBACK_SECONDS)
+    clicks, measured = checkpoint_measured(batch.rows, days=nearby)
+    days = measured["days"]
     new_views = filter_present(clicks.where(is_event(VIEW_ITEM)), *_ITEM)
     new_views = new_views.drop("event").toDF(*VIEW.names)
     if target := views.once(batch.token):
         append(target, new_views)
 
-    # A view reopens purchases up to two look-backs away, and those need their own views again.
-    days = days_touched(clicks, "click_time", 2 * LOOKBACK_SECONDS)
     pending = clicks.where(is_event(PURCHASE)).drop("event").toDF(*_PURCHASE)
     if purchases.head is not None:
         stored = purchases.read(OnDays("purchase_time", days))

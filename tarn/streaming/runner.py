@@ -7,13 +7,12 @@ from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tarn.functions.times import DAY
 from tarn.session import session_settings
 from tarn.tables import Table
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -40,7 +39,9 @@ def start_stream(
 
     def on_batch(rows: DataFrame, number: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(Batch(rows, number, f"{query_id}/{number}"))
+        # A stateful stream turns adaptive execution off, but the batch jobs behind it can use it.
+        with session_settings(rows.sparkSession, {_ADAPTIVE: table.spark.conf.get(_ADAPTIVE)}):
+            handle(Batch(rows, number, f"{query_id}/{number}"))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     if interval_ms is None:
@@ -75,14 +76,6 @@ def progress_folder(table: Table) -> str:
     return f"{table.location}/streams/{table.log.generation}-{quote(table.branch, safe='')}"
 
 
-def days_touched(rows: DataFrame, time: str, margin_seconds: int = 0) -> list[int]:
-    """The UTC days, numbered from 1970, within the margin of any row's time."""
-    first, last = (
-        F.floor((F.unix_seconds(time) + shift) / DAY) for shift in (-margin_seconds, margin_seconds)
-    )
-    return [day for (day,) in rows.select(F.explode(F.sequence(first, last))).distinct().collect()]
-
-
 def _state_defaults(spark: SparkSession) -> dict[str, str]:
     """Unless the session says otherwise: state on disk and not on the heap, one store a core."""
     defaults = {

@@ -17,29 +17,31 @@ from tarn.tables.loading import append
 from tarn.tables.log import Load
 from tarn.tables.table import Table
 
+# A column, or SQL text for one.
+Expression = Column | str
 Files = dict[Load, set[str]]
 
 _FILE = [f"{ORIGIN}.load", f"{ORIGIN}.file_path"]
 
 
 def update_rows(
-    table: Table, assignments: Mapping[str, Column], where: Column | None = None
+    table: Table, assignments: Mapping[str, Expression], where: Expression | None = None
 ) -> int:
     """Set columns from expressions over the old row, on all rows or where a condition is true."""
-    condition = F.lit(True) if where is None else where
+    condition = F.lit(True) if where is None else _parsed(where)
     values = {}
     for name, value in assignments.items():
         field = columns.find_field(table.schema.toNullable(), name)
-        old_value = columns.quoted(field.name)
-        values[field.name] = F.when(condition, value.cast(field.dataType)).otherwise(old_value)
+        new_value = _parsed(value).cast(field.dataType)
+        values[field.name] = F.when(condition, new_value).otherwise(columns.quoted(field.name))
     files = table.selection() if where is None else files_holding(table, table.scan().where(where))
     updated = table.scan(files=files).drop(ORIGIN).withColumns(values)
     return table.commit("overwrite", [table.write(updated)], files)
 
 
-def delete_rows(table: Table, where: Column) -> int:
+def delete_rows(table: Table, where: Expression) -> int:
     """Delete the rows for which a condition is true. Where it is null, the row stays."""
-    return _delete(table, where, table.scan(), {})
+    return _delete(table, _parsed(where), table.scan(), {})
 
 
 def delete_time_range(table: Table, period: TimeRange) -> int:
@@ -50,10 +52,7 @@ def delete_time_range(table: Table, period: TimeRange) -> int:
         inside = period.covered_partitions(fields[0]) if fields else F.lit(False)
         covered.append(listing.where(inside).select(ORIGIN))
     whole = files_holding(table, union_all(covered))
-    others = {
-        load: set(files or table.data.file_names(load)) - whole[load] if load in whole else files
-        for load, files in table.selection().items()
-    }
+    others = table.files_outside(table.selection(), whole)
     return _delete(table, period.rows(), table.scan(period, files=others), whole)
 
 
@@ -111,6 +110,10 @@ def name_files(table: Table, files: DataFrame) -> Files:
     return named
 
 
+def _parsed(expression: Expression) -> Column:
+    return F.expr(expression) if isinstance(expression, str) else expression
+
+
 def _delete(table: Table, where: Column, candidates: DataFrame, whole: Files) -> int:
     files = files_holding(table, candidates.where(where))
     survivors = table.scan(files=files).drop(ORIGIN).where(~is_true(where))

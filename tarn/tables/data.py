@@ -56,7 +56,11 @@ class DataFolder:
         return f"{self.root}/{_LOAD}={load_name}"
 
     def write(
-        self, rows: DataFrame, layout: Layout, rows_per_file: int | None = None, shuffle: bool = True
+        self,
+        rows: DataFrame,
+        layout: Layout,
+        rows_per_file: int | None = None,
+        shuffle: bool = True,
     ) -> Load:
         """Write rows as a new load.
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructField
 
+from tarn.operators.relational import bag_difference, named_query
 from tarn.operators.statistics import count_nan, is_floating
 from tarn.sources.files import literal_rows
 from tarn.tables.columns import COMMENT, quoted
@@ -17,6 +18,21 @@ _PARTITION = ["partition", "time_unit", "partition_start"]
 _FILE = ["file_path", "file_bytes", "load", *_PARTITION]
 
 
+def create_views(table: Table, name: str) -> None:
+    """Offer the table, as it is now, to SQL as ``name`` and its reports as ``name_<report>``."""
+    named_query(name, table.read())
+    for suffix, report in {
+        "columns": describe_table,
+        "versions": versions_report,
+        "history": history_report,
+        "branches": branches_report,
+        "loads": loads_report,
+        "partitions": partitions_report,
+        "files": files_report,
+    }.items():
+        named_query(f"{name}_{suffix}", report(table))
+
+
 def describe_table(table: Table) -> DataFrame:
     """Each column's position, name, type and comment, and how it partitions later writes."""
     rows = [
@@ -122,6 +138,21 @@ def matching_files(table: Table, *scopes: Scope, where: Column | None = None) ->
     return rows.groupBy(_origin_columns()).agg(F.count("*").alias("n_matches"))
 
 
+def changed_rows(table: Table, old_version: int | None, new_version: int) -> DataFrame:
+    """The distinct rows whose number of copies differs between two versions, with that ``change``.
+
+    Only the files that the versions do not share are read. ``None`` is the empty table.
+    """
+    old = {} if old_version is None else table.selection(old_version)
+    new = table.selection(new_version)
+    before, after = (
+        table.scan(files=table.files_outside(own, other)).drop(ORIGIN)
+        for own, other in ((old, new), (new, old))
+    )
+    difference = bag_difference(before, after, ("_before", "_after"))
+    return difference.select(*before.columns, (F.col("_after") - F.col("_before")).alias("change"))
+
+
 def _origin_columns() -> list[Column]:
     return [F.col(ORIGIN)[name].alias(name) for name in _FILE]
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -19,12 +20,13 @@ def shared_folder(spark: SparkSession) -> str:
     A local session without one gets a temporary folder. A cluster has to name its own.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if folder is None:
         if not context.master.startswith("local"):
             raise TarnError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tarn-")
-    if context.getCheckpointDir() is None:
+    if in_use is None or urlparse(folder).path not in in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

@@ -158,7 +158,8 @@ def _feed(rng: random.Random) -> list[tuple]:
     bodies = [json.dumps(rng.choices(states, k=rng.randint(1, 9)), indent=1) for _ in range(20)]
     bodies += [None, "", " [ ] ", "[{}]", '{"eventid": "1"}', '[{"eventid": "2"}, null]']
     bodies += ['[{"eventid": "3"}, 4]', '[{"eventid": "5"}] x', '[{"eventid": "6"}', "[[{}]]"]
-    bodies += ['[{"eventid": 9, "country": true, "Borough": "Bronx", "other.key": [1]}]']
+    bodies += ['[{"eventid": 9, "country": true, "Borough": "Bronx", "other.key": [1], "": {}}]']
+    bodies += ['[{"twice": 1, "twice": {"a": 1, "a": 2}, "_corrupt_record": 0, "_origin": 0}]']
     ids = rng.sample(range(-200, 200), len(bodies))
     return [(i, at(hours=rng.randint(0, 5)), body) for i, body in zip(ids, bodies)]
 
@@ -167,7 +168,8 @@ def _logs(rng: random.Random) -> list[tuple]:
     levels = ["error"] * 6 + ["info", "ERROR", "error ", "", None, "fehl/er=ä" * 40]
     messages = ["order 12 late", "order 7 late", "two\nlines ٣", "", None]
     stacks = [None, [], ["a", "b"], ["a"], [None, "b"], ["a", None]]
-    times = [at(hours=hour) for hour in (0, 0, 0, 1, 6, 7, 7, 7, 7, 7)] + [at(microseconds=-1), None]
+    times = [at(hours=hour) for hour in (0, 0, 0, 1, 6, 7, 7, 7, 7, 7)]
+    times += [at(microseconds=-1), None]
     return [tuple(map(rng.choice, (levels, times, messages, stacks))) for _ in range(200)]
 
 

@@ -49,6 +49,9 @@ SQL_BY_JOB = {
     jobs.trip_fare_zscores: trip_sql.FARE_ZSCORES_SQL,
     jobs.trip_zone_fare_outliers: trip_sql.ZONE_OUTLIERS_SQL,
     jobs.fare_repeated_trim: trip_sql.REPEATED_TRIM_SQL,
+    jobs.trip_fare_histogram: trip_sql.FARE_HISTOGRAM_SQL,
+    jobs.trip_ordinary_tips: trip_sql.ORDINARY_TIPS_SQL,
+    jobs.trip_correction_feed: trip_sql.CORRECTION_FEED_SQL,
     jobs.permit_json_load: permit_sql.LOADED_PERMITS_SQL,
     jobs.permit_feed_upsert: permit_sql.UPSERTED_ARCHIVE_SQL,
     jobs.permit_change_history: permit_sql.CHANGE_HISTORY_SQL,
@@ -60,6 +63,7 @@ SQL_BY_JOB = {
     jobs.permit_street_search: permit_sql.STREET_SEARCH_SQL,
     jobs.permit_time_typing: permit_sql.TYPED_TIMES_SQL,
     jobs.permit_pickup_activity: permit_sql.PICKUP_ACTIVITY_SQL,
+    jobs.permit_borough_counts: permit_sql.BOROUGH_COUNTS_SQL,
     jobs.log_validated_load: log_sql.FITTING_LOGS_SQL,
     jobs.log_error_signatures: log_sql.ERROR_SIGNATURES_SQL,
     jobs.log_error_bursts: log_sql.ERROR_BURSTS_SQL,
@@ -77,4 +81,5 @@ SQL_BY_JOB = {
     jobs.load_report: commit_sql.LOAD_REPORT_SQL,
     jobs.compaction_plan: commit_sql.COMPACTION_PLAN_SQL,
     jobs.expiry_plan: commit_sql.EXPIRY_PLAN_SQL,
+    jobs.file_skipping_report: commit_sql.FILE_SKIPPING_SQL,
 }

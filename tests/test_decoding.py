@@ -70,7 +70,8 @@ def test_each_kind_of_value_in_a_text_and_an_integer_field(spark):
         "2147483648" "{}" {} [] [1] {"a":{"b":[1.0,"]"]}} "a\"b\\" "é🧦" "\x" 'a' tru
     """.split()
     forms = ['{"url": %s}', '{"viewed_percent":%s}', ' {\n"event"\t: %s ,"url":null } ']
-    assert_decodes_as_by_hand(spark, [(form % token).encode() for form in forms for token in tokens])
+    values = [(form % token).encode() for form in forms for token in tokens]
+    assert_decodes_as_by_hand(spark, values)
 
 
 def test_whole_messages(spark):

@@ -92,7 +92,8 @@ def test_the_sample_has_exact_sizes_and_ignores_row_order(spark, data_of):
     sample = rows_of(jobs.trip_stratified_sample(spark, data_of(taxi_trips=trips)))
     drawn = {vendor: math.ceil(size / 100) for vendor, size in sizes.items()}
     assert Counter(row[2] for row in sample) == drawn
-    assert all(row[:3] == trips[row[0]] and row[4] == sizes[row[2]] / drawn[row[2]] for row in sample)
+    for trip_id, month, vendor, _, weight in sample:
+        assert (trip_id, month, vendor, weight) == (*trips[trip_id], sizes[vendor] / drawn[vendor])
     assert 0.4 < np.mean([row[0] for row in sample]) / len(trips) < 0.6
     assert rows_of(jobs.trip_stratified_sample(spark, data_of(taxi_trips=trips[::-1]))) == sample
 
@@ -126,7 +127,8 @@ def test_file_statistics_add_up_to_those_of_each_vendor(spark, awkward_data):
                min(x) FILTER (NOT isnan(x)), max(x) FILTER (NOT isnan(x)), 1
         FROM taxi_trips UNPIVOT INCLUDE NULLS (x FOR name IN ({doubles})) GROUP BY vendorid, name
     """
-    assert_same_rows(jobs.trip_file_statistics(spark, awkward_data), run_sql(awkward_data, expected))
+    statistics = jobs.trip_file_statistics(spark, awkward_data)
+    assert_same_rows(statistics, run_sql(awkward_data, expected))
 
 
 def test_the_export_is_in_total_order_and_replaces_the_last(

@@ -123,7 +123,7 @@ def test_navigation_links_only_consecutive_views_within_the_gap(spark, data_of):
 
 
 def cost_of(points, labels):
-    return sum(points[labels == label].var(axis=0).sum() * n for label, n in Counter(labels).items())
+    return sum(points[labels == each].var(axis=0).sum() * n for each, n in Counter(labels).items())
 
 
 def lloyd(points, rng):
@@ -135,7 +135,7 @@ def lloyd(points, rng):
 
 
 def test_zone_clusters_are_nearly_as_tight_as_the_best_of_twenty(spark, medium_data, warehouse):
-    zones = jobs.zone_demand_clusters(spark, medium_data, warehouse).orderBy("pulocationid").collect()
+    zones = sorted(jobs.zone_demand_clusters(spark, medium_data, warehouse).collect())
     pickups = """
         SELECT pulocationid, list(hour(tpep_pickup_datetime)) FROM taxi_trips
         WHERE pulocationid NOTNULL AND tpep_pickup_datetime NOTNULL GROUP BY 1 HAVING count(*) >= 20

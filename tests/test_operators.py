@@ -71,7 +71,8 @@ def test_top_k_per_group_and_overall(spark, skewed):
 
 
 def test_exact_median(spark, as_if_large, skewed):
-    counts = frame(spark, skewed + [("pair", 0, 1), ("pair", 1, 2)]).groupBy("key", "amount").count()
+    rows = frame(spark, skewed + [("pair", 0, 1), ("pair", 1, 2)])
+    counts = rows.groupBy("key", "amount").count()
     expected = [(g[0][0], float(by_hand.median(row[2] for row in g))) for g in groups(skewed)]
     assert_same_rows(exact_median(counts, ["key"], "amount", "count"), [*expected, ("pair", 1.5)])
 
@@ -86,7 +87,7 @@ def test_a_salted_lookup_join_equals_a_plain_join(spark, as_if_large, how):
 
 
 def test_a_salted_lookup_join_spreads_the_hot_key(spark, as_if_large):
-    facts = spark.range(0, 6000, numPartitions=8).select((F.col("id") % 2 * F.col("id")).alias("id"))
+    facts = spark.range(0, 6000, numPartitions=8).selectExpr("id % 2 * id AS id")
     hot = lookup_join(facts, spark.range(6000), ["id"]).withColumn("task", F.spark_partition_id())
     per_task = Counter(row.task for row in hot.collect() if row.id == 0)
     assert per_task.total() == 3000 and max(per_task.values()) < 1500

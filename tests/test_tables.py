@@ -225,3 +225,20 @@ def test_reports_describe_versions_loads_and_files(table):
     assert (file.statistics.id, file.statistics.name) == ((0, 0, 1, 2), (1, 0, "a", "a"))
     (match,) = reports.matching_files(table, where=F.col("id") == 2).collect()
     assert (match.file_path, match.n_matches) == (file.file_path, 1)
+
+
+def test_a_table_is_changed_and_queried_in_sql(spark, table):
+    changes.update_rows(table, {"id": "id + 10"}, where="name IS NULL")
+    changes.delete_rows(table, "name = 'a'")
+    reports.create_views(table, "readings")
+    assert ids(spark.sql("SELECT * FROM readings")) == [3, 12]
+    assert spark.sql("SELECT max(version) FROM readings_history").first()[0] == 4
+    assert spark.sql("SELECT sum(record_count) FROM readings_files").first()[0] == 2
+
+
+def test_changed_rows_come_from_unshared_files_only(table):
+    changes.update_rows(table, {"id": "id + 10"}, where="name IS NULL")
+    changed = reports.changed_rows(table, 2, 3)
+    assert_same_rows(changed.select("id", "change"), [(2, -1), (12, 1)])
+    assert set(changed.inputFiles()).isdisjoint(table.read_added(2).inputFiles())
+    assert ids(reports.changed_rows(table, None, 1)) == [1, 2]
