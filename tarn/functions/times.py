@@ -65,10 +65,11 @@ def utc_day(time: Column | str) -> Column:
 def days_touched(time: Column | str, margin_seconds: int = 0) -> Column:
     """The aggregate of all UTC days, numbered from 1970, that hold a time or lie near one.
 
-    The margin is at most half a day. The list is bounded by the calendar and not by the rows.
+    The list is bounded by the calendar and not by the number of rows.
     """
     earlier, later = (F.unix_seconds(time) + shift for shift in (-margin_seconds, margin_seconds))
-    return F.array_union(F.collect_set(F.floor(earlier / DAY)), F.collect_set(F.floor(later / DAY)))
+    spans = F.collect_set(F.sequence(F.floor(earlier / DAY), F.floor(later / DAY)))
+    return F.array_distinct(F.flatten(spans))
 
 
 def utc_week(time: Column | str) -> Column:

@@ -9,11 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarn.functions.numbers import clamp, is_true, within
-from tarn.functions.times import DAY, HOUR, MINUTE, Moment, instant, period_number, utc_day
+from tarn.functions.times import MINUTE, Moment, hour_of_day, instant, time_bucket, utc_day
 from tarn.models.linear import Features, LinearModel, fit_logistic
 from tarn.models.metrics import area_under_curve
 from tarn.models.recommender import Recommender
-from tarn.operators.joins import lookup_join
 from tarn.sources.clicks import ADD_TO_CART, PURCHASE, VIEW_CART, VIEW_ITEM, is_event, timed_clicks
 from tarn.sources.datasets import read_dataset
 from tarn.tables import Warehouse
@@ -28,6 +27,8 @@ ROBOT_SIGNS = {
     "peak_clicks_per_minute": (8, 40),
     "multi_site_share": (0.05, 0.5),
 }
+# A few minutes of activity are too little to go by, so shares are of at least this many.
+MIN_OBSERVED_MINUTES = 30
 
 
 def click_purchase_model(
@@ -81,37 +82,11 @@ def click_robot_scores(spark: SparkSession, data_dir: str, threshold: float = 0.
     """Score from 0 to 1 how automated or shared each user's clicking looks.
 
     The signs are clicking around the clock, very many clicks in a day or a minute, and being on
-    several sites within a minute. One certain sign suffices, and weaker ones add up. Copies of a
-    click count once. Reports can leave out the users marked ``is_suspect``.
+    several sites within a minute. One certain sign suffices, and weaker ones add up. Clicks in
+    one second count once, so copies do no harm. Reports can leave out those marked ``is_suspect``.
     """
     clicks = timed_clicks(read_dataset(spark, data_dir, "click_history"), "user_id")
-    minute, site = F.col("minute"), F.when(F.isnotnull("site_id"), F.xxhash64("site_id"))
-    users = (
-        clicks.select("user_id", "click_time", "event", site.alias("site"))
-        .distinct()
-        .groupBy("user_id", period_number("click_time", MINUTE).alias("minute"))
-        .agg(F.count("*").alias("clicks"), (F.min("site") < F.max("site")).alias("is_multi"))
-        .groupBy("user_id", F.floor(minute * MINUTE / DAY))
-        .agg(
-            F.sum("clicks").alias("clicks"),
-            F.max("clicks").alias("peak"),
-            F.count("*").alias("minutes"),
-            F.count_if("is_multi").alias("multi_site_minutes"),
-            F.bit_count(F.bit_or(_hour_bit(minute))).alias("hours"),
-        )
-        .groupBy("user_id")
-        .agg(
-            F.sum("clicks").alias("n_clicks"),
-            F.count("*").alias("active_days"),
-            F.max("hours").alias("peak_hours_per_day"),
-            F.max("clicks").alias("peak_clicks_per_day"),
-            F.max("peak").alias("peak_clicks_per_minute"),
-            # A few minutes of activity are too little to go by, so the share is of 30 at least.
-            (F.sum("multi_site_minutes") / F.greatest(F.sum("minutes"), F.lit(30))).alias(
-                "multi_site_share"
-            ),
-        )
-    )
+    users = _robot_signs(clicks)
     doubts = [
         1 - clamp((F.col(sign) - low) / (high - low), 0.0, 1.0)
         for sign, (low, high) in ROBOT_SIGNS.items()
@@ -120,40 +95,64 @@ def click_robot_scores(spark: SparkSession, data_dir: str, threshold: float = 0.
     return scored.withColumn("is_suspect", F.col("robot_score") >= threshold)
 
 
-def _hour_bit(minute: Column) -> Column:
-    hour = F.pmod(F.floor(minute * MINUTE / HOUR), F.lit(24))
-    return F.call_function("shiftleft", F.lit(1), hour.cast("int"))
+def _robot_signs(clicks: DataFrame) -> DataFrame:
+    """Roll clicks up by minute, then by day, then by user."""
+    site = F.when(F.isnotnull("site_id"), F.xxhash64("site_id"))
+    minutes = clicks.groupBy("user_id", time_bucket("click_time", MINUTE).alias("minute")).agg(
+        _count_small_numbers(F.pmod(F.unix_seconds("click_time"), F.lit(MINUTE))).alias("clicks"),
+        (F.min(site) < F.max(site)).alias("is_multi_site"),
+    )
+    days = minutes.groupBy("user_id", utc_day("minute")).agg(
+        F.sum("clicks").alias("clicks"),
+        F.max("clicks").alias("peak"),
+        F.count("*").alias("minutes"),
+        F.count_if("is_multi_site").alias("multi_site_minutes"),
+        _count_small_numbers(hour_of_day("minute")).alias("hours"),
+    )
+    observed_minutes = F.greatest(F.sum("minutes"), F.lit(MIN_OBSERVED_MINUTES))
+    return days.groupBy("user_id").agg(
+        F.sum("clicks").alias("n_clicks"),
+        F.count("*").alias("active_days"),
+        F.max("hours").alias("peak_hours_per_day"),
+        F.max("clicks").alias("peak_clicks_per_day"),
+        F.max("peak").alias("peak_clicks_per_minute"),
+        (F.sum("multi_site_minutes") / observed_minutes).alias("multi_site_share"),
+    )
+
+
+def _count_small_numbers(number: Column) -> Column:
+    """Count distinct numbers below 64 as bits, without the shuffle of a distinct aggregate."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), number.cast("int"))
+    return F.bit_count(F.bit_or(bit))
 
 
 def _user_days(clicks: DataFrame) -> DataFrame:
-    """A row per user and day: whether they ``bought``, how the day opened, and earlier days."""
-    by_day = Window.partitionBy("user_id").orderBy("click_day")
-    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    """A row per user and day: whether they ``bought``, the first click, and their earlier days."""
     seconds, percent = within("on_site_seconds", 0, 100), within("viewed_percent", 0, 100)
+    opening = F.struct(
+        (-F.unix_seconds("click_time")).alias("earliness"),
+        is_true(is_event(PURCHASE)).alias("opens_buying"),
+        is_true(is_event(ADD_TO_CART, VIEW_CART)).alias("opens_in_cart"),
+        percent.alias("opening_percent"),
+        seconds.alias("opening_seconds"),
+    )
     days = clicks.groupBy("user_id", utc_day("click_time").alias("click_day")).agg(
-        F.min("click_time").alias("click_time"),
+        F.max(opening).alias("opening"),
         is_true(F.bool_or(is_event(PURCHASE))).alias("bought"),
         F.avg(seconds).alias("seconds"),
         F.avg(percent).alias("percent"),
     )
-    return (
-        lookup_join(clicks, days, ["user_id", "click_time"])
-        .groupBy("user_id", "click_day", "bought", "seconds", "percent")
-        .agg(
-            is_true(F.bool_or(is_event(PURCHASE))).alias("opens_buying"),
-            is_true(F.bool_or(is_event(ADD_TO_CART, VIEW_CART))).alias("opens_in_cart"),
-            F.avg(seconds).alias("opening_seconds"),
-            F.avg(percent).alias("opening_percent"),
-        )
-        .withColumns(
-            {
-                "past_days": F.count("*").over(earlier),
-                "past_purchases": F.zeroifnull(F.sum(F.col("bought").cast("int")).over(earlier)),
-                "past_seconds": F.avg("seconds").over(earlier),
-                "past_percent": F.avg("percent").over(earlier),
-            }
-        )
-        .drop("seconds", "percent")
+    by_day = Window.partitionBy("user_id").orderBy("click_day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    return days.select(
+        "user_id",
+        "click_day",
+        "bought",
+        "opening.*",
+        F.count("*").over(earlier).alias("past_days"),
+        F.count_if("bought").over(earlier).alias("past_purchases"),
+        F.avg("seconds").over(earlier).alias("past_seconds"),
+        F.avg("percent").over(earlier).alias("past_percent"),
     )
 
 

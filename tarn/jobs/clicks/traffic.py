@@ -14,12 +14,15 @@ from tarn.functions.times import parse_seconds, utc_day, utc_week
 from tarn.operators.ordering import top_k
 from tarn.operators.relational import count_by, filter_present
 from tarn.operators.sketches import distinct_sketches, trailing_distinct
+from tarn.session import session_settings
 from tarn.sources.clicks import PURCHASE, VIEW_ITEM, is_event, timed_clicks
 from tarn.sources.datasets import read_dataset
 from tarn.tables import Warehouse
 
 ITEM_PREFIX = "/item/"
 
+_GROUPS_IN_MEMORY = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+
 
 def click_site_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report clicks, users, buyers, time on site and reading depth per site and day.
@@ -93,6 +96,8 @@ def approx_active_users(
     clicks = timed_clicks(read_dataset(spark, data_dir, "click_history"), "site_id")
     daily = clicks.withColumn("click_day", utc_day("click_time"))
     sketches = distinct_sketches(daily, ["site_id", "click_day"], "user_id")
-    stored = warehouse.save_table("web.daily_user_sketches", sketches).read()
+    # Beyond 128 groups a task would sort its clicks, though a few thousand sketches fit with ease.
+    with session_settings(spark, {_GROUPS_IN_MEMORY: "4096"}):
+        stored = warehouse.save_table("web.daily_user_sketches", sketches).read()
     estimates = trailing_distinct(stored, "site_id", "click_day", n_days=7)
     return estimates.withColumnsRenamed({"on_day": "users_day", "trailing": "users_week"})

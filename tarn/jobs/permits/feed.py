@@ -74,14 +74,24 @@ def permit_change_history(
 
 
 def revisions(records: DataFrame) -> DataFrame:
-    """The records that differ from their permit's record before, numbered and with a period."""
-    compared = with_previous(records, ["eventid"], RECORD_ORDER, PERMIT.names)
-    changed = compared.where(~F.col("previous").eqNullSafe(F.struct(*PERMIT.names)))
-    numbered = with_row_number(changed.drop("previous"), ["eventid"], RECORD_ORDER, "revision")
+    """The records that differ from their permit's record before, numbered and with a period.
+
+    Records are put in order and compared by a SHA-256 digest, so that their long street lists
+    are shuffled once at most.
+    """
+    digest = F.sha2(F.to_json(F.array(*PERMIT.names)), 256).alias("digest")
+    compared = with_previous(
+        records.select("eventid", *RECORD_ORDER, digest), ["eventid"], RECORD_ORDER, ["digest"]
+    )
+    starts = compared.where(~F.col("digest").eqNullSafe(F.col("previous.digest")))
+    numbered = with_row_number(
+        starts.select("eventid", *RECORD_ORDER), ["eventid"], RECORD_ORDER, "revision"
+    )
     successors = numbered.select(
         "eventid", (F.col("revision") - 1).alias("revision"), F.col("fetched_at").alias("valid_to")
     )
-    return numbered.join(successors, ["eventid", "revision"], "left").select(
+    periods = numbered.join(successors, ["eventid", "revision"], "left")
+    return records.join(periods, ["eventid", *RECORD_ORDER]).select(
         *PERMIT.names,
         F.col("revision").cast("int"),
         F.col("fetched_at").alias("valid_from"),

@@ -42,7 +42,7 @@ def stream_click_sessions(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Keep user sessions from the stream, joining two when a late click bridges them."""
-    return _replay(spark, data_dir, warehouse, keep_sessions, "web.sessions")
+    return _replay(spark, data_dir, warehouse, keep_sessions, "web.sessions").drop("filed_at")
 
 
 def stream_user_profile_upsert(

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tarn.session import run_concurrently
 
-RESTARTS = 8
+RESTARTS = 16
+# Careful starts tend to agree with each other, so every second run starts at random.
+STARTS = ["k-means||", "random"]
 
 
 def cluster_points(points: DataFrame, column: str, k: int, restarts: int = RESTARTS) -> DataFrame:
@@ -27,7 +29,8 @@ def cluster_points(points: DataFrame, column: str, k: int, restarts: int = RESTA
     vectors = points.withColumn("features", array_to_vector(column))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed, maxIter=30, predictionCol="label").fit(vectors)
+        start = STARTS[seed % len(STARTS)]
+        return KMeans(k=k, seed=seed, initMode=start, predictionCol="label").fit(vectors)
 
     # A run can lose a cluster when most points coincide. Other seeds are tried until one has all.
     for seeds in batched(count(), restarts):

@@ -20,6 +20,8 @@ CONTEXT_VIEWS = 4
 NEIGHBOURS = 20
 # Added to a page's link count, so that a page seen once or twice says little.
 SHRINKAGE = 10
+# A popular page is near every page, so links to it are divided by this power of its viewers.
+POPULARITY_DISCOUNT = 0.3
 
 _RANKS_PER_ROW = 1024
 
@@ -29,10 +31,10 @@ class Recommender:
 
     def __init__(self, views: DataFrame) -> None:
         self._views = checkpoint(views)
-        self._seen = checkpoint(self._views.select("user_id", "url").distinct())
+        self._seen = checkpoint(count_by(self._views, "user_id", "url", name="n_views"))
         viewers = count_by(self._seen, "url", name="viewers")
         ranked = with_row_number(viewers, [], [F.desc("viewers"), "url"], "rank")
-        self._pages = Lookup(ranked.select("url", "rank"), ["url"])
+        self._pages = Lookup(ranked, ["url"])
 
     def most_viewed_unseen(self, k: int) -> DataFrame:
         """Each user's ``k`` unseen pages with the most viewers, or all if there are fewer.
@@ -65,7 +67,7 @@ class Recommender:
         related = (
             self._seen.withColumnRenamed("url", "source")
             .join(store(self._neighbours(), "neighbours"), "source")
-            .select("user_id", "url", "affinity")
+            .select("user_id", "url", (F.col("affinity") * F.col("n_views")).alias("affinity"))
         )
         scores = (
             related.union(fallback.select("user_id", "url", F.lit(0)))
@@ -97,6 +99,7 @@ class Recommender:
         totals = links.groupBy("source").agg(F.sum("n_links").alias("total"))
         strongest_first = [F.desc("n_links"), "rank"]
         closest = top_k(self._pages.join(links), ["source"], strongest_first, NEIGHBOURS)
-        # Whole billionths add up alike in any order, so ties are broken alike on every run.
-        affinity = F.ceil(1e9 * F.col("n_links") / (F.col("total") + SHRINKAGE))
+        share = F.col("n_links") / (F.col("total") + SHRINKAGE)
+        # Whole millionths add up alike in any order, so ties are broken alike on every run.
+        affinity = F.ceil(1e6 * share / F.pow("viewers", POPULARITY_DISCOUNT))
         return closest.join(totals, "source").select("source", "url", affinity.alias("affinity"))

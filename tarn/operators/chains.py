@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tarn.operators.joins import Lookup
 from tarn.session import session_settings
-from tarn.workspace import checkpoint, store
+from tarn.workspace import checkpoint_measured, store
 
 BATCH_ROWS_SETTING = "spark.tarn.chainBatchRows"
 DEFAULT_BATCH_ROWS = 250_000
@@ -38,20 +38,22 @@ def follow_links(links: DataFrame, amounts: Sequence[str], locality: Sequence[st
         .sortWithinPartitions(*locality, "node")
         .select("node", "target", *[F.col(name).cast("long") for name in amounts])
     )
-    shortened = _skip_inner_links(ordered)
+    shortened, is_done = _skip_inner_links(ordered)
+    if is_done:
+        return shortened
     entered = shortened.select(F.col("target").alias("node")).distinct()
-    entries = _resolve(shortened.join(entered, "node").hint("rebalance"), amounts)
+    entries = _double_until_done(shortened.join(entered, "node").hint("rebalance"), amounts)
     return _jump(shortened, entries, amounts)
 
 
-def _resolve(links: DataFrame, amounts: Sequence[str]) -> Lookup:
+def _double_until_done(links: DataFrame, amounts: Sequence[str]) -> Lookup:
     """Double the reach of links until no target is a node. Returns them ready to jump along."""
     for step in count(1):
-        links = _skip_inner_links(links)
+        links, is_done = _skip_inner_links(links)
         onward = Lookup(
             links.toDF("target", *[f"next_{name}" for name in ("target", *amounts)]), ["target"]
         )
-        if onward.n_rows == 0 or onward.join(links, "left_semi").isEmpty():
+        if is_done or onward.join(links, "left_semi").isEmpty():
             return onward
         if 2 ** (step - 1) > onward.n_rows:
             raise ValueError("the links form a cycle")
@@ -69,8 +71,11 @@ def _jump(links: DataFrame, onward: Lookup, amounts: Sequence[str]) -> DataFrame
     )
 
 
-def _skip_inner_links(links: DataFrame) -> DataFrame:
-    """Point every link at the first target on its chain that lies outside the link's batch."""
+def _skip_inner_links(links: DataFrame) -> tuple[DataFrame, bool]:
+    """Point every link at the first target on its chain that lies outside the link's batch.
+
+    Also tells whether the links were so few that no chain can lead into another batch.
+    """
 
     # A nested function is sent to the executors whole, so they need not have this package.
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,9 +92,12 @@ def _skip_inner_links(links: DataFrame) -> DataFrame:
                 last[moving], onward[moving] = last[via], onward[via]
             if (onward >= 0).any():
                 raise ValueError("the links form a cycle")
-            yield pa.record_batch([nodes, targets.take(last), *totals], schema=batch.schema)
+            shortened = pa.record_batch([nodes, targets.take(last), *totals], schema=batch.schema)
+            yield shortened.append_column("is_first", pa.array(np.arange(batch.num_rows) == 0))
 
     spark = links.sparkSession
     batch_rows = spark.conf.get(BATCH_ROWS_SETTING, str(DEFAULT_BATCH_ROWS))
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
-        return checkpoint(links.mapInArrow(shorten, links.schema))
+        marked = links.mapInArrow(shorten, links.withColumn("is_first", F.lit(True)).schema)
+        marked, seen = checkpoint_measured(marked, n_batches=F.count_if("is_first"))
+    return marked.drop("is_first"), seen["n_batches"] <= 1

@@ -55,14 +55,14 @@ def page_rank(
     n_nodes, inflow, old_inflow = max(numbered.n_rows, 1), F.col("inflow"), F.col("old_inflow")
     change = F.max(F.abs(inflow - old_inflow) / (inflow + (1 - damping) / n_nodes))
     totals = [F.sum(inflow).alias("inflow"), F.sum(old_inflow).alias("old_inflow")]
+    no_inflow = F.lit(0.0).alias("inflow")
+    own_row = ["id", no_inflow, inflow.alias("old_inflow")]
+    link_row = ["target", F.col("share") * F.col("score"), no_inflow]
 
-    ranks = Lookup(numbered.rows.select("id", F.lit(0.0).alias("inflow")), ["id"])
-    jump = 1 / n_nodes
+    ranks, jump = Lookup(numbered.rows.select("id", no_inflow), ["id"]), 1 / n_nodes
     while True:
-        scored = ranks.with_column("score", inflow + jump).join(shares)
-        flows = scored.select("target", F.col("share") * F.col("score"), F.lit(0.0))
-        before = ranks.rows.select("id", F.lit(0.0).alias("inflow"), inflow.alias("old_inflow"))
-        stepped = before.union(flows).groupBy("id").agg(*totals)
+        flows = ranks.with_column("score", inflow + jump).join(shares).select(link_row)
+        stepped = ranks.rows.select(own_row).union(flows).groupBy("id").agg(*totals)
         ranks = Lookup(stepped, ["id"], followed=F.sum(inflow), change=change)
         jump = (1 - (ranks.metrics["followed"] or 0.0)) / n_nodes
         if (ranks.metrics["change"] or 0.0) < tolerance:

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import copy
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from tarn.session import shuffle_partitions
 from tarn.workspace import checkpoint_measured
@@ -33,10 +31,9 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], **metrics: Column) -> None:
-        row_bytes = reduce(operator.add, map(_field_bytes, rows.schema))
         self.keys = list(keys)
         self.rows, self.metrics = checkpoint_measured(
-            rows, n_rows=F.count("*"), n_bytes=F.sum(row_bytes), **metrics
+            rows, n_rows=F.count("*"), n_bytes=F.sum(_row_bytes(rows.schema)), **metrics
         )
         self.n_rows = self.metrics["n_rows"]
         self.n_bytes = self.metrics["n_bytes"] or 0
@@ -84,14 +81,14 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def _field_bytes(field: StructField) -> Column:
-    """About how much memory a value takes in a row."""
-    slot = F.lit(8).cast("long")
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        return slot + F.zeroifnull(F.octet_length(field.name))
-    if isinstance(field.dataType, AtomicType):
-        return slot
-    return slot + F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
+def _row_bytes(schema: StructType) -> Column:
+    """About how much memory a row takes: a slot per field, and the values that outgrow theirs."""
+    lengths = [
+        F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
+        for field in schema
+        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType))
+    ]
+    return sum(lengths, F.lit(8 * (len(schema) + 1)).cast("long"))
 
 
 def _hot_key_hashes(facts: DataFrame, keys: Sequence[str], n_tasks: int) -> list[int]:

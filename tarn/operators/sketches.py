@@ -5,22 +5,22 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 # Ranks are off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
-# Frequent-value sketches are merged by this many tasks before one task merges their results.
-MERGE_TASKS = 256
+# One task merges all summaries of a group, so at most this many tasks may build them.
+MAX_SUMMARIES = 8192
 
 
 def distinct_sketches(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """A HyperLogLog ``sketch`` of each group's non-null values."""
     # The sketch skips empty strings, but not their hashes.
     sketch = F.hll_sketch_agg(F.xxhash64(column), DISTINCT_SKETCH_BITS)
-    return rows.where(F.col(column).isNotNull()).groupBy(*keys).agg(sketch.alias("sketch"))
+    return _summarizing(rows, keys, column).agg(sketch.alias("sketch"))
 
 
 def trailing_distinct(sketches: DataFrame, key: str, day: str, n_days: int) -> DataFrame:
@@ -42,7 +42,7 @@ def approx_quantiles(
 ) -> DataFrame:
     """A row per group and ``percent``, with the exact ``n_values`` and an ``estimate``."""
     shares = [percent / 100 for percent in percents]
-    summaries = rows.groupBy(*keys).agg(
+    summaries = _summarizing(rows, keys, column).agg(
         F.count(column).alias("n_values"),
         F.percentile_approx(column, shares, QUANTILE_ACCURACY).alias("estimates"),
     )
@@ -60,16 +60,14 @@ def frequent_values(rows: DataFrame, key: str, column: str, min_share: float) ->
     none with under half of it is reported.
     """
     n_tracked, n_listed = math.ceil(16 / min_share), math.ceil(2 / min_share)
-    sketch = F.call_function("approx_top_k_accumulate", F.col(column), F.lit(n_tracked))
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(n_tracked))
-    listed = F.call_function("approx_top_k_estimate", merged, F.lit(n_listed))
+    listed = F.call_function("approx_top_k", F.col(column), F.lit(n_listed), F.lit(n_tracked))
     return (
-        rows.where(F.col(column).isNotNull())
-        .withColumn("_merger", F.spark_partition_id() % MERGE_TASKS)
-        .groupBy(key, "_merger")
-        .agg(sketch.alias("sketch"), F.count("*").alias("n_rows"))
-        .groupBy(key)
-        .agg(listed.alias("listed"), F.sum("n_rows").alias("n_rows"))
+        _summarizing(rows, [key], column)
+        .agg(listed.alias("listed"), F.count("*").alias("n_rows"))
         .select(key, F.inline("listed").alias(column, "estimate"), "n_rows")
         .where(F.col("estimate") >= 0.75 * min_share * F.col("n_rows"))
     )
+
+
+def _summarizing(rows: DataFrame, keys: Sequence[str], column: str) -> GroupedData:
+    return rows.where(F.col(column).isNotNull()).coalesce(MAX_SUMMARIES).groupBy(*keys)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Iterable
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,13 +44,10 @@ def decode_clicks(messages: DataFrame) -> DataFrame:
     ``not_object``, ``unknown_key`` and ``bad_value``. One pattern match both checks a plain
     message and takes it apart; only the others go through the JSON parser.
     """
-    value, groups = F.col("msg_value"), F.col("_groups")
-    matched = F.split(F.regexp_replace(value.cast("string"), _PLAIN_MESSAGE, _GROUPS), "\t")
-    is_plain = F.get(groups, len(CLICK)) == "}"
-    decoded = F.when(is_plain, _decode_plain(groups)).otherwise(_decode_any(value))
+    matched = F.regexp_replace(F.col("msg_value").cast("string"), _PLAIN_MESSAGE, _GROUPS)
     return (
-        messages.withColumn("_groups", matched)
-        .withColumn("_click", decoded)
+        messages.withColumn("_groups", F.split(matched, "\t"))
+        .withColumn("_click", _decoded())
         .withColumn("_click", computed_once(F.col("_click")))
         .select(*messages.columns, "_click.*")
     )
@@ -72,6 +69,14 @@ def without_valid_payloads(decoded: DataFrame) -> DataFrame:
     return decoded.withColumns({c: F.when(is_invalid, F.col(c)) for c in ("msg_key", "msg_value")})
 
 
+@cache
+def _decoded() -> Column:
+    """A large expression that never changes, so it is built once."""
+    groups = F.col("_groups")
+    is_plain = F.get(groups, len(CLICK)) == "}"
+    return F.when(is_plain, _decode_plain(groups)).otherwise(_decode_any(F.col("msg_value")))
+
+
 def _decode_plain(groups: Column) -> Column:
     def read(token: Column, is_text: bool) -> Column:
         known = F.when((token != "") & (token != "null"), token)

@@ -34,10 +34,12 @@ def start_stream(
 ) -> StreamingQuery:
     """Pass ``handle`` a batch every ``interval_ms``, or without one catch up and then stop.
 
-    Starting again with the same table and branch goes on where the last run ended.
+    Starting again with the same table and branch goes on where the last run ended. Other runs may
+    change the table between two batches.
     """
 
     def on_batch(rows: DataFrame, number: int) -> None:
+        table.log.catch_up()
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         # A stateful stream turns adaptive execution off, but the batch jobs behind it can use it.
         with session_settings(rows.sparkSession, {_ADAPTIVE: table.spark.conf.get(_ADAPTIVE)}):

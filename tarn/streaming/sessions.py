@@ -1,7 +1,9 @@
 """A session table that late clicks can extend and join up.
 
 Spark's session windows need a watermark or rewrite all sessions in every batch. Here the table is
-the state: a batch is merged with just the stored sessions that it could touch.
+the state: a batch is merged with just the stored sessions that it could touch. To find those
+without a full scan, a session is filed under the day on which it starts. The few long ones, which
+a click of a much later day could touch, are filed together under a day that every batch reads.
 """
 
 from __future__ import annotations
@@ -12,16 +14,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tarn.operators.joins import Lookup
+from tarn.functions.times import DAY, HOUR, days_touched
+from tarn.operators.joins import Lookup, lookup_join
+from tarn.operators.relational import distinct_values
 from tarn.operators.sessions import SESSION_GAP_SECONDS, merge_fragments, session_fragments
 from tarn.sources.clicks import timed_clicks
 from tarn.sources.schemas import LONG, TEXT, TIME, optional_columns
 from tarn.streaming.runner import start_updating
-from tarn.tables import Table, TimeRange, Warehouse, by_day
+from tarn.tables import OnDays, Table, Warehouse, by_day
 from tarn.tables.changes import replace_keys
-from tarn.workspace import checkpoint
+from tarn.workspace import checkpoint_measured
 
-SESSION = optional_columns(user_id=TEXT, session_start=TIME, session_end=TIME, n_clicks=LONG)
+SESSION = optional_columns(
+    user_id=TEXT, session_start=TIME, session_end=TIME, n_clicks=LONG, filed_at=TIME
+)
+
+LONG_SESSION_SECONDS = 6 * HOUR
+LONG_SESSIONS_DAY = 0
 
 
 def keep_sessions(
@@ -32,33 +41,29 @@ def keep_sessions(
     gap_seconds: int = SESSION_GAP_SECONDS,
 ) -> StreamingQuery:
     """Keep a row per user session, open ones included."""
-    table = warehouse.ensure_table(name, SESSION, [by_day("session_end")])
+    table = warehouse.ensure_table(name, SESSION, [by_day("filed_at")])
     times = timed_clicks(clicks, "user_id").select("user_id", "click_time")
     update = partial(merge_into_sessions, gap_seconds=gap_seconds)
     return start_updating(times, table, update, interval_ms)
 
 
 def merge_into_sessions(table: Table, clicks: DataFrame, gap_seconds: int) -> None:
-    """Replace the sessions that ``clicks`` come near by the sessions of both together."""
-    fragments = checkpoint(
-        session_fragments(clicks, ["user_id"], "click_time", gap_seconds, n_clicks=F.count("*"))
-    )
-    gap = F.make_dt_interval(secs=F.lit(gap_seconds))
-    reach = Lookup(
-        fragments.groupBy("user_id").agg(
-            (F.min("session_start") - gap).alias("earliest"),
-            (F.max("session_end") + gap).alias("latest"),
-        ),
-        ["user_id"],
-        since=F.unix_millis(F.min("earliest")),
-    )
-    recent = TimeRange("session_end", start=reach.metrics["since"])
-    is_near = (F.col("session_end") >= F.col("earliest")) & (
-        F.col("session_start") <= F.col("latest")
+    """Replace the stored sessions that ``clicks`` may touch by the sessions of both together."""
+    fragments, measured = checkpoint_measured(
+        session_fragments(clicks, ["user_id"], "click_time", gap_seconds, n_clicks=F.count("*")),
+        days=days_touched("session_start", LONG_SESSION_SECONDS + 2 * gap_seconds),
     )
-    near = reach.join(table.read(recent)).where(is_near).select(SESSION.names)
-    superseded = Lookup(near, ["user_id", "session_start"])
+    nearby = OnDays("filed_at", [*measured["days"], LONG_SESSIONS_DAY])
+    users = distinct_values(fragments, "user_id")
+    stored = lookup_join(table.read(nearby).drop("filed_at"), users, ["user_id"], "left_semi")
+    superseded = Lookup(stored, ["user_id", "session_start"])
     merged = merge_fragments(
         superseded.rows.unionByName(fragments), "user_id", gap_seconds, n_clicks=F.sum("n_clicks")
     )
-    replace_keys(table, superseded, merged.select(SESSION.names), recent)
+    replace_keys(table, superseded, _filed(merged.drop("session_number")), nearby)
+
+
+def _filed(sessions: DataFrame) -> DataFrame:
+    start, end = F.unix_seconds("session_start"), F.unix_seconds("session_end")
+    filed_at = F.when(end - start > LONG_SESSION_SECONDS, LONG_SESSIONS_DAY * DAY).otherwise(start)
+    return sessions.withColumn("filed_at", F.timestamp_seconds(filed_at))

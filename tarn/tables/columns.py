@@ -29,9 +29,14 @@ ASSIGNABLE_TYPES = {
 }
 
 
+def escaped(name: str) -> str:
+    """``name`` in backticks, so that dots in it are not taken for nesting."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def quoted(name: str) -> Column:
-    """The column called exactly ``name``, even if that holds dots."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column called exactly ``name``."""
+    return F.col(escaped(name))
 
 
 def stored_name(field: StructField) -> str:
@@ -52,12 +57,18 @@ def stored_schema(schema: StructType) -> StructType:
     return StructType([StructField(stored_name(f), f.dataType) for f in schema]).toNullable()
 
 
-def visible_columns(schema: StructType) -> list[Column]:
-    """The projection from stored names to current names and comments."""
-    return [
-        quoted(stored_name(field)).alias(field.name, metadata=_comment_of(field))
+def as_visible(stored: DataFrame, schema: StructType, *others: str) -> DataFrame:
+    """Scanned rows under their current names and comments, followed by ``others``."""
+    rows = stored.select(*[escaped(stored_name(field)) for field in schema], *others)
+    rows = rows.toDF(*schema.names, *others)
+    commented = {
+        field.name: quoted(field.name).alias(field.name, metadata={COMMENT: comment})
         for field in schema
-    ]
+        if (comment := field.metadata.get(COMMENT))
+    }
+    if not commented:
+        return rows
+    return rows.select([commented.get(name, escaped(name)) for name in rows.columns])
 
 
 def match_by_name(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -65,6 +76,8 @@ def match_by_name(rows: DataFrame, schema: StructType) -> DataFrame:
 
     An optional column that the batch lacks is null. Anything else that does not fit is refused.
     """
+    if rows.dtypes == [(field.name, field.dataType.simpleString()) for field in schema]:
+        return rows
     given = {field.name.lower(): field for field in rows.schema}
     if len(given) < len(rows.columns):
         raise SchemaMismatch(f"the batch has a column twice: {rows.columns}")
@@ -106,10 +119,6 @@ def as_stored(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.toDF(*map(stored_name, schema))
 
 
-def _comment_of(field: StructField) -> dict[str, str]:
-    return {key: value for key, value in field.metadata.items() if key == COMMENT}
-
-
 def _needs_elements(field: StructField) -> bool:
     return isinstance(field.dataType, ArrayType) and not field.dataType.containsNull
 
@@ -124,8 +133,6 @@ def _assign(given: StructField | None, wanted: StructField) -> Column:
         raise SchemaMismatch(
             f"{wanted.name} is {target.simpleString()}, not {given.dataType.simpleString()}"
         )
-    if (given.name, given.dataType) == (wanted.name, target):
-        return quoted(given.name)
     return quoted(given.name).cast(target).alias(wanted.name)
 
 

@@ -27,6 +27,13 @@ _CACHED_SCANS = 16
 # The schema of Spark's binary file source, which lists files without opening them.
 _FILE_LISTING = optional_columns(path=TEXT, modificationTime=TIME, length=LONG, content=BYTES)
 
+# On a mounted file system Hadoop would put a checksum file beside each data file. Parquet pages
+# carry their own checksums, so that only doubles the files to create.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 # Some files of some loads. ``None`` stands for all files of the load.
 Selection = Mapping[Load, Iterable[str] | None]
 
@@ -74,6 +81,7 @@ class DataFolder:
         name = uuid.uuid4().hex
         observation = Observation()
         writer = rows.observe(observation, F.count("*").alias("n_rows")).write
+        writer = writer.options(**_NO_CHECKSUM_FILES)
         if rows_per_file is not None:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
         with write_settings(rows.sparkSession, layout):

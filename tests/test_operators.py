@@ -20,6 +20,7 @@ from tarn.operators.distributions import exact_median
 from tarn.operators.graphs import connected_components, page_rank
 from tarn.operators.joins import join_null_safe, lookup_join
 from tarn.operators.ordering import running_totals, top_k, with_previous
+from tarn.operators.sketches import frequent_values
 from tarn.operators.trees import number_subtrees
 from tarn.sources.files import literal_rows
 from tests.comparing import assert_same_rows, rows_of
@@ -93,6 +94,16 @@ def test_a_salted_lookup_join_spreads_the_hot_key(spark, as_if_large):
     assert per_task.total() == 3000 and max(per_task.values()) < 1500
 
 
+def test_frequent_values_are_found_among_more_than_the_sketch_holds(spark):
+    value = "CASE WHEN id % 500 = 0 THEN -1 WHEN id % 1001 = 1 THEN -2 WHEN id % 3 = 0 THEN -3 END"
+    rows = spark.range(0, 400_000, numPartitions=8).selectExpr(
+        "'all' AS key", f"string(coalesce({value}, id)) AS value"
+    )
+    found = dict(frequent_values(rows, "key", "value", 0.002).select("value", "estimate").collect())
+    exact = dict(rows.groupBy("value").count().where("count >= 800").collect())
+    assert len(exact) == 2 and found == pytest.approx(exact, abs=200)
+
+
 def test_links_are_followed_to_the_end_of_a_shuffled_chain(spark, as_if_large):
     chain = random.Random(3).sample(range(10**6), 600)
     links = literal_rows(

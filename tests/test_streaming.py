@@ -16,8 +16,9 @@ from tarn.streaming.attribution import keep_attributions
 from tarn.streaming.ingest import ingest_clicks, tidy_up
 from tarn.streaming.sessions import keep_sessions
 from tarn.tables import Table, Warehouse
+from tarn.tables.publishing import create_branch
 from tests.comparing import assert_same_rows, data_files, run_sql
-from tests.inputs import click, message
+from tests.inputs import at, click, message
 
 # A made-up message that was cut off.
 BROKEN = b'{"url": '
@@ -43,6 +44,7 @@ def test_a_running_stream_lands_messages_as_they_come(spark, warehouse, topic):
     query = ingest_clicks(warehouse, topic, "web", "clicks", "landing", checkpoint_interval_ms=100)
     try:
         query.processAllAvailable()
+        create_branch(Warehouse(spark, warehouse.root).table("web.clicks"), "by_another_run")
         send(spark, topic, [message(3, click(0))])
         query.processAllAvailable()
     finally:
@@ -122,3 +124,10 @@ def test_late_clicks_count_once_despite_a_crash(spark, warehouse, topic, data_of
     run()
     expected = run_sql(data_of(click_messages=messages), sql)
     assert_same_rows(warehouse.table("web.result").read().select(expected.column_names), expected)
+
+
+def test_a_session_of_several_days_is_extended_from_its_end(spark, data_of):
+    times = [*range(0, 3 * 86400, 1800), *range(3 * 86400, 3 * 86400 + 144)]
+    messages = [message(offset, click(second)) for offset, second in enumerate(times)]
+    sessions = jobs.stream_click_sessions(spark, data_of(click_messages=messages))
+    assert_same_rows(sessions, [("ann", at(), at(seconds=times[-1]), len(times))])

@@ -146,6 +146,7 @@ def test_schema_changes_rewrite_nothing_and_filters_follow_them(table):
     assert table.read().dtypes == [("time", "timestamp"), ("name", "bigint"), ("id", "string")]
     assert_same_rows(table.read().where("id = 'a'").select("name"), [(1,), (2**40,)])
     assert_same_rows(table.read(OneOf("name", [3, 2**40])).select("id"), [("it's",), ("a",)])
+    assert table.read().schema["name"].metadata == {"comment": "Once the id."}
     comments = reports.describe_table(table).select("column_name", "comment")
     assert dict(comments.collect()) == {"time": None, "name": "Once the id.", "id": None}
 
