@@ -19,10 +19,13 @@ FROM calls GROUP BY ROLLUP (api_version, command)
 IDENTITY_GROUPS_SQL = """
 WITH RECURSIVE
 logins AS (SELECT DISTINCT userid, username FROM user_events WHERE userid IS NOT NULL),
-links AS (
-    SELECT DISTINCT a.userid AS a, b.userid AS b FROM logins a JOIN logins b USING (username)
-    WHERE username <> ''),
-reached(userid, other) AS (
-    SELECT userid, userid FROM logins UNION SELECT userid, b FROM reached JOIN links ON other = a)
-SELECT userid, min(other) AS group_id, count(*) AS group_size FROM reached GROUP BY userid
+anchored AS (
+    SELECT userid, min(userid) OVER (PARTITION BY username) AS anchor
+    FROM logins WHERE username <> ''),
+links(a, b) AS (SELECT userid, anchor FROM anchored UNION SELECT anchor, userid FROM anchored),
+reached(origin, userid) AS (
+    SELECT userid, userid FROM logins WHERE userid NOT IN (SELECT a FROM links WHERE b < a)
+    UNION SELECT origin, b FROM reached JOIN links ON userid = a)
+SELECT userid, min(origin) AS group_id, count(*) OVER (PARTITION BY min(origin)) AS group_size
+FROM reached GROUP BY userid
 """

@@ -54,8 +54,8 @@ FROM decoded WHERE reason IS NOT NULL
 ARRIVAL_LATENESS_SQL = f"""
 WITH {DECODED_MESSAGES},
 delays AS (
-    SELECT *, CASE WHEN reason IS NULL
-                   THEN (floor(epoch(received_at)) - epoch({CLICK_TIME}))::BIGINT END AS delay
+    SELECT *, epoch(date_trunc('second', received_at)) - epoch({CLICK_TIME}) AS waited,
+           CASE WHEN reason IS NULL THEN waited::BIGINT END AS delay
     FROM decoded)
 SELECT date_trunc('hour', received_at) AS hour_start, count(*) AS n_messages,
        count(reason) AS n_invalid, count(*) - count(reason) - count(delay) AS n_untimed,

@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from tarn.functions.numbers import is_true
 from tarn.functions.text import map_lookup
 from tarn.functions.times import DAY, Moment, instant, period_number, time_bucket
-from tarn.operators.chains import follow_links
 from tarn.operators.joins import lookup_join
 from tarn.operators.ordering import with_row_number
-from tarn.operators.relational import filter_equal, filter_present, last_per_key, project
+from tarn.operators.relational import (
+    distinct_values,
+    filter_equal,
+    filter_present,
+    last_per_key,
+    project,
+)
 from tarn.plans import lineage
 from tarn.plans.lineage import ADDED, DELETED, MAIN_REF
 from tarn.sources.datasets import read_dataset
@@ -106,13 +111,11 @@ def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
     # The head and the parents along its lineage count even if their own commits have expired.
     parents = lineage.published_lineage(commits, moves).select("table_name", "parent_id")
     ancestors = filter_present(lineage.main_heads(moves).union(parents), "snapshot_id")
-    marked = lookup_join(
-        filter_present(moves, "snapshot_id"),
-        ancestors.withColumn("is_ancestor", F.lit(True)),
-        ["table_name", "snapshot_id"],
-        "left",
+    commit = ["table_name", "snapshot_id"]
+    known = commits.select(*commit, "parent_id").join(
+        ancestors.withColumn("is_ancestor", F.lit(True)), commit, "full"
     )
-    return marked.join(commits.select("snapshot_id", "parent_id"), "snapshot_id", "left").select(
+    return lookup_join(filter_present(moves, "snapshot_id"), known, commit, "left").select(
         "move_id",
         "table_name",
         F.col("moved_at").alias("made_current_at"),
@@ -162,31 +165,16 @@ def branch_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how far each branch is ahead of and behind main, and where the two parted."""
     moves = read_dataset(spark, data_dir, "ref_moves")
     commits = read_dataset(spark, data_dir, "table_commits").drop("operation")
-    aged, age = lineage.with_published_age(commits, moves), F.col("age")
-    mains = project(aged.where(age == 0), "table_name", main_length="depth")
-    bases = project(aged.where(age.isNotNull()), base_id="snapshot_id", base_age="age")
-
-    # Off main's lineage, a commit's parents lead to that lineage or end without meeting it.
-    side_links = filter_present(aged.where(age.isNull()), "parent_id").withColumns(
-        {"node": F.col("snapshot_id"), "target": F.col("parent_id"), "steps": F.lit(1)}
-    )
-    exits = follow_links(side_links, ["steps"], lineage.COMMIT_LOCALITY)
-    branches = (
-        lineage.current_heads(moves.where(F.col("ref_name") != MAIN_REF))
-        .join(aged.select("snapshot_id", "depth"), "snapshot_id")
-        .join(exits.withColumnRenamed("node", "snapshot_id"), "snapshot_id", "left")
-        .withColumn("base_id", F.coalesce("target", "snapshot_id"))
-    )
-    based = lookup_join(lookup_join(branches, mains, ["table_name"]), bases, ["base_id"], "left")
-    is_related, behind = F.col("base_age").isNotNull(), F.coalesce("base_age", "main_length")
+    branches = lineage.current_heads(moves.where(F.col("ref_name") != MAIN_REF))
+    distances = lineage.divergence(commits, moves, distinct_values(branches, "snapshot_id"))
     return project(
-        based,
+        lookup_join(branches, distances, ["snapshot_id"]),
         "table_name",
         "ref_name",
-        base_id=F.when(is_related, F.col("base_id")),
-        ahead=F.when(is_related, F.zeroifnull("steps")).otherwise(F.col("depth")),
-        behind=behind,
-        can_fast_forward=behind == 0,
+        "base_id",
+        "ahead",
+        "behind",
+        can_fast_forward=F.col("behind") == 0,
     )
 
 

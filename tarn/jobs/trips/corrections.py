@@ -10,12 +10,12 @@ from tarn.operators.joins import Lookup, lookup_join
 from tarn.operators.relational import first_per_key, last_per_key, preview, union_all
 from tarn.sources.datasets import dataset_path, read_dataset
 from tarn.sources.files import read_parquet
-from tarn.sources.schemas import TRIP
 from tarn.sources.trips import DROPOFF, METER_COLUMNS, PICKUP
 from tarn.tables import Table, Warehouse, by_value, migration
 from tarn.tables.changes import delete_keys, delete_rows, rewrite_matches, update_rows
 from tarn.tables.publishing import roll_back
 from tarn.tables.reports import changed_rows, history_report
+from tarn.workspace import checkpoint
 
 RATIO = "fare_per_distance_unit"
 MAX_RATIO = 4.0
@@ -115,18 +115,14 @@ def remove_repeated_trips(table: Table) -> DataFrame:
     Only a hash of each trip is shuffled at first. Whole rows are compared just where that hash
     occurs twice, so a collision costs time but never a trip.
     """
-    trips = table.read().select(*TRIP.names, F.xxhash64(*METER_COLUMNS).alias("hash"))
+    trips = table.read().select("trip_id", "file_month", F.struct(METER_COLUMNS).alias("meter"))
+    trips = trips.withColumn("hash", F.xxhash64("meter"))
     shared = trips.groupBy("hash").count().where(F.col("count") > 1).select("hash")
-    suspects = lookup_join(trips, shared, ["hash"], "left_semi").drop("hash")
-    kept = first_per_key(suspects, METER_COLUMNS, ["trip_id"]).withColumnsRenamed(
-        {"trip_id": "kept_trip_id", "file_month": "kept_file_month"}
-    )
-    repeats = Lookup(
-        lookup_join(suspects, kept, METER_COLUMNS)
-        .where(F.col("trip_id") != F.col("kept_trip_id"))
-        .drop(*METER_COLUMNS),
-        ["trip_id"],
-    )
+    suspects = checkpoint(lookup_join(trips, shared, ["hash"], "left_semi").drop("hash"))
+    kept = first_per_key(suspects, ["meter"], ["trip_id"])
+    paired = lookup_join(suspects, kept.toDF("kept_trip_id", "kept_file_month", "meter"), ["meter"])
+    is_repeat = F.col("trip_id") != F.col("kept_trip_id")
+    repeats = Lookup(paired.where(is_repeat).drop("meter"), ["trip_id"])
     delete_keys(table, repeats)
     return repeats.rows
 

@@ -2,8 +2,8 @@
 
 A plain window sends a whole group to one task. Here each group is cut into consecutive blocks,
 the window runs inside the blocks, and a second pass over a row or two per block joins them up.
-``block`` may give that cut as an expression that never falls along ``order``. By default the cut
-follows the data's own quantiles, which balances any distribution at the cost of one more shuffle.
+``block`` may give that cut as an expression that never falls along ``order``. By default the rows
+are sorted and cut by count, which balances any distribution at the cost of one more shuffle.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from tarn.workspace import checkpoint
 
 Order = Sequence[Column | str]
 
+# A block that follows the data has at most 2**17 rows.
+_BLOCK_BITS = 17
 _BLOCK = "_block"
 _BLOCK_NUMBER = f"{_BLOCK}._number"
 
@@ -101,6 +103,8 @@ def _in_blocks(
     """Add a struct of the keys and a block number. Structs with null fields still match."""
     if block is not None:
         return rows.withColumn(_BLOCK, F.struct(*keys, block.alias("_number")))
+    ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    number = F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS)
     # Range boundaries are sampled, so the cut is fixed before anything reads it twice.
-    ranged = rows.repartitionByRange(*keys, *order).withColumn("_number", F.spark_partition_id())
-    return checkpoint(ranged).select(*rows.columns, F.struct(*keys, "_number").alias(_BLOCK))
+    numbered = checkpoint(ordered.withColumn("_number", number))
+    return numbered.select(*rows.columns, F.struct(*keys, "_number").alias(_BLOCK))

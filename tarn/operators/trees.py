@@ -11,9 +11,6 @@ from tarn.operators.chains import follow_links
 from tarn.operators.ordering import with_previous
 from tarn.workspace import checkpoint
 
-# The children of one node are lined up in this many blocks, in case it has very many.
-SIBLING_BLOCKS = 1024
-
 
 def number_subtrees(
     nodes: DataFrame, node_id: str, parent_id: str, weight: Column, locality: Sequence[str]
@@ -36,7 +33,9 @@ def number_subtrees(
             "leaves", "family", "weight"
         ),
     )
-    sums = follow_links(checkpoint(_link_steps(steps, locality)), ["weight", "depth"], locality)
+    # Siblings are visited in the order in which steps are batched, which keeps their links short.
+    order = [*locality, "id"]
+    sums = follow_links(checkpoint(_link_steps(steps, order)), ["weight", "depth"], order)
     leaves = F.col("node").startswith("<")
     ranges = sums.groupBy(
         F.substr("node", F.lit(2)).cast(nodes.schema[node_id].dataType).alias(node_id),
@@ -49,7 +48,7 @@ def number_subtrees(
     return nodes.join(ranges, node_id).withColumn("lo", F.col("lo") - weight)
 
 
-def _link_steps(steps: DataFrame, locality: Sequence[str]) -> DataFrame:
+def _link_steps(steps: DataFrame, order: Sequence[str]) -> DataFrame:
     """Link each step of the walk to the one before it.
 
     Entering a node's children and leaving the node make up its family. A step follows the leaving
@@ -58,16 +57,14 @@ def _link_steps(steps: DataFrame, locality: Sequence[str]) -> DataFrame:
     own, family, leaves = F.col("id"), F.col("family"), F.col("leaves")
     # A root has no family, so it is told apart from the other roots by its own id.
     steps = steps.withColumn("root", F.when(family.isNull(), own))
-    block = F.when(leaves, SIBLING_BLOCKS).otherwise(F.pmod(F.hash(own), F.lit(SIBLING_BLOCKS)))
-    lined_up = with_previous(steps, ["family", "root"], ["id"], ["id"], block)
+    lined_up = with_previous(steps, ["family", "root"], ["leaves", *order], ["id"])
+    before = F.coalesce(_step("<", F.col("previous.id")), _step(">", family), _step("^", own))
     return lined_up.select(
         F.when(leaves, _step("<", own)).otherwise(_step(">", own)).alias("node"),
-        F.coalesce(_step("<", F.col("previous.id")), _step(">", family), _step("^", own)).alias(
-            "target"
-        ),
+        before.alias("target"),
         "weight",
         F.when(leaves, -1).otherwise(1).alias("depth"),
-        *locality,
+        *order,
     )
 
 

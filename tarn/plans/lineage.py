@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.numbers import is_true
+from tarn.operators.chains import follow_links
 from tarn.operators.joins import lookup_join
+from tarn.operators.relational import filter_present, project
 from tarn.operators.trees import number_subtrees
 from tarn.workspace import checkpoint, store
 
@@ -79,6 +81,37 @@ def published_entries(commits: DataFrame, entries: DataFrame, moves: DataFrame)
     return marked.fillna({"is_live": True})
 
 
+def divergence(commits: DataFrame, moves: DataFrame, tips: DataFrame) -> DataFrame:
+    """How many commits each of the distinct ``tips`` is ``ahead`` of and ``behind`` main.
+
+    ``base_id`` is the nearest commit that both descend from, if there is one. A tip gives no row
+    unless both it and its table's published version are among the commits.
+    """
+    aged, age = with_published_age(commits, moves), F.col("age")
+    mains = project(aged.where(age == 0), "table_name", main_length="depth")
+    bases = project(aged.where(age.isNotNull()), base_id="snapshot_id", base_age="age")
+
+    # Off main's lineage, a commit's parents lead to that lineage or end without meeting it.
+    side_links = filter_present(aged.where(age.isNull()), "parent_id").withColumns(
+        {"node": F.col("snapshot_id"), "target": F.col("parent_id"), "steps": F.lit(1)}
+    )
+    exits = follow_links(side_links, ["steps"], COMMIT_LOCALITY)
+    followed = (
+        aged.join(tips, "snapshot_id", "left_semi")
+        .join(exits.withColumnRenamed("node", "snapshot_id"), "snapshot_id", "left")
+        .withColumn("base_id", F.coalesce("target", "snapshot_id"))
+    )
+    based = lookup_join(lookup_join(followed, mains, ["table_name"]), bases, ["base_id"], "left")
+    is_related = F.col("base_age").isNotNull()
+    return project(
+        based,
+        "snapshot_id",
+        base_id=F.when(is_related, F.col("base_id")),
+        ahead=F.when(is_related, F.zeroifnull("steps")).otherwise(F.col("depth")),
+        behind=F.coalesce("base_age", "main_length"),
+    )
+
+
 def recent_ancestors(commits: DataFrame, heads: DataFrame, n_versions: int) -> DataFrame:
     """The distinct ``snapshot_id`` of the last ``n_versions`` commits behind each head.
 

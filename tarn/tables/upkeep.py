@@ -43,8 +43,9 @@ def compact_files(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> i
     planned = Lookup(plan, ["partition"], n_files=F.sum("files_after"))
     if planned.n_rows == 0:
         return None
-    is_small = F.col("file_bytes") < target_file_bytes
-    small = name_files(table, planned.join(files.where(is_small), "left_semi"))
+    if table.log.layout:
+        files = planned.join(files, "left_semi")
+    small = name_files(table, files.where(F.col("file_bytes") < target_file_bytes))
     rows = _one_task_per_file(table.scan(files=small), planned).drop(ORIGIN)
     return table.commit("replace", [table.write(rows, shuffle=False)], small)
 
