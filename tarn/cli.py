@@ -17,6 +17,7 @@ from tarn.tables.upkeep import compact_files, expire_versions, rewrite_layout
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that ``arguments``, or the process's own, name."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tarn").setLevel(logging.INFO)

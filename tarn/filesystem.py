@@ -41,4 +41,5 @@ class FileSystem:
         return self._hadoop.rename(draft, final)
 
     def delete(self, path: str) -> None:
+        """Delete a file or folder. Callers pass only what they have written in this run."""
         self._hadoop.delete(self._path(path), True)

@@ -49,11 +49,10 @@ def trip_time_travel(
     """Count trips per day in every past version, to show how late deliveries restated a day."""
     table = (warehouse or Warehouse(spark)).replace_table("taxi.versioned_trips", TRIP)
     batches = deliveries(read_dataset(spark, data_dir, "taxi_trips"))
-    versions = dict(zip(batches, append_each(table, batches.values()))) or {"": table.head}
-    as_of = union_all(
-        table.read(version=version).withColumn("as_of_month", F.lit(month))
-        for month, version in versions.items()
-    )
+    states = [table.read().withColumn("as_of_month", F.lit(None).cast("string"))]
+    for month, version in zip(batches, append_each(table, batches.values())):
+        states.append(table.read(version=version).withColumn("as_of_month", F.lit(month)))
+    as_of = union_all(states)
     daily = count_by(as_of, "as_of_month", utc_day(PICKUP).alias("pickup_day"), name="n_trips")
     before = F.lag("n_trips", default=0).over(
         Window.partitionBy("pickup_day").orderBy("as_of_month")
@@ -106,7 +105,8 @@ def trip_delivery_audit_gate(
         passed = 100 * faults.n_faulty <= max_faulty_percent * faults.n_trips
         if passed:
             head = published_version(table, audit_id) or publish(table, version)
-            main_trips = table.read(version=head).count()
+            # The table only ever grows by whole loads, whose rows were counted when written.
+            main_trips = sum(load.n_rows for load in table.log.contents(head))
         report.append((month, *faults, passed, main_trips))
     return literal_rows(spark, report, GATE_REPORT)
 

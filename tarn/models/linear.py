@@ -42,11 +42,13 @@ class LinearModel:
         return 1 / (1 + F.exp(-self.score(features)))
 
     def save(self, warehouse: Warehouse, name: str) -> Table:
+        """Write the weights as a table, in place of any earlier model of this name."""
         rows = literal_rows(warehouse.spark, self.weights.items(), "feature string, weight double")
         return warehouse.save_table(name, rows.coalesce(1))
 
     @classmethod
     def load(cls, table: Table) -> LinearModel:
+        """Read a saved model, which has one row per feature."""
         return cls(dict(table.read().collect()))
 
 

@@ -44,16 +44,12 @@ class Recommender:
         """
         reach = F.least(F.col("n_rows") + k, F.lit(self._pages.n_rows))
         first = F.col("first")
+        stretch = F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, reach))
         ranks = (
             count_by(self._seen, "user_id")
             .withColumn("first", F.explode(F.sequence(F.lit(1), reach, F.lit(_RANKS_PER_ROW))))
             .repartition("user_id", "first")
-            .select(
-                "user_id",
-                F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, reach))).alias(
-                    "rank"
-                ),
-            )
+            .select("user_id", F.explode(stretch).alias("rank"))
         )
         unseen = self._unseen(lookup_join(ranks, self._pages.rows, ["rank"]))
         return top_k(unseen, ["user_id"], ["rank"], k).select("user_id", "position", "url")

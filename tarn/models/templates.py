@@ -67,17 +67,11 @@ def _variable_words(shapes: DataFrame) -> DataFrame:
         .withColumns({"start": F.get("words", 0), "before": F.get("words", F.col("place") - 1)})
         .drop("words")
     )
-    starts = shapes.groupBy(F.get("words", 0).alias("start"))
-    counts = [
-        (["start"], starts.agg(F.sum("n_lines").alias("n_alike"))),
-        _per(words, ["start", "place", "word"], F.sum("n_lines").alias("support")),
-        _per(words, ["start", "place", "before"], F.count_distinct("word").alias("n_wordings")),
-    ]
-    for keys, totals in counts:
+    starts = shapes.groupBy(F.get("words", 0).alias("start")).agg(F.sum("n_lines").alias("n_alike"))
+    in_place, after_word = ["start", "place", "word"], ["start", "place", "before"]
+    supports = words.groupBy(in_place).agg(F.sum("n_lines").alias("support"))
+    wordings = words.groupBy(after_word).agg(F.count_distinct("word").alias("n_wordings"))
+    for totals, keys in ((starts, ["start"]), (supports, in_place), (wordings, after_word)):
         words = lookup_join(words, totals, keys)
     is_rare = (F.col("support") < MIN_SUPPORT) & (F.col("n_alike") >= 10 * F.col("support"))
     return words.where(is_rare | (F.col("n_wordings") > MAX_WORDINGS)).select("shape_id", "place")
-
-
-def _per(words: DataFrame, keys: list[str], total: Column) -> tuple[list[str], DataFrame]:
-    return keys, words.groupBy(keys).agg(total)

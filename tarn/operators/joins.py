@@ -56,7 +56,7 @@ class Lookup:
         is_hot = F.xxhash64(*self.keys).isin(_hot_key_hashes(facts, self.keys, n_salts))
         # A retried task must salt each row as before, so the salt owes nothing to row order.
         hashable = [field.name for field in facts.schema if isinstance(field.dataType, AtomicType)]
-        scatter = F.pmod(F.hash(F.spark_partition_id(), *hashable), F.lit(n_salts))
+        scatter = (F.pmod(F.hash(F.lit(0), *hashable), n_salts) + F.spark_partition_id()) % n_salts
         own_salt = F.when(is_hot, scatter).otherwise(0)
         every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
         # Equal keys hash alike only if their types are the same on both sides.

@@ -19,6 +19,9 @@ from tarn.workspace import checkpoint
 
 OUTLIER_DEVIATIONS = 3.0
 
+# A value that lies exactly on a limit must not pass for inside it through rounding.
+_ROUNDING = 1e-13
+
 
 class Summary(NamedTuple):
     """A column's finite values in brief. Without values, all but ``n_values`` are ``None``."""
@@ -122,7 +125,7 @@ def trim_repeatedly(
         current, mean = counts.where(value.between(low, high)), total / n_values
         squares = current.agg(F.sum((value - mean) * (value - mean) * copies)).first()[0]
         stddev = math.sqrt(squares / n_values)
-        kept = current.where(F.abs(value - mean) < k * stddev)
+        kept = current.where(F.abs(value - mean) < k * stddev * (1 - _ROUNDING))
         n_kept, total, low, high = kept.agg(*figures).first()
         yield TrimRound(n_values, mean, stddev, n_values - (n_kept or 0))
         if n_kept == n_values:

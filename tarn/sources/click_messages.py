@@ -19,14 +19,16 @@ from tarn.functions.evaluation import computed_once, let
 from tarn.functions.json_text import token_literal, token_string
 from tarn.sources.schemas import CLICK, INT, MESSAGE, TEXT
 
-# A plain message is what producers normally send: known keys in any order, with strings of
-# printable ASCII that need no escapes, short whole numbers or nulls. The pattern has a group per
-# field and one for the closing brace. Any other message matches with all groups empty.
+# A plain message is what producers normally send: known keys with strings of printable ASCII that
+# need no escapes, short whole numbers or nulls. Table order is tried first, as it is the quickest.
 _PLAIN_VALUES = {TEXT: r'"[ !#-\[\]-~]*"', INT: "-?[1-9][0-9]{0,8}|0"}
-_PLAIN_MEMBER = "|".join(f'{f.name}": *({_PLAIN_VALUES[f.dataType]}|null)' for f in CLICK)
-_PLAIN_MEMBERS = rf'(?:"(?:{_PLAIN_MEMBER})(?:, *(?=")|(?=\}}))){{1,{len(CLICK)}}}'
-_PLAIN_MESSAGE = rf"(?s)\A(?:\{{{_PLAIN_MEMBERS}(\}})\z|.*)"
-_GROUPS = "\t".join(f"${group}" for group in range(1, len(CLICK) + 2))
+_MEMBERS = [f'"{field.name}": *({_PLAIN_VALUES[field.dataType]}|null)' for field in CLICK]
+_IN_ORDER = ", *".join(_MEMBERS)
+_ANY_ORDER = rf'(?:(?:{"|".join(_MEMBERS)})(?:, *(?=")|(?=\}}))){{1,{len(CLICK)}}}'
+_PLAIN_MESSAGE = rf"(?s)\A(?:\{{(?:{_IN_ORDER}|{_ANY_ORDER})(?<end>\}})\z|.*)"
+
+# Each field, from the order that matched, and the closing brace. All are empty for other messages.
+_GROUPS = "".join(f"${n}${n + len(CLICK)}\t" for n in range(1, len(CLICK) + 1)) + "${end}"
 
 
 def encode_clicks(clicks: DataFrame) -> DataFrame:

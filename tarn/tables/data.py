@@ -17,7 +17,7 @@ from tarn.session import session_settings
 from tarn.sources.schemas import BYTES, LONG, TEXT, TIME, optional_columns
 from tarn.tables.columns import quoted
 from tarn.tables.layout import Layout
-from tarn.tables.log import Load
+from tarn.tables.log import Contents, Load
 
 # The struct column that tells where a row or file is stored.
 ORIGIN = "_origin"
@@ -60,6 +60,7 @@ class DataFolder:
         self._open = lru_cache(_CACHED_SCANS)(self._open_paths)
 
     def folder(self, load_name: str) -> str:
+        """Where a load lies."""
         return f"{self.root}/{_LOAD}={load_name}"
 
     def write(
@@ -99,6 +100,13 @@ class DataFolder:
                 self.remove(load)
         return filled
 
+    def select(self, contents: Contents) -> Selection:
+        """The files that are left of some loads. Only loads that have lost files are listed."""
+        return {
+            load: self.file_names(load) - dropped if dropped else None
+            for load, dropped in contents.items()
+        }
+
     def scans(self, selection: Selection, schema: StructType) -> dict[Layout, DataFrame]:
         """The selected rows with their helper columns and origin, as one scan per layout."""
         return self._by_layout(selection, "parquet", schema)
@@ -113,11 +121,12 @@ class DataFolder:
         return {path.rpartition(f"={load.name}/")[2] for path in listing.inputFiles()}
 
     def stored_files(self) -> DataFrame:
-        """The ``path`` and ``length`` of every data file on storage, in use or not."""
+        """The ``file_path`` and ``file_bytes`` of every data file on storage, in use or not."""
         self._filesystem.make_folder(self.root)
         with self._listing_settings():
             reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
-            return reader.load(self.root).select("path", "length")
+            listing = reader.load(self.root)
+        return listing.select("_metadata.file_path", F.col("length").alias("file_bytes"))
 
     def remove(self, load: Load, files: Iterable[str] | None = None) -> bool:
         """Delete a load, or some of its files, if this run wrote it. Returns whether it did.

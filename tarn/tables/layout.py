@@ -55,14 +55,17 @@ Layout = tuple[PartitionField, ...]
 
 
 def by_value(column: str) -> PartitionField:
+    """A partition per value of a column."""
     return PartitionField(column, "value")
 
 
 def by_day(column: str) -> PartitionField:
+    """A partition per UTC day of a timestamp."""
     return PartitionField(column, "day")
 
 
 def by_hour(column: str) -> PartitionField:
+    """A partition per UTC hour of a timestamp."""
     return PartitionField(column, "hour")
 
 
@@ -135,4 +138,5 @@ class OneOf:
         return F.col(field.helper.name).isin(*folders)
 
 
+# A filter that can state itself both on ``rows`` and on a layout's ``partitions``.
 Scope = TimeRange | OnDays | OneOf

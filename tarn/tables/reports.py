@@ -138,6 +138,17 @@ def matching_files(table: Table, *scopes: Scope, where: Column | None = None) ->
     return rows.groupBy(_origin_columns()).agg(F.count("*").alias("n_matches"))
 
 
+def unused_files(table: Table) -> DataFrame:
+    """The files on storage that no kept version uses, for storage tools to clear away.
+
+    They are left by failed writes, replaced tables, and expiry in a later run than their own. A
+    write that is still under way shows here too.
+    """
+    used = table.log.used_by({version.id for version in table.log.kept_versions()})
+    in_use = table.files(table.data.select(used))
+    return table.data.stored_files().join(in_use, "file_path", "left_anti")
+
+
 def changed_rows(table: Table, old_version: int | None, new_version: int) -> DataFrame:
     """The distinct rows whose number of copies differs between two versions, with that ``change``.
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import UTC, datetime
 from itertools import islice
 from typing import NamedTuple
@@ -15,8 +14,7 @@ from tarn.operators.joins import Lookup, lookup_join
 from tarn.operators.ordering import running_totals
 from tarn.plans.compaction import TARGET_FILE_BYTES, plan_compaction
 from tarn.tables.changes import name_files
-from tarn.tables.data import ORIGIN
-from tarn.tables.log import Contents, RunLog
+from tarn.tables.data import ORIGIN, Selection
 from tarn.tables.table import Table
 
 
@@ -37,8 +35,7 @@ def compact_files(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> i
 
     Returns the new version, or ``None`` if no partition would end up with fewer files.
     """
-    current = {k: v for k, v in table.selection().items() if k.layout == table.log.layout}
-    files = table.files(current)
+    files = table.files(table.files_outside(table.selection(), _in_old_layouts(table)))
     plan = plan_compaction(files, ["partition"], target_file_bytes)
     planned = Lookup(plan, ["partition"], n_files=F.sum("files_after"))
     if planned.n_rows == 0:
@@ -52,7 +49,7 @@ def compact_files(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> i
 
 def rewrite_layout(table: Table) -> int | None:
     """Rewrite all files of earlier layouts in the current one. ``None`` if there are none."""
-    old = {k: v for k, v in table.selection().items() if k.layout != table.log.layout}
+    old = _in_old_layouts(table)
     if not old:
         return None
     return table.commit("replace", [table.write(table.scan(files=old).drop(ORIGIN))], old)
@@ -78,7 +75,7 @@ def expire_versions(table: Table, older_than: Moment | None = None, retain_last:
     expired = old - retained
     if not expired:
         return Expiry(0, 0, [])
-    was_used, still_used = _used_by(log, before), _used_by(log, before - expired)
+    was_used, still_used = log.used_by(before), log.used_by(before - expired)
     log.record(expired=sorted(expired))
 
     n_files, released = 0, []
@@ -95,6 +92,11 @@ def expire_versions(table: Table, older_than: Moment | None = None, retain_last:
     return Expiry(len(expired), n_files, released)
 
 
+def _in_old_layouts(table: Table) -> Selection:
+    current = table.log.layout
+    return {load: files for load, files in table.selection().items() if load.layout != current}
+
+
 def _one_task_per_file(rows: DataFrame, planned: Lookup) -> DataFrame:
     """Give each planned file a task of its own, with an even share of its partition's rows."""
     n_files = planned.metrics["n_files"]
@@ -109,17 +111,3 @@ def _one_task_per_file(rows: DataFrame, planned: Lookup) -> DataFrame:
         .repartitionById(n_files, (F.col("_last") - 1 - share).cast("int"))
         .drop("_partition", "_last", "_n")
     )
-
-
-def _used_by(log: RunLog, version_ids: Collection[int]) -> Contents:
-    """The loads that any of the versions uses, each with the files that none of them does."""
-    used: Contents = {}
-    for version_id in version_ids:
-        version = log.versions[version_id]
-        if version.parent in version_ids:
-            contents = dict.fromkeys(version.added, frozenset())
-        else:
-            contents = log.contents(version_id)
-        for load, dropped in contents.items():
-            used[load] = used.get(load, dropped) & dropped
-    return used

@@ -32,6 +32,7 @@ class Warehouse:
         self._tables: dict[str, Table] = {}
 
     def exists(self, name: str) -> bool:
+        """Whether the table has been created, and not dropped since."""
         return self._handle(name).log.schema is not None
 
     def table(self, name: str) -> Table:

@@ -88,7 +88,8 @@ def test_whole_messages(spark):
 def test_randomly_damaged_messages(spark):
     rng, values = random.Random(1), []
     for _ in range(5000):
-        members = rng.sample(list(click(0, url='/a"b').items()), rng.randint(1, 7))
+        members = list(click(0, url=rng.choice(["/a", '/a"b', None])).items())
+        members = rng.choice([members, rng.sample(members, rng.randint(1, 7))])
         text = list(json.dumps(dict(members)))
         for _ in range(rng.randint(0, 2)):
             place = rng.randrange(len(text))

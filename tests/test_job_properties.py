@@ -21,6 +21,7 @@ from tarn.sources.files import literal_rows
 from tarn.sources.schemas import DOUBLE, PERMIT, TRIP
 from tarn.tables import Warehouse
 from tarn.tables.publishing import staged_version
+from tarn.tables.upkeep import expire_versions
 from tests.comparing import assert_same_rows, data_files, rows_of, run_sql
 from tests.inputs import BOROUGHS, at
 from tests.sql_cases import SQL_BY_JOB
@@ -186,6 +187,19 @@ def test_a_rerun_takes_no_delivery_twice(spark, data_of, warehouse, job):
     assert_same_rows(job(spark, folder, Warehouse(spark, warehouse.root)), job(spark, folder))
 
 
+def test_the_audit_gate_can_be_rerun_after_expiry(spark, data_of, warehouse):
+    trips = [
+        {"trip_id": days, "file_month": f"{at(days=days):%Y-%m}", "fare_amount": 1.0}
+        | dict.fromkeys(["tpep_pickup_datetime", "tpep_dropoff_datetime"], at(days=days))
+        for days in (0, 40)
+    ]
+    folder = data_of(taxi_trips=trips)
+    first = jobs.trip_delivery_audit_gate(spark, folder, warehouse)
+    expire_versions(warehouse.table("taxi.audited_trips"))
+    assert_same_rows(jobs.trip_delivery_audit_gate(spark, folder, warehouse), first)
+    assert warehouse.table("taxi.audited_trips").read().count() == 2
+
+
 def test_a_refused_delivery_stays_readable(spark, data_of, warehouse):
     jobs.trip_delivery_audit_gate(spark, data_of(taxi_trips=[(1, "2022-03")]), warehouse)
     table = warehouse.table("taxi.audited_trips")

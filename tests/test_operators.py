@@ -191,6 +191,9 @@ def test_statistics_of_equal_values_and_of_none(spark):
 def test_a_value_at_exactly_three_deviations_is_trimmed(spark):
     passes = statistics.trim_repeatedly(numbers(spark, [0.0] * 9 + [10.0]), "x")
     assert list(passes) == [(10, 1.0, 3.0, 1), (9, 0.0, 0.0, 0)]
+    for outlier in (5.3, 7.7, 52.1):
+        passes = statistics.trim_repeatedly(numbers(spark, [0.1] * 9 + [outlier]), "x")
+        assert [each.n_removed for each in passes] == [1, 0]
 
 
 def test_everyday_selections(spark):

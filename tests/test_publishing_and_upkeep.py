@@ -99,6 +99,8 @@ def test_expiry_only_names_the_files_of_earlier_runs(spark, warehouse, table):
     expiry = expire_versions(reopened)
     assert expiry.n_files == len(expiry.released) == 1
     assert Path(expiry.released[0]) in earlier <= data_files(table)
+    (unused,) = reports.unused_files(reopened).collect()
+    assert Path(unused.file_path).name == Path(expiry.released[0]).name
 
 
 def test_files_are_written_and_compacted_to_their_target_sizes(spark, warehouse):
