@@ -6,12 +6,17 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.errors import AnalysisException
 
 from tarn import jobs
+from tarn.errors import TarnError
 from tarn.plans.compaction import TARGET_FILE_BYTES
 from tarn.session import build_session
 from tarn.sources.topics import FileTopic, KafkaTopic
 from tarn.streaming.ingest import CHECKPOINT_INTERVAL_MS, ingest_clicks
+from tarn.streaming.runner import wait_for
 from tarn.tables import MAIN, Warehouse
 from tarn.tables.upkeep import compact_files, expire_versions, rewrite_layout
 
@@ -21,7 +26,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tarn").setLevel(logging.INFO)
-    options.command(options)
+    try:
+        options.command(options)
+    except (TarnError, AnalysisException) as refusal:
+        raise SystemExit(f"tarn: {refusal}") from None
 
 
 def _list_jobs(options: argparse.Namespace) -> None:
@@ -52,7 +60,7 @@ def _ingest(options: argparse.Namespace) -> None:
         checkpoint_interval_ms=None if options.catch_up else options.checkpoint_interval,
         strict=options.strict,
     )
-    query.awaitTermination()
+    wait_for(query)
 
 
 def _tidy(options: argparse.Namespace) -> None:
@@ -61,8 +69,8 @@ def _tidy(options: argparse.Namespace) -> None:
     compact_files(table, options.target_file_bytes)
     expiry = expire_versions(table, options.older_than, options.retain_last)
     print(f"expired {expiry.n_versions} versions, which frees {expiry.n_files} files")
-    for path in expiry.released:
-        print(path)
+    if expiry.released:
+        print("left on storage, and no longer needed:", *expiry.released, sep="\n")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -97,6 +105,11 @@ def _parser() -> argparse.ArgumentParser:
     tidy.add_argument("table", help="database.table")
     tidy.add_argument("--warehouse", required=True)
     tidy.add_argument("--target-file-bytes", type=int, default=TARGET_FILE_BYTES)
-    tidy.add_argument("--older-than", required=True, help="ISO time before which versions expire")
+    tidy.add_argument(
+        "--older-than",
+        required=True,
+        type=datetime.fromisoformat,
+        help="ISO time before which versions expire",
+    )
     tidy.add_argument("--retain-last", type=int, default=1)
     return parser

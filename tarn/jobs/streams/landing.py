@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.errors import StreamingQueryException
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from tarn.sources.files import MIN_TASK_BYTES
 from tarn.sources.topics import BATCH_BYTES_PER_CORE, FileTopic
 from tarn.sources.trips import PICKUP, deliveries
 from tarn.streaming.ingest import ingest_clicks, rejects_table, tidy_up
-from tarn.streaming.runner import Batch
+from tarn.streaming.runner import Batch, wait_for
 from tarn.streaming.trip_files import load_trip_files
 from tarn.tables import Table, Warehouse
 from tarn.tables.publishing import fast_forward
@@ -67,11 +68,8 @@ def click_stream_restart(
     topic.replay(messages.where(is_early))
     runs = [_catch_up(warehouse, topic).read()]
     topic.replay(messages.where(~is_early))
-    try:
+    with suppress(DrillCrash):
         _catch_up(warehouse, topic, after_batch=_crash)
-    except StreamingQueryException as error:
-        if DrillCrash.__name__ not in str(error):
-            raise
     runs += [_catch_up(warehouse, topic).read(), _catch_up(warehouse, topic).read()]
     return union_all(
         _click_totals(rows, "event").select(F.lit(run).alias("run"), "*")
@@ -141,7 +139,7 @@ def stream_trip_file_load(
     for arriving in (batches[:1], batches[1:]):
         for delivery in arriving:
             delivery.write.mode("append").parquet(inbox)
-        load_trip_files(inbox, zones, warehouse, LOCATED_TRIPS).awaitTermination()
+        wait_for(load_trip_files(inbox, zones, warehouse, LOCATED_TRIPS))
     trips = warehouse.table(LOCATED_TRIPS).read()
     return trips.select(
         "trip_id", "file_month", PICKUP, "total_amount", "pickup_borough", "pickup_zone"
@@ -150,7 +148,7 @@ def stream_trip_file_load(
 
 def _catch_up(warehouse: Warehouse, topic: FileTopic, **options: object) -> Table:
     query = ingest_clicks(warehouse, topic, DATABASE, TABLE, checkpoint_interval_ms=None, **options)
-    query.awaitTermination()
+    wait_for(query)
     return warehouse.table(CLICKS)
 
 

@@ -17,6 +17,7 @@ from tarn.sources.datasets import read_spread
 from tarn.sources.topics import FileTopic
 from tarn.streaming.aggregates import keep_distinct_clicks, keep_site_windows, keep_user_profiles
 from tarn.streaming.attribution import keep_attributions
+from tarn.streaming.runner import wait_for
 from tarn.streaming.sessions import keep_sessions
 from tarn.tables import Warehouse
 from tarn.workspace import new_folder
@@ -73,5 +74,5 @@ def _replay(
     for half in (F.col("msg_offset") <= middle, F.col("msg_offset") > middle):
         topic.replay(messages.where(half))
         clicks = valid_clicks(decode_clicks(topic.stream(spark)), "msg_offset")
-        keep(clicks, warehouse, name).awaitTermination()
+        wait_for(keep(clicks, warehouse, name))
     return warehouse.table(name).read()

@@ -4,6 +4,7 @@ A plain window sends a whole group to one task. Here each group is cut into cons
 the window runs inside the blocks, and a second pass over a row or two per block joins them up.
 ``block`` may give that cut as an expression that never falls along ``order``. By default the rows
 are sorted and cut by count, which balances any distribution at the cost of one more shuffle.
+Without keys Spark warns of a window with no partition. It is the second pass, of one row a block.
 """
 
 from __future__ import annotations

@@ -22,7 +22,8 @@ def watch_files(
 
     Unless ``files_per_batch`` is given, a backlog is cut into batches of one split per core.
     """
-    reader = spark.readStream.schema(schema)
+    # By default Spark ignores a new file that is dated a week before the newest one.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch is None:
         limit = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
         reader = reader.option("maxBytesPerTrigger", limit)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from typing import NamedTuple
 from urllib.parse import quote
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tarn.errors import TarnError
 from tarn.session import session_settings
 from tarn.tables import Table
 
@@ -73,6 +76,20 @@ def start_updating(
     return start_stream(stream, table, handle, interval_ms, output_mode)
 
 
+def wait_for(query: StreamingQuery) -> None:
+    """Wait until a stream ends. If a batch was refused, raise that refusal as it was raised.
+
+    Spark passes on only the text of an error in a batch, so its type is read from there.
+    """
+    try:
+        query.awaitTermination()
+    except StreamingQueryException as failure:
+        for refusal in TarnError.__subclasses__():
+            if found := re.search(rf"\.{refusal.__name__}: (.*)", str(failure)):
+                raise refusal(found[1]) from failure
+        raise
+
+
 def progress_folder(table: Table) -> str:
     """The checkpoint of the stream that feeds a branch. A replaced table starts afresh."""
     return f"{table.location}/streams/{table.log.generation}-{quote(table.branch, safe='')}"

@@ -8,7 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, NullType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    NullType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from tarn.errors import NotFound, SchemaMismatch
 
@@ -133,7 +141,11 @@ def _assign(given: StructField | None, wanted: StructField) -> Column:
         raise SchemaMismatch(
             f"{wanted.name} is {target.simpleString()}, not {given.dataType.simpleString()}"
         )
-    return quoted(given.name).cast(target).alias(wanted.name)
+    value = quoted(given.name)
+    if (given.dataType, target) == (TimestampNTZType(), TimestampType()):
+        # A plain cast would read the time in the session's zone and not in UTC.
+        value = F.concat(value.cast("string"), F.lit("Z"))
+    return value.cast(target).alias(wanted.name)
 
 
 def _is_assignable(given: DataType, wanted: DataType) -> bool:

@@ -13,7 +13,16 @@ from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType, StringType, StructField
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    IntegralType,
+    LongType,
+    StringType,
+    StructField,
+    TimestampType,
+)
 
 from tarn.functions.times import DAY, HOUR, Moment, epoch_micros, instant, period_number
 
@@ -32,6 +41,13 @@ class PartitionField(NamedTuple):
     def is_time(self) -> bool:
         return self.unit in PERIOD_SECONDS
 
+    @property
+    def source_types(self) -> tuple[type[DataType], ...]:
+        """The types that the column may have. A value must have just one spelling as text."""
+        if self.is_time:
+            return (TimestampType,)
+        return (StringType, IntegralType, BooleanType, DateType)
+
     @property
     def helper(self) -> StructField:
         """The column that names this field's folders."""

@@ -46,8 +46,6 @@ def widen_column(table: Table, name: str, data_type: str) -> None:
         return
     if new not in WIDER_TYPES.get(old, []):
         raise SchemaMismatch(f"{name} cannot change from {old} to {new}")
-    if old == "float" and any(table.fields_on(name, each) for each in _layouts_in_use(table)):
-        raise SchemaMismatch(f"{name} names partitions, and its values would be written anew")
     _edit(table, field, dataType=wider)
 
 
@@ -73,10 +71,6 @@ def change_layout(
     table.log.record(layout=list(dict.fromkeys([*kept, *stored_layout(table.schema, add)])))
 
 
-def _layouts_in_use(table: Table) -> set[tuple[PartitionField, ...]]:
-    return {load.layout for version in table.log.versions.values() for load in version.added}
-
-
 def _require_free(table: Table, name: str) -> None:
     if name.lower() in [taken.lower() for taken in table.schema.names]:
         raise AlreadyExists(f"{table.name} has a column {name}")

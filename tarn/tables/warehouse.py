@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tarn.errors import AlreadyExists, NotFound
+from tarn.filesystem import FileSystem
+from tarn.tables.columns import as_stored
 from tarn.tables.data import DataFolder
 from tarn.tables.layout import PartitionField
 from tarn.tables.log import MAIN, RunLog, version_entry
@@ -22,7 +24,6 @@ _TABLE_NAME = re.compile(r"(\w+)\.(\w+)", re.ASCII)
 class Warehouse:
     """The tables below ``root``, named ``database.table``.
 
-    A database is a folder, and comes into being with its first table.
     Without a root the warehouse is a fresh folder inside the cluster's shared folder.
     """
 
@@ -41,6 +42,10 @@ class Warehouse:
             raise NotFound(f"no table {name}")
         return self._tables[name]
 
+    def create_database(self, database: str) -> None:
+        """Create a database, which is a folder of tables, if it is absent."""
+        FileSystem(self.spark, self.root).make_folder(f"{self.root}/{database}")
+
     def create_table(
         self, name: str, schema: StructType, layout: Sequence[PartitionField] = ()
     ) -> Table:
@@ -59,6 +64,7 @@ class Warehouse:
         self, name: str, schema: StructType, layout: Sequence[PartitionField] = ()
     ) -> Table:
         """Drop any old table of this name and create an empty one, in one step."""
+        self.create_database(_split(name)[0])
         table = self._handle(name)
         table.log.record(**_creation(schema, layout), moves={MAIN: None})
         return table
@@ -70,8 +76,9 @@ class Warehouse:
 
         Any old table of this name is replaced, but only once the rows are written.
         """
+        self.create_database(_split(name)[0])
         table, schema = self._handle(name), rows.schema.toNullable()
-        load = table.data.write(rows, stored_layout(schema, layout))
+        load = table.data.write(as_stored(rows, schema), stored_layout(schema, layout))
         version = version_entry(1, None, "append", added=table.data.without_empty([load]))
         table.log.record(**_creation(schema, layout), version=version, moves={MAIN: 1})
         return table
@@ -81,16 +88,9 @@ class Warehouse:
         if self.exists(name):
             self._tables[name].log.record(reset=True)
 
-    def location(self, name: str) -> str:
-        """The folder of a table."""
-        match = _TABLE_NAME.fullmatch(name)
-        if match is None:
-            raise ValueError(f"a table name has the form database.table, unlike {name!r}")
-        return "/".join([self.root, *match.groups()])
-
     def _handle(self, name: str) -> Table:
         if name not in self._tables:
-            folder = self.location(name)
+            folder = "/".join([self.root, *_split(name)])
             log = RunLog(self.spark, f"{folder}/log")
             data = DataFolder(self.spark, f"{folder}/data")
             self._tables[name] = Table(self.spark, name, folder, log, data)
@@ -98,5 +98,12 @@ class Warehouse:
         return self._tables[name]
 
 
+def _split(name: str) -> tuple[str, str]:
+    match = _TABLE_NAME.fullmatch(name)
+    if match is None:
+        raise ValueError(f"a table name has the form database.table, unlike {name!r}")
+    return match[1], match[2]
+
+
 def _creation(schema: StructType, layout: Sequence[PartitionField]) -> dict[str, Any]:
     return {"reset": True, "schema": schema.jsonValue(), "layout": stored_layout(schema, layout)}

@@ -46,6 +46,14 @@ def test_a_topic_is_ingested_once_and_tidied(spark, tarn, data_of, warehouse):
     assert Warehouse(spark, warehouse.root).table("web.hits").read().count() == 1
 
 
+def test_refusals_end_in_one_line(tarn, data_of, warehouse):
+    topic = dataset_path(data_of(click_messages=[message(7, None)]), "click_messages")
+    with pytest.raises(SystemExit, match=r"\Atarn: message 7 is invalid: empty\Z"):
+        tarn("ingest", topic, "--warehouse", warehouse.root, "--strict", "--catch-up")
+    with pytest.raises(SystemExit, match=r"\Atarn: no table web.absent\Z"):
+        tarn("tidy", "web.absent", "--warehouse", warehouse.root, "--older-than", "2022-01-01")
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert new_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir") + "/")
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -55,6 +58,16 @@ def test_a_running_stream_lands_messages_as_they_come(spark, warehouse, topic):
     assert_same_rows(rejects, [(*message(2, BROKEN), "not_json")])
 
 
+def test_a_file_with_an_old_date_is_not_passed_over(spark, warehouse, topic):
+    send(spark, topic, [message(1, click(0))])
+    catch_up(warehouse, topic)
+    seen = set(Path(topic.path).iterdir())
+    send(spark, topic, [message(2, click(1))])
+    for path in set(Path(topic.path).iterdir()) - seen:
+        os.utime(path, (at().timestamp(),) * 2)
+    assert catch_up(warehouse, topic).read().count() == 2
+
+
 def test_strict_ingestion_stops_before_writing_the_batch(spark, warehouse, topic):
     send(spark, topic, [message(1, click(0)), message(2, BROKEN)])
     with pytest.raises(StreamingQueryException, match="message 2 is invalid: not_json"):

@@ -79,6 +79,18 @@ def test_batches_are_matched_by_name_or_by_position(spark, table, tmp_path):
     assert rows_of(table.read().where("id > 3")) == [(4, "b", None), (5, "c", None)]
 
 
+def test_times_without_a_zone_are_loaded_as_utc(spark, table):
+    zoneless = spark.sql("SELECT 4 AS id, TIMESTAMP_NTZ '2022-03-01 00:00:00.5' AS time")
+    loading.append(table, zoneless)
+    assert_same_rows(table.read_added(table.head), [(4, None, at(seconds=0.5))])
+
+
+def test_a_migrated_schema_can_start_another_table(spark, warehouse, table):
+    migration.rename_column(table, "name", "label")
+    copy = warehouse.save_table("lab.copy", literal_rows(spark, [(1, "a", None)], table.schema))
+    assert_same_rows(copy.read(), [(1, "a", None)])
+
+
 @pytest.mark.parametrize("schema", ["id int, color string", "id bigint", "id string"])
 def test_a_batch_that_does_not_fit_changes_nothing(spark, table, schema):
     with pytest.raises(SchemaMismatch):
@@ -165,6 +177,7 @@ def test_unsafe_schema_changes_are_refused(table):
         lambda: migration.widen_column(table, "id", "int"),
         lambda: migration.drop_column(table, "time"),
         lambda: migration.change_layout(table, add=[by_day("name")]),
+        lambda: migration.change_layout(table, add=[by_value("time")]),
         lambda: migration.change_layout(table, drop=[by_hour("time")]),
     ):
         with pytest.raises(SchemaMismatch):
