@@ -1,4 +1,4 @@
-"""The command line: list and run jobs, ingest a click topic, and tidy a table."""
+"""The command line: list and run jobs, stream a click topic into tables, and tidy a table."""
 
 from __future__ import annotations
 
@@ -14,12 +14,23 @@ from tarn import jobs
 from tarn.errors import TarnError
 from tarn.plans.compaction import TARGET_FILE_BYTES
 from tarn.session import build_session
-from tarn.sources.topics import FileTopic, KafkaTopic
-from tarn.streaming.ingest import CHECKPOINT_INTERVAL_MS, ingest_clicks
+from tarn.sources.topics import FileTopic, KafkaTopic, Topic
+from tarn.streaming.aggregates import keep_distinct_clicks, keep_site_windows, keep_user_profiles
+from tarn.streaming.attribution import keep_attributions
+from tarn.streaming.ingest import CHECKPOINT_INTERVAL_MS, click_stream, ingest_clicks
 from tarn.streaming.runner import wait_for
+from tarn.streaming.sessions import keep_sessions
 from tarn.tables import MAIN, Warehouse
 from tarn.tables.upkeep import compact_files, expire_versions, rewrite_layout
 
+LIVE_TABLES = {
+    "attributions": keep_attributions,
+    "distinct_clicks": keep_distinct_clicks,
+    "sessions": keep_sessions,
+    "site_windows": keep_site_windows,
+    "user_profiles": keep_user_profiles,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments``, or the process's own, name."""
@@ -39,10 +50,10 @@ def _list_jobs(options: argparse.Namespace) -> None:
 
 def _run_job(options: argparse.Namespace) -> None:
     spark, job = build_session(), getattr(jobs, options.job)
-    if "warehouse" in inspect.signature(job).parameters:
-        result = job(spark, options.data, warehouse=Warehouse(spark, options.warehouse))
-    else:
-        result = job(spark, options.data)
+    warehouse = Warehouse(spark, options.warehouse)
+    inputs = options.data or {name: warehouse.table(table).read() for name, table in options.input}
+    takes_warehouse = "warehouse" in inspect.signature(job).parameters
+    result = job(spark, inputs, warehouse) if takes_warehouse else job(spark, inputs)
     if options.output is None:
         result.show(options.limit, truncate=False)
     else:
@@ -50,19 +61,34 @@ def _run_job(options: argparse.Namespace) -> None:
 
 
 def _ingest(options: argparse.Namespace) -> None:
-    servers, source = options.kafka_servers, options.source
     query = ingest_clicks(
         Warehouse(build_session(), options.warehouse),
-        FileTopic(source) if servers is None else KafkaTopic(servers, source),
+        _topic(options),
         options.database,
         options.table,
         options.branch,
-        checkpoint_interval_ms=None if options.catch_up else options.checkpoint_interval,
-        strict=options.strict,
+        _interval(options),
+        options.strict,
     )
     wait_for(query)
 
 
+def _keep(options: argparse.Namespace) -> None:
+    spark = build_session()
+    clicks, warehouse = click_stream(spark, _topic(options)), Warehouse(spark, options.warehouse)
+    name = f"{options.database}.{options.table}"
+    wait_for(LIVE_TABLES[options.table](clicks, warehouse, name, _interval(options)))
+
+
+def _topic(options: argparse.Namespace) -> Topic:
+    servers, source = options.kafka_servers, options.source
+    return FileTopic(source) if servers is None else KafkaTopic(servers, source)
+
+
+def _interval(options: argparse.Namespace) -> int | None:
+    return None if options.catch_up else options.checkpoint_interval
+
+
 def _tidy(options: argparse.Namespace) -> None:
     table = Warehouse(build_session(), options.warehouse).table(options.table)
     rewrite_layout(table)
@@ -81,25 +107,31 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a job and show or save its result")
     run.set_defaults(command=_run_job)
     run.add_argument("job", choices=jobs.__all__, metavar="job")
-    run.add_argument("--data", required=True, help="folder of the input data sets")
-    run.add_argument("--warehouse", help="folder for the tables that the job writes")
+    inputs = run.add_mutually_exclusive_group(required=True)
+    inputs.add_argument("--data", help="folder of the input data sets")
+    inputs.add_argument(
+        "--input",
+        action="append",
+        nargs=2,
+        metavar=("DATA_SET", "TABLE"),
+        help="read a data set from a table of the warehouse",
+    )
+    run.add_argument("--warehouse", help="folder for the tables that the job reads or writes")
     run.add_argument("--output", help="new folder for the result, as Parquet")
     run.add_argument("--limit", type=int, default=100, help="rows to show without --output")
 
     ingest = commands.add_parser("ingest", help="stream click messages into a table")
     ingest.set_defaults(command=_ingest)
-    ingest.add_argument("source", help="folder of message files, or the name of a Kafka topic")
-    ingest.add_argument("--kafka-servers", help="brokers of the Kafka topic")
-    ingest.add_argument("--warehouse", required=True)
-    ingest.add_argument("--database", default="web")
+    _add_stream_options(ingest)
     ingest.add_argument("--table", default="clicks")
     ingest.add_argument("--branch", default=MAIN)
-    ingest.add_argument(
-        "--checkpoint-interval", type=int, default=CHECKPOINT_INTERVAL_MS, metavar="MILLISECONDS"
-    )
-    ingest.add_argument("--catch-up", action="store_true", help="stop when no message is left")
     ingest.add_argument("--strict", action="store_true", help="stop at an invalid message")
 
+    keep = commands.add_parser("keep", help="keep a table that derives from the click stream")
+    keep.set_defaults(command=_keep)
+    keep.add_argument("table", choices=LIVE_TABLES)
+    _add_stream_options(keep)
+
     tidy = commands.add_parser("tidy", help="compact a table and expire its old versions")
     tidy.set_defaults(command=_tidy)
     tidy.add_argument("table", help="database.table")
@@ -113,3 +145,14 @@ def _parser() -> argparse.ArgumentParser:
     )
     tidy.add_argument("--retain-last", type=int, default=1)
     return parser
+
+
+def _add_stream_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("source", help="folder of message files, or the name of a Kafka topic")
+    command.add_argument("--kafka-servers", help="brokers of the Kafka topic")
+    command.add_argument("--warehouse", required=True)
+    command.add_argument("--database", default="web")
+    command.add_argument(
+        "--checkpoint-interval", type=int, default=CHECKPOINT_INTERVAL_MS, metavar="MILLISECONDS"
+    )
+    command.add_argument("--catch-up", action="store_true", help="stop when no message is left")

@@ -1,7 +1,8 @@
 """Ready-made jobs.
 
-Each takes a session and the folder of the input data sets, and returns a DataFrame. A job that
-writes tables also takes the ``Warehouse`` to put them in, and makes a fresh one if given none.
+Each takes a session and its input data sets, as a folder or as DataFrames by name, and returns a
+DataFrame. A job that writes tables also takes the ``Warehouse`` to put them in, and makes a fresh
+one if given none.
 """
 
 from tarn.jobs.accounts.event_table import user_event_file_import, user_event_schema_migration

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarn.functions.numbers import is_true
 from tarn.operators.relational import with_uuid
-from tarn.sources.datasets import read_dataset
+from tarn.sources.datasets import Inputs, read_dataset
 from tarn.sources.schemas import INT, TEXT, USER_EVENT, optional_columns
 from tarn.tables import Warehouse, migration
 from tarn.tables.loading import add_finished_files, append
@@ -19,18 +19,18 @@ IMPORTED_EVENT = optional_columns(
 
 
 def user_event_file_import(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, inputs: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Give events without an id a UUID, write all to files, and add those in one commit."""
     table = (warehouse or Warehouse(spark)).replace_table("app.imported_events", IMPORTED_EVENT)
-    events = read_dataset(spark, data_dir, "user_events")
+    events = read_dataset(spark, inputs, "user_events")
     identified = with_uuid(events.withColumn("given_event_id", F.col("event_id")), "event_id")
     add_finished_files(table, table.write(identified))
     return table.read()
 
 
 def user_event_schema_migration(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, inputs: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Load the 1.x events, migrate the table, load the later ones, and read all as one table.
 
@@ -39,7 +39,7 @@ def user_event_schema_migration(
     """
     warehouse = warehouse or Warehouse(spark)
     table = warehouse.replace_table("app.migrated_events", USER_EVENT)
-    events = read_dataset(spark, data_dir, "user_events")
+    events = read_dataset(spark, inputs, "user_events")
     is_old = is_true(F.col("api_version").startswith("1."))
     append(table, events.where(is_old))
 

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from tarn.operators.graphs import connected_components
 from tarn.operators.joins import lookup_join
 from tarn.operators.relational import count_by, distinct_values, filter_present, stack_labelled
-from tarn.sources.datasets import read_dataset
+from tarn.sources.datasets import Inputs, read_dataset
 from tarn.workspace import checkpoint
 
 
-def api_usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def api_usage_rollup(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Count calls and accounts per version and command, per version, and in all.
 
     Equal rows with an event id are one call. Without an id, each row is a call of its own.
     """
-    events = read_dataset(spark, data_dir, "user_events")
+    events = read_dataset(spark, inputs, "user_events")
     calls = F.when(F.col("event_id").isNull(), F.col("n_rows")).otherwise(1)
     per_account = checkpoint(
         count_by(events, *events.columns)
@@ -42,13 +42,13 @@ def api_usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def account_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_identity_groups(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Group the accounts that shared user names link, directly or through others.
 
     Each account is linked only to the least account of each of its names. That gives the same
     groups as linking all pairs, with one link per account even for a name that very many use.
     """
-    events = filter_present(read_dataset(spark, data_dir, "user_events"), "userid")
+    events = filter_present(read_dataset(spark, inputs, "user_events"), "userid")
     names = checkpoint(events.select("userid", "username").distinct())
     anchors = (
         names.where(F.col("username") != "")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tarn.operators.relational import bag_difference, count_by, first_per_key
 from tarn.operators.sketches import frequent_values
 from tarn.sources.clicks import CLICK_IDENTITY
-from tarn.sources.datasets import read_dataset
+from tarn.sources.datasets import Inputs, read_dataset
 from tarn.tables import Warehouse
 from tarn.tables.changes import delete_rows, update_rows
 from tarn.tables.exports import DEFAULT_WRITERS, write_distributed
@@ -18,25 +18,25 @@ from tarn.tables.publishing import create_branch
 from tarn.workspace import new_folder
 
 
-def click_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_dedupe(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Reduce the click table to one row per click, with its number of copies.
 
     Of copies that differ in their other fields, the one that sorts first by them stays.
     """
-    clicks = read_dataset(spark, data_dir, "click_history")
+    clicks = read_dataset(spark, inputs, "click_history")
     order = ["site_id", "url", "on_site_seconds", "viewed_percent"]
     return first_per_key(clicks, CLICK_IDENTITY, order, n_copies=F.count("*"))
 
 
 def click_branch_diff(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, inputs: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Try a cleanup on a branch and show the rows whose number of copies it would change.
 
     The cleanup deletes clicks without a user and blanks viewed shares outside 0 to 100.
     """
     warehouse = warehouse or Warehouse(spark)
-    history = read_dataset(spark, data_dir, "click_history")
+    history = read_dataset(spark, inputs, "click_history")
     table = warehouse.save_table("web.cleanup_clicks", history)
     cleanup = create_branch(table, "cleanup")
     delete_rows(cleanup, F.col("user_id").isNull() | (F.col("user_id") == ""))
@@ -46,19 +46,19 @@ def click_branch_diff(
 
 def click_distributed_write(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     folder: str | None = None,
     keys: Sequence[str] = ("user_id",),
     n_writers: int = DEFAULT_WRITERS,
 ) -> DataFrame:
     """Spread the clicks over writers by key, and count each key's rows where they were stored."""
-    clicks = read_dataset(spark, data_dir, "click_history")
+    clicks = read_dataset(spark, inputs, "click_history")
     written = write_distributed(clicks, folder or new_folder(spark, "clicks"), keys, n_writers)
     return count_by(written, *keys, "writer", name="n_clicks")
 
 
-def approx_hot_keys(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:
+def approx_hot_keys(spark: SparkSession, inputs: Inputs, min_share: float = 0.002) -> DataFrame:
     """Find the users and urls that hold enough of the clicks to skew a write or a join."""
-    clicks = read_dataset(spark, data_dir, "click_history")
+    clicks = read_dataset(spark, inputs, "click_history")
     values = clicks.unpivot([], ["user_id", "url"], "column_name", "key_value")
     return frequent_values(values, "column_name", "key_value", min_share)

@@ -19,18 +19,18 @@ from tarn.sources.clicks import (
     is_event,
     timed_clicks,
 )
-from tarn.sources.datasets import read_dataset
+from tarn.sources.datasets import Inputs, read_dataset
 from tarn.workspace import checkpoint
 
 
 def click_sessions(
-    spark: SparkSession, data_dir: str, gap_seconds: int = SESSION_GAP_SECONDS
+    spark: SparkSession, inputs: Inputs, gap_seconds: int = SESSION_GAP_SECONDS
 ) -> DataFrame:
     """Cut each user's clicks into visits at pauses longer than the gap, and describe each visit.
 
     The entry url is the least url among the clicks of the visit's first second.
     """
-    clicks = timed_clicks(read_dataset(spark, data_dir, "click_history"), "user_id")
+    clicks = timed_clicks(read_dataset(spark, inputs, "click_history"), "user_id")
     fragments = session_fragments(
         clicks,
         ["user_id", "site_id"],
@@ -51,10 +51,10 @@ def click_sessions(
     )
 
 
-def click_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_funnel(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Count each site's users who view an item, then add to the cart, then buy."""
     visitor, time = ["user_id", "site_id"], F.col("click_time")
-    clicks = timed_clicks(read_dataset(spark, data_dir, "click_history"), *visitor)
+    clicks = timed_clicks(read_dataset(spark, inputs, "click_history"), *visitor)
     viewers = Lookup(
         clicks.where(is_event(VIEW_ITEM, PURCHASE))
         .groupBy(visitor)
@@ -83,10 +83,10 @@ def click_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def click_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_abandoned_carts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the items that a user put in a cart and has neither bought nor removed since."""
     item, time, closed_at = ["user_id", "site_id", "url"], F.col("click_time"), F.col("closed_at")
-    clicks = timed_clicks(read_dataset(spark, data_dir, "click_history"), *item)
+    clicks = timed_clicks(read_dataset(spark, inputs, "click_history"), *item)
     adds = clicks.where(is_event(ADD_TO_CART)).select(*item, time)
     closes = (
         clicks.where(is_event(REMOVE_FROM_CART, PURCHASE))
@@ -106,10 +106,10 @@ def click_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def click_event_transitions(
-    spark: SparkSession, data_dir: str, gap_seconds: int = SESSION_GAP_SECONDS
+    spark: SparkSession, inputs: Inputs, gap_seconds: int = SESSION_GAP_SECONDS
 ) -> DataFrame:
     """Measure how often and how soon each action follows each other one within a visit."""
-    clicks = timed_clicks(read_dataset(spark, data_dir, "click_history"), "user_id", "event")
+    clicks = timed_clicks(read_dataset(spark, inputs, "click_history"), "user_id", "event")
     order = ["click_time", "event"]
     # Once repeats are gone, a user's day holds at most one row per second and kind of event.
     distinct = clicks.select("user_id", *order).distinct()
@@ -126,10 +126,10 @@ def click_event_transitions(
 
 
 def item_navigation_rank(
-    spark: SparkSession, data_dir: str, gap_seconds: int = SESSION_GAP_SECONDS
+    spark: SparkSession, inputs: Inputs, gap_seconds: int = SESSION_GAP_SECONDS
 ) -> DataFrame:
     """Score item pages by PageRank over the steps that users take from one page to the next."""
-    clicks = timed_clicks(read_dataset(spark, data_dir, "click_history"), "user_id", "url")
+    clicks = timed_clicks(read_dataset(spark, inputs, "click_history"), "user_id", "url")
     order = ["click_time", "url"]
     views = checkpoint(clicks.where(is_event(VIEW_ITEM)).select("user_id", *order).distinct())
     steps = (

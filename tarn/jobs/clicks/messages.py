@@ -15,7 +15,7 @@ from tarn.sources.click_messages import (
     without_valid_payloads,
 )
 from tarn.sources.clicks import CLICK_IDENTITY
-from tarn.sources.datasets import read_dataset, read_spread
+from tarn.sources.datasets import Inputs, read_dataset, read_spread
 from tarn.sources.schemas import CLICK
 from tarn.sources.topics import FileTopic
 from tarn.tables import Table, Warehouse
@@ -24,25 +24,25 @@ from tarn.workspace import checkpoint, new_folder
 
 
 def click_message_export(
-    spark: SparkSession, data_dir: str, topic: FileTopic | None = None
+    spark: SparkSession, inputs: Inputs, topic: FileTopic | None = None
 ) -> DataFrame:
     """Publish the click table as JSON messages keyed by user, to feed or replay the topic.
 
     Returns the topic's messages as text, with the clicks that ingestion decodes from them.
     """
     topic = topic or FileTopic(new_folder(spark, "topic"))
-    topic.publish(encode_clicks(read_spread(spark, data_dir, "click_history")))
+    topic.publish(encode_clicks(read_spread(spark, inputs, "click_history")))
     return decode_clicks(topic.read(spark)).select(
         F.col("msg_key").cast("string"), F.col("msg_value").cast("string"), *CLICK.names
     )
 
 
 def click_message_rejects(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, inputs: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Quarantine the messages that decoding refuses, and list each with its reason and size."""
     warehouse = warehouse or Warehouse(spark)
-    rejects = rejected_messages(decode_clicks(read_spread(spark, data_dir, "click_messages")))
+    rejects = rejected_messages(decode_clicks(read_spread(spark, inputs, "click_messages")))
     quarantine = warehouse.save_table("web.topic_rejects", rejects.hint("rebalance"))
     return quarantine.read().select(
         "msg_offset", "received_at", "reason", F.length("msg_value").alias("n_bytes")
@@ -50,13 +50,13 @@ def click_message_rejects(
 
 
 def click_arrival_lateness(
-    spark: SparkSession, data_dir: str, prompt_seconds: int = 60
+    spark: SparkSession, inputs: Inputs, prompt_seconds: int = 60
 ) -> DataFrame:
     """Count per hour of arrival the messages that are invalid, untimed, early, prompt or late."""
     is_valid, delay = F.col("reason").isNull(), F.col("delay")
     waited = F.unix_seconds("received_at") - F.unix_seconds(parse_seconds("timestamp"))
     return (
-        decode_clicks(read_spread(spark, data_dir, "click_messages"))
+        decode_clicks(read_spread(spark, inputs, "click_messages"))
         .withColumn("delay", F.when(is_valid, waited))
         .groupBy(time_bucket("received_at", HOUR).alias("hour_start"))
         .agg(
@@ -72,13 +72,13 @@ def click_arrival_lateness(
 
 
 def click_backfill_merge(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, inputs: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Backfill the click table from the topic with the clicks that it lacks; return its rows."""
     warehouse = warehouse or Warehouse(spark)
-    history = read_dataset(spark, data_dir, "click_history")
+    history = read_dataset(spark, inputs, "click_history")
     table = warehouse.save_table("web.backfilled_clicks", history)
-    messages = read_spread(spark, data_dir, "click_messages")
+    messages = read_spread(spark, inputs, "click_messages")
     decoded = checkpoint(without_valid_payloads(decode_clicks(messages)))
     warehouse.save_table("web.backfill_rejects", rejected_messages(decoded).hint("rebalance"))
     backfill(table, decoded)

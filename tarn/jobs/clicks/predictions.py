@@ -14,7 +14,7 @@ from tarn.models.linear import Features, LinearModel, fit_logistic
 from tarn.models.metrics import area_under_curve
 from tarn.models.recommender import Recommender
 from tarn.sources.clicks import ADD_TO_CART, PURCHASE, VIEW_CART, VIEW_ITEM, is_event, timed_clicks
-from tarn.sources.datasets import read_dataset
+from tarn.sources.datasets import Inputs, read_dataset
 from tarn.tables import Warehouse
 from tarn.workspace import checkpoint
 
@@ -33,7 +33,7 @@ MIN_OBSERVED_MINUTES = 30
 
 def click_purchase_model(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     warehouse: Warehouse | None = None,
     learn_before: Moment = LEARN_BEFORE,
 ) -> DataFrame:
@@ -43,7 +43,7 @@ def click_purchase_model(
     and day. The model and its area under the curve on those later days are saved as tables.
     """
     warehouse = warehouse or Warehouse(spark)
-    clicks = timed_clicks(read_dataset(spark, data_dir, "click_history"), "user_id")
+    clicks = timed_clicks(read_dataset(spark, inputs, "click_history"), "user_id")
     cases, features = checkpoint(_user_days(clicks)), _purchase_features()
     is_past, is_certain = F.col("click_day") < utc_day(instant(learn_before)), F.col("opens_buying")
     learned = fit_logistic(cases.where(is_past & ~is_certain), features, F.col("bought"))
@@ -57,7 +57,7 @@ def click_purchase_model(
 
 def item_recommendations(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     warehouse: Warehouse | None = None,
     learn_before: Moment = LEARN_BEFORE,
     k: int = 10,
@@ -67,7 +67,7 @@ def item_recommendations(
     How many users later viewed one is saved beside that figure for plain popularity.
     """
     warehouse = warehouse or Warehouse(spark)
-    clicks = timed_clicks(read_dataset(spark, data_dir, "click_history"), "user_id", "url")
+    clicks = timed_clicks(read_dataset(spark, inputs, "click_history"), "user_id", "url")
     views = clicks.where(is_event(VIEW_ITEM)).select("user_id", "url", "click_time")
     is_past = F.col("click_time") < instant(learn_before)
     recommender = Recommender(views.where(is_past).distinct())
@@ -78,14 +78,14 @@ def item_recommendations(
     return saved
 
 
-def click_robot_scores(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+def click_robot_scores(spark: SparkSession, inputs: Inputs, threshold: float = 0.5) -> DataFrame:
     """Score from 0 to 1 how automated or shared each user's clicking looks.
 
     The signs are clicking around the clock, very many clicks in a day or a minute, and being on
     several sites within a minute. One certain sign suffices, and weaker ones add up. Clicks in
     one second count once, so copies do no harm. Reports can leave out those marked ``is_suspect``.
     """
-    clicks = timed_clicks(read_dataset(spark, data_dir, "click_history"), "user_id")
+    clicks = timed_clicks(read_dataset(spark, inputs, "click_history"), "user_id")
     users = _robot_signs(clicks)
     doubts = [
         1 - clamp((F.col(sign) - low) / (high - low), 0.0, 1.0)

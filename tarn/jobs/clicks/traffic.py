@@ -16,7 +16,7 @@ from tarn.operators.relational import count_by, filter_present
 from tarn.operators.sketches import distinct_sketches, trailing_distinct
 from tarn.session import session_settings
 from tarn.sources.clicks import PURCHASE, VIEW_ITEM, is_event, timed_clicks
-from tarn.sources.datasets import read_dataset
+from tarn.sources.datasets import Inputs, read_dataset
 from tarn.tables import Warehouse
 
 ITEM_PREFIX = "/item/"
@@ -24,14 +24,14 @@ ITEM_PREFIX = "/item/"
 _GROUPS_IN_MEMORY = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
 
 
-def click_site_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_site_engagement(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Report clicks, users, buyers, time on site and reading depth per site and day.
 
     Clicks without a readable time form a null day. The means leave out values outside 0 to 100.
     """
     seconds, percent = within("on_site_seconds", 0, 100), within("viewed_percent", 0, 100)
     per_user = (
-        read_dataset(spark, data_dir, "click_history")
+        read_dataset(spark, inputs, "click_history")
         .groupBy("site_id", utc_day(parse_seconds("timestamp")).alias("click_day"), "user_id")
         .agg(
             F.count("*").alias("n_clicks"),
@@ -51,9 +51,9 @@ def click_site_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def click_top_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def click_top_items(spark: SparkSession, inputs: Inputs, k: int = 10) -> DataFrame:
     """Rank each site's most viewed items, with their viewers and purchases."""
-    clicks = filter_present(read_dataset(spark, data_dir, "click_history"), "site_id")
+    clicks = filter_present(read_dataset(spark, inputs, "click_history"), "site_id")
     item = F.regexp_extract("url", rf"\A{ITEM_PREFIX}([0-9]+)", 1)
     items = (
         clicks.where(is_event(VIEW_ITEM, PURCHASE) & F.col("url").startswith(ITEM_PREFIX))
@@ -74,9 +74,9 @@ def click_top_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
     return ranked.select("site_id", "position", "item", "n_views", "n_viewers", "n_purchases")
 
 
-def click_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_retention_cohorts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Show how many of the users first seen in a week come back in each later week."""
-    clicks = timed_clicks(read_dataset(spark, data_dir, "click_history"), "user_id")
+    clicks = timed_clicks(read_dataset(spark, inputs, "click_history"), "user_id")
     active = (
         clicks.select("user_id", utc_week("click_time").alias("week"))
         .distinct()
@@ -89,11 +89,11 @@ def click_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_active_users(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, inputs: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Estimate each site's daily and seven-day active users from stored daily sketches."""
     warehouse = warehouse or Warehouse(spark)
-    clicks = timed_clicks(read_dataset(spark, data_dir, "click_history"), "site_id")
+    clicks = timed_clicks(read_dataset(spark, inputs, "click_history"), "site_id")
     daily = clicks.withColumn("click_day", utc_day("click_time"))
     sketches = distinct_sketches(daily, ["site_id", "click_day"], "user_id")
     # Beyond 128 groups a task would sort its clicks, though a few thousand sketches fit with ease.

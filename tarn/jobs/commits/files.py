@@ -10,17 +10,17 @@ from tarn.operators.joins import lookup_join
 from tarn.plans.compaction import TARGET_FILE_BYTES, plan_compaction
 from tarn.plans.expiry import plan_expiry
 from tarn.plans.lineage import published_entries
-from tarn.sources.datasets import read_dataset
+from tarn.sources.datasets import Inputs, read_dataset
 from tarn.tables import Warehouse
 from tarn.workspace import checkpoint
 
 PARTITION = ["table_name", "partition_value"]
 
 
-def live_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_files(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the data files that make up each table's published version."""
     return (
-        published_entries(*_commit_log(spark, data_dir))
+        published_entries(*_commit_log(spark, inputs))
         .where("is_live")
         .select(
             "table_name",
@@ -35,10 +35,10 @@ def live_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def partition_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def partition_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Report the size of each published partition and its share of the table's records."""
     partitions = checkpoint(
-        live_files(spark, data_dir)
+        live_files(spark, inputs)
         .groupBy(PARTITION)
         .agg(
             F.count("*").alias("n_files"),
@@ -53,10 +53,10 @@ def partition_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_join(partitions, tables, ["table_name"]).select(*partitions.columns, share)
 
 
-def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Show which commits each published version still has files of, and how much is left."""
     return (
-        published_entries(*_commit_log(spark, data_dir))
+        published_entries(*_commit_log(spark, inputs))
         .groupBy("table_name", "snapshot_id", "operation", F.col("age").cast("int").alias("age"))
         .agg(
             F.count("*").alias("added_files"),
@@ -67,7 +67,7 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def file_skipping_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_skipping_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Tell how well the time bounds of each table's files let a query for one day skip files.
 
     ``read_share`` is the share of the table's bytes that such a query reads, averaged over the
@@ -80,7 +80,7 @@ def file_skipping_report(spark: SparkSession, data_dir: str) -> DataFrame:
     always_read = F.sum(F.when(days.isNull(), n_bytes).otherwise(0))
     read_per_day = always_read + F.zeroifnull(F.sum(n_bytes * days) / n_days)
     return (
-        live_files(spark, data_dir)
+        live_files(spark, inputs)
         .groupBy("table_name")
         .agg(
             F.count("*").alias("n_files"),
@@ -92,22 +92,22 @@ def file_skipping_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compaction_plan(
-    spark: SparkSession, data_dir: str, target_file_bytes: int = TARGET_FILE_BYTES
+    spark: SparkSession, inputs: Inputs, target_file_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
     """Find the published partitions whose small files are worth merging."""
-    return plan_compaction(live_files(spark, data_dir), PARTITION, target_file_bytes)
+    return plan_compaction(live_files(spark, inputs), PARTITION, target_file_bytes)
 
 
 def expiry_plan(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     warehouse: Warehouse | None = None,
     keep_since: Moment = "2022-03-25",
     retain_last: int = 1,
 ) -> DataFrame:
     """Save the versions that retention drops and the paths that frees, and total both by table."""
     warehouse = warehouse or Warehouse(spark)
-    plan = plan_expiry(*_commit_log(spark, data_dir), keep_since, retain_last)
+    plan = plan_expiry(*_commit_log(spark, inputs), keep_since, retain_last)
     is_kept, is_used = F.col("is_kept"), F.col("is_used")
     warehouse.save_table("ops.expired_versions", plan.versions.where(~is_kept).drop("is_kept"))
     warehouse.save_table("ops.freed_paths", plan.paths.where(~is_used).drop("is_used"))
@@ -124,6 +124,6 @@ def expiry_plan(
     )
 
 
-def _commit_log(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+def _commit_log(spark: SparkSession, inputs: Inputs) -> list[DataFrame]:
     names = ("table_commits", "commit_files", "ref_moves")
-    return [read_dataset(spark, data_dir, name) for name in names]
+    return [read_dataset(spark, inputs, name) for name in names]

@@ -19,17 +19,17 @@ from tarn.operators.relational import (
 )
 from tarn.plans import lineage
 from tarn.plans.lineage import ADDED, DELETED, MAIN_REF
-from tarn.sources.datasets import read_dataset
+from tarn.sources.datasets import Inputs, read_dataset
 
 # Summary keys: the audit id of a staged commit, and of the staged commit that another copies.
 AUDIT_ID_KEY = "wap.id"
 PUBLISHED_AUDIT_ID_KEY = "published-wap-id"
 
 
-def commit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def commit_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List every commit with the files and records it added and deleted, and its recency."""
     commits = project(
-        read_dataset(spark, data_dir, "table_commits"),
+        read_dataset(spark, inputs, "table_commits"),
         "snapshot_id",
         "table_name",
         "committed_at",
@@ -38,7 +38,7 @@ def commit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     status, records = F.col("status"), F.col("record_count")
     changes = (
-        read_dataset(spark, data_dir, "commit_files")
+        read_dataset(spark, inputs, "commit_files")
         .groupBy("snapshot_id")
         .agg(
             F.count_if(status == ADDED).alias("added_files"),
@@ -56,10 +56,10 @@ def commit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def branch_heads(spark: SparkSession, data_dir: str) -> DataFrame:
+def branch_heads(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List each table's branches, the commit that each points at, and whether main does too."""
-    moves = read_dataset(spark, data_dir, "ref_moves")
-    commits = read_dataset(spark, data_dir, "table_commits")
+    moves = read_dataset(spark, inputs, "ref_moves")
+    commits = read_dataset(spark, inputs, "table_commits")
     published = lineage.main_heads(moves).withColumnRenamed("snapshot_id", "main_id")
     return (
         lookup_join(lineage.current_heads(moves), published, ["table_name"], "left")
@@ -76,9 +76,9 @@ def branch_heads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def staged_commit_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged_commit_status(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find each audit id's latest staged commit, and when main first took it or a copy of it."""
-    commits = read_dataset(spark, data_dir, "table_commits")
+    commits = read_dataset(spark, inputs, "table_commits")
     audit_id, audit = map_lookup("summary", AUDIT_ID_KEY), ["table_name", "audit_id"]
     staged = commits.select(
         "table_name", audit_id.alias("audit_id"), "snapshot_id", "committed_at"
@@ -92,7 +92,7 @@ def staged_commit_status(spark: SparkSession, data_dir: str) -> DataFrame:
     carried = F.array_compact(F.array(audit_id, map_lookup("summary", PUBLISHED_AUDIT_ID_KEY)))
     carriers = commits.select("table_name", "snapshot_id", F.explode(carried).alias("audit_id"))
     published = (
-        _main_moves(spark, data_dir)
+        _main_moves(spark, inputs)
         .groupBy("table_name", "snapshot_id")
         .agg(F.min("moved_at").alias("moved_at"))
         .join(carriers, ["table_name", "snapshot_id"])
@@ -104,10 +104,10 @@ def staged_commit_status(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_history(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List each time a version became current, and whether the present one descends from it."""
-    moves = _main_moves(spark, data_dir)
-    commits = read_dataset(spark, data_dir, "table_commits").drop("operation")
+    moves = _main_moves(spark, inputs)
+    commits = read_dataset(spark, inputs, "table_commits").drop("operation")
     # The head and the parents along its lineage count even if their own commits have expired.
     parents = lineage.published_lineage(commits, moves).select("table_name", "parent_id")
     ancestors = filter_present(lineage.main_heads(moves).union(parents), "snapshot_id")
@@ -127,7 +127,7 @@ def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_daily_versions(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     first_day: Moment = "2022-03-01",
     last_day: Moment = "2022-04-01",
 ) -> DataFrame:
@@ -138,7 +138,7 @@ def table_daily_versions(
     seen_from = F.greatest(period_number(moved_at, DAY) + is_after_midnight, first)
     # With one move left per table and day, a table's window is no longer than the period.
     daily = (
-        _main_moves(spark, data_dir)
+        _main_moves(spark, inputs)
         .where(moved_at <= F.timestamp_seconds(last * DAY))
         .groupBy("table_name", seen_from.alias("day"))
         .agg(F.max(F.struct("move_id", "snapshot_id", moved_at)).alias("move"))
@@ -161,10 +161,10 @@ def table_daily_versions(
     )
 
 
-def branch_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+def branch_divergence(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Tell how far each branch is ahead of and behind main, and where the two parted."""
-    moves = read_dataset(spark, data_dir, "ref_moves")
-    commits = read_dataset(spark, data_dir, "table_commits").drop("operation")
+    moves = read_dataset(spark, inputs, "ref_moves")
+    commits = read_dataset(spark, inputs, "table_commits").drop("operation")
     branches = lineage.current_heads(moves.where(F.col("ref_name") != MAIN_REF))
     distances = lineage.divergence(commits, moves, distinct_values(branches, "snapshot_id"))
     return project(
@@ -178,5 +178,5 @@ def branch_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _main_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    return filter_equal(read_dataset(spark, data_dir, "ref_moves"), "ref_name", MAIN_REF)
+def _main_moves(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    return filter_equal(read_dataset(spark, inputs, "ref_moves"), "ref_name", MAIN_REF)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarn.sources.datasets import read_dataset
+from tarn.sources.datasets import Inputs, read_dataset
 from tarn.sources.files import literal_rows
 from tarn.sources.schemas import LOG, TEXT
 from tarn.tables import OneOf, Table, Warehouse, by_hour, by_value
@@ -22,12 +22,12 @@ MATCHING_FILES = "ops.logs_matching_files"
 
 def log_validated_load(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     warehouse: Warehouse | None = None,
     extra_rows: Sequence[Sequence] = (),
 ) -> DataFrame:
     """Load the logs, and any literal ``extra_rows``, into a fresh table and return its rows."""
-    logs = read_dataset(spark, data_dir, "app_logs")
+    logs = read_dataset(spark, inputs, "app_logs")
     if extra_rows:
         logs = logs.union(literal_rows(spark, extra_rows, LOG))
     return load_logs(warehouse or Warehouse(spark), logs).read()
@@ -35,7 +35,7 @@ def log_validated_load(
 
 def log_level_scan(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     warehouse: Warehouse | None = None,
     level: str = "error",
     columns: Sequence[str] = ("event_time", "message", "call_stack"),
@@ -45,7 +45,7 @@ def log_level_scan(
     Files of other levels are not opened. Those with matches are listed in a table of their own.
     """
     warehouse = warehouse or Warehouse(spark)
-    table = load_logs(warehouse, read_dataset(spark, data_dir, "app_logs"))
+    table = load_logs(warehouse, read_dataset(spark, inputs, "app_logs"))
     of_level = OneOf("level", [level])
     warehouse.save_table(MATCHING_FILES, matching_files(table, of_level))
     return table.scan(of_level).select(

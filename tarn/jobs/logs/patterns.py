@@ -9,13 +9,13 @@ from tarn.functions.text import equals_any_case, mask_digits
 from tarn.functions.times import HOUR, period_number
 from tarn.models.templates import assign_templates, learn_templates
 from tarn.operators.relational import filter_present
-from tarn.sources.datasets import read_dataset
+from tarn.sources.datasets import Inputs, read_dataset
 from tarn.tables import Warehouse
 
 
-def log_error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_error_signatures(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Group errors into problems by their message, numbers masked, and innermost stack frame."""
-    logs = filter_present(read_dataset(spark, data_dir, "app_logs"), "message")
+    logs = filter_present(read_dataset(spark, inputs, "app_logs"), "message")
     return (
         logs.where(_is_error())
         .groupBy(
@@ -31,10 +31,10 @@ def log_error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_error_bursts(
-    spark: SparkSession, data_dir: str, prior_hours: int = 6, min_errors: int = 5, factor: int = 3
+    spark: SparkSession, inputs: Inputs, prior_hours: int = 6, min_errors: int = 5, factor: int = 3
 ) -> DataFrame:
     """Count errors per hour and flag those with over ``factor`` times the prior hours' mean."""
-    logs = filter_present(read_dataset(spark, data_dir, "app_logs"), "event_time")
+    logs = filter_present(read_dataset(spark, inputs, "app_logs"), "event_time")
     hourly = logs.groupBy(period_number("event_time", HOUR).alias("hour")).agg(
         F.count("*").alias("logs"), F.count_if(_is_error()).alias("errors")
     )
@@ -55,14 +55,14 @@ def log_error_bursts(
 
 
 def log_message_templates(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, inputs: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Learn the templates behind the log messages, save them, and give each log line its own.
 
     A line without a message has a null template.
     """
     warehouse = warehouse or Warehouse(spark)
-    logs = read_dataset(spark, data_dir, "app_logs").drop("call_stack")
+    logs = read_dataset(spark, inputs, "app_logs").drop("call_stack")
     learned = warehouse.save_table("ops.log_templates", learn_templates(logs, "message"))
     return assign_templates(logs, "message", learned.read())
 

@@ -16,7 +16,7 @@ from tarn.jobs.permits.feed import feed_records
 from tarn.operators.audits import audit_value_set, has_exactly
 from tarn.operators.joins import lookup_join
 from tarn.operators.relational import count_by, filter_equal, stack_labelled
-from tarn.sources.datasets import read_dataset
+from tarn.sources.datasets import Inputs, read_dataset
 from tarn.sources.schemas import PERMIT
 from tarn.tables import MAIN, Table, Warehouse, publishing
 from tarn.tables.changes import delete_rows
@@ -40,10 +40,10 @@ def covers_expected_boroughs(permits: DataFrame) -> bool:
 
 
 def permit_staged_audit_publish(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, inputs: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Stage the removal of Manhattan under an audit id, and publish it if the audit passes."""
-    table = load_feed(warehouse or Warehouse(spark), data_dir, "city.staged_permits")
+    table = load_feed(warehouse or Warehouse(spark), inputs, "city.staged_permits")
     audit_id = publishing.new_audit_id()
     delete_rows(table.staged(audit_id), _is_excluded())
     version = publishing.staged_version(table, audit_id)
@@ -55,12 +55,12 @@ def permit_staged_audit_publish(
 
 def permit_branch_audit_publish(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     warehouse: Warehouse | None = None,
     branch: str = "etl_job_42",
 ) -> DataFrame:
     """Remove Manhattan on a branch, and publish that one commit if the audit passes."""
-    table = load_feed(warehouse or Warehouse(spark), data_dir, "city.branched_permits")
+    table = load_feed(warehouse or Warehouse(spark), inputs, "city.branched_permits")
 
     def both_branches() -> DataFrame:
         return _counts("ref_name", **{MAIN: table.read(), branch: table.on_branch(branch).read()})
@@ -75,14 +75,14 @@ def permit_branch_audit_publish(
 
 def permit_branch_discard(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     warehouse: Warehouse | None = None,
     branch: str = "new_etl_job",
     borough_pattern: str = "%",
 ) -> DataFrame:
     """Delete the boroughs that match a pattern on a branch, and drop it if the audit fails."""
     warehouse = warehouse or Warehouse(spark)
-    archive = read_dataset(spark, data_dir, "film_permits")
+    archive = read_dataset(spark, inputs, "film_permits")
     table = warehouse.save_table("city.guarded_permits", archive)
     trial = publishing.create_branch(table, branch)
     version = delete_rows(trial, F.col("borough").like(borough_pattern))
@@ -115,18 +115,18 @@ def insert_audit_and_expire(table: Table, new_permits: Iterable[Sequence[str]])
     return staged.union(counts(main_after=table.read(), first_after=table.read(version=first)))
 
 
-def permit_borough_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def permit_borough_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Tell for each permit category which boroughs are as expected, missing or unexpected."""
-    permits = read_dataset(spark, data_dir, "film_permits")
+    permits = read_dataset(spark, inputs, "film_permits")
     outer = permits.where(~F.col("borough").eqNullSafe(EXCLUDED_BOROUGH))
     findings = checkpoint(audit_value_set(outer, "borough", EXPECTED_BOROUGHS, by=["category"]))
     verdicts = findings.groupBy("category").agg(F.every(F.col("status") == "ok").alias("passed"))
     return lookup_join(findings.withColumnRenamed("n_rows", "permit_cnt"), verdicts, ["category"])
 
 
-def load_feed(warehouse: Warehouse, data_dir: str, name: str) -> Table:
+def load_feed(warehouse: Warehouse, inputs: Inputs, name: str) -> Table:
     """A fresh table of all records in the feed's good documents."""
-    return warehouse.save_table(name, feed_records(warehouse.spark, data_dir).select(PERMIT.names))
+    return warehouse.save_table(name, feed_records(warehouse.spark, inputs).select(PERMIT.names))
 
 
 def _is_excluded() -> Column:

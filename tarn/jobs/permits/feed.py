@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarn.operators.ordering import with_previous, with_row_number
 from tarn.operators.relational import filter_equal, filter_present, last_per_key
-from tarn.sources.datasets import read_dataset
+from tarn.sources.datasets import Inputs, read_dataset
 from tarn.sources.documents import (
     bad_documents,
     document_records,
@@ -25,14 +25,14 @@ RECORD_ORDER = ["fetched_at", "document_id", "place"]
 
 
 def permit_json_load(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, inputs: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Land the good downloads as JSON files and load those as a table with inferred columns.
 
     Bad downloads are quarantined whole. Returns the permit columns of the table's rows.
     """
     warehouse = warehouse or Warehouse(spark)
-    documents = _parsed_feed(spark, data_dir)
+    documents = _parsed_feed(spark, inputs)
     warehouse.save_table("city.downloads_rejects", bad_documents(documents))
     folder = new_folder(spark, "permit-files")
     write_json_files(documents, folder)
@@ -41,15 +41,15 @@ def permit_json_load(
 
 
 def permit_feed_upsert(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, inputs: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Upsert each permit's newest downloaded record into the archive, and return the archive.
 
     Bad downloads and records without a permit number are quarantined.
     """
     warehouse = warehouse or Warehouse(spark)
-    archive = warehouse.save_table("city.archive", read_dataset(spark, data_dir, "film_permits"))
-    documents = _parsed_feed(spark, data_dir)
+    archive = warehouse.save_table("city.archive", read_dataset(spark, inputs, "film_permits"))
+    documents = _parsed_feed(spark, inputs)
     documents = checkpoint(documents.withColumn("body", F.when(F.isnull("records"), F.col("body"))))
     records = document_records(documents)
     warehouse.save_table("city.archive_bad_documents", bad_documents(documents))
@@ -65,10 +65,10 @@ def upsert_newest(archive: Table, records: DataFrame) -> int:
 
 
 def permit_change_history(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, inputs: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Save and return every state that each permit had in the feed, and when it held."""
-    records = filter_present(feed_records(spark, data_dir), "eventid")
+    records = filter_present(feed_records(spark, inputs), "eventid")
     history = revisions(checkpoint(records))
     return (warehouse or Warehouse(spark)).save_table("city.permit_history", history).read()
 
@@ -99,10 +99,10 @@ def revisions(records: DataFrame) -> DataFrame:
     )
 
 
-def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_records(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every record of the feed's good documents, repeats kept."""
-    return document_records(_parsed_feed(spark, data_dir))
+    return document_records(_parsed_feed(spark, inputs))
 
 
-def _parsed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_documents(read_dataset(spark, data_dir, "permit_feed"), PERMIT.names)
+def _parsed_feed(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    return parse_documents(read_dataset(spark, inputs, "permit_feed"), PERMIT.names)

@@ -10,34 +10,34 @@ from tarn.functions.times import HOUR, parse_iso_millis, time_bucket, timestamp_
 from tarn.operators.distributions import count_in_periods
 from tarn.operators.joins import lookup_join
 from tarn.operators.relational import count_by, filter_like, filter_present, project, unpivot_rows
-from tarn.sources.datasets import read_dataset
+from tarn.sources.datasets import Inputs, read_dataset
 from tarn.sources.trips import PICKUP
 
 STREET_PATTERN = "%AVENUE between _% LANE and %"
 
 
-def permit_borough_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def permit_borough_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Count the permits under each spelling of a borough, null included."""
-    return count_by(read_dataset(spark, data_dir, "film_permits"), "borough", name="permit_cnt")
+    return count_by(read_dataset(spark, inputs, "film_permits"), "borough", name="permit_cnt")
 
 
-def permit_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def permit_unpivot(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Turn every permit into column and value pairs, nulls included."""
-    return unpivot_rows(read_dataset(spark, data_dir, "film_permits"), ["eventid"])
+    return unpivot_rows(read_dataset(spark, inputs, "film_permits"), ["eventid"])
 
 
 def permit_street_search(
-    spark: SparkSession, data_dir: str, pattern: str = STREET_PATTERN
+    spark: SparkSession, inputs: Inputs, pattern: str = STREET_PATTERN
 ) -> DataFrame:
     """Find the permits whose list of held streets matches a wildcard pattern."""
-    permits = read_dataset(spark, data_dir, "film_permits")
+    permits = read_dataset(spark, inputs, "film_permits")
     return filter_like(permits, "parkingheld", pattern).select("eventid", "borough", "parkingheld")
 
 
-def permit_time_typing(spark: SparkSession, data_dir: str) -> DataFrame:
+def permit_time_typing(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Turn the permits' times and postal codes into typed columns. Unreadable times give null."""
     return project(
-        _with_times(read_dataset(spark, data_dir, "film_permits")),
+        _with_times(read_dataset(spark, inputs, "film_permits")),
         "eventid",
         "start_time",
         "end_time",
@@ -49,17 +49,17 @@ def permit_time_typing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def permit_pickup_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def permit_pickup_activity(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Count the taxi pickups in each permit's borough while the permit was in force."""
-    permits = filter_present(read_dataset(spark, data_dir, "film_permits"), "eventid", "borough")
+    permits = filter_present(read_dataset(spark, inputs, "film_permits"), "eventid", "borough")
     periods = (
         _with_times(permits)
         .where(F.col("end_time") > F.col("start_time"))
         .select("eventid", "borough", "start_time", "end_time")
         .distinct()
     )
-    zones = filter_present(read_dataset(spark, data_dir, "taxi_zones"), "borough")
-    trips = filter_present(read_dataset(spark, data_dir, "taxi_trips"), PICKUP)
+    zones = filter_present(read_dataset(spark, inputs, "taxi_zones"), "borough")
+    trips = filter_present(read_dataset(spark, inputs, "taxi_trips"), PICKUP)
     boroughs = project(zones, "borough", pulocationid="locationid")
     pickups = lookup_join(trips, boroughs, ["pulocationid"])
     return count_in_periods(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tarn.filesystem import FileSystem
 from tarn.functions.times import Moment, instant
 from tarn.operators.relational import count_by, stack_labelled, union_all
 from tarn.plans.compaction import TARGET_FILE_BYTES
-from tarn.sources.datasets import dataset_path, read_dataset, read_spread
+from tarn.sources.datasets import Inputs, dataset_files, read_dataset, read_spread
 from tarn.sources.files import MIN_TASK_BYTES
 from tarn.sources.topics import BATCH_BYTES_PER_CORE, FileTopic
 from tarn.sources.trips import PICKUP, deliveries
@@ -23,9 +24,11 @@ from tarn.tables import Table, Warehouse
 from tarn.tables.publishing import fast_forward
 from tarn.workspace import new_folder
 
-DATABASE = "web"
-TABLE = "clicks"
-CLICKS = f"{DATABASE}.{TABLE}"
+CLICKS = "web.clicks"
+# The jobs that start from an empty table have one of their own, so they never drop the live one.
+DRILL_CLICKS = "web.drill_clicks"
+BRANCHED_CLICKS = "web.branched_clicks"
+TIDIED_CLICKS = "web.tidied_clicks"
 LOCATED_TRIPS = "taxi.located_trips"
 
 RESTART_AT = "2022-03-21T00:00:00Z"
@@ -37,7 +40,7 @@ class DrillCrash(TarnError):
 
 
 def click_stream_ingest(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, inputs: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Stream the click messages into the click table and return its rows.
 
@@ -45,12 +48,13 @@ def click_stream_ingest(
     seen the job before, only message files that are new since then are read.
     """
     warehouse = warehouse or Warehouse(spark)
-    return _catch_up(warehouse, FileTopic(dataset_path(data_dir, "click_messages"))).read()
+    topic = FileTopic(dataset_files(spark, inputs, "click_messages"))
+    return _catch_up(warehouse, topic, CLICKS).read()
 
 
 def click_stream_restart(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     warehouse: Warehouse | None = None,
     restart_at: Moment = RESTART_AT,
 ) -> DataFrame:
@@ -60,17 +64,18 @@ def click_stream_restart(
     between writing a batch and saving its progress, and is started again. Run 3 finds nothing
     new. Runs 2 and 3 must show what one undisturbed run would.
     """
-    warehouse = _without_clicks(warehouse or Warehouse(spark))
-    messages = read_spread(spark, data_dir, "click_messages")
+    warehouse = _without(DRILL_CLICKS, warehouse or Warehouse(spark))
+    messages = read_spread(spark, inputs, "click_messages")
     is_early = F.col("received_at") < instant(restart_at)
     topic = FileTopic(new_folder(spark, "topic"))
+    catch_up = partial(_catch_up, warehouse, topic, DRILL_CLICKS)
 
     topic.replay(messages.where(is_early))
-    runs = [_catch_up(warehouse, topic).read()]
+    runs = [catch_up().read()]
     topic.replay(messages.where(~is_early))
     with suppress(DrillCrash):
-        _catch_up(warehouse, topic, after_batch=_crash)
-    runs += [_catch_up(warehouse, topic).read(), _catch_up(warehouse, topic).read()]
+        catch_up(after_batch=_crash)
+    runs += [catch_up().read(), catch_up().read()]
     return union_all(
         _click_totals(rows, "event").select(F.lit(run).alias("run"), "*")
         for run, rows in enumerate(runs, start=1)
@@ -78,19 +83,19 @@ def click_stream_restart(
 
 
 def click_stream_to_branch(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, branch: str = "landing"
+    spark: SparkSession, inputs: Inputs, warehouse: Warehouse | None = None, branch: str = "landing"
 ) -> DataFrame:
     """Land the click stream on a branch of the live table, check it there and publish it.
 
     Returns the clicks per site on main before publishing, on the branch, and on main afterwards.
     """
-    warehouse = _without_clicks(warehouse or Warehouse(spark))
-    table = warehouse.save_table(CLICKS, read_dataset(spark, data_dir, "click_history"))
-    topic = FileTopic(dataset_path(data_dir, "click_messages"))
-    _catch_up(warehouse, topic, branch=branch)
+    warehouse = _without(BRANCHED_CLICKS, warehouse or Warehouse(spark))
+    table = warehouse.save_table(BRANCHED_CLICKS, read_dataset(spark, inputs, "click_history"))
+    topic = FileTopic(dataset_files(spark, inputs, "click_messages"))
+    _catch_up(warehouse, topic, table.name, branch=branch)
 
     main_before, landed = table.read(), table.on_branch(branch).read()
-    n_valid = topic.read(spark).count() - warehouse.table(rejects_table(CLICKS)).read().count()
+    n_valid = topic.read(spark).count() - warehouse.table(rejects_table(table.name)).read().count()
     growth = landed.count() - main_before.count()
     if growth != n_valid:
         raise PublishRefused(f"{branch} grew by {growth} rows for {n_valid} valid messages")
@@ -103,7 +108,7 @@ def click_stream_to_branch(
 
 def stream_ingest_with_upkeep(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     warehouse: Warehouse | None = None,
     target_file_bytes: int = TARGET_FILE_BYTES,
 ) -> DataFrame:
@@ -116,15 +121,15 @@ def stream_ingest_with_upkeep(
         if batch.number % 2 == 1:
             tidy_up(table, target_file_bytes)
 
-    warehouse = _without_clicks(warehouse or Warehouse(spark))
-    topic = _replay_in_batches(spark, data_dir, MIN_UPKEEP_BATCHES)
-    table = _catch_up(warehouse, topic, after_batch=tidy_every_second)
+    warehouse = _without(TIDIED_CLICKS, warehouse or Warehouse(spark))
+    topic = _replay_in_batches(spark, inputs, MIN_UPKEEP_BATCHES)
+    table = _catch_up(warehouse, topic, TIDIED_CLICKS, after_batch=tidy_every_second)
     tidy_up(table, target_file_bytes)
     return _click_totals(table.read(), "site_id", "event")
 
 
 def stream_trip_file_load(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, inputs: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Load trip deliveries from a watched folder, with a restart after the first one.
 
@@ -132,8 +137,8 @@ def stream_trip_file_load(
     """
     warehouse = warehouse or Warehouse(spark)
     warehouse.drop_table(LOCATED_TRIPS)
-    zones = read_dataset(spark, data_dir, "taxi_zones")
-    batches = list(deliveries(read_dataset(spark, data_dir, "taxi_trips")).values())
+    zones = read_dataset(spark, inputs, "taxi_zones")
+    batches = list(deliveries(read_dataset(spark, inputs, "taxi_trips")).values())
     inbox = new_folder(spark, "inbox")
     FileSystem(spark, inbox).make_folder(inbox)
     for arriving in (batches[:1], batches[1:]):
@@ -146,15 +151,16 @@ def stream_trip_file_load(
     )
 
 
-def _catch_up(warehouse: Warehouse, topic: FileTopic, **options: object) -> Table:
-    query = ingest_clicks(warehouse, topic, DATABASE, TABLE, checkpoint_interval_ms=None, **options)
+def _catch_up(warehouse: Warehouse, topic: FileTopic, name: str, **options: object) -> Table:
+    database, table = name.split(".")
+    query = ingest_clicks(warehouse, topic, database, table, checkpoint_interval_ms=None, **options)
     wait_for(query)
-    return warehouse.table(CLICKS)
+    return warehouse.table(name)
 
 
-def _without_clicks(warehouse: Warehouse) -> Warehouse:
-    warehouse.drop_table(CLICKS)
-    warehouse.drop_table(rejects_table(CLICKS))
+def _without(name: str, warehouse: Warehouse) -> Warehouse:
+    warehouse.drop_table(name)
+    warehouse.drop_table(rejects_table(name))
     return warehouse
 
 
@@ -168,9 +174,9 @@ def _click_totals(clicks: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _replay_in_batches(spark: SparkSession, data_dir: str, n_batches: int) -> FileTopic:
+def _replay_in_batches(spark: SparkSession, inputs: Inputs, n_batches: int) -> FileTopic:
     """The archived messages as a topic that yields ``n_batches`` or more, if it has as many."""
-    path = dataset_path(data_dir, "click_messages")
+    path = dataset_files(spark, inputs, "click_messages")
     n_bytes, cores = FileSystem(spark, path).size(path), spark.sparkContext.defaultParallelism
     files_per_batch = max(1, min(cores, n_bytes // (n_batches * MIN_TASK_BYTES)))
     n_files = max(n_batches * files_per_batch, n_bytes // BATCH_BYTES_PER_CORE)

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tarn.sources.click_messages import decode_clicks, valid_clicks
-from tarn.sources.datasets import read_spread
+from tarn.sources.datasets import Inputs, read_spread
 from tarn.sources.topics import FileTopic
 from tarn.streaming.aggregates import keep_distinct_clicks, keep_site_windows, keep_user_profiles
 from tarn.streaming.attribution import keep_attributions
+from tarn.streaming.ingest import click_stream
 from tarn.streaming.runner import wait_for
 from tarn.streaming.sessions import keep_sessions
 from tarn.tables import Warehouse
@@ -26,53 +26,52 @@ Keeper = Callable[[DataFrame, Warehouse, str], StreamingQuery]
 
 
 def stream_click_dedupe(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, inputs: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Land each click of the stream once, where event, user and time define a click."""
-    return _replay(spark, data_dir, warehouse, keep_distinct_clicks, "web.distinct_clicks")
+    return _replay(spark, inputs, warehouse, keep_distinct_clicks, "web.distinct_clicks")
 
 
 def stream_site_windows(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, inputs: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Count each site's clicks and purchases in one-hour windows that start every 15 minutes."""
-    return _replay(spark, data_dir, warehouse, keep_site_windows, "web.site_windows")
+    return _replay(spark, inputs, warehouse, keep_site_windows, "web.site_windows")
 
 
 def stream_click_sessions(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, inputs: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Keep user sessions from the stream, joining two when a late click bridges them."""
-    return _replay(spark, data_dir, warehouse, keep_sessions, "web.sessions").drop("filed_at")
+    return _replay(spark, inputs, warehouse, keep_sessions, "web.sessions").drop("filed_at")
 
 
 def stream_user_profile_upsert(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, inputs: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Keep one profile per user: clicks, purchases, first and last time, last event and url."""
-    return _replay(spark, data_dir, warehouse, keep_user_profiles, "web.user_profiles")
+    return _replay(spark, inputs, warehouse, keep_user_profiles, "web.user_profiles")
 
 
 def stream_purchase_attribution(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, inputs: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Match each purchase to its user's latest view of the item in the half hour before."""
-    purchases = _replay(spark, data_dir, warehouse, keep_attributions, "web.attributions")
+    purchases = _replay(spark, inputs, warehouse, keep_attributions, "web.attributions")
     return purchases.select(
         "purchase_offset", "user_id", "purchase_time", "view_offset", "seconds_since_view"
     )
 
 
 def _replay(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None, keep: Keeper, name: str
+    spark: SparkSession, inputs: Inputs, warehouse: Warehouse | None, keep: Keeper, name: str
 ) -> DataFrame:
     warehouse = warehouse or Warehouse(spark)
     warehouse.drop_table(name)
-    messages = read_spread(spark, data_dir, "click_messages")
+    messages = read_spread(spark, inputs, "click_messages")
     middle = messages.agg(F.zeroifnull(F.avg("msg_offset")).cast("long")).first()[0]
     topic = FileTopic(new_folder(spark, "topic"))
     for half in (F.col("msg_offset") <= middle, F.col("msg_offset") > middle):
         topic.replay(messages.where(half))
-        clicks = valid_clicks(decode_clicks(topic.stream(spark)), "msg_offset")
-        wait_for(keep(clicks, warehouse, name))
+        wait_for(keep(click_stream(spark, topic), warehouse, name))
     return warehouse.table(name).read()

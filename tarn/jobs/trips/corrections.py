@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tarn.functions.numbers import finite, is_true, safe_ratio
 from tarn.operators.joins import Lookup, lookup_join
 from tarn.operators.relational import first_per_key, last_per_key, preview, union_all
-from tarn.sources.datasets import dataset_path, read_dataset
+from tarn.sources.datasets import Inputs, dataset_files, read_dataset
 from tarn.sources.files import read_parquet
 from tarn.sources.trips import DROPOFF, METER_COLUMNS, PICKUP
 from tarn.tables import Table, Warehouse, by_value, migration
@@ -27,18 +27,18 @@ DELETE = "delete"
 
 
 def trip_load_evolve_clean(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, inputs: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Load the trips, add their fare per mile, and keep the short trips with a modest one."""
-    table = _load_short_trips(warehouse or Warehouse(spark), data_dir, "taxi.short_trips")
+    table = _load_short_trips(warehouse or Warehouse(spark), inputs, "taxi.short_trips")
     return table.read().select("trip_id", "vendorid", PICKUP, DROPOFF, "fare", "distance", RATIO)
 
 
 def trip_rollback_to_first_load(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, inputs: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Undo the backfill and the deletes by rolling back, and measure each entry of the history."""
-    table = _load_short_trips(warehouse or Warehouse(spark), data_dir, "taxi.restored_trips")
+    table = _load_short_trips(warehouse or Warehouse(spark), inputs, "taxi.restored_trips")
     roll_back(table, preview(history_report(table), 1, ["entry"]).first().version)
     figures = union_all(
         table.read(version=version.id).agg(
@@ -54,24 +54,24 @@ def trip_rollback_to_first_load(
 
 
 def trip_corrections_merge(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, inputs: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Merge late updates and deletes into the trip table and return its trips' amounts.
 
     Corrections for trips that were never delivered are set aside in a table of their own.
     """
-    table = _load_and_correct(warehouse or Warehouse(spark), data_dir)
+    table = _load_and_correct(warehouse or Warehouse(spark), inputs)
     return table.read().select("trip_id", "file_month", *CORRECTED_AMOUNTS, "corrected")
 
 
 def trip_correction_feed(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, inputs: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Merge the corrections and list the rows that this removed (-1) and added (+1).
 
     A copy of the table, or a sum over it, can follow these changes without reading it again.
     """
-    table = _load_and_correct(warehouse or Warehouse(spark), data_dir)
+    table = _load_and_correct(warehouse or Warehouse(spark), inputs)
     changes = changed_rows(table, table.log.version(table.head).parent, table.head)
     return changes.select("trip_id", "file_month", *CORRECTED_AMOUNTS, "change")
 
@@ -101,11 +101,11 @@ def merge_corrections(table: Table, corrections: DataFrame) -> int:
 
 
 def trip_duplicate_removal(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, inputs: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Delete trips that were delivered more than once, and list each beside the copy that stays."""
     warehouse = warehouse or Warehouse(spark)
-    trips = read_dataset(spark, data_dir, "taxi_trips")
+    trips = read_dataset(spark, inputs, "taxi_trips")
     return remove_repeated_trips(warehouse.save_table("taxi.distinct_trips", trips))
 
 
@@ -127,11 +127,11 @@ def remove_repeated_trips(table: Table) -> DataFrame:
     return repeats.rows
 
 
-def _load_and_correct(warehouse: Warehouse, data_dir: str) -> Table:
-    trips = read_dataset(warehouse.spark, data_dir, "taxi_trips")
+def _load_and_correct(warehouse: Warehouse, inputs: Inputs) -> Table:
+    trips = read_dataset(warehouse.spark, inputs, "taxi_trips")
     uncorrected = trips.withColumn("corrected", F.lit(False))
     table = warehouse.save_table("taxi.corrected_trips", uncorrected)
-    corrections = read_dataset(warehouse.spark, data_dir, "trip_corrections")
+    corrections = read_dataset(warehouse.spark, inputs, "trip_corrections")
     unknown = corrections.select("trip_id").distinct().join(table.read(), "trip_id", "left_anti")
     unmatched = lookup_join(corrections, unknown, ["trip_id"], "left_semi")
     warehouse.save_table("taxi.unmatched_corrections", unmatched)
@@ -139,8 +139,8 @@ def _load_and_correct(warehouse: Warehouse, data_dir: str) -> Table:
     return table
 
 
-def _load_short_trips(warehouse: Warehouse, data_dir: str, name: str) -> Table:
-    files = read_parquet(warehouse.spark, dataset_path(data_dir, "taxi_trips"))
+def _load_short_trips(warehouse: Warehouse, inputs: Inputs, name: str) -> Table:
+    files = read_parquet(warehouse.spark, dataset_files(warehouse.spark, inputs, "taxi_trips"))
     table = warehouse.save_table(name, files)
     migration.rename_column(table, "fare_amount", "fare")
     migration.rename_column(table, "trip_distance", "distance")

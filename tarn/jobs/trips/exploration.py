@@ -15,7 +15,7 @@ from tarn.operators.relational import count_by
 from tarn.operators.sampling import stratified_sample
 from tarn.operators.sketches import approx_quantiles
 from tarn.operators.statistics import profile_columns
-from tarn.sources.datasets import read_dataset
+from tarn.sources.datasets import Inputs, read_dataset
 from tarn.sources.files import literal_rows
 from tarn.sources.trips import DROPOFF, PICKUP, delivery_months, newest_first
 from tarn.workspace import checkpoint
@@ -24,39 +24,39 @@ MEASURES = ["fare_amount", "tip_amount", "trip_distance"]
 PERCENTS = (1, 25, 50, 75, 95, 99)
 
 
-def trip_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_column_profile(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Describe each column of the trips: its type, and how many values and NaN it holds."""
-    return profile_columns(read_dataset(spark, data_dir, "taxi_trips")).drop("comment")
+    return profile_columns(read_dataset(spark, inputs, "taxi_trips")).drop("comment")
 
 
-def trip_latest_preview(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+def trip_latest_preview(spark: SparkSession, inputs: Inputs, n: int = 100) -> DataFrame:
     """Show the newest trips, without sorting the table."""
     columns = ["trip_id", "vendorid", PICKUP, DROPOFF, "fare_amount", "trip_distance"]
-    trips = read_dataset(spark, data_dir, "taxi_trips").select(columns)
+    trips = read_dataset(spark, inputs, "taxi_trips").select(columns)
     return top_k(trips, [], newest_first(), n).select("position", *columns)
 
 
-def trip_stratified_sample(spark: SparkSession, data_dir: str, one_in: int = 100) -> DataFrame:
+def trip_stratified_sample(spark: SparkSession, inputs: Inputs, one_in: int = 100) -> DataFrame:
     """Draw a repeatable, weighted sample of the trips that covers every delivery and vendor."""
-    trips = read_dataset(spark, data_dir, "taxi_trips")
+    trips = read_dataset(spark, inputs, "taxi_trips")
     fares = trips.select("trip_id", "file_month", "vendorid", "fare_amount")
     return stratified_sample(fares, ["file_month", "vendorid"], "trip_id", one_in)
 
 
 def approx_trip_quantiles(
-    spark: SparkSession, data_dir: str, percents: Sequence[int] = PERCENTS
+    spark: SparkSession, inputs: Inputs, percents: Sequence[int] = PERCENTS
 ) -> DataFrame:
     """Estimate percentiles of fare, tip and distance for each delivery."""
-    values = _measured_values(read_dataset(spark, data_dir, "taxi_trips"))
+    values = _measured_values(read_dataset(spark, inputs, "taxi_trips"))
     return approx_quantiles(values, ["file_month", "measure"], "value", percents)
 
 
-def trip_delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_delivery_drift(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Measure how far each delivery's fares, tips and distances moved from the delivery before.
 
     The distance is the greatest gap between the two cumulative distributions, and is exact.
     """
-    trips = read_dataset(spark, data_dir, "taxi_trips")
+    trips = read_dataset(spark, inputs, "taxi_trips")
     months, pair = delivery_months(trips), ["file_month", "measure"]
     comparisons = literal_rows(
         spark,
@@ -81,11 +81,11 @@ def trip_delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.join(gaps, pair, "left").fillna(0, ["n_values", "n_previous"])
 
 
-def trip_borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_borough_flows(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Report the trips between each pair of boroughs, and paid trips' median fare and tipping."""
-    zones = read_dataset(spark, data_dir, "taxi_zones")
+    zones = read_dataset(spark, inputs, "taxi_zones")
     boroughs = Lookup(zones.select("locationid", "borough"), ["locationid"])
-    trips = read_dataset(spark, data_dir, "taxi_trips")
+    trips = read_dataset(spark, inputs, "taxi_trips")
     for zone, name in (("pulocationid", "from_borough"), ("dolocationid", "to_borough")):
         located = boroughs.join(trips.withColumn("locationid", F.col(zone)), "left")
         trips = located.withColumnRenamed("borough", name)

@@ -17,7 +17,7 @@ from tarn.operators.relational import (
     stack_labelled,
 )
 from tarn.operators.statistics import OUTLIER_DEVIATIONS, histogram, summarize
-from tarn.sources.datasets import read_dataset
+from tarn.sources.datasets import Inputs, read_dataset
 from tarn.sources.files import literal_rows
 from tarn.sources.schemas import TRIP
 from tarn.sources.trips import PICKUP, deliveries
@@ -31,14 +31,14 @@ TIP = "tip_amount"
 
 def trip_reload_fare_tip_study(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     warehouse: Warehouse | None = None,
     since: Moment = "2022-01-01",
 ) -> DataFrame:
     """Reload the trip table and give histograms of recent fares and tips, raw and trimmed."""
     warehouse = warehouse or Warehouse(spark)
     table = warehouse.ensure_table("taxi.daily_trips", TRIP, [by_day(PICKUP)])
-    batches = deliveries(read_dataset(spark, data_dir, "taxi_trips"))
+    batches = deliveries(read_dataset(spark, inputs, "taxi_trips"))
     truncate_and_reload(table, reversed(batches.values()))
     return fare_and_tip_histograms(table.read(TimeRange(PICKUP, start=since)))
 
@@ -65,24 +65,24 @@ def fare_and_tip_histograms(trips: DataFrame) -> DataFrame:
 
 
 def trip_fare_histogram(
-    spark: SparkSession, data_dir: str, since: Moment = "2022-01-01", bins: int = 10
+    spark: SparkSession, inputs: Inputs, since: Moment = "2022-01-01", bins: int = 10
 ) -> DataFrame:
     """Give a histogram of the fares since a date, straight from the delivered files."""
-    recent = filter_since(read_dataset(spark, data_dir, "taxi_trips"), PICKUP, since)
+    recent = filter_since(read_dataset(spark, inputs, "taxi_trips"), PICKUP, since)
     return histogram(recent, FARE, bins)
 
 
 def trip_ordinary_tips(
-    spark: SparkSession, data_dir: str, k: float = OUTLIER_DEVIATIONS
+    spark: SparkSession, inputs: Inputs, k: float = OUTLIER_DEVIATIONS
 ) -> DataFrame:
     """List the trips whose tip is above zero and below ``k`` standard deviations of all tips."""
-    tips = project(read_dataset(spark, data_dir, "taxi_trips"), "trip_id", TIP)
+    tips = project(read_dataset(spark, inputs, "taxi_trips"), "trip_id", TIP)
     return statistics.below_deviations(tips, TIP, k=k)
 
 
-def trip_fare_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_fare_zscores(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Score each fare against all fares, and mark the trips that outlier trimming keeps."""
-    trips = read_dataset(spark, data_dir, "taxi_trips")
+    trips = read_dataset(spark, inputs, "taxi_trips")
     fares = summarize(trips, FARE)
     return project(
         trips,
@@ -94,10 +94,10 @@ def trip_fare_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_zone_fare_outliers(
-    spark: SparkSession, data_dir: str, k: float = OUTLIER_DEVIATIONS
+    spark: SparkSession, inputs: Inputs, k: float = OUTLIER_DEVIATIONS
 ) -> DataFrame:
     """Find the fares that lie ``k`` or more deviations from the mean of their pickup zone."""
-    trips = filter_present(read_dataset(spark, data_dir, "taxi_trips"), "pulocationid")
+    trips = filter_present(read_dataset(spark, inputs, "taxi_trips"), "pulocationid")
     fares = trips.where(is_finite(FARE)).select("trip_id", "pulocationid", FARE)
     zones = (
         fares.groupBy("pulocationid")
@@ -114,10 +114,10 @@ def trip_zone_fare_outliers(
 
 
 def fare_repeated_trim(
-    spark: SparkSession, data_dir: str, k: float = OUTLIER_DEVIATIONS
+    spark: SparkSession, inputs: Inputs, k: float = OUTLIER_DEVIATIONS
 ) -> DataFrame:
     """Trim fare outliers until none are left, since extreme fares hide milder ones."""
-    passes = statistics.trim_repeatedly(read_dataset(spark, data_dir, "taxi_trips"), FARE, k)
+    passes = statistics.trim_repeatedly(read_dataset(spark, inputs, "taxi_trips"), FARE, k)
     return literal_rows(
         spark,
         [(number, *figures) for number, figures in enumerate(passes, start=1)],

@@ -11,7 +11,7 @@ from tarn.functions.numbers import finite, is_true
 from tarn.functions.times import utc_day, utc_month
 from tarn.operators.joins import Lookup
 from tarn.operators.relational import count_by, union_all
-from tarn.sources.datasets import read_dataset
+from tarn.sources.datasets import Inputs, read_dataset
 from tarn.sources.files import literal_rows, read_parquet
 from tarn.sources.schemas import DATE, DOUBLE, LONG, TEXT, TRIP, optional_columns
 from tarn.sources.trips import DROPOFF, PICKUP, deliveries
@@ -44,11 +44,11 @@ def load_trip_batches(warehouse: Warehouse, name: str, folders: Iterable[str]) -
 
 
 def trip_time_travel(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, inputs: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Count trips per day in every past version, to show how late deliveries restated a day."""
     table = (warehouse or Warehouse(spark)).replace_table("taxi.versioned_trips", TRIP)
-    batches = deliveries(read_dataset(spark, data_dir, "taxi_trips"))
+    batches = deliveries(read_dataset(spark, inputs, "taxi_trips"))
     states = [table.read().withColumn("as_of_month", F.lit(None).cast("string"))]
     for month, version in zip(batches, append_each(table, batches.values())):
         states.append(table.read(version=version).withColumn("as_of_month", F.lit(month)))
@@ -61,11 +61,11 @@ def trip_time_travel(
 
 
 def trip_daily_summary_refresh(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, inputs: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Fold the deliveries that it has not seen into the table of daily revenue per vendor."""
     summary = (warehouse or Warehouse(spark)).ensure_table("taxi.daily_summary", DAILY_SUMMARY)
-    for month, trips in deliveries(read_dataset(spark, data_dir, "taxi_trips")).items():
+    for month, trips in deliveries(read_dataset(spark, inputs, "taxi_trips")).items():
         if target := summary.once(f"delivery/{month}"):
             fold_into_summary(target, trips)
     return summary.read().withColumn("revenue", F.round("revenue", 2))
@@ -84,7 +84,7 @@ def fold_into_summary(summary: Table, trips: DataFrame) -> int:
 
 def trip_delivery_audit_gate(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     warehouse: Warehouse | None = None,
     max_faulty_percent: float = MAX_FAULTY_PERCENT,
 ) -> DataFrame:
@@ -95,7 +95,7 @@ def trip_delivery_audit_gate(
     and publishes nothing twice.
     """
     table = (warehouse or Warehouse(spark)).ensure_table("taxi.audited_trips", TRIP)
-    batches = deliveries(read_dataset(spark, data_dir, "taxi_trips"))
+    batches = deliveries(read_dataset(spark, inputs, "taxi_trips"))
     _stage_missing(table, {f"delivery-{month}": trips for month, trips in batches.items()})
     report, main_trips = [], 0
     for month in batches:

@@ -15,7 +15,7 @@ from tarn.operators.joins import lookup_join
 from tarn.operators.ordering import top_k
 from tarn.operators.relational import count_by, filter_present
 from tarn.operators.sketches import QUANTILE_ACCURACY
-from tarn.sources.datasets import read_dataset
+from tarn.sources.datasets import Inputs, read_dataset
 from tarn.sources.trips import DROPOFF, PICKUP
 from tarn.tables import Warehouse
 from tarn.workspace import checkpoint
@@ -30,7 +30,7 @@ MIN_INDEPENDENCE = 1e-12
 HOURS = range(24)
 
 
-def fare_tariff_fit(spark: SparkSession, data_dir: str, min_trips: int = 30) -> DataFrame:
+def fare_tariff_fit(spark: SparkSession, inputs: Inputs, min_trips: int = 30) -> DataFrame:
     """Fit each delivery's metered fares to a base fare, a price per mile and one per minute.
 
     The least squares solution follows from one pass of covariances, and a second pass measures
@@ -38,7 +38,7 @@ def fare_tariff_fit(spark: SparkSession, data_dir: str, min_trips: int = 30) ->
     """
     fare, miles, minutes = F.col("fare_amount"), F.col("trip_distance"), F.col("minutes")
     trips = (
-        read_dataset(spark, data_dir, "taxi_trips")
+        read_dataset(spark, inputs, "taxi_trips")
         .where(F.col("ratecodeid") == METERED_RATE)
         .select("file_month", fare, miles, minutes_between(PICKUP, DROPOFF).alias("minutes"))
     )
@@ -72,7 +72,7 @@ def fare_tariff_fit(spark: SparkSession, data_dir: str, min_trips: int = 30) ->
 
 def trip_duration_model(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     warehouse: Warehouse | None = None,
     learn_before: str = "2022-03",
 ) -> DataFrame:
@@ -82,7 +82,7 @@ def trip_duration_model(
     always predicting the median, are saved as tables.
     """
     warehouse = warehouse or Warehouse(spark)
-    trips = _known_at_pickup(read_dataset(spark, data_dir, "taxi_trips"))
+    trips = _known_at_pickup(read_dataset(spark, inputs, "taxi_trips"))
     minutes = within(minutes_between(PICKUP, DROPOFF), MIN_MINUTES, MAX_MINUTES)
     is_past, features = F.col("file_month") < learn_before, _duration_features()
     training = trips.where(is_past & minutes.isNotNull())
@@ -107,14 +107,14 @@ def trip_duration_model(
 
 def zone_demand_clusters(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     warehouse: Warehouse | None = None,
     k: int = 4,
     min_trips: int = 20,
 ) -> DataFrame:
     """Group pickup zones by their shares of trips per hour of day, and save each group's mean."""
     warehouse = warehouse or Warehouse(spark)
-    trips = filter_present(read_dataset(spark, data_dir, "taxi_trips"), "pulocationid", PICKUP)
+    trips = filter_present(read_dataset(spark, inputs, "taxi_trips"), "pulocationid", PICKUP)
     hourly = count_by(trips, "pulocationid", hour_of_day(PICKUP).alias("hour"), name="n")
     shares = [F.sum(F.when(F.col("hour") == hour, F.col("n")).otherwise(0)) for hour in HOURS]
     profiles = hourly.groupBy("pulocationid").agg(

@@ -10,7 +10,7 @@ from tarn.functions.times import Moment, utc_day
 from tarn.operators.relational import stack_labelled, union_all
 from tarn.operators.statistics import is_floating
 from tarn.plans.compaction import TARGET_FILE_BYTES
-from tarn.sources.datasets import read_dataset
+from tarn.sources.datasets import Inputs, read_dataset
 from tarn.sources.files import literal_rows
 from tarn.sources.schemas import TRIP
 from tarn.sources.trips import PICKUP, deliveries, newest_first
@@ -30,7 +30,7 @@ MAINTENANCE_REPORT = (
 
 
 def trip_load_and_relayout(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, inputs: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Load the trips by day, switch to hours, rewrite, and list the partitions at each stage.
 
@@ -38,7 +38,7 @@ def trip_load_and_relayout(
     """
     warehouse = warehouse or Warehouse(spark)
     table = warehouse.replace_table("taxi.hourly_trips", TRIP, [by_day(PICKUP)])
-    append_each(table, deliveries(read_dataset(spark, data_dir, "taxi_trips")).values())
+    append_each(table, deliveries(read_dataset(spark, inputs, "taxi_trips")).values())
     loaded = reports.partitions_report(table)
     change_layout(table, add=[by_hour(PICKUP)], drop=[by_day(PICKUP)])
     switched = reports.partitions_report(table)
@@ -59,14 +59,14 @@ def trip_load_and_relayout(
 
 def trip_mixed_layout_range_read(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     warehouse: Warehouse | None = None,
     start: Moment = "2022-01-24T19:00:00-05:00",
     end: Moment = "2022-03-05T00:00:00+00:00",
 ) -> DataFrame:
     """Read a range of pickups from a table that was unpartitioned, then daily, then hourly."""
     table = (warehouse or Warehouse(spark)).replace_table("taxi.mixed_trips", TRIP)
-    trips, month = read_dataset(spark, data_dir, "taxi_trips"), F.col("file_month")
+    trips, month = read_dataset(spark, inputs, "taxi_trips"), F.col("file_month")
     first_daily, last_daily = "2022-01", "2022-02"
     append(table, trips.where(month < first_daily))
     change_layout(table, add=[by_day(PICKUP)])
@@ -80,13 +80,13 @@ def trip_mixed_layout_range_read(
 
 def trip_partition_retention(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     warehouse: Warehouse | None = None,
     keep_since: Moment = "2022-01-01",
 ) -> DataFrame:
     """Delete old days of trips without rewriting data, and count each day before and after."""
     warehouse = warehouse or Warehouse(spark)
-    trips = read_dataset(spark, data_dir, "taxi_trips")
+    trips = read_dataset(spark, inputs, "taxi_trips")
     table = warehouse.save_table("taxi.retained_trips", trips, [by_day(PICKUP)])
     loaded = table.head
     delete_time_range(table, TimeRange(PICKUP, end=keep_since))
@@ -105,7 +105,7 @@ def trip_partition_retention(
 
 def trip_table_maintenance(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     warehouse: Warehouse | None = None,
     load_file_bytes: int = LOAD_FILE_BYTES,
     target_file_bytes: int = TARGET_FILE_BYTES,
@@ -116,7 +116,7 @@ def trip_table_maintenance(
     """
     warehouse = warehouse or Warehouse(spark)
     table = warehouse.replace_table("taxi.compacted_trips", TRIP)
-    trips = read_dataset(spark, data_dir, "taxi_trips")
+    trips = read_dataset(spark, inputs, "taxi_trips")
     insert_by_position(table, union_all(deliveries(trips).values() or [trips]), load_file_bytes)
     stages, small_files = [("loaded", *_measure(table))], table.files()
 
@@ -133,11 +133,11 @@ def trip_table_maintenance(
 
 
 def trip_file_statistics(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, inputs: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Save a report on each file of the trips by vendor, and sum it up per vendor and amount."""
     warehouse = warehouse or Warehouse(spark)
-    trips = read_dataset(spark, data_dir, "taxi_trips")
+    trips = read_dataset(spark, inputs, "taxi_trips")
     table = warehouse.save_table("taxi.vendor_trips", trips, [by_value("vendorid")])
     files = warehouse.save_table(f"{table.name}_files", reports.files_report(table)).read()
     doubles = [field.name for field in table.schema if is_floating(field)]
@@ -161,11 +161,11 @@ def trip_file_statistics(
 
 
 def trip_sorted_export(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, inputs: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Export all trips, newest first, in place of any earlier export; return each one's place."""
     export = (warehouse or Warehouse(spark)).ensure_table("taxi.trip_export", TRIP)
-    export_sorted(export, read_dataset(spark, data_dir, "taxi_trips"), newest_first())
+    export_sorted(export, read_dataset(spark, inputs, "taxi_trips"), newest_first())
     return read_in_file_order(export).select("trip_id", PICKUP, "position", "file_number")
 
 

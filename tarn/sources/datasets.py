@@ -1,11 +1,18 @@
-"""The input data sets: one Parquet file or folder, ``<name>.parquet``, each."""
+"""The data sets that the jobs read."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tarn.errors import NotFound
 from tarn.sources import schemas
 from tarn.sources.files import spread_lone_file
+from tarn.workspace import new_folder
+
+# A folder with a Parquet file or folder ``<name>.parquet`` per data set, or DataFrames by name.
+Inputs = str | Mapping[str, DataFrame]
 
 DATASETS = {
     "app_logs": schemas.RAW_LOG,
@@ -23,17 +30,32 @@ DATASETS = {
 }
 
 
-def dataset_path(data_dir: str, name: str) -> str:
-    """Where the data set ``name`` lies."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
-
-
-def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_dataset(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
     """Scan a data set with its declared schema, which spares Spark a pass over file footers."""
-    return spark.read.schema(DATASETS[name]).parquet(dataset_path(data_dir, name))
+    if isinstance(inputs, Mapping):
+        if name not in inputs:
+            raise NotFound(f"the job needs the data set {name}")
+        return inputs[name].to(DATASETS[name])
+    return spark.read.schema(DATASETS[name]).parquet(dataset_path(inputs, name))
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_spread(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
     """Scan a data set so that all cores have rows to work on, even if it is one small file."""
-    rows = read_dataset(spark, data_dir, name)
-    return spread_lone_file(spark, rows, dataset_path(data_dir, name))
+    rows = read_dataset(spark, inputs, name)
+    if isinstance(inputs, Mapping):
+        return rows
+    return spread_lone_file(spark, rows, dataset_path(inputs, name))
+
+
+def dataset_files(spark: SparkSession, inputs: Inputs, name: str) -> str:
+    """The path of a data set, for a job that works on files. A DataFrame is written out first."""
+    if not isinstance(inputs, Mapping):
+        return dataset_path(inputs, name)
+    folder = new_folder(spark, name)
+    read_dataset(spark, inputs, name).write.parquet(folder)
+    return folder
+
+
+def dataset_path(folder: str, name: str) -> str:
+    """Where the data set ``name`` lies in a folder of data sets."""
+    return f"{str(folder).rstrip('/')}/{name}.parquet"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
@@ -60,6 +61,11 @@ def ingest_clicks(
     return start_stream(decoded, clicks, handle, checkpoint_interval_ms)
 
 
+def click_stream(spark: SparkSession, source: Topic) -> DataFrame:
+    """The valid clicks of a topic with their ``msg_offset``, for the tables derived from it."""
+    return valid_clicks(decode_clicks(source.stream(spark)), "msg_offset")
+
+
 def rejects_table(name: str) -> str:
     """The name of the quarantine that belongs to a table."""
     return f"{name}_rejects"

@@ -1,7 +1,10 @@
 """Every job that has equivalent SQL returns what that SQL returns."""
 
+import inspect
+
 import pytest
 
+from tarn.tables import Warehouse
 from tests.comparing import assert_matches_sql
 from tests.sql_cases import SQL_BY_JOB
 
@@ -29,3 +32,15 @@ def test_on_the_paths_of_large_inputs(spark, awkward_data, as_if_large, job):
 @each_job
 def test_on_empty_tables(spark, empty_data, job):
     assert_matches_sql(job(spark, empty_data), empty_data, SQL_BY_JOB[job])
+
+
+@pytest.mark.thorough
+@pytest.mark.parametrize(
+    "job",
+    [job for job in SQL_BY_JOB if "warehouse" in inspect.signature(job).parameters],
+    ids=lambda job: job.__name__,
+)
+def test_when_run_again_on_the_same_warehouse(spark, awkward_data, warehouse, job):
+    job(spark, awkward_data, warehouse)
+    again = job(spark, awkward_data, Warehouse(spark, warehouse.root))
+    assert_matches_sql(again, awkward_data, SQL_BY_JOB[job])

@@ -5,9 +5,9 @@ from types import SimpleNamespace
 import pytest
 
 from tarn import cli, jobs
-from tarn.errors import TarnError
+from tarn.errors import NotFound, TarnError
 from tarn.session import session_settings
-from tarn.sources.datasets import dataset_path
+from tarn.sources.datasets import dataset_path, read_dataset
 from tarn.tables import Warehouse
 from tarn.workspace import new_folder
 from tests.comparing import assert_same_rows
@@ -46,6 +46,26 @@ def test_a_topic_is_ingested_once_and_tidied(spark, tarn, data_of, warehouse):
     assert Warehouse(spark, warehouse.root).table("web.hits").read().count() == 1
 
 
+def test_a_report_on_the_ingested_table_agrees_with_the_live_table(spark, tarn, data_of, warehouse):
+    folder = data_of(click_messages=[message(i, click(i * i * 500)) for i in range(4)])
+    topic, place = dataset_path(folder, "click_messages"), ["--warehouse", warehouse.root]
+    tarn("ingest", topic, *place, "--catch-up")
+    tarn("keep", "sessions", topic, *place, "--catch-up")
+    output, landed = f"{folder}/sessions", ["--input", "click_history", "web.clicks"]
+    tarn("run", "click_sessions", *landed, *place, "--output", output)
+    live = warehouse.table("web.sessions").read().drop("filed_at")
+    assert live.count() == 2
+    assert_same_rows(spark.read.parquet(output).select(live.columns), live)
+
+
+def test_a_job_on_files_also_takes_a_dataframe(spark, small_data):
+    messages = {"click_messages": read_dataset(spark, small_data, "click_messages")}
+    from_folder = jobs.click_stream_ingest(spark, small_data)
+    assert_same_rows(jobs.click_stream_ingest(spark, messages), from_folder)
+    with pytest.raises(NotFound, match="click_history"):
+        jobs.click_funnel(spark, messages)
+
+
 def test_refusals_end_in_one_line(tarn, data_of, warehouse):
     topic = dataset_path(data_of(click_messages=[message(7, None)]), "click_messages")
     with pytest.raises(SystemExit, match=r"\Atarn: message 7 is invalid: empty\Z"):

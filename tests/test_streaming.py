@@ -10,13 +10,12 @@ from pyspark.errors import StreamingQueryException
 
 from tarn import jobs
 from tarn.jobs.streams import equivalent_sql
-from tarn.sources.click_messages import decode_clicks, valid_clicks
 from tarn.sources.files import literal_rows
 from tarn.sources.schemas import MESSAGE
 from tarn.sources.topics import FileTopic
 from tarn.streaming.aggregates import keep_distinct_clicks, keep_site_windows, keep_user_profiles
 from tarn.streaming.attribution import keep_attributions
-from tarn.streaming.ingest import ingest_clicks, tidy_up
+from tarn.streaming.ingest import click_stream, ingest_clicks, tidy_up
 from tarn.streaming.sessions import keep_sessions
 from tarn.tables import Table, Warehouse
 from tarn.tables.publishing import create_branch
@@ -93,7 +92,7 @@ def test_a_replayed_batch_is_recognised_after_its_version_has_expired(spark, war
 
 def test_upkeep_leaves_only_the_current_files(spark, awkward_data, warehouse):
     jobs.stream_ingest_with_upkeep(spark, awkward_data, warehouse)
-    table = warehouse.table("web.clicks")
+    table = warehouse.table("web.tidied_clicks")
     assert len(table.log.tokens) >= 4 and len(table.log.kept_versions()) == 1
     assert len(data_files(table)) == len(table.read().inputFiles()) == 1
 
@@ -123,7 +122,7 @@ def test_late_clicks_count_once_despite_a_crash(spark, warehouse, topic, data_of
             raise RuntimeError("on purpose")
 
     def run():
-        clicks = valid_clicks(decode_clicks(topic.stream(spark)), "msg_offset")
+        clicks = click_stream(spark, topic)
         keep(clicks, Warehouse(spark, warehouse.root), "web.result").awaitTermination()
 
     send(spark, topic, messages[:4])
