@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarn.operators.ordering import with_previous, with_row_number
 from tarn.operators.relational import filter_equal, filter_present, last_per_key
-from tarn.sources.datasets import Inputs, read_dataset
+from tarn.sources.datasets import Inputs, read_dataset, read_spread
 from tarn.sources.documents import (
     bad_documents,
     document_records,
@@ -105,4 +105,4 @@ def feed_records(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def _parsed_feed(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    return parse_documents(read_dataset(spark, inputs, "permit_feed"), PERMIT.names)
+    return parse_documents(read_spread(spark, inputs, "permit_feed"), PERMIT.names)

@@ -18,6 +18,7 @@ from tarn.tables.reports import changed_rows, history_report
 from tarn.workspace import checkpoint
 
 RATIO = "fare_per_distance_unit"
+# The greatest fare per mile, and the most miles, of a trip that cleaning keeps.
 MAX_RATIO = 4.0
 MAX_DISTANCE = 2.0
 

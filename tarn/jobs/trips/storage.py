@@ -22,6 +22,7 @@ from tarn.tables.loading import append, append_each, insert_by_position
 from tarn.tables.migration import change_layout
 from tarn.tables.upkeep import compact_files, expire_versions, rewrite_layout
 
+# The size of a file in a bulk load: 5 MiB.
 LOAD_FILE_BYTES = 5_242_880
 MAINTENANCE_REPORT = (
     "stage string, n_trips bigint, fare_sum double, n_files bigint, n_stored_files bigint,"

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.operators.joins import Lookup
+from tarn.operators.joins import Lookup, lookup_join
 from tarn.session import session_settings
 from tarn.workspace import checkpoint_measured, store
 
@@ -42,8 +42,8 @@ def follow_links(links: DataFrame, amounts: Sequence[str], locality: Sequence[st
     if is_done:
         return shortened
     entered = shortened.select(F.col("target").alias("node")).distinct()
-    entries = _double_until_done(shortened.join(entered, "node").hint("rebalance"), amounts)
-    return _jump(shortened, entries, amounts)
+    entries = lookup_join(shortened, entered, ["node"], "left_semi").hint("rebalance")
+    return _jump(shortened, _double_until_done(entries, amounts), amounts)
 
 
 def _double_until_done(links: DataFrame, amounts: Sequence[str]) -> Lookup:

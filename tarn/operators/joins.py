@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from tarn.session import shuffle_partitions
 from tarn.workspace import checkpoint_measured
@@ -54,10 +54,8 @@ class Lookup:
     def _salted_join(self, facts: DataFrame, how: str) -> DataFrame:
         n_salts = shuffle_partitions(facts.sparkSession)
         is_hot = F.xxhash64(*self.keys).isin(_hot_key_hashes(facts, self.keys, n_salts))
-        # A retried task must salt each row as before, so the salt owes nothing to row order.
-        hashable = [field.name for field in facts.schema if isinstance(field.dataType, AtomicType)]
-        scatter = (F.pmod(F.hash(F.lit(0), *hashable), n_salts) + F.spark_partition_id()) % n_salts
-        own_salt = F.when(is_hot, scatter).otherwise(0)
+        # The input partition is the same when a task is retried, and costs no column to read.
+        own_salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
         every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
         # Equal keys hash alike only if their types are the same on both sides.
         aligned = self.rows.withColumns(

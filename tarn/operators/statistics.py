@@ -33,8 +33,8 @@ class Summary(NamedTuple):
     high: float | None
 
 
-class TrimRound(NamedTuple):
-    """The values that one round of trimming starts with, and how many it removes."""
+class TrimPass(NamedTuple):
+    """The values that one pass of trimming starts with, and how many it removes."""
 
     n_values: int
     mean: float
@@ -108,11 +108,11 @@ def histogram(
 
 def trim_repeatedly(
     rows: DataFrame, column: str, k: float = OUTLIER_DEVIATIONS
-) -> Iterator[TrimRound]:
-    """Remove values ``k`` or more deviations from the mean until a round removes none.
+) -> Iterator[TrimPass]:
+    """Remove values ``k`` or more deviations from the mean until a pass removes none.
 
-    The table is read once, into a count per distinct value. Each round keeps an interval of
-    those values, so it is described by its two ends and nothing is rewritten between rounds.
+    The table is read once, into a count per distinct value. Each pass keeps an interval of
+    those values, so it is described by its two ends and nothing is rewritten between passes.
     """
     value, copies = F.col(column), F.col("count")
     counts = checkpoint(rows.where(is_finite(column)).groupBy(column).count())
@@ -120,14 +120,14 @@ def trim_repeatedly(
     n_values, total, low, high = counts.agg(*figures).first()
     while n_values:
         if low == high:
-            yield TrimRound(n_values, low, 0.0, 0)
+            yield TrimPass(n_values, low, 0.0, 0)
             return
         current, mean = counts.where(value.between(low, high)), total / n_values
         squares = current.agg(F.sum((value - mean) * (value - mean) * copies)).first()[0]
         stddev = math.sqrt(squares / n_values)
         kept = current.where(F.abs(value - mean) < k * stddev * (1 - _ROUNDING))
         n_kept, total, low, high = kept.agg(*figures).first()
-        yield TrimRound(n_values, mean, stddev, n_values - (n_kept or 0))
+        yield TrimPass(n_values, mean, stddev, n_values - (n_kept or 0))
         if n_kept == n_values:
             return
         n_values = n_kept

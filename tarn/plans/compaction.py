@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The size of a compacted file: 50 MiB.
 TARGET_FILE_BYTES = 52_428_800
 
 

@@ -64,7 +64,8 @@ def rewrite_matches(
     ``change`` may update, drop and add rows. ``scopes`` promise where the keys can be, so that
     other partitions are not searched for them.
     """
-    files = files_holding(table, source.join(table.scan(*scopes), "left_semi"))
+    matches = source.join(table.scan(*scopes).select(*source.keys, _file_of_row()), "left_semi")
+    files = files_holding(table, matches)
     changed = change(table.scan(files=files).drop(ORIGIN))
     return table.commit("overwrite", [table.write(changed)], files)
 
@@ -110,6 +111,11 @@ def name_files(table: Table, files: DataFrame) -> Files:
     return named
 
 
+def _file_of_row() -> Column:
+    """A row's origin without the parts that need not go through a shuffle."""
+    return F.struct(*_FILE).alias(ORIGIN)
+
+
 def _parsed(expression: Expression) -> Column:
     return F.expr(expression) if isinstance(expression, str) else expression
 

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tarn import jobs
+from tarn.operators.joins import lookup_join
 from tarn.sources.click_messages import decode_clicks, valid_clicks
 from tarn.sources.clicks import timed_clicks
 from tarn.sources.datasets import read_dataset
@@ -39,6 +40,13 @@ def test_a_time_range_reaches_both_partitions_and_row_groups(spark, awkward_data
     assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(tpep_pickup_datetime", plan)) == 3
 
 
+def test_a_salted_join_reads_only_the_columns_in_use(spark, small_data, as_if_large, plan_of):
+    trips = read_dataset(spark, small_data, "taxi_trips")
+    joined = lookup_join(trips, spark.range(9).toDF("vendorid"), ["vendorid"]).select("trip_id")
+    plan = plan_of(joined)
+    assert "ReadSchema: struct<trip_id:bigint,vendorid:bigint>" in plan and "Broadcast" not in plan
+
+
 def test_top_items_are_cut_before_the_shuffle(spark, small_data, plan_of):
     plan = plan_of(jobs.click_top_items(spark, small_data))
     assert "row_number(), 10, Partial" in plan
