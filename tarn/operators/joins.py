@@ -5,7 +5,7 @@ from __future__ import annotations
 import copy
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -46,8 +46,7 @@ class Lookup:
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``facts`` to the lookup: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
-        limit = facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        if self.n_bytes <= int(limit):
+        if self.n_bytes <= _broadcast_limit(facts.sparkSession):
             return join_null_safe(facts, F.broadcast(self.rows), self.keys, how)
         return self._salted_join(facts, how)
 
@@ -85,6 +84,13 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes to broadcast. A session that has turned broadcasts off gets none here."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return -1
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def _row_bytes(schema: StructType) -> Column:
     """About how much memory a row takes: a slot per field, and the values that outgrow theirs."""
     lengths = [

@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tarn.operators.chains import BATCH_ROWS_SETTING
-from tarn.operators.joins import BROADCAST_LIMIT_SETTING
 from tarn.session import build_session, session_settings
 from tarn.sources.datasets import DATASETS
 from tarn.tables import Warehouse
@@ -70,7 +69,6 @@ def warehouse(spark, tmp_path) -> Warehouse:
 def as_if_large(spark) -> Iterator[None]:
     """Make small inputs take the paths of large ones: no broadcasts, many blocks and batches."""
     settings = {
-        BROADCAST_LIMIT_SETTING: "-1",
         BATCH_ROWS_SETTING: "40",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

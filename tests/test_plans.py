@@ -5,7 +5,8 @@ import re
 import pytest
 
 from tarn import jobs
-from tarn.operators.joins import lookup_join
+from tarn.operators.joins import BROADCAST_LIMIT_SETTING, lookup_join
+from tarn.session import session_settings
 from tarn.sources.click_messages import decode_clicks, valid_clicks
 from tarn.sources.clicks import timed_clicks
 from tarn.sources.datasets import read_dataset
@@ -40,6 +41,14 @@ def test_a_time_range_reaches_both_partitions_and_row_groups(spark, awkward_data
     assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(tpep_pickup_datetime", plan)) == 3
 
 
+@pytest.mark.parametrize(("text_length", "is_broadcast"), [(1, True), (500, False)])
+def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, plan_of, text_length, is_broadcast):
+    lookup = spark.range(10).selectExpr("id", f"repeat('x', {text_length}) AS text")
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
+        plan = plan_of(lookup_join(spark.range(100), lookup, ["id"]))
+    assert ("Broadcast" in plan) == is_broadcast
+
+
 def test_a_salted_join_reads_only_the_columns_in_use(spark, small_data, as_if_large, plan_of):
     trips = read_dataset(spark, small_data, "taxi_trips")
     joined = lookup_join(trips, spark.range(9).toDF("vendorid"), ["vendorid"]).select("trip_id")
