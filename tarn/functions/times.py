@@ -15,7 +15,7 @@ EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 # ISO text or a datetime, which are UTC unless they say otherwise, or milliseconds since 1970.
 Moment = str | datetime | int
 
-_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 

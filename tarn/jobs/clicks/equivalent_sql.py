@@ -3,7 +3,7 @@
 _CLICK_COLUMNS = "timestamp, event, user_id, site_id, url, on_site_seconds, viewed_percent"
 
 CLICK_TIME = r"""
-CASE WHEN regexp_full_match(timestamp, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
+CASE WHEN regexp_full_match(timestamp, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d') AND timestamp > '0001'
      THEN try_strptime(timestamp, '%Y-%m-%d %H:%M:%S') END"""
 
 TIMED_CLICKS = f"""

@@ -27,7 +27,7 @@ published AS (
     UNION ALL SELECT * FROM loaded WHERE NOT (FROM verdict))"""
 
 _READ_TIME = r"""
-CASE WHEN regexp_full_match({0}, '\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d\.\d\d\d')
+CASE WHEN regexp_full_match({0}, '\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d\.\d\d\d') AND {0} > '0001'
      THEN try_strptime({0}, '%Y-%m-%dT%H:%M:%S.%g') END"""
 
 _TYPED_PERMITS = f"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tarn.operators.ordering import with_previous, with_row_number
 from tarn.operators.relational import filter_equal, filter_present, last_per_key
+from tarn.session import session_settings
 from tarn.sources.datasets import Inputs, read_dataset, read_spread
 from tarn.sources.documents import (
     bad_documents,
@@ -37,7 +38,10 @@ def permit_json_load(
     folder = new_folder(spark, "permit-files")
     write_json_files(documents, folder)
     permits = read_json_documents_as_text(spark, folder, expected=PERMIT.names)
-    return warehouse.save_table("city.downloads", permits).read().select(PERMIT.names)
+    # The text of a nested value is made compact, so that it does not depend on the file's layout.
+    with session_settings(spark, {"spark.sql.json.enableExactStringParsing": "false"}):
+        table = warehouse.save_table("city.downloads", permits)
+    return table.read().select(PERMIT.names)
 
 
 def permit_feed_upsert(

@@ -146,3 +146,12 @@ def test_bad_documents_are_quarantined_with_their_ids(spark, data_of, warehouse)
     loaded = warehouse.table("city.downloads").read()
     assert loaded.columns == sorted(loaded.columns)
     assert rows_of(loaded.where(F.col("extra") == "x").select("eventid")) == [("1",)]
+
+
+def test_loaded_values_do_not_depend_on_a_documents_layout(spark, data_of):
+    record = [{"eventid": 7, "country": False, "borough": "Peña", "zipcode_s": ["007", {"a": 1.5}]}]
+    bodies = [json.dumps(record), json.dumps(record, indent=2, ensure_ascii=False)]
+    feed = data_of(permit_feed=[(i, at(), body) for i, body in enumerate(bodies)])
+    expected = [("7", "false", "Peña", '["007",{"a":1.5}]')]
+    assert_same_rows(jobs.permit_json_load(spark, feed).select(*record[0]), expected * 2)
+    assert_same_rows(jobs.permit_change_history(spark, feed).select(*record[0]), expected)

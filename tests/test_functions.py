@@ -18,6 +18,7 @@ def evaluate(spark):
 def test_only_real_times_of_the_exact_form_are_read(evaluate):
     unreadable = ["2022-02-29 00:00:00", "2022-03-01 24:00:00", "2022-03-01 00:00:60", ""]
     unreadable += ["2022-3-1 00:00:00", " 2022-03-01 00:00:00", "2022-03-01 00:00:00\n", None]
+    unreadable += ["0000-01-01 00:00:00"]
     assert set(evaluate(*[times.parse_seconds(F.lit(value)) for value in unreadable])) == {None}
     # In the tests' time zone the clocks skip this hour.
     assert evaluate(

@@ -9,6 +9,8 @@ import pytest
 
 from tarn import jobs
 from tarn.jobs.clicks.equivalent_sql import TIMED_CLICKS
+from tarn.models.clusters import cluster_points
+from tarn.sources.files import literal_rows
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.inputs import at, awkward_datasets, click
 
@@ -86,6 +88,20 @@ def test_a_purchase_prediction_ignores_the_rest_of_its_day(spark, data_of):
     assert_same_rows(followed, alone)
 
 
+@pytest.mark.parametrize("history", [[], [click(0)], [click(0), click(1, "purchase")]])
+def test_a_purchase_is_predicted_even_with_nothing_to_learn_from(spark, data_of, history):
+    clicks = data_of(click_history=[*history, click(7 * 86400)])
+    (case,) = jobs.click_purchase_model(spark, clicks).collect()
+    assert 0 <= case.probability <= 1
+
+
+@pytest.mark.parametrize("n_past", [0, 1, 2])
+def test_a_duration_is_predicted_even_from_very_few_trips(spark, data_of, n_past):
+    trips = [trip(i, "2022-02", 1.0 + i, 5 + i, 9.0) for i in range(n_past)] + [(9, "2022-03")]
+    (row,) = jobs.trip_duration_model(spark, data_of(taxi_trips=trips)).collect()
+    assert 0 < row.predicted_minutes < 181
+
+
 @pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
 def test_recommendations_are_unseen_and_no_worse_than_popularity(spark, request, warehouse, data):
     folder = request.getfixturevalue(data)
@@ -161,6 +177,13 @@ def test_few_distinct_profiles_make_a_cluster_each(spark, data_of):
     assert rows_of(zones) == [(5, 20, 0), (6, 21, 1), (7, 22, 0)]
 
 
+def test_four_clusters_are_found_among_mostly_equal_points(spark):
+    points = [([0.0],)] * 300 + [([float(x)],) for x in (10, 11, 20, 30)]
+    rows = literal_rows(spark, points, "point array<double>")
+    sizes = cluster_points(rows, "point", 4).groupBy("label").count()
+    assert sorted(row["count"] for row in sizes.collect()) == [1, 1, 2, 300]
+
+
 def test_templates_mask_values_but_not_wordings(spark, data_of):
     # The messages, with their names and ids, are made up for the test.
     names = [first + last for first in ("al", "bo", "cy") for last in ("den", "fry", "gus", "hal")]
