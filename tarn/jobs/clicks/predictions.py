@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tarn.functions.numbers import clamp, is_true, within
 from tarn.functions.times import MINUTE, Moment, hour_of_day, instant, time_bucket, utc_day
 from tarn.models.linear import Features, LinearModel, fit_logistic
-from tarn.models.metrics import area_under_curve
+from tarn.models.metrics import area_under_curve, count_hits
 from tarn.models.recommender import Recommender
 from tarn.sources.clicks import ADD_TO_CART, PURCHASE, VIEW_CART, VIEW_ITEM, is_event, timed_clicks
 from tarn.sources.datasets import Inputs, read_dataset
@@ -70,10 +70,9 @@ def item_recommendations(
     clicks = timed_clicks(read_dataset(spark, inputs, "click_history"), "user_id", "url")
     views = clicks.where(is_event(VIEW_ITEM)).select("user_id", "url", "click_time")
     is_past = F.col("click_time") < instant(learn_before)
-    recommender = Recommender(views.where(is_past).distinct())
-    popular = checkpoint(recommender.most_viewed_unseen(k))
-    saved = warehouse.save_table("web.recommendations", recommender.recommend(k, popular)).read()
-    hits = recommender.count_hits(views.where(~is_past), hits=saved, baseline_hits=popular)
+    recommender = Recommender(views.where(is_past).distinct(), k)
+    saved = warehouse.save_table("web.recommendations", recommender.recommend()).read()
+    hits = count_hits(views.where(~is_past), hits=saved, baseline_hits=recommender.most_popular())
     warehouse.save_table("web.recommendations_quality", hits)
     return saved
 

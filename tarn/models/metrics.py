@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.operators.ordering import running_totals
+from tarn.operators.relational import stack_labelled
 
 
 def area_under_curve(cases: DataFrame, score: str, label: str) -> DataFrame:
@@ -23,3 +24,11 @@ def area_under_curve(cases: DataFrame, score: str, label: str) -> DataFrame:
         F.sum(negatives).alias("n_negative"),
         F.try_divide(wins, F.sum(positives).cast("double") * F.sum(negatives)).alias("auc"),
     )
+
+
+def count_hits(later_views: DataFrame, **lists: DataFrame) -> DataFrame:
+    """For each of the named ``lists`` of urls, the users who went on to view a url on theirs."""
+    viewed = later_views.select("user_id", "url").distinct()
+    hits = stack_labelled("list", **lists).join(viewed, ["user_id", "url"], "left_semi")
+    users = hits.select("list", "user_id").distinct()
+    return users.agg(*[F.count_if(F.col("list") == name).alias(name) for name in lists])

@@ -1,7 +1,7 @@
 """Item-to-item recommendations, learned from which pages users view shortly after one another.
 
-All inputs have a ``user_id`` and a ``url``. Every step is linear in the number of views: a view
-is linked to the few before it, not to all views of its user.
+Every step is linear in the number of views: a view is linked to the few before it, not to all
+views of its user.
 """
 
 from __future__ import annotations
@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.operators.joins import Lookup, lookup_join
+from tarn.operators.joins import Lookup
 from tarn.operators.ordering import top_k, with_row_number
-from tarn.operators.relational import count_by, stack_labelled
+from tarn.operators.relational import count_by
 from tarn.workspace import checkpoint, store
 
 # A view counts as related to this many views before it.
@@ -23,79 +23,85 @@ SHRINKAGE = 10
 # A popular page is near every page, so links to it are divided by this power of its viewers.
 POPULARITY_DISCOUNT = 0.3
 
-_RANKS_PER_ROW = 1024
+_PAGES_PER_ROW = 1024
 
 
 class Recommender:
-    """Learns from distinct views ``(user_id, url, click_time)``."""
-
-    def __init__(self, views: DataFrame) -> None:
-        self._views = checkpoint(views)
-        self._seen = checkpoint(count_by(self._views, "user_id", "url", name="n_views"))
-        viewers = count_by(self._seen, "url", name="viewers")
-        ranked = with_row_number(viewers, [], [F.desc("viewers"), "url"], "rank")
-        self._pages = Lookup(ranked, ["url"])
+    """Learns from distinct views ``(user_id, url, click_time)`` to offer ``k`` unseen pages each.
+
+    Inside, a ``page`` is known by its place in the ranking by viewers. That keeps urls out of
+    the shuffles, and lets the more popular page win every tie.
+    """
+
+    def __init__(self, views: DataFrame, k: int) -> None:
+        views = checkpoint(views)
+        seen = checkpoint(count_by(views, "user_id", "url", name="n_views"))
+        viewers = count_by(seen, "url", name="viewers")
+        ranked = with_row_number(viewers, [], [F.desc("viewers"), "url"], "page")
+        by_url = Lookup(ranked, ["url"])
+        self._k = k
+        self._pages = Lookup(by_url.rows, ["page"])
+        self._views = by_url.join(views).select("user_id", "page", "click_time")
+        self._seen = checkpoint(by_url.join(seen).select("user_id", "page", "n_views"))
+        self._popular = checkpoint(self._most_viewed_unseen())
+
+    def most_popular(self) -> DataFrame:
+        """Each user's unseen pages with the most viewers, or all if there are too few."""
+        return self._as_lists(self._popular)
+
+    def recommend(self) -> DataFrame:
+        """Each user's best unseen pages, by their affinity to the pages that the user viewed.
+
+        Pages without affinity follow by popularity, so the list is the exact top of all pages.
+        """
+        related = (
+            self._seen.withColumnRenamed("page", "source")
+            .join(store(self._neighbours(), "neighbours"), "source")
+            .select("user_id", "page", (F.col("affinity") * F.col("n_views")).alias("score"))
+        )
+        candidates = related.union(self._popular.select("user_id", "page", F.lit(0)))
+        return self._as_lists(self._best_unseen(candidates))
 
-    def most_viewed_unseen(self, k: int) -> DataFrame:
-        """Each user's ``k`` unseen pages with the most viewers, or all if there are fewer.
+    def _most_viewed_unseen(self) -> DataFrame:
+        """For a user who has seen n pages, these lie among the first n + k of the ranking.
 
-        For a user who has seen n pages they lie among the first n + k of the ranking. That list
-        is unfolded in two steps with a shuffle between, in case a user has seen very many.
+        That list is unfolded in two steps with a shuffle between, in case n is very large.
         """
-        reach = F.least(F.col("n_rows") + k, F.lit(self._pages.n_rows))
-        first = F.col("first")
-        stretch = F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, reach))
-        ranks = (
+        reach, first = F.least(F.col("n_rows") + self._k, F.lit(self._pages.n_rows)), F.col("first")
+        stretch = F.sequence(first, F.least(first + _PAGES_PER_ROW - 1, reach))
+        return self._best_unseen(
             count_by(self._seen, "user_id")
-            .withColumn("first", F.explode(F.sequence(F.lit(1), reach, F.lit(_RANKS_PER_ROW))))
+            .withColumn("first", F.explode(F.sequence(F.lit(1), reach, F.lit(_PAGES_PER_ROW))))
             .repartition("user_id", "first")
-            .select("user_id", F.explode(stretch).alias("rank"))
+            .select("user_id", F.explode(stretch).alias("page"), F.lit(0).alias("score"))
         )
-        unseen = self._unseen(lookup_join(ranks, self._pages.rows, ["rank"]))
-        return top_k(unseen, ["user_id"], ["rank"], k).select("user_id", "position", "url")
-
-    def recommend(self, k: int, fallback: DataFrame) -> DataFrame:
-        """Each user's ``k`` best unseen pages, by their affinity to the pages that they saw.
 
-        Pages without affinity follow in the order of ``fallback``, the result of
-        ``most_viewed_unseen``, so every user gets the exact top ``k`` of all unseen pages.
-        """
-        related = (
-            self._seen.withColumnRenamed("url", "source")
-            .join(store(self._neighbours(), "neighbours"), "source")
-            .select("user_id", "url", (F.col("affinity") * F.col("n_views")).alias("affinity"))
+    def _best_unseen(self, candidates: DataFrame) -> DataFrame:
+        unseen = (
+            candidates.unionByName(self._seen, allowMissingColumns=True)
+            .groupBy("user_id", "page")
+            .agg(F.sum("score").alias("score"), F.count("n_views").alias("n_seen"))
+            .where(F.col("n_seen") == 0)
         )
-        scores = (
-            related.union(fallback.select("user_id", "url", F.lit(0)))
-            .groupBy("user_id", "url")
-            .agg(F.sum("affinity").alias("score"))
-        )
-        candidates = self._pages.join(self._unseen(scores))
-        best = top_k(candidates, ["user_id"], [F.desc("score"), "rank"], k)
-        return best.select("user_id", "position", "url")
-
-    def count_hits(self, later_views: DataFrame, **lists: DataFrame) -> DataFrame:
-        """For each of the named ``lists``, the users who went on to view a page on theirs."""
-        viewed = later_views.select("user_id", "url").distinct()
-        hits = stack_labelled("list", **lists).join(viewed, ["user_id", "url"], "left_semi")
-        users = hits.select("list", "user_id").distinct()
-        return users.agg(*[F.count_if(F.col("list") == name).alias(name) for name in lists])
-
-    def _unseen(self, pairs: DataFrame) -> DataFrame:
-        return pairs.join(self._seen, ["user_id", "url"], "left_anti")
+        return top_k(unseen, ["user_id"], [F.desc("score"), "page"], self._k)
 
     def _neighbours(self) -> DataFrame:
         """For each ``source`` page, the pages most often viewed near it, with an ``affinity``."""
-        steps = checkpoint(with_row_number(self._views, ["user_id"], ["click_time", "url"], "step"))
+        steps = with_row_number(self._views, ["user_id"], ["click_time", "page"], "step")
+        steps = checkpoint(steps.drop("click_time"))
         followers = F.explode(F.sequence(F.col("step") + 1, F.col("step") + CONTEXT_VIEWS))
-        earlier = steps.select("user_id", F.col("url").alias("source"), followers.alias("step"))
-        both_ways = F.stack(F.lit(2), "source", "url", "url", "source").alias("source", "url")
-        pairs = earlier.join(steps, ["user_id", "step"]).where(F.col("source") != F.col("url"))
-        links = checkpoint(count_by(pairs.select(both_ways), "source", "url", name="n_links"))
+        earlier = steps.select("user_id", F.col("page").alias("other"), followers.alias("step"))
+        pairs = earlier.join(steps, ["user_id", "step"]).where(F.col("other") != F.col("page"))
+        ends = F.least("page", "other").alias("a"), F.greatest("page", "other").alias("b")
+        both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("source", "page")
+        links = checkpoint(count_by(pairs, *ends, name="n_links")).select(both_ways, "n_links")
+
         totals = links.groupBy("source").agg(F.sum("n_links").alias("total"))
-        strongest_first = [F.desc("n_links"), "rank"]
-        closest = top_k(self._pages.join(links), ["source"], strongest_first, NEIGHBOURS)
+        closest = top_k(links, ["source"], [F.desc("n_links"), "page"], NEIGHBOURS)
         share = F.col("n_links") / (F.col("total") + SHRINKAGE)
         # Whole millionths add up alike in any order, so ties are broken alike on every run.
-        affinity = F.ceil(1e6 * share / F.pow("viewers", POPULARITY_DISCOUNT))
-        return closest.join(totals, "source").select("source", "url", affinity.alias("affinity"))
+        affinity = F.ceil(1e6 * share / F.pow("viewers", POPULARITY_DISCOUNT)).alias("affinity")
+        return self._pages.join(closest.join(totals, "source")).select("source", "page", affinity)
+
+    def _as_lists(self, best: DataFrame) -> DataFrame:
+        return self._pages.join(best).select("user_id", "position", "url")
