@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.operators.chains import follow_links
-from tarn.operators.joins import Lookup, lookup_join
+from tarn.operators.joins import Lookup
 from tarn.operators.relational import union_all
-from tarn.workspace import checkpoint, store
+from tarn.session import session_settings, shuffle_partitions
+from tarn.workspace import checkpoint, checkpoint_measured, store
 
 DAMPING = 0.85
 RANK_TOLERANCE = 1e-8
+# A node with more links than this has them spread over several tasks.
+LINKS_PER_PIECE = 25_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -47,36 +50,59 @@ def page_rank(
 
     The walk follows a link, chosen by weight, with probability ``damping``. Otherwise, or if
     there is none, it jumps to any node. Steps repeat until no score changes by ``tolerance`` of
-    itself. A step is one pass over the links, which measures on its way both that change and the
-    share of the walk that is left to jump.
+    itself. The links are partitioned once and stay in place, so a step shuffles only scores. On
+    its way it measures both that change and the share of the walk that is left to jump.
     """
     numbered = Lookup(nodes.withColumn("id", F.monotonically_increasing_id()), ["node"])
-    shares = _link_shares(numbered, links, damping)
-    n_nodes, inflow, old_inflow = max(numbered.n_rows, 1), F.col("inflow"), F.col("old_inflow")
-    change = F.max(F.abs(inflow - old_inflow) / (inflow + (1 - damping) / n_nodes))
-    totals = [F.sum(inflow).alias("inflow"), F.sum(old_inflow).alias("old_inflow")]
-    no_inflow = F.lit(0.0).alias("inflow")
-    own_row = ["id", no_inflow, inflow.alias("old_inflow")]
-    link_row = ["target", F.col("share") * F.col("score"), no_inflow]
-
-    ranks, jump = Lookup(numbered.rows.select("id", no_inflow), ["id"]), 1 / n_nodes
+    sources, shares = _prepare_links(numbered, links, damping)
+    n_nodes, inflow = max(numbered.n_rows, 1), F.col("inflow")
+    change = F.max(F.abs(inflow - F.col("old_inflow")) / (inflow + (1 - damping) / n_nodes))
+
+    ranks = numbered.rows.join(sources, "id", "left").withColumn("inflow", F.lit(0.0))
+    jump = 1 / n_nodes
     while True:
-        flows = ranks.with_column("score", inflow + jump).join(shares).select(link_row)
-        stepped = ranks.rows.select(own_row).union(flows).groupBy("id").agg(*totals)
-        ranks = Lookup(stepped, ["id"], followed=F.sum(inflow), change=change)
-        jump = (1 - (ranks.metrics["followed"] or 0.0)) / n_nodes
-        if (ranks.metrics["change"] or 0.0) < tolerance:
-            break
-    return numbered.rows.join(ranks.rows, "id").select("node", (inflow + jump).alias("score"))
+        stepped = _walk_one_step(ranks, shares, jump)
+        ranks, measured = checkpoint_measured(stepped, followed=F.sum(inflow), change=change)
+        jump = (1 - (measured["followed"] or 0.0)) / n_nodes
+        if (measured["change"] or 0.0) < tolerance:
+            return numbered.rows.join(ranks, "id").select("node", (inflow + jump).alias("score"))
+
+
+def _walk_one_step(ranks: DataFrame, shares: DataFrame, jump: float) -> DataFrame:
+    """Send each node's score, which is its ``inflow`` plus ``jump``, along its links."""
+    pieces = F.explode(F.sequence(F.lit(1), "n_pieces")).alias("piece")
+    scores = ranks.select("id", pieces, (F.col("inflow") + jump).alias("score"))
+    flows = shares.join(scores.hint("merge"), ["id", "piece"]).selectExpr(
+        "target AS id", "NULL AS n_pieces", "share * score AS inflow", "0D AS old_inflow"
+    )
+    return (
+        flows.union(ranks.select("id", "n_pieces", F.lit(0.0), "inflow"))
+        .groupBy("id")
+        .agg(*[F.sum(name).alias(name) for name in ("n_pieces", "inflow", "old_inflow")])
+    )
 
 
-def _link_shares(numbered: Lookup, links: DataFrame, damping: float) -> DataFrame:
-    """Links between node numbers, each with the share of its source's score that it carries."""
+def _prepare_links(
+    numbered: Lookup, links: DataFrame, damping: float
+) -> tuple[DataFrame, DataFrame]:
+    """The ``n_pieces`` that each source's links are cut into, and the links, arranged by piece.
+
+    Each link has the ``share`` of its source's score that it carries.
+    """
     for end in ("source", "target"):
         joined = numbered.join(links.withColumnRenamed(end, "node"))
         links = joined.drop("node").withColumnRenamed("id", end)
-    # With a target's links in one task, a step adds them up before its shuffle.
-    links = checkpoint(links.withColumnRenamed("source", "id").hint("rebalance", "target"))
-    outflow = links.groupBy("id").agg(F.sum("weight").alias("outflow"))
-    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
-    return checkpoint(lookup_join(links, outflow, ["id"]).select("id", "target", share))
+    links, size = checkpoint_measured(links.withColumnRenamed("source", "id"), n=F.count("*"))
+    n_pieces = F.ceil(F.count("*") / LINKS_PER_PIECE).alias("n_pieces")
+    sources = Lookup(links.groupBy("id").agg(F.sum("weight").alias("outflow"), n_pieces), ["id"])
+    shares = sources.join(links).select(
+        "id",
+        (F.pmod(F.xxhash64("target"), "n_pieces") + 1).alias("piece"),
+        "target",
+        (damping * F.col("weight") / F.col("outflow")).alias("share"),
+    )
+    n_tasks = min(shuffle_partitions(links.sparkSession), size["n"] // LINKS_PER_PIECE + 1)
+    # Only without adaptive execution does a checkpoint remember how it is partitioned and sorted.
+    with session_settings(links.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        arranged = shares.repartition(n_tasks, "id", "piece").sortWithinPartitions("id", "piece")
+        return sources.rows.drop("outflow"), checkpoint(arranged)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import copy
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,12 +37,6 @@ class Lookup:
         self.n_rows = self.metrics["n_rows"]
         self.n_bytes = self.metrics["n_bytes"] or 0
 
-    def with_column(self, name: str, value: Column) -> Lookup:
-        """The same lookup with one number computed anew, without measuring it again."""
-        derived = copy.copy(self)
-        derived.rows = self.rows.withColumn(name, value)
-        return derived
-
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``facts`` to the lookup: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         if self.n_bytes <= _broadcast_limit(facts.sparkSession):

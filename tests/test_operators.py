@@ -141,7 +141,8 @@ def test_components_of_chains_and_stars(spark):
     assert_same_rows(connected_components(literal_rows(spark, edges, "a int, b int")), expected)
 
 
-def test_page_rank_reaches_the_limit_of_the_walk(spark):
+def test_page_rank_reaches_the_limit_of_the_walk(spark, monkeypatch):
+    monkeypatch.setattr("tarn.operators.graphs.LINKS_PER_PIECE", 8)
     rng, n_nodes = np.random.default_rng(6), 30
     weights = rng.integers(0, 4, (n_nodes, n_nodes)) * (rng.random((n_nodes, 1)) < 0.8)
     weights[:, 0] = 0
