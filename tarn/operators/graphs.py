@@ -101,7 +101,8 @@ def _prepare_links(
         "target",
         (damping * F.col("weight") / F.col("outflow")).alias("share"),
     )
-    n_tasks = min(shuffle_partitions(links.sparkSession), size["n"] // LINKS_PER_PIECE + 1)
+    # A join does not take a single partition for partitioned by key, so there are two at least.
+    n_tasks = min(shuffle_partitions(links.sparkSession), size["n"] // LINKS_PER_PIECE + 2)
     # Only without adaptive execution does a checkpoint remember how it is partitioned and sorted.
     with session_settings(links.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
         arranged = shares.repartition(n_tasks, "id", "piece").sortWithinPartitions("id", "piece")
