@@ -27,18 +27,22 @@ class FileSystem:
         """The bytes in a file, or in all files below a folder."""
         return self._hadoop.getContentSummary(self._path(path)).getLength()
 
+    def create(self, path: str, content: bytes) -> None:
+        """Write a new small file."""
+        stream = self._hadoop.create(self._path(path), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def create_text(self, folder: str, name: str, text: str) -> bool:
         """Make a small file appear whole. Returns false if the name is taken."""
         final = self._path(f"{folder}/{name}")
         if self._hadoop.exists(final):
             return False
-        draft = self._path(f"{folder}/_draft-{uuid.uuid4().hex}")
-        stream = self._hadoop.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        return self._hadoop.rename(draft, final)
+        draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+        self.create(draft, text.encode())
+        return self._hadoop.rename(self._path(draft), final)
 
     def delete(self, path: str) -> None:
         """Delete a file or folder. Callers pass only what they have written in this run."""
