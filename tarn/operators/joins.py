@@ -41,9 +41,10 @@ class Lookup:
         """Join ``facts`` to the lookup: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         if self.n_bytes <= _broadcast_limit(facts.sparkSession):
             return join_null_safe(facts, F.broadcast(self.rows), self.keys, how)
-        return self._salted_join(facts, how)
+        return self.shuffle_join(facts, how)
 
-    def _salted_join(self, facts: DataFrame, how: str) -> DataFrame:
+    def shuffle_join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
+        """Like ``join``, for a lookup that grows with the facts and is never worth a broadcast."""
         n_salts = shuffle_partitions(facts.sparkSession)
         is_hot = F.xxhash64(*self.keys).isin(_hot_key_hashes(facts, self.keys, n_salts))
         # The input partition is the same when a task is retried, and costs no column to read.

@@ -4,15 +4,24 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tarn.errors import TarnError
+from tarn.filesystem import FileSystem
+from tarn.session import session_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Without this, shuffle files stay on the executors until the driver happens to collect garbage.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_stored_folders: ContextVar[list[str]] = ContextVar("stored_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach.
@@ -56,5 +65,26 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     with itself squares that estimate on every turn. Written files tell their true size.
     """
     folder = new_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
+    _stored_folders.get([]).append(folder)
+    with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def keeps_only_result[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make an operator store its result, and then delete the tables that it stored on the way."""
+
+    @wraps(operator)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        folders: list[str] = []
+        outer = _stored_folders.set(folders)
+        try:
+            rows = operator(*args, **kwargs)
+        finally:
+            _stored_folders.reset(outer)
+        result = store(rows, operator.__name__.strip("_"))
+        for folder in folders:
+            FileSystem(rows.sparkSession, folder).delete(folder)
+        return result
+
+    return run
