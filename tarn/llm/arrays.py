@@ -93,6 +93,12 @@ def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
 
 
+def runs_of_true(flags: np.ndarray) -> list[list[int]]:
+    """The start and the end of each unbroken run of true flags."""
+    closed = np.concatenate([[False], flags, [False]])
+    return np.flatnonzero(closed[1:] != closed[:-1]).reshape(-1, 2).tolist()
+
+
 def eight_bytes_from(data: np.ndarray) -> np.ndarray:
     """For each position, the little-endian number in the eight bytes from there on."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

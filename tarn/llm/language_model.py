@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tarn.llm.arrays import Ragged, eight_bytes_from, ranges
 from tarn.llm.corpus import keyed_texts
 from tarn.llm.key_sums import BROADCAST_BYTES, count_keys, sum_over_keys
-from tarn.workspace import store
+from tarn.workspace import keeps_only_result, store
 
 ORDER = 4
 MAX_ORDER = 6
@@ -30,6 +30,7 @@ MAX_ORDER = 6
 BOUNDARY = 0xFF
 
 
+@keeps_only_result
 def ppm_scores(
     docs: DataFrame, is_training: Column, order: int = ORDER, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
@@ -79,6 +80,7 @@ def code_lengths(grams: DataFrame, order: int) -> DataFrame:
     return edges.select("key", "n_all", bits.alias("code_bits"))
 
 
+@keeps_only_result
 def unigram_scores(
     docs: DataFrame, is_training: Column, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:

@@ -4,10 +4,21 @@ from __future__ import annotations
 
 import zlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarn.llm import bpe, language_model, token_files, vector_search
+from tarn.llm import (
+    bpe,
+    decontamination,
+    jaccard,
+    language_model,
+    passages,
+    pii,
+    quality,
+    secret_scan,
+    token_files,
+    vector_search,
+)
 from tarn.llm.arrays import Ragged
 from tarn.llm.corpus import in_fold, read_table
 from tarn.workspace import new_folder
@@ -36,6 +47,19 @@ def token_planes(spark: SparkSession, folder: str, output: str | None = None) ->
     return token_files.read_documents(spark, output, _checksums, "ids_crc32 long")
 
 
+def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each document its group of near duplicates and its number of links."""
+    return jaccard.similarity_join(read_table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the quality of all documents, learning from the labels of three quarters of them."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(2, 4)
+    weights = quality.train(docs, read_table(spark, folder, "labels").where(~held_out))
+    scores = quality.score(docs, weights)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode all documents, and give digests of the ids and of the decoded text."""
     id_text = F.concat_ws(",", F.col("ids").cast("array<string>"))
@@ -47,6 +71,12 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove from each document the passages that an earlier document has too."""
+    docs = read_table(spark, folder, "documents")
+    return passages.remove_repeats(docs, passages.find_repeats(docs))
+
+
 def exact_top_k(spark: SparkSession, folder: str) -> DataFrame:
     """Find the ten highest inner products for the vectors whose id is divisible by 100."""
     vector = vector_search.quantize(F.col("embedding")).alias("vector")
@@ -54,5 +84,57 @@ def exact_top_k(spark: SparkSession, folder: str) -> DataFrame:
     return vector_search.search(vectors.where(F.col("vec_id") % 100 == 0), vectors)
 
 
+def secret_ownership(spark: SparkSession, folder: str) -> DataFrame:
+    """List each document's secrets, taking its source as the owner and itself as a repository."""
+    docs = read_table(spark, folder, "documents")
+    rank = F.array_position(F.lit(secret_scan.KINDS), F.col("kind"))
+    span = F.struct("start", rank, "end", "kind", "verdict")
+    found = secret_scan.find_secrets(docs).groupBy("doc_id")
+    found = found.agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    spans = F.coalesce("spans", F.array())
+    base = F.filter(spans, lambda span: span.kind.isin(secret_scan.BASE_KINDS))
+    ids = docs.select("doc_id").dropna().distinct()
+    return ids.join(found, "doc_id", "left").select(
+        "doc_id",
+        *_span_columns(spans, base, secret_scan.BASE_KINDS),
+        *[_count(spans.verdict, verdict) for verdict in ("live", "example")],
+    )
+
+
+def benchmark_tiling(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell for each document whether benchmark items have leaked into it."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return decontamination.contamination_report(docs, benchmark)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """List each document's spans of personal data."""
+    detector = pii.fit_detector(pii.starter_examples(spark))
+    found = detector.find(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+    def keyed(span: Column) -> Column:
+        return F.struct(F.array_position(F.lit(pii.KINDS), span.kind), span.alias("span"))
+
+    by_kind = F.sort_array(F.transform("spans", keyed))["span"].alias("spans")
+    spans = F.col("spans")
+    base = F.filter(spans, lambda span: span.is_base)
+    columns = _span_columns(spans, base, ["email", "ip", "card", "phone"])
+    return found.select("doc.doc_id", by_kind).select("doc_id", *columns)
+
+
+def _span_columns(spans: Column, base: Column, base_kinds: list[str]) -> list[Column]:
+    """The count of base spans per kind, a digest of them, and all spans as text."""
+
+    def listed(some: Column) -> Column:
+        return F.array_join(F.transform(some, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    counts = [_count(base.kind, kind) for kind in base_kinds]
+    return [*counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(spans).alias("spans")]
+
+
+def _count(values: Column, wanted: str) -> Column:
+    return F.size(F.filter(values, lambda value: value == wanted)).cast("long").alias(f"n_{wanted}")
+
+
 def _checksums(documents: Ragged) -> list[int]:
     return [zlib.crc32(ids.astype("<u4")) for ids in documents]

@@ -6,7 +6,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
-from itertools import pairwise
+from itertools import groupby, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -61,8 +61,8 @@ def map_groups(
     """
 
     def run(batches: Batches) -> Iterator[Columns]:
-        for group in _runs(batches, key):
-            yield from work(group)
+        for pieces in groups_of(batches, key):
+            yield from work(pa.concat_batches(list(pieces)))
 
     return map_batches(rows.repartition(key).sortWithinPartitions(key), run, schema)
 
@@ -74,16 +74,10 @@ def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTE
         yield from _cut_at_changes(batch, (np.cumsum(sizes) - sizes) // slice_bytes)
 
 
-def _runs(batches: Batches, key: str) -> Batches:
-    pending: list[pa.RecordBatch] = []
-    for batch in batches:
-        for piece in _cut_at_changes(batch, batch[key].to_numpy()):
-            if pending and pending[0][key][0] != piece[key][0]:
-                yield pa.concat_batches(pending)
-                pending = []
-            pending.append(piece)
-    if pending:
-        yield pa.concat_batches(pending)
+def groups_of(batches: Batches, key: str) -> Iterator[Batches]:
+    """For batches sorted by the number ``key``: the pieces that hold each of its values."""
+    pieces = (piece for batch in batches for piece in _cut_at_changes(batch, batch[key].to_numpy()))
+    return (group for _, group in groupby(pieces, lambda piece: piece[key][0].as_py()))
 
 
 def _cut_at_changes(batch: pa.RecordBatch, labels: np.ndarray) -> Batches:
