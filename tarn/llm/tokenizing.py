@@ -64,6 +64,7 @@ class TextEncoder:
         spaces = np.flatnonzero((data.values[:-1] == ord(" ")) | (data.values[:-1] == ord("\n")))
         is_cut = np.zeros(len(data.values) + 1, bool)
         is_cut[spaces] = self._begins_word[data.values[spaces + 1]]
+        is_cut[data.bounds - 1] = False
         is_cut[data.bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = Ragged(data.values, cuts).to_binary().dictionary_encode()
