@@ -44,7 +44,7 @@ def join_regions(
         large = _large_regions(members, max_load)
         small.append(large.join(members, "left_anti").select("region", *_MEMBER))
         crowded = large.join(members)
-        if large.n_rows > large.metrics["n_shrinking"]:
+        if large.metrics["n_dense"]:
             dense.append(crowded.where(~F.col("shrinks")).select("region", "distance", *_MEMBER))
         if not large.metrics["n_shrinking"]:
             break
@@ -69,11 +69,13 @@ def _load() -> Column:
 
 
 def _large_regions(members: DataFrame, max_load: int) -> Lookup:
+    """The regions too large for a task. ``shrinks`` is null for one in which no set is at home."""
     load = F.sum(_load())
-    shrinks = load <= USEFUL_SHRINK * F.first("load_before")
+    shrinks = F.when(F.bool_or("is_home"), load <= USEFUL_SHRINK * F.first("load_before"))
     regions = members.groupBy("region").agg(load.alias("load"), shrinks.alias("shrinks"))
     large = regions.where(F.col("load") > max_load)
-    return Lookup(large, ["region"], n_shrinking=F.count_if("shrinks"))
+    counts = {"n_shrinking": F.count_if("shrinks"), "n_dense": F.count_if(~F.col("shrinks"))}
+    return Lookup(large, ["region"], **counts)
 
 
 def _split(members: DataFrame, threshold: Fraction, max_load: int) -> DataFrame:
