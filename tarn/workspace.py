@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from functools import wraps
 from typing import Any
@@ -18,8 +19,6 @@ from tarn.session import session_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Without this, shuffle files stay on the executors until the driver happens to collect garbage.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _stored_folders: ContextVar[list[str]] = ContextVar("stored_folders")
 
 
@@ -45,6 +44,24 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new, empty folder inside the shared folder that is deleted when the block ends."""
+    folder = new_folder(spark, label)
+    filesystem = FileSystem(spark, folder)
+    filesystem.make_folder(folder)
+    try:
+        yield folder
+    finally:
+        filesystem.delete(folder)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Delete an action's shuffle files when it ends, and not when garbage is next collected."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    return session_settings(spark, {setting: "true"})
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
@@ -66,7 +83,7 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     """
     folder = new_folder(rows.sparkSession, label)
     _stored_folders.get([]).append(folder)
-    with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+    with releasing_shuffles(rows.sparkSession):
         rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
