@@ -58,8 +58,9 @@ def test_planted_passages_go_from_all_but_their_first_document(spark):
     repeats = find_repeats(docs)
 
     sources = {22: 21, 23: 21, 24: 20, **dict.fromkeys(range(30, 330), 20)}
-    expected = {n: (n, source, n % 60, n % 60 + len(planted[n])) for n, source in sources.items()}
-    assert by_id(repeats) == expected | {9: (9, 6, 0, 100)}
+    expected = {n: (n, n % 60, n % 60 + len(planted[n]), source) for n, source in sources.items()}
+    earliest = repeats.groupBy("doc_id", "first_word", "end_word").min("source_id")
+    assert by_id(earliest) == expected | {9: (9, 0, 100, 6)}
     cleaned = by_id(remove_repeats(docs, repeats))
     assert [cleaned[n].text for n in range(10)] == [*ODD_TEXTS, ""]
     for n, text in texts.items():
