@@ -27,7 +27,7 @@ from tarn.llm.corpus import one_row_per_id
 from tarn.llm.tasks import Batches, Columns, groups_of, map_batches, map_texts, text_slices
 from tarn.llm.words import Words, split_words
 from tarn.operators.joins import Lookup, lookup_join
-from tarn.workspace import checkpoint
+from tarn.workspace import checkpoint, releasing_shuffles
 
 THRESHOLD = 0.7
 FEATURE_BITS = 18
@@ -90,7 +90,8 @@ def train(
     n_shards = max(ceil(known.n_rows / shard_examples), 1)
     shard = F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)).alias("shard")
     examples = known.join(docs.select("doc_id", "text", shard)).repartition("shard")
-    examples = checkpoint(examples.sortWithinPartitions("shard", F.xxhash64("doc_id"), "text"))
+    with releasing_shuffles(docs.sparkSession):
+        examples = checkpoint(examples.sortWithinPartitions("shard", F.xxhash64("doc_id"), "text"))
     state = np.zeros((2, 2**FEATURE_BITS))
     for _ in range(epochs):
         state = state + _summed_changes(examples, state, optimiser) / n_shards
@@ -154,7 +155,8 @@ def _summed_changes(examples: DataFrame, start: np.ndarray, optimiser: Ftrl) ->
             yield [changed, *state[:, changed]]
 
     changes = map_batches(examples, run_shards, "feature int, sums double, squares double")
-    features, *totals = changes.groupBy("feature").sum("sums", "squares").toArrow().columns
+    with releasing_shuffles(examples.sparkSession):
+        features, *totals = changes.groupBy("feature").sum("sums", "squares").toArrow().columns
     shared.destroy()
     summed = np.zeros_like(start)
     summed[:, features.to_numpy()] = totals
