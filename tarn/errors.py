@@ -27,3 +27,11 @@ class ConcurrentWrite(TarnError):
 
 class InvalidMessage(TarnError):
     """Strict ingestion met a message that it cannot decode."""
+
+
+class CannotResume(TarnError):
+    """A stream or follower cannot go on from its saved position without losing or doubling rows."""
+
+
+class NotConverged(TarnError):
+    """A model did not reach its tolerance."""

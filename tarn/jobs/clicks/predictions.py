@@ -70,7 +70,7 @@ def item_recommendations(
     clicks = timed_clicks(read_dataset(spark, inputs, "click_history"), "user_id", "url")
     views = clicks.where(is_event(VIEW_ITEM)).select("user_id", "url", "click_time")
     is_past = F.col("click_time") < instant(learn_before)
-    recommender = Recommender(views.where(is_past).distinct(), k)
+    recommender = Recommender(views.where(is_past), k)
     saved = warehouse.save_table("web.recommendations", recommender.recommend()).read()
     hits = count_hits(views.where(~is_past), hits=saved, baseline_hits=recommender.most_popular())
     warehouse.save_table("web.recommendations_quality", hits)

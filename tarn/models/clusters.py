@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from itertools import batched, count
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarn.operators.joins import lookup_join
 from tarn.session import run_concurrently
 
 RESTARTS = 16
@@ -32,9 +31,23 @@ def cluster_points(points: DataFrame, column: str, k: int, restarts: int = RESTA
         start = STARTS[seed % len(STARTS)]
         return KMeans(k=k, seed=seed, initMode=start, predictionCol="label").fit(vectors)
 
-    # A run can lose a cluster when most points coincide. Other seeds are tried until one has all.
-    for seeds in batched(count(), restarts):
-        models = run_concurrently(points.sparkSession, fit, seeds)
-        if complete := [model for model in models if all(model.summary.clusterSizes)]:
-            best = min(complete, key=lambda model: model.summary.trainingCost)
-            return best.transform(vectors).drop("features")
+    models = run_concurrently(points.sparkSession, fit, range(restarts))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return fill_empty_clusters(best.transform(vectors).drop("features"), column, k)
+
+
+def fill_empty_clusters(labelled: DataFrame, column: str, k: int) -> DataFrame:
+    """Give each unused label below ``k`` to the point that lies farthest out in a mixed cluster.
+
+    A run can lose a cluster when most points coincide. With more than ``k`` distinct points, some
+    other cluster then holds two of them and can spare one.
+    """
+    used = {label for (label,) in labelled.select("label").distinct().collect()}
+    for unused in sorted(set(range(k)) - used):
+        anchors = labelled.groupBy("label").agg(F.min(column).alias("_anchor"))
+        offsets = F.zip_with(column, "_anchor", lambda x, anchor: F.abs(x - anchor))
+        farthest = F.max_by(column, F.array_max(offsets))
+        point = F.lit(lookup_join(labelled, anchors, ["label"]).agg(farthest).first()[0])
+        label = F.when(F.col(column) == point, unused).otherwise(F.col("label"))
+        labelled = labelled.withColumn("label", label)
+    return labelled

@@ -11,6 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarn.errors import NotConverged
 from tarn.sources.files import literal_rows
 from tarn.tables import Table, Warehouse
 
@@ -20,6 +21,9 @@ Features = Mapping[str, Column]
 INTERCEPT = "(intercept)"
 LEAST_SQUARES_PENALTY = 1e-4
 LOGISTIC_PENALTY = 0.02
+TOLERANCE = 1e-6
+# A fit that has not reached the tolerance by then is refused, not used.
+MAX_ITERATIONS = 10_000
 
 
 @dataclass(frozen=True)
@@ -62,7 +66,7 @@ def fit_least_squares(
 
 def fit_logistic(rows: DataFrame, features: Features, label: Column) -> LinearModel:
     """Fit the log-odds of a boolean label."""
-    estimator = LogisticRegression(regParam=LOGISTIC_PENALTY, maxIter=30, tol=1e-4)
+    estimator = LogisticRegression(regParam=LOGISTIC_PENALTY, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
     return _fit(estimator, rows, features, label, F.lit(1))
 
 
@@ -78,5 +82,7 @@ def _fit(
     vector = array_to_vector(F.array([value.cast("double") for value in features.values()]))
     examples = rows.select(vector, label.cast("double"), weight).toDF("features", "label", "weight")
     fitted = estimator.setWeightCol("weight").fit(examples)
+    if fitted.summary.totalIterations >= MAX_ITERATIONS:
+        raise NotConverged(f"the fit did not converge in {MAX_ITERATIONS} iterations")
     weights = zip(features, fitted.coefficients.toArray().tolist())
     return LinearModel({INTERCEPT: fitted.intercept, **dict(weights)})

@@ -1,107 +1,118 @@
-"""Item-to-item recommendations, learned from which pages users view shortly after one another.
+"""Recommendations from a mixture of tastes, each a distribution over all pages.
 
-Every step is linear in the number of views: a view is linked to the few before it, not to all
-views of its user.
+The model is a fixed number of values per user and per page, learned from every view. A user gets
+the exact best unseen pages of their likeliest taste, so users are never scored against all pages.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.operators.joins import Lookup
+from tarn.operators.joins import Lookup, lookup_join
 from tarn.operators.ordering import top_k, with_row_number
 from tarn.operators.relational import count_by
-from tarn.workspace import checkpoint, store
+from tarn.workspace import checkpoint
 
-# A view counts as related to this many views before it.
-CONTEXT_VIEWS = 4
-# The model describes a page by this many related pages.
-NEIGHBOURS = 20
-# Added to a page's link count, so that a page seen once or twice says little.
-SHRINKAGE = 10
-# A popular page is near every page, so links to it are divided by this power of its viewers.
-POPULARITY_DISCOUNT = 0.3
+N_TASTES = 32
+# Learning ends when a pass moves less than this share of the users' memberships.
+TOLERANCE = 0.05
 
 _PAGES_PER_ROW = 1024
 
 
 class Recommender:
-    """Learns from distinct views ``(user_id, url, click_time)`` to offer ``k`` unseen pages each.
+    """Learns from views ``(user_id, url)`` to offer each user ``k`` unseen pages.
 
     Inside, a ``page`` is known by its place in the ranking by viewers. That keeps urls out of
     the shuffles, and lets the more popular page win every tie.
     """
 
     def __init__(self, views: DataFrame, k: int) -> None:
-        views = checkpoint(views)
-        seen = checkpoint(count_by(views, "user_id", "url", name="n_views"))
+        seen = checkpoint(views.select("user_id", "url").distinct())
         viewers = count_by(seen, "url", name="viewers")
-        ranked = with_row_number(viewers, [], [F.desc("viewers"), "url"], "page")
-        by_url = Lookup(ranked, ["url"])
+        by_url = Lookup(with_row_number(viewers, [], [F.desc("viewers"), "url"], "page"), ["url"])
         self._k = k
-        self._pages = Lookup(by_url.rows, ["page"])
-        self._views = by_url.join(views).select("user_id", "page", "click_time")
-        self._seen = checkpoint(by_url.join(seen).select("user_id", "page", "n_views"))
-        self._popular = checkpoint(self._most_viewed_unseen())
+        self._pages = Lookup(by_url.rows, ["page"], n_views=F.sum("viewers"))
+        self._seen = checkpoint(by_url.join(seen).select("user_id", "page"))
+        self._users = checkpoint(count_by(self._seen, "user_id", name="n_seen"))
 
     def most_popular(self) -> DataFrame:
         """Each user's unseen pages with the most viewers, or all if there are too few."""
-        return self._as_lists(self._popular)
+        return self._best_unseen(self._ranks(self._users).withColumn("page", F.col("rank")))
 
     def recommend(self) -> DataFrame:
-        """Each user's best unseen pages, by their affinity to the pages that the user viewed.
-
-        Pages without affinity follow by popularity, so the list is the exact top of all pages.
+        """Each user's unseen pages with the most viewers of the same taste, smoothed by all."""
+        users, pages = self._learn()
+        scores = F.posexplode(F.array(*map(F.expr, _each(f"c{{i}} + viewers / {2 * N_TASTES}"))))
+        ranking = pages.select("page", scores.alias("taste", "score"))
+        ranking = with_row_number(ranking, ["taste"], [F.desc("score"), "page"], "rank")
+        shares = F.array(*_each("m{i}"))
+        taste = (F.array_position(shares, F.array_max(shares)) - 1).cast("int").alias("taste")
+        wanted = self._ranks(users.select("user_id", "n_seen", taste))
+        return self._best_unseen(lookup_join(wanted, ranking.drop("score"), ["taste", "rank"]))
+
+    def _learn(self) -> tuple[DataFrame, DataFrame]:
+        """Users with their membership ``m<i>`` in each taste, and pages with its viewers ``c<i>``.
+
+        Each pass moves users toward the tastes whose other members best predict their pages. The
+        steps shrink, so learning ends even where users would swap places for ever.
         """
-        related = (
-            self._seen.withColumnRenamed("page", "source")
-            .join(store(self._neighbours(), "neighbours"), "source")
-            .select("user_id", "page", (F.col("affinity") * F.col("n_views")).alias("score"))
+        start = _each(f"double(pmod(xxhash64(user_id), {N_TASTES}) = {{i}}) AS m{{i}}")
+        users = self._users.selectExpr("*", *start, "1D AS moved")
+        for number in count():
+            sizes = F.array(*map(F.expr, _each("sum(n_seen * m{i})")))
+            members = Lookup(users, ["user_id"], moved=F.avg("moved"), sizes=sizes)
+            views = members.join(self._seen)
+            counts = map(F.expr, ["count(*) AS viewers", *_each("sum(m{i}) AS c{i}")])
+            pages = Lookup(views.groupBy("page").agg(*counts), ["page"])
+            if (members.metrics["moved"] or 0) < TOLERANCE:
+                return members.rows, pages.rows
+            users = self._reassign(pages.join(views), members.metrics["sizes"], 8 / (10 + number))
+
+    def _reassign(self, views: DataFrame, sizes: list[float], step: float) -> DataFrame:
+        """Every taste also holds an equal share of all views, so no page is impossible for it."""
+        fits = _each(f"sum(ln(greatest(c{{i}} - m{{i}}, 0) + viewers / {N_TASTES})) AS fit{{i}}")
+        totals = map(F.expr, [*fits, *_each("first(m{i}) AS m{i}")])
+        prior = self._pages.metrics["n_views"] / N_TASTES
+        log_odds = ", ".join(_each("fit{i} - n_seen * ln(sizes[{i}] - n_seen * m{i})"))
+        return (
+            views.groupBy("user_id", "n_seen")
+            .agg(*totals)
+            .withColumn("sizes", F.lit([size + prior for size in sizes]))
+            .selectExpr("*", f"array({log_odds}) AS odds")
+            .selectExpr("*", "transform(odds, x -> exp(x - array_max(odds))) AS weights")
+            .selectExpr("*", "aggregate(weights, 0D, (x, y) -> x + y) AS total")
+            .selectExpr("*", *_each(f"{step}D * (weights[{{i}}] / total - m{{i}}) AS d{{i}}"))
+            .selectExpr(
+                "user_id",
+                "n_seen",
+                *_each("m{i} + d{i} AS m{i}"),
+                f"({' + '.join(_each('abs(d{i})'))}) / 2 AS moved",
+            )
         )
-        candidates = related.union(self._popular.select("user_id", "page", F.lit(0)))
-        return self._as_lists(self._best_unseen(candidates))
 
-    def _most_viewed_unseen(self) -> DataFrame:
-        """For a user who has seen n pages, these lie among the first n + k of the ranking.
+    def _ranks(self, users: DataFrame) -> DataFrame:
+        """For a user who has seen n pages, the best unseen ones have a ``rank`` up to n + k.
 
         That list is unfolded in two steps with a shuffle between, in case n is very large.
         """
-        reach, first = F.least(F.col("n_rows") + self._k, F.lit(self._pages.n_rows)), F.col("first")
+        reach, first = F.least(F.col("n_seen") + self._k, F.lit(self._pages.n_rows)), F.col("first")
         stretch = F.sequence(first, F.least(first + _PAGES_PER_ROW - 1, reach))
-        return self._best_unseen(
-            count_by(self._seen, "user_id")
-            .withColumn("first", F.explode(F.sequence(F.lit(1), reach, F.lit(_PAGES_PER_ROW))))
+        return (
+            users.withColumn("first", F.explode(F.sequence(F.lit(1), reach, F.lit(_PAGES_PER_ROW))))
             .repartition("user_id", "first")
-            .select("user_id", F.explode(stretch).alias("page"), F.lit(0).alias("score"))
+            .withColumn("rank", F.explode(stretch))
         )
 
     def _best_unseen(self, candidates: DataFrame) -> DataFrame:
-        unseen = (
-            candidates.unionByName(self._seen, allowMissingColumns=True)
-            .groupBy("user_id", "page")
-            .agg(F.sum("score").alias("score"), F.count("n_views").alias("n_seen"))
-            .where(F.col("n_seen") == 0)
-        )
-        return top_k(unseen, ["user_id"], [F.desc("score"), "page"], self._k)
-
-    def _neighbours(self) -> DataFrame:
-        """For each ``source`` page, the pages most often viewed near it, with an ``affinity``."""
-        steps = with_row_number(self._views, ["user_id"], ["click_time", "page"], "step")
-        steps = checkpoint(steps.drop("click_time"))
-        followers = F.explode(F.sequence(F.col("step") + 1, F.col("step") + CONTEXT_VIEWS))
-        earlier = steps.select("user_id", F.col("page").alias("other"), followers.alias("step"))
-        pairs = earlier.join(steps, ["user_id", "step"]).where(F.col("other") != F.col("page"))
-        ends = F.least("page", "other").alias("a"), F.greatest("page", "other").alias("b")
-        both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("source", "page")
-        links = checkpoint(count_by(pairs, *ends, name="n_links")).select(both_ways, "n_links")
-
-        totals = links.groupBy("source").agg(F.sum("n_links").alias("total"))
-        closest = top_k(links, ["source"], [F.desc("n_links"), "page"], NEIGHBOURS)
-        share = F.col("n_links") / (F.col("total") + SHRINKAGE)
-        # Whole millionths add up alike in any order, so ties are broken alike on every run.
-        affinity = F.ceil(1e6 * share / F.pow("viewers", POPULARITY_DISCOUNT)).alias("affinity")
-        return self._pages.join(closest.join(totals, "source")).select("source", "page", affinity)
-
-    def _as_lists(self, best: DataFrame) -> DataFrame:
+        unseen = candidates.join(self._seen, ["user_id", "page"], "left_anti")
+        best = top_k(unseen.select("user_id", "page", "rank"), ["user_id"], ["rank"], self._k)
         return self._pages.join(best).select("user_id", "position", "url")
+
+
+def _each(template: str) -> list[str]:
+    """An SQL expression for every taste ``i``."""
+    return [template.format(i=i) for i in range(N_TASTES)]

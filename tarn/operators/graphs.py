@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tarn.operators.chains import follow_links
 from tarn.operators.joins import Lookup
 from tarn.operators.relational import union_all
-from tarn.session import session_settings, shuffle_partitions
-from tarn.workspace import checkpoint, checkpoint_measured, store
+from tarn.session import shuffle_partitions
+from tarn.workspace import checkpoint_measured, store
 
 DAMPING = 0.85
 RANK_TOLERANCE = 1e-8
@@ -65,6 +65,7 @@ def page_rank(
         ranks, measured = checkpoint_measured(stepped, followed=F.sum(inflow), change=change)
         jump = (1 - (measured["followed"] or 0.0)) / n_nodes
         if (measured["change"] or 0.0) < tolerance:
+            shares.unpersist()
             return numbered.rows.join(ranks, "id").select("node", (inflow + jump).alias("score"))
 
 
@@ -103,7 +104,6 @@ def _prepare_links(
     )
     # A join does not take a single partition for partitioned by key, so there are two at least.
     n_tasks = min(shuffle_partitions(links.sparkSession), size["n"] // LINKS_PER_PIECE + 2)
-    # Only without adaptive execution does a checkpoint remember how it is partitioned and sorted.
-    with session_settings(links.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-        arranged = shares.repartition(n_tasks, "id", "piece").sortWithinPartitions("id", "piece")
-        return sources.rows.drop("outflow"), checkpoint(arranged)
+    # A cache remembers how it is partitioned and sorted. Lost blocks come back from the checkpoint.
+    arranged = shares.repartition(n_tasks, "id", "piece").sortWithinPartitions("id", "piece")
+    return sources.rows.drop("outflow"), arranged.persist()

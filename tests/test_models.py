@@ -6,10 +6,13 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tarn import jobs
+from tarn.errors import NotConverged
 from tarn.jobs.clicks.equivalent_sql import TIMED_CLICKS
-from tarn.models.clusters import cluster_points
+from tarn.models import linear
+from tarn.models.clusters import cluster_points, fill_empty_clusters
 from tarn.sources.files import literal_rows
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.inputs import at, awkward_datasets, click
@@ -184,6 +187,19 @@ def test_four_clusters_are_found_among_mostly_equal_points(spark):
     assert sorted(row["count"] for row in sizes.collect()) == [1, 1, 2, 300]
 
 
+def test_empty_clusters_take_outlying_points_from_mixed_ones(spark):
+    points = [([0.0], 0), ([0.0], 0), ([1.0], 0), ([9.0], 0), ([50.0], 2)]
+    filled = fill_empty_clusters(literal_rows(spark, points, "x array<double>, label int"), "x", 4)
+    assert [row.label for row in filled.orderBy("x").collect()] == [0, 0, 3, 1, 2]
+
+
+def test_a_fit_that_does_not_converge_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(linear, "MAX_ITERATIONS", 2)
+    features = {"x": F.col("id"), "y": F.col("id") % 7}
+    with pytest.raises(NotConverged):
+        linear.fit_logistic(spark.range(100), features, F.col("id") + 9 * (F.col("id") % 7) > 90)
+
+
 def test_templates_mask_values_but_not_wordings(spark, data_of):
     # The messages, with their names and ids, are made up for the test.
     names = [first + last for first in ("al", "bo", "cy") for last in ("den", "fry", "gus", "hal")]
