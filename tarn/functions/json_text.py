@@ -6,12 +6,16 @@ and does not tell the string ``"{}"`` from the object ``{}``. These expressions
 
 from __future__ import annotations
 
+import string
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tarn.functions.evaluation import let
+
 STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Tokens of the JSON grammar (RFC 8259). Possessive repeats keep matching linear on long texts.
@@ -21,6 +25,10 @@ _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
 
 _SCALAR = f'"({_STRING_BODY})"|({_NUMBER}|true|false)'
 _MARK = "|"
+# From the end of the last match: strings and signs up to the next number that is a value.
+_UP_TO_NUMBER = rf'\G((?:"{_STRING_BODY}"|[^"0-9-]++)*+)((?>{_NUMBER}))(?!{_SPACE}:)'
+# No input can know this, so it marks only the strings that were numbers.
+_NUMBER_MARK = uuid.uuid4().hex
 
 
 def opens_with(text: Column, bracket: str) -> Column:
@@ -57,6 +65,37 @@ def member_tokens(text: Column, names: Sequence[str]) -> Column:
     return parsed.cast(text_fields(names))
 
 
+def member_tokens_in_any_case(text: Column, names: Sequence[str]) -> Column:
+    """Like ``member_tokens``, but keys match in any ASCII case, and the last match counts."""
+    marked = F.regexp_replace(text, _SCALAR, f'"$1{_MARK}$2"')
+
+    def tokens(members: Column) -> Column:
+        def last(name: str) -> Column:
+            own = F.filter(
+                members, lambda m: ascii_lower(m.key) == ascii_lower(F.lit(name + _MARK))
+            )
+            return F.try_element_at(own, F.lit(-1))["value"].alias(name)
+
+        return F.struct(*map(last, names))
+
+    return let(F.map_entries(F.from_json(marked, "map<string,string>", STRICT_OPTIONS)), tokens)
+
+
+def ascii_lower(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def protect_numbers(text: Column) -> Column:
+    """Turn the numbers of a JSON text into marked strings, so that parsing cannot reformat them."""
+    return F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+
+
+def restore_numbers(value: Column) -> Column:
+    """A value parsed as text after ``protect_numbers``, with its numbers as they were written."""
+    restored = F.regexp_replace(value, rf'"{_NUMBER_MARK}([^"]*+)"|\A{_NUMBER_MARK}', "$1")
+    return F.when(value.contains(_NUMBER_MARK), restored).otherwise(value)
+
+
 def token_string(token: Column) -> Column:
     """The content of a token that was a JSON string, else null."""
     return F.when(token.endswith(_MARK), F.left(token, F.length(token) - 1))

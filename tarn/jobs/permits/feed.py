@@ -7,19 +7,20 @@ from pyspark.sql import functions as F
 
 from tarn.operators.ordering import with_previous, with_row_number
 from tarn.operators.relational import filter_equal, filter_present, last_per_key
-from tarn.session import session_settings
-from tarn.sources.datasets import Inputs, read_dataset, read_spread
+from tarn.sources.datasets import Inputs, read_dataset
 from tarn.sources.documents import (
     bad_documents,
     document_records,
+    infer_columns,
     parse_documents,
+    read_json_files,
+    with_keys,
     write_json_files,
 )
-from tarn.sources.files import read_json_documents_as_text
 from tarn.sources.schemas import PERMIT
 from tarn.tables import Table, Warehouse
 from tarn.tables.changes import upsert
-from tarn.workspace import checkpoint, new_folder
+from tarn.workspace import checkpoint, scratch_folder
 
 # The order in which records were seen. No two records are equal in it.
 RECORD_ORDER = ["fetched_at", "document_id", "place"]
@@ -33,15 +34,13 @@ def permit_json_load(
     Bad downloads are quarantined whole. Returns the permit columns of the table's rows.
     """
     warehouse = warehouse or Warehouse(spark)
-    documents = _parsed_feed(spark, inputs)
-    warehouse.save_table("city.downloads_rejects", bad_documents(documents))
-    folder = new_folder(spark, "permit-files")
-    write_json_files(documents, folder)
-    permits = read_json_documents_as_text(spark, folder, expected=PERMIT.names)
-    # The text of a nested value is made compact, so that it does not depend on the file's layout.
-    with session_settings(spark, {"spark.sql.json.enableExactStringParsing": "false"}):
-        table = warehouse.save_table("city.downloads", permits)
-    return table.read().select(PERMIT.names)
+    documents = checkpoint(with_keys(read_dataset(spark, inputs, "permit_feed")))
+    rejects = filter_equal(documents, "keys", None).drop("keys")
+    warehouse.save_table("city.downloads_rejects", rejects)
+    with scratch_folder(spark, "permit-files") as folder:
+        write_json_files(filter_present(documents, "keys"), folder)
+        permits = read_json_files(spark, folder, infer_columns(documents, PERMIT.names))
+        return warehouse.save_table("city.downloads", permits).read().select(PERMIT.names)
 
 
 def permit_feed_upsert(
@@ -109,4 +108,4 @@ def feed_records(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def _parsed_feed(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    return parse_documents(read_spread(spark, inputs, "permit_feed"), PERMIT.names)
+    return parse_documents(read_dataset(spark, inputs, "permit_feed"), PERMIT.names)

@@ -13,10 +13,12 @@ from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tarn.functions import json_text
 from tarn.functions.evaluation import computed_once, let
 from tarn.functions.json_text import token_literal, token_string
+from tarn.functions.numbers import clamp
 from tarn.sources.schemas import CLICK, INT, MESSAGE, TEXT
 
 # A plain message is what producers normally send: known keys with strings of printable ASCII that
@@ -55,6 +57,11 @@ def decode_clicks(messages: DataFrame) -> DataFrame:
     )
 
 
+def decode_leniently(value: Column, schema: StructType) -> Column:
+    """A struct of any text and integer fields and a ``reason``, with keys in any ASCII case."""
+    return _decode_any(value, schema, any_case=True)
+
+
 def valid_clicks(decoded: DataFrame, *message_columns: str) -> DataFrame:
     """The clicks of the valid messages in table order, then any wanted message columns."""
     return decoded.where(F.col("reason").isNull()).select(*CLICK.names, *message_columns)
@@ -85,32 +92,37 @@ def _decode_plain(groups: Column) -> Column:
         return F.btrim(known, F.lit('"')) if is_text else known.try_cast("int")
 
     fields = [read(F.get(groups, i), field.dataType == TEXT) for i, field in enumerate(CLICK)]
-    return _outcome(fields, F.lit(None))
+    return _outcome(CLICK, fields, F.lit(None))
 
 
-def _decode_any(value: Column) -> Column:
+def _decode_any(value: Column, schema: StructType = CLICK, any_case: bool = False) -> Column:
     text = F.try_validate_utf8(value.cast("string"))
-    unknown_keys = F.array_except(F.json_object_keys(text), F.lit(CLICK.names))
+    keys, known, tokens_of = F.json_object_keys(text), F.lit(schema.names), json_text.member_tokens
+    if any_case:
+        keys, known = (F.transform(names, json_text.ascii_lower) for names in (keys, known))
+        tokens_of = json_text.member_tokens_in_any_case
     fault = (
         F.when(F.zeroifnull(F.length(value)) == 0, "empty")
         .when(~json_text.is_one_value(text), "not_json")
         .when(~json_text.opens_with(text, "{"), "not_object")
-        .when(F.size(unknown_keys) > 0, "unknown_key")
+        .when(F.size(F.array_except(keys, known)) > 0, "unknown_key")
+    )
+    coerced = let(tokens_of(text, schema.names), lambda tokens: _coerce(tokens, schema))
+    nulls = [F.lit(None)] * len(schema)
+    return let(
+        fault, lambda why: F.when(why.isNull(), coerced).otherwise(_outcome(schema, nulls, why))
     )
-    coerced = let(json_text.member_tokens(text, CLICK.names), _coerce)
-    no_fields = [F.lit(None)] * len(CLICK)
-    return let(fault, lambda why: F.when(why.isNull(), coerced).otherwise(_outcome(no_fields, why)))
 
 
-def _coerce(tokens: Column) -> Column:
+def _coerce(tokens: Column, schema: StructType) -> Column:
     readers = {TEXT: _token_text, INT: _token_integer}
-    fields = {field.name: readers[field.dataType](tokens[field.name]) for field in CLICK}
+    fields = {field.name: readers[field.dataType](tokens[field.name]) for field in schema}
     lost = [tokens[name].isNotNull() & value.isNull() for name, value in fields.items()]
-    return _outcome(fields.values(), F.when(reduce(operator.or_, lost), "bad_value"))
+    return _outcome(schema, fields.values(), F.when(reduce(operator.or_, lost), "bad_value"))
 
 
-def _outcome(fields: Iterable[Column], reason: Column) -> Column:
-    named = [value.alias(name) for name, value in zip(CLICK.names, fields)]
+def _outcome(schema: StructType, fields: Iterable[Column], reason: Column) -> Column:
+    named = [value.alias(name) for name, value in zip(schema.names, fields)]
     return F.struct(*named, reason.alias("reason"))
 
 
@@ -122,6 +134,19 @@ def _token_integer(token: Column) -> Column:
     digits, number = token_string(token), token_literal(token)
     return (
         F.when(digits.rlike(r"\A-?[0-9]++\z"), digits.try_cast("int"))
-        .when(number.rlike("[0-9][eE]"), number.try_cast("double").try_cast("int"))
+        .when(number.rlike("[0-9][eE]"), let(number, _whole_part))
         .otherwise(F.substring_index(number, ".", 1).try_cast("int"))
     )
+
+
+def _whole_part(number: Column) -> Column:
+    """Cut a number with an exponent toward zero by moving its point, so that nothing is rounded."""
+
+    def part(group: int) -> Column:
+        return F.regexp_extract(number, r"(-?)([0-9]+)\.?([0-9]*)[eE](.*)", group)
+
+    digits = F.regexp_replace(F.concat(part(2), part(3)), r"\A0+", "")
+    n_whole = F.length(digits) - F.length(part(3)) + part(4).try_cast("double")
+    # Eleven digits overflow an integer just as any greater number of them does.
+    whole = F.rpad(digits, clamp(n_whole, 0, 11).cast("int"), F.lit("0"))
+    return F.concat(part(1), F.lit("0"), whole).try_cast("int")

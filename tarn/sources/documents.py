@@ -1,42 +1,47 @@
-"""Downloaded JSON documents: rows whose ``body`` should be one JSON array of objects."""
+"""Downloaded JSON documents: rows whose ``body`` should be one JSON array of objects.
+
+A document that is cut off, has trailing text or holds anything but objects is bad as a whole. The
+values of a good one are read as text: strings unchanged, and numbers exactly as they were written.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType, MapType
 
-from tarn.functions.evaluation import computed_once
-from tarn.functions.json_text import STRICT_OPTIONS, end_marker, text_fields
+from tarn.errors import SchemaMismatch
+from tarn.functions.evaluation import computed_once, let
+from tarn.functions.json_text import (
+    STRICT_OPTIONS,
+    end_marker,
+    protect_numbers,
+    restore_numbers,
+    text_fields,
+)
+from tarn.sources.schemas import TEXT
 
-DOCUMENTS_PER_FILE = 64
+# A feed with more distinct keys than this uses them as data, and is refused.
+MAX_COLUMNS = 2000
 
-_JSON_SPACE = " \t\r\n"
+# No JSON text holds this character, so it can separate several in one file (RFC 7464).
+_SEPARATOR = "\x1e"
 
 
 def parse_documents(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``records``, the document's objects as structs of text, or null for a bad document.
-
-    A document that is cut off, has trailing text or holds anything but objects is bad as a whole.
-    """
-    body, key = F.col("body"), columns[0]
-    pair = F.concat(F.lit("["), body, F.lit(f',[{{"{key}":"'), end_marker(body), F.lit('"}]]'))
-    parsed = F.from_json(pair, ArrayType(ArrayType(text_fields(columns))), STRICT_OPTIONS)
-    records, behind = F.get("_pair", 0), F.get("_pair", 1)
-    is_good = (F.get(behind, 0)[key] == end_marker(body)) & F.forall(records, F.isnotnull)
-    return feed.withColumn("_pair", parsed).select(
-        *feed.columns, computed_once(F.when(is_good, records)).alias("records")
-    )
+    """Add ``records``, for ``document_records`` to read, or null for a bad document."""
+    records = _objects(protect_numbers(F.col("body")), text_fields(columns), columns[0])
+    return feed.withColumn("records", computed_once(records))
 
 
 def document_records(parsed: DataFrame) -> DataFrame:
     """One row per record of the good documents, with its document and its ``place`` in it."""
-    placed = F.posexplode("records").alias("place", "record")
-    return parsed.select("document_id", "fetched_at", placed).select(
-        "document_id", "fetched_at", "place", "record.*"
+    placed = parsed.select(
+        "document_id", "fetched_at", F.posexplode("records").alias("place", "record")
     )
+    return placed.select("document_id", "fetched_at", "place", *_values(placed))
 
 
 def bad_documents(parsed: DataFrame) -> DataFrame:
@@ -44,20 +49,58 @@ def bad_documents(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("records").isNull()).drop("records")
 
 
-def write_json_files(
-    parsed: DataFrame, folder: str, documents_per_file: int = DOCUMENTS_PER_FILE
-) -> None:
-    """Land the good documents as multi-line JSON files, with their records' text untouched.
+def with_keys(feed: DataFrame) -> DataFrame:
+    """Add the distinct ``keys`` of each document's records, or null for a bad document."""
+    records = _objects(F.col("body"), MapType(TEXT, TEXT), "end")
+    keys = F.array_distinct(F.flatten(F.transform(records, F.map_keys)))
+    return feed.withColumn("keys", computed_once(keys))
+
 
-    A download is a few kilobytes, so neighbouring ones are joined into one array to keep the
-    number of files down. Document ids are unique, which bounds the size of each bundle.
+def infer_columns(documents: DataFrame, expected: Sequence[str] = ()) -> dict[str, str]:
+    """A column name for each of the documents' ``keys`` and the ``expected`` ones, in name order.
+
+    A key keeps its name unless that could pass for one of Spark's own, which start with ``_``, or
+    differs from another only in case. Then ``key`` goes in front, or ``_`` behind.
     """
-    array = F.btrim("body", F.lit(_JSON_SPACE))
-    members = F.substr(array, F.lit(2), F.length(array) - 2)
-    joined = F.concat(F.lit("["), F.array_join(F.collect_list(members), ",\n"), F.lit("]"))
-    bundles = (
-        parsed.where(F.array_size("records") > 0)
-        .groupBy(F.expr(f"document_id div {documents_per_file:d}"))
-        .agg(joined.alias("value"))
-    )
-    bundles.select("value").write.option("maxRecordsPerFile", 1).text(folder)
+    found = documents.select(F.explode("keys")).distinct().take(MAX_COLUMNS + 1)
+    if len(found) > MAX_COLUMNS:
+        raise SchemaMismatch(f"the records have over {MAX_COLUMNS} different keys")
+    names, taken = {}, set()
+    for key in dict.fromkeys([*expected, *sorted((key for (key,) in found), reverse=True)]):
+        name = f"key{key}" if key.startswith("_") else key
+        while name.lower() in taken:
+            name += "_"
+        names[key] = name
+        taken.add(name.lower())
+    return dict(sorted(names.items(), key=lambda item: item[1]))
+
+
+def write_json_files(documents: DataFrame, folder: str) -> None:
+    """Land the bodies untouched. Each task puts its share in one file, so nothing is shuffled."""
+    documents.select("body").write.mode("append").text(folder, lineSep=_SEPARATOR)
+
+
+def read_json_files(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
+    """The records in files of one or more multi-line JSON arrays, with ``columns`` by key."""
+    record, named = text_fields(list(columns)), text_fields(list(columns.values()))
+    records = F.from_json(protect_numbers(F.col("value")), ArrayType(record), STRICT_OPTIONS)
+    texts = spark.read.text(path, lineSep=_SEPARATOR)
+    rows = texts.select(F.explode(records.cast(ArrayType(named))).alias("record"))
+    return rows.select(_values(rows))
+
+
+def _objects(text: Column, record: DataType, key: str) -> Column:
+    """The objects of a good document. A marked one is parsed behind it, to prove where it ended."""
+    marker = end_marker(F.col("body"))
+
+    def if_good(pair: Column) -> Column:
+        records, behind = F.get(pair, 0), F.get(pair, 1)
+        return F.when((F.get(behind, 0)[key] == marker) & F.forall(records, F.isnotnull), records)
+
+    both = F.concat(F.lit("["), text, F.lit(f',[{{"{key}":"'), marker, F.lit('"}]]'))
+    return let(F.from_json(both, ArrayType(ArrayType(record)), STRICT_OPTIONS), if_good)
+
+
+def _values(rows: DataFrame) -> list[Column]:
+    names = rows.schema["record"].dataType.names
+    return [restore_numbers(F.col("record")[name]).alias(name) for name in names]
