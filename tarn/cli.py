@@ -1,19 +1,23 @@
-"""The command line: list and run jobs, stream a click topic into tables, and tidy a table."""
+"""The command line: list and run jobs, stream a click topic into tables, and look after them."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
-import logging
+import re
+import time
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.errors import AnalysisException
 
 from tarn import jobs
 from tarn.errors import TarnError
+from tarn.functions.times import Moment
+from tarn.jobs.streams.landing import follow_clicks
 from tarn.plans.compaction import TARGET_FILE_BYTES
 from tarn.session import build_session
+from tarn.sources.clicks import CLICK_IDENTITY
 from tarn.sources.topics import FileTopic, KafkaTopic, Topic
 from tarn.streaming.aggregates import keep_distinct_clicks, keep_site_windows, keep_user_profiles
 from tarn.streaming.attribution import keep_attributions
@@ -21,7 +25,9 @@ from tarn.streaming.ingest import CHECKPOINT_INTERVAL_MS, click_stream, ingest_c
 from tarn.streaming.runner import wait_for
 from tarn.streaming.sessions import keep_sessions
 from tarn.tables import MAIN, Warehouse
-from tarn.tables.upkeep import compact_files, expire_versions, rewrite_layout
+from tarn.tables.exports import DEFAULT_WRITERS
+from tarn.tables.retention import expire_versions
+from tarn.tables.upkeep import compact_files, rewrite_layout
 
 LIVE_TABLES = {
     "attributions": keep_attributions,
@@ -35,8 +41,6 @@ LIVE_TABLES = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments``, or the process's own, name."""
     options = _parser().parse_args(arguments)
-    logging.basicConfig(format="%(message)s")
-    logging.getLogger("tarn").setLevel(logging.INFO)
     try:
         options.command(options)
     except (TarnError, AnalysisException) as refusal:
@@ -69,6 +73,9 @@ def _ingest(options: argparse.Namespace) -> None:
         options.branch,
         _interval(options),
         options.strict,
+        options.distribute_by,
+        options.writers or None,
+        options.upkeep_batches,
     )
     wait_for(query)
 
@@ -80,6 +87,14 @@ def _keep(options: argparse.Namespace) -> None:
     wait_for(LIVE_TABLES[options.table](clicks, warehouse, name, _interval(options)))
 
 
+def _follow(options: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(), options.warehouse)
+    follow_clicks(warehouse, options.source, options.target)
+    while options.poll_seconds:
+        time.sleep(options.poll_seconds)
+        follow_clicks(warehouse, options.source, options.target)
+
+
 def _topic(options: argparse.Namespace) -> Topic:
     servers, source = options.kafka_servers, options.source
     return FileTopic(source) if servers is None else KafkaTopic(servers, source)
@@ -93,12 +108,25 @@ def _tidy(options: argparse.Namespace) -> None:
     table = Warehouse(build_session(), options.warehouse).table(options.table)
     rewrite_layout(table)
     compact_files(table, options.target_file_bytes)
+    _expire(options)
+
+
+def _expire(options: argparse.Namespace) -> None:
+    table = Warehouse(build_session(), options.warehouse).table(options.table)
     expiry = expire_versions(table, options.older_than, options.retain_last)
     print(f"expired {expiry.n_versions} versions, which frees {expiry.n_files} files")
     if expiry.released:
         print("left on storage, and no longer needed:", *expiry.released, sep="\n")
 
 
+def _moment(text: str) -> Moment:
+    if age := re.fullmatch("([0-9]+)([dh])", text):
+        return timedelta(hours=int(age[1]) * (24 if age[2] == "d" else 1))
+    if text.isdigit():
+        return int(text)
+    return text if text == "today" else datetime.fromisoformat(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tarn", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -126,25 +154,45 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--table", default="clicks")
     ingest.add_argument("--branch", default=MAIN)
     ingest.add_argument("--strict", action="store_true", help="stop at an invalid message")
+    ingest.add_argument("--distribute-by", nargs="+", default=CLICK_IDENTITY, metavar="COLUMN")
+    ingest.add_argument(
+        "--writers", type=int, default=DEFAULT_WRITERS, help="files per batch; 0 for no shuffle"
+    )
+    ingest.add_argument("--upkeep-batches", type=int, help="compact and expire this often")
 
     keep = commands.add_parser("keep", help="keep a table that derives from the click stream")
     keep.set_defaults(command=_keep)
     keep.add_argument("table", choices=LIVE_TABLES)
     _add_stream_options(keep)
 
+    follow = commands.add_parser("follow", help="feed a click table's appends to a typed copy")
+    follow.set_defaults(command=_follow)
+    follow.add_argument("source", help="database.table")
+    follow.add_argument("target", help="database.table")
+    follow.add_argument("--warehouse", required=True)
+    follow.add_argument("--poll-seconds", type=float, help="keep following at this interval")
+
     tidy = commands.add_parser("tidy", help="compact a table and expire its old versions")
     tidy.set_defaults(command=_tidy)
-    tidy.add_argument("table", help="database.table")
-    tidy.add_argument("--warehouse", required=True)
+    _add_expiry_options(tidy)
     tidy.add_argument("--target-file-bytes", type=int, default=TARGET_FILE_BYTES)
-    tidy.add_argument(
+
+    expire = commands.add_parser("expire", help="expire a table's old versions")
+    expire.set_defaults(command=_expire)
+    _add_expiry_options(expire)
+    return parser
+
+
+def _add_expiry_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("table", help="database.table")
+    command.add_argument("--warehouse", required=True)
+    command.add_argument(
         "--older-than",
         required=True,
-        type=datetime.fromisoformat,
-        help="ISO time before which versions expire",
+        type=_moment,
+        help="an ISO time, milliseconds since 1970, an age such as 7d or 12h, or today",
     )
-    tidy.add_argument("--retain-last", type=int, default=1)
-    return parser
+    command.add_argument("--retain-last", type=int, default=1)
 
 
 def _add_stream_options(command: argparse.ArgumentParser) -> None:

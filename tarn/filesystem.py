@@ -12,6 +12,7 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._file_util = spark._jvm.org.apache.hadoop.fs.FileUtil
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -27,6 +28,29 @@ class FileSystem:
         """The bytes in a file, or in all files below a folder."""
         return self._hadoop.getContentSummary(self._path(path)).getLength()
 
+    def names(self, folder: str) -> list[str]:
+        """The names in a small folder, or none if it is absent."""
+        listed = self._hadoop.listStatus(self._path(folder)) if self.exists(folder) else []
+        return [status.getPath().getName() for status in listed]
+
+    def read(self, path: str) -> bytes:
+        """The content of a small file."""
+        stream = self._hadoop.open(self._path(path))
+        try:
+            return stream.readAllBytes()
+        finally:
+            stream.close()
+
+    def copy(self, path: str, new_path: str) -> None:
+        """Copy a file or folder."""
+        source, target = (self._hadoop, self._path(path)), (self._hadoop, self._path(new_path))
+        self._file_util.copy(*source, *target, False, self._hadoop.getConf())
+
+    def move(self, path: str, new_path: str) -> None:
+        """Give a folder that this run has written its final name."""
+        if not self._hadoop.rename(self._path(path), self._path(new_path)):
+            raise OSError(f"could not move {path} to {new_path}")
+
     def create(self, path: str, content: bytes) -> None:
         """Write a new small file."""
         stream = self._hadoop.create(self._path(path), False)

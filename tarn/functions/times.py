@@ -12,17 +12,22 @@ HOUR = 3600
 DAY = 86400
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
-# ISO text or a datetime, which are UTC unless they say otherwise, or milliseconds since 1970.
-Moment = str | datetime | int
+# ISO text or a datetime, which are UTC unless they say otherwise; milliseconds since 1970; an age
+# before now; or "today", the start of the present UTC day.
+Moment = str | datetime | int | timedelta
 
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
-def epoch_micros(moment: Moment) -> int:
-    """The microseconds from 1970 to ``moment``."""
+def epoch_micros(moment: Moment, now: datetime | None = None) -> int:
+    """The microseconds from 1970 to ``moment``. Unless given, ``now`` is the wall clock's."""
     if isinstance(moment, int):
         return moment * 1000
+    if isinstance(moment, timedelta):
+        return epoch_micros((now or datetime.now(UTC)) - moment)
+    if moment == "today":
+        return epoch_micros(timedelta(0), now) // (DAY * 10**6) * DAY * 10**6
     time = datetime.fromisoformat(moment) if isinstance(moment, str) else moment
     return (time.replace(tzinfo=time.tzinfo or UTC) - EPOCH) // timedelta(microseconds=1)
 

@@ -45,6 +45,7 @@ from tarn.jobs.commits.files import (
     load_report,
     partition_report,
 )
+from tarn.jobs.commits.storage import orphan_file_report, table_recovery_points
 from tarn.jobs.commits.versions import (
     branch_divergence,
     branch_heads,
@@ -70,9 +71,11 @@ from tarn.jobs.permits.inspection import (
     permit_unpivot,
 )
 from tarn.jobs.streams.landing import (
+    click_quarantine_replay,
     click_stream_ingest,
     click_stream_restart,
     click_stream_to_branch,
+    stream_distributed_ingest,
     stream_ingest_with_upkeep,
     stream_trip_file_load,
 )
@@ -113,6 +116,7 @@ from tarn.jobs.trips.loads import (
 )
 from tarn.jobs.trips.predictions import fare_tariff_fit, trip_duration_model, zone_demand_clusters
 from tarn.jobs.trips.storage import (
+    trip_clustered_rewrite,
     trip_file_statistics,
     trip_load_and_relayout,
     trip_mixed_layout_range_read,
@@ -140,6 +144,7 @@ __all__ = [
     "click_message_export",
     "click_message_rejects",
     "click_purchase_model",
+    "click_quarantine_replay",
     "click_retention_cohorts",
     "click_robot_scores",
     "click_sessions",
@@ -163,6 +168,7 @@ __all__ = [
     "log_level_scan",
     "log_message_templates",
     "log_validated_load",
+    "orphan_file_report",
     "partition_report",
     "permit_borough_audit",
     "permit_borough_counts",
@@ -179,6 +185,7 @@ __all__ = [
     "staged_commit_status",
     "stream_click_dedupe",
     "stream_click_sessions",
+    "stream_distributed_ingest",
     "stream_ingest_with_upkeep",
     "stream_purchase_attribution",
     "stream_site_windows",
@@ -186,7 +193,9 @@ __all__ = [
     "stream_user_profile_upsert",
     "table_daily_versions",
     "table_history",
+    "table_recovery_points",
     "trip_borough_flows",
+    "trip_clustered_rewrite",
     "trip_column_profile",
     "trip_correction_feed",
     "trip_corrections_merge",

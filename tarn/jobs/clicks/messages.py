@@ -15,7 +15,7 @@ from tarn.sources.click_messages import (
     without_valid_payloads,
 )
 from tarn.sources.clicks import CLICK_IDENTITY
-from tarn.sources.datasets import Inputs, read_dataset, read_spread
+from tarn.sources.datasets import Inputs, read_dataset
 from tarn.sources.schemas import CLICK
 from tarn.sources.topics import FileTopic
 from tarn.tables import Table, Warehouse
@@ -31,7 +31,7 @@ def click_message_export(
     Returns the topic's messages as text, with the clicks that ingestion decodes from them.
     """
     topic = topic or FileTopic(new_folder(spark, "topic"))
-    topic.publish(encode_clicks(read_spread(spark, inputs, "click_history")))
+    topic.publish(encode_clicks(read_dataset(spark, inputs, "click_history")))
     return decode_clicks(topic.read(spark)).select(
         F.col("msg_key").cast("string"), F.col("msg_value").cast("string"), *CLICK.names
     )
@@ -42,7 +42,7 @@ def click_message_rejects(
 ) -> DataFrame:
     """Quarantine the messages that decoding refuses, and list each with its reason and size."""
     warehouse = warehouse or Warehouse(spark)
-    rejects = rejected_messages(decode_clicks(read_spread(spark, inputs, "click_messages")))
+    rejects = rejected_messages(decode_clicks(read_dataset(spark, inputs, "click_messages")))
     quarantine = warehouse.save_table("web.topic_rejects", rejects.hint("rebalance"))
     return quarantine.read().select(
         "msg_offset", "received_at", "reason", F.length("msg_value").alias("n_bytes")
@@ -56,7 +56,7 @@ def click_arrival_lateness(
     is_valid, delay = F.col("reason").isNull(), F.col("delay")
     waited = F.unix_seconds("received_at") - F.unix_seconds(parse_seconds("timestamp"))
     return (
-        decode_clicks(read_spread(spark, inputs, "click_messages"))
+        decode_clicks(read_dataset(spark, inputs, "click_messages"))
         .withColumn("delay", F.when(is_valid, waited))
         .groupBy(time_bucket("received_at", HOUR).alias("hour_start"))
         .agg(
@@ -78,7 +78,7 @@ def click_backfill_merge(
     warehouse = warehouse or Warehouse(spark)
     history = read_dataset(spark, inputs, "click_history")
     table = warehouse.save_table("web.backfilled_clicks", history)
-    messages = read_spread(spark, inputs, "click_messages")
+    messages = read_dataset(spark, inputs, "click_messages")
     decoded = checkpoint(without_valid_payloads(decode_clicks(messages)))
     warehouse.save_table("web.backfill_rejects", rejected_messages(decoded).hint("rebalance"))
     backfill(table, decoded)

@@ -164,3 +164,39 @@ SELECT table_name, n_files, unbounded_files, nullif(count(d), 0) AS n_days,
        avg(read_share) AS read_share
 FROM reads GROUP BY ALL
 """
+
+ORPHAN_FILES_SQL = """
+WITH tables AS (SELECT DISTINCT table_name AS name FROM table_commits),
+orphans AS (
+    SELECT file_path, file_bytes, modified_at, (
+        SELECT first(name ORDER BY length(name) DESC, name) FROM tables
+        WHERE starts_with(file_path, 'lake/' || replace(name, '.', '/') || '/')) AS table_name
+    FROM storage_files
+    WHERE file_path NOT IN (SELECT file_path FROM commit_files WHERE status = 'added'))
+SELECT *, (table_name NOTNULL AND modified_at < TIMESTAMPTZ '2022-03-25 00:00:00+00') IS TRUE
+          AS removable
+FROM orphans
+"""
+
+RECOVERY_POINTS_SQL = f"""
+WITH {_LINEAGES},
+entries AS (SELECT * FROM published JOIN commit_files USING (snapshot_id)),
+damaged AS (
+    SELECT e.*, (
+        SELECT coalesce(max(age), -1) FROM entries d
+        WHERE d.status = 'deleted' AND d.table_name = e.table_name AND d.file_path = e.file_path
+    ) AS deleted_at
+    FROM entries e LEFT JOIN storage_files s ON s.file_path = e.file_path
+    WHERE status = 'added' AND (entry_id IS NULL OR s.file_bytes <> e.file_bytes)),
+states AS (
+    SELECT p.table_name, p.snapshot_id, p.age, count(d.age) AS n_files,
+           coalesce(sum(record_count), 0)::BIGINT AS n_records
+    FROM published p LEFT JOIN damaged d
+      ON d.table_name = p.table_name AND p.age <= d.age AND p.age > deleted_at
+    GROUP BY ALL)
+SELECT table_name, arg_min(snapshot_id, age) AS head_id, arg_min(n_files, age) AS damaged_files,
+       arg_min(n_records, age) AS damaged_records,
+       arg_min(snapshot_id, age) FILTER (n_files = 0) AS restore_id,
+       min(age) FILTER (n_files = 0) AS steps_back
+FROM states GROUP BY table_name
+"""

@@ -6,7 +6,6 @@ see it, audits the set of boroughs, and counts the permits per borough at each s
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,11 +21,9 @@ from tarn.tables import MAIN, Table, Warehouse, publishing
 from tarn.tables.changes import delete_rows
 from tarn.tables.loading import insert_values
 from tarn.tables.reports import branches_report
-from tarn.tables.upkeep import expire_versions
+from tarn.tables.retention import expire_versions
 from tarn.workspace import checkpoint
 
-logger = logging.getLogger(__name__)
-
 # The boroughs that the published permits must cover, and the one that is taken out.
 EXPECTED_BOROUGHS = ["Queens", "Brooklyn", "Bronx", "Staten Island"]
 EXCLUDED_BOROUGH = "Manhattan"
@@ -97,7 +94,7 @@ def insert_audit_and_expire(table: Table, new_permits: Iterable[Sequence[str]])
 
     If the audit fails, the insert is never published, so expiry removes its version and files.
     Returns the permits per borough and the number of kept versions: as staged, and after expiry
-    in the published and in the first version.
+    in the published and in the first version. ``retention.expiry_runs`` tells what was removed.
     """
 
     def counts(**stages: DataFrame) -> DataFrame:
@@ -110,8 +107,7 @@ def insert_audit_and_expire(table: Table, new_permits: Iterable[Sequence[str]])
     publishing.audit_and_publish(table, version, covers_expected_boroughs)
     staged = checkpoint(counts(staged=table.read(version=version)))
 
-    expiry = expire_versions(table, retain_last=RETAINED_VERSIONS)
-    logger.info("%s: expired %d versions, %d files", table.name, expiry.n_versions, expiry.n_files)
+    expire_versions(table, retain_last=RETAINED_VERSIONS)
     return staged.union(counts(main_after=table.read(), first_after=table.read(version=first)))
 
 

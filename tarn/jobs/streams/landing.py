@@ -1,4 +1,4 @@
-"""Land streams in tables: plainly, across restarts, on a branch and with upkeep."""
+"""Land streams in tables: plainly, across restarts, on a branch, with upkeep and from a table."""
 
 from __future__ import annotations
 
@@ -7,32 +7,43 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tarn.errors import PublishRefused, TarnError
-from tarn.filesystem import FileSystem
-from tarn.functions.times import Moment, instant
+from tarn.functions.times import Moment, instant, parse_seconds
+from tarn.operators.joins import lookup_join
 from tarn.operators.relational import count_by, stack_labelled, union_all
 from tarn.plans.compaction import TARGET_FILE_BYTES
-from tarn.sources.datasets import Inputs, dataset_files, read_dataset, read_spread
-from tarn.sources.files import MIN_TASK_BYTES
-from tarn.sources.topics import BATCH_BYTES_PER_CORE, FileTopic
-from tarn.sources.trips import PICKUP, deliveries
-from tarn.streaming.ingest import ingest_clicks, rejects_table, tidy_up
+from tarn.sources.datasets import Inputs, dataset_files, read_dataset
+from tarn.sources.files import literal_rows
+from tarn.sources.schemas import CLICK, INT, TIME, optional_columns
+from tarn.sources.topics import FileTopic
+from tarn.sources.trips import DELIVERY, PICKUP
+from tarn.streaming.ingest import ingest_clicks, rejects_table
+from tarn.streaming.quarantine import replay_quarantine
 from tarn.streaming.runner import Batch, wait_for
 from tarn.streaming.trip_files import load_trip_files
-from tarn.tables import Table, Warehouse
+from tarn.tables import Table, Warehouse, by_day
+from tarn.tables.data import ORIGIN
+from tarn.tables.exports import DEFAULT_WRITERS
+from tarn.tables.following import follow_appends
+from tarn.tables.migration import add_column
 from tarn.tables.publishing import fast_forward
-from tarn.workspace import new_folder
+from tarn.tables.upkeep import tidy_up
+from tarn.workspace import scratch_folder
 
 CLICKS = "web.clicks"
 # The jobs that start from an empty table have one of their own, so they never drop the live one.
 DRILL_CLICKS = "web.drill_clicks"
 BRANCHED_CLICKS = "web.branched_clicks"
 TIDIED_CLICKS = "web.tidied_clicks"
+DISTRIBUTED_CLICKS = "web.distributed_clicks"
+CAMPAIGN_CLICKS = "web.campaign_clicks"
 LOCATED_TRIPS = "taxi.located_trips"
 
 RESTART_AT = "2022-03-21T00:00:00Z"
 MIN_UPKEEP_BATCHES = 4
+TYPED_CLICK = StructType([*optional_columns(append_number=INT, click_time=TIME), *CLICK[1:]])
 
 
 class DrillCrash(TarnError):
@@ -49,7 +60,7 @@ def click_stream_ingest(
     """
     warehouse = warehouse or Warehouse(spark)
     topic = FileTopic(dataset_files(spark, inputs, "click_messages"))
-    return _catch_up(warehouse, topic, CLICKS).read()
+    return catch_up(warehouse, topic, CLICKS).read()
 
 
 def click_stream_restart(
@@ -65,19 +76,19 @@ def click_stream_restart(
     new. Runs 2 and 3 must show what one undisturbed run would.
     """
     warehouse = _without(DRILL_CLICKS, warehouse or Warehouse(spark))
-    messages = read_spread(spark, inputs, "click_messages")
+    messages = read_dataset(spark, inputs, "click_messages")
     is_early = F.col("received_at") < instant(restart_at)
-    topic = FileTopic(new_folder(spark, "topic"))
-    catch_up = partial(_catch_up, warehouse, topic, DRILL_CLICKS)
-
-    topic.replay(messages.where(is_early))
-    runs = [catch_up().read()]
-    topic.replay(messages.where(~is_early))
-    with suppress(DrillCrash):
-        catch_up(after_batch=_crash)
-    runs += [catch_up().read(), catch_up().read()]
+    with scratch_folder(spark, "topic") as folder:
+        topic = FileTopic(folder)
+        ingest = partial(catch_up, warehouse, topic, DRILL_CLICKS)
+        topic.replay(messages.where(is_early))
+        runs = [ingest().read()]
+        topic.replay(messages.where(~is_early))
+        with suppress(DrillCrash):
+            ingest(after_batch=_crash)
+        runs += [ingest().read(), ingest().read()]
     return union_all(
-        _click_totals(rows, "event").select(F.lit(run).alias("run"), "*")
+        click_totals(rows, "event").select(F.lit(run).alias("run"), "*")
         for run, rows in enumerate(runs, start=1)
     )
 
@@ -92,7 +103,7 @@ def click_stream_to_branch(
     warehouse = _without(BRANCHED_CLICKS, warehouse or Warehouse(spark))
     table = warehouse.save_table(BRANCHED_CLICKS, read_dataset(spark, inputs, "click_history"))
     topic = FileTopic(dataset_files(spark, inputs, "click_messages"))
-    _catch_up(warehouse, topic, table.name, branch=branch)
+    catch_up(warehouse, topic, table.name, branch=branch)
 
     main_before, landed = table.read(), table.on_branch(branch).read()
     n_valid = topic.read(spark).count() - warehouse.table(rejects_table(table.name)).read().count()
@@ -116,16 +127,69 @@ def stream_ingest_with_upkeep(
 
     Returns the table's totals by site and event, which upkeep must leave as they are.
     """
+    warehouse = _without(TIDIED_CLICKS, warehouse or Warehouse(spark))
+    upkeep = {"upkeep_batches": 2, "target_file_bytes": target_file_bytes}
+    with scratch_folder(spark, "topic") as folder:
+        topic = _in_batches(read_dataset(spark, inputs, "click_messages"), folder)
+        table = catch_up(warehouse, topic, TIDIED_CLICKS, **upkeep)
+    for name in (table.name, rejects_table(table.name)):
+        tidy_up(warehouse.table(name), target_file_bytes)
+    return click_totals(table.read(), "site_id", "event")
 
-    def tidy_every_second(table: Table, batch: Batch) -> None:
-        if batch.number % 2 == 1:
-            tidy_up(table, target_file_bytes)
 
-    warehouse = _without(TIDIED_CLICKS, warehouse or Warehouse(spark))
-    topic = _replay_in_batches(spark, inputs, MIN_UPKEEP_BATCHES)
-    table = _catch_up(warehouse, topic, TIDIED_CLICKS, after_batch=tidy_every_second)
-    tidy_up(table, target_file_bytes)
-    return _click_totals(table.read(), "site_id", "event")
+def stream_distributed_ingest(
+    spark: SparkSession,
+    inputs: Inputs,
+    warehouse: Warehouse | None = None,
+    n_writers: int = DEFAULT_WRITERS,
+) -> DataFrame:
+    """Land the clicks through a set number of writers, and tell where each one went."""
+    topic = FileTopic(dataset_files(spark, inputs, "click_messages"))
+    table = catch_up(warehouse or Warehouse(spark), topic, DISTRIBUTED_CLICKS, n_writers=n_writers)
+    batches = [
+        (load.name, number)
+        for version in table.log.kept_versions()
+        for load in version.added
+        for number in version.marks.values()
+    ]
+    rows = table.scan().select(*CLICK.names, f"{ORIGIN}.load", f"{ORIGIN}.file_path")
+    rows = lookup_join(
+        rows, literal_rows(spark, batches, "load string, batch_id long"), ["load"], "left"
+    )
+    # Spark numbers a file after the task that wrote it.
+    writer = F.regexp_extract("file_path", r"/part-([0-9]+)[^/]*\z", 1).cast("int").alias("writer")
+    return rows.select(*CLICK.names, "batch_id", writer, "file_path")
+
+
+def click_quarantine_replay(
+    spark: SparkSession,
+    inputs: Inputs,
+    warehouse: Warehouse | None = None,
+    column: str = "campaign",
+) -> DataFrame:
+    """Ingest clicks, add a text column, and recover the quarantined messages that then fit."""
+    warehouse = warehouse or Warehouse(spark)
+    topic = FileTopic(dataset_files(spark, inputs, "click_messages"))
+    table = catch_up(warehouse, topic, CAMPAIGN_CLICKS)
+    if column not in table.schema.names:
+        add_column(table, column, "string")
+    replay_quarantine(table, warehouse.table(rejects_table(table.name)))
+    return table.read()
+
+
+def follow_clicks(warehouse: Warehouse, source: str, target: str) -> Table:
+    """Bring a copy of a click table up to date, with real times and a partition per day.
+
+    ``append_number`` is the version of the source that brought a row.
+    """
+
+    def typed(clicks: DataFrame, version: int) -> DataFrame:
+        added = {"append_number": F.lit(version), "click_time": parse_seconds("timestamp")}
+        return clicks.withColumns(added).select(TYPED_CLICK.names)
+
+    copy = warehouse.ensure_table(target, TYPED_CLICK, [by_day("click_time")])
+    follow_appends(warehouse.table(source), copy, typed)
+    return copy
 
 
 def stream_trip_file_load(
@@ -138,26 +202,32 @@ def stream_trip_file_load(
     warehouse = warehouse or Warehouse(spark)
     warehouse.drop_table(LOCATED_TRIPS)
     zones = read_dataset(spark, inputs, "taxi_zones")
-    batches = list(deliveries(read_dataset(spark, inputs, "taxi_trips")).values())
-    inbox = new_folder(spark, "inbox")
-    FileSystem(spark, inbox).make_folder(inbox)
-    for arriving in (batches[:1], batches[1:]):
-        for delivery in arriving:
-            delivery.write.mode("append").parquet(inbox)
-        wait_for(load_trip_files(inbox, zones, warehouse, LOCATED_TRIPS))
+    delivered = read_dataset(spark, inputs, "taxi_trips")
+    is_first = F.col(DELIVERY).eqNullSafe(delivered.agg(F.min(DELIVERY)).first()[0])
+    with scratch_folder(spark, "inbox") as inbox:
+        for arriving in (is_first, ~is_first):
+            delivered.where(arriving).write.mode("append").parquet(inbox)
+            wait_for(load_trip_files(inbox, zones, warehouse, LOCATED_TRIPS))
     trips = warehouse.table(LOCATED_TRIPS).read()
     return trips.select(
         "trip_id", "file_month", PICKUP, "total_amount", "pickup_borough", "pickup_zone"
     )
 
 
-def _catch_up(warehouse: Warehouse, topic: FileTopic, name: str, **options: object) -> Table:
-    database, table = name.split(".")
-    query = ingest_clicks(warehouse, topic, database, table, checkpoint_interval_ms=None, **options)
-    wait_for(query)
+def catch_up(warehouse: Warehouse, topic: FileTopic, name: str, **options: object) -> Table:
+    """Ingest a topic's backlog and stop. By default each task writes what it has read."""
+    options = {"checkpoint_interval_ms": None, "n_writers": None, **options}
+    wait_for(ingest_clicks(warehouse, topic, *name.split("."), **options))
     return warehouse.table(name)
 
 
+def click_totals(clicks: DataFrame, *keys: str) -> DataFrame:
+    """The number of clicks and the sum of their seconds on site, per key."""
+    return clicks.groupBy(*keys).agg(
+        F.count("*").alias("n_clicks"), F.sum("on_site_seconds").alias("seconds_sum")
+    )
+
+
 def _without(name: str, warehouse: Warehouse) -> Warehouse:
     warehouse.drop_table(name)
     warehouse.drop_table(rejects_table(name))
@@ -168,18 +238,9 @@ def _crash(table: Table, batch: Batch) -> None:
     raise DrillCrash(f"batch {batch.number} is in {table.name}, but its progress is not saved")
 
 
-def _click_totals(clicks: DataFrame, *keys: str) -> DataFrame:
-    return clicks.groupBy(*keys).agg(
-        F.count("*").alias("n_clicks"), F.sum("on_site_seconds").alias("seconds_sum")
-    )
-
-
-def _replay_in_batches(spark: SparkSession, inputs: Inputs, n_batches: int) -> FileTopic:
-    """The archived messages as a topic that yields ``n_batches`` or more, if it has as many."""
-    path = dataset_files(spark, inputs, "click_messages")
-    n_bytes, cores = FileSystem(spark, path).size(path), spark.sparkContext.defaultParallelism
-    files_per_batch = max(1, min(cores, n_bytes // (n_batches * MIN_TASK_BYTES)))
-    n_files = max(n_batches * files_per_batch, n_bytes // BATCH_BYTES_PER_CORE)
-    topic = FileTopic(new_folder(spark, "topic"), files_per_batch)
-    topic.replay(FileTopic(path).read(spark).repartitionByRange(n_files, "msg_offset"))
-    return topic
+def _in_batches(messages: DataFrame, folder: str) -> FileTopic:
+    """The messages as a topic that yields ``MIN_UPKEEP_BATCHES`` or more, if there are as many."""
+    per_file = max(messages.count() // MIN_UPKEEP_BATCHES, 1)
+    messages.write.option("maxRecordsPerFile", per_file).mode("append").parquet(folder)
+    n_files = len(FileTopic(folder).read(messages.sparkSession).inputFiles())
+    return FileTopic(folder, files_per_batch=max(n_files // MIN_UPKEEP_BATCHES, 1))

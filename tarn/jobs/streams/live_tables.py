@@ -1,7 +1,7 @@
 """Tables derived from the click stream.
 
-Each job replays the archived topic in two halves and restarts the stream in between, so that its
-result rests on the state that the stream has saved.
+Each job streams the topic where it lies and stops when it has caught up. On a warehouse that has
+seen the job before, it goes on from its saved state with the message files that are new.
 """
 
 from __future__ import annotations
@@ -9,18 +9,21 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tarn.sources.datasets import Inputs, read_spread
+from tarn.sources.datasets import Inputs, dataset_files
 from tarn.sources.topics import FileTopic
-from tarn.streaming.aggregates import keep_distinct_clicks, keep_site_windows, keep_user_profiles
+from tarn.streaming.aggregates import (
+    current_profiles,
+    keep_distinct_clicks,
+    keep_site_windows,
+    keep_user_profiles,
+)
 from tarn.streaming.attribution import keep_attributions
 from tarn.streaming.ingest import click_stream
 from tarn.streaming.runner import wait_for
 from tarn.streaming.sessions import keep_sessions
-from tarn.tables import Warehouse
-from tarn.workspace import new_folder
+from tarn.tables import Table, Warehouse
 
 Keeper = Callable[[DataFrame, Warehouse, str], StreamingQuery]
 
@@ -29,49 +32,45 @@ def stream_click_dedupe(
     spark: SparkSession, inputs: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Land each click of the stream once, where event, user and time define a click."""
-    return _replay(spark, inputs, warehouse, keep_distinct_clicks, "web.distinct_clicks")
+    return _catch_up(spark, inputs, warehouse, keep_distinct_clicks, "web.distinct_clicks").read()
 
 
 def stream_site_windows(
     spark: SparkSession, inputs: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Count each site's clicks and purchases in one-hour windows that start every 15 minutes."""
-    return _replay(spark, inputs, warehouse, keep_site_windows, "web.site_windows")
+    return _catch_up(spark, inputs, warehouse, keep_site_windows, "web.site_windows").read()
 
 
 def stream_click_sessions(
     spark: SparkSession, inputs: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Keep user sessions from the stream, joining two when a late click bridges them."""
-    return _replay(spark, inputs, warehouse, keep_sessions, "web.sessions").drop("filed_at")
+    return _catch_up(spark, inputs, warehouse, keep_sessions, "web.sessions").read().drop("shelf")
 
 
 def stream_user_profile_upsert(
     spark: SparkSession, inputs: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Keep one profile per user: clicks, purchases, first and last time, last event and url."""
-    return _replay(spark, inputs, warehouse, keep_user_profiles, "web.user_profiles")
+    table = _catch_up(spark, inputs, warehouse, keep_user_profiles, "web.user_profiles")
+    return current_profiles(table)
 
 
 def stream_purchase_attribution(
     spark: SparkSession, inputs: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Match each purchase to its user's latest view of the item in the half hour before."""
-    purchases = _replay(spark, inputs, warehouse, keep_attributions, "web.attributions")
-    return purchases.select(
+    purchases = _catch_up(spark, inputs, warehouse, keep_attributions, "web.attributions")
+    return purchases.read().select(
         "purchase_offset", "user_id", "purchase_time", "view_offset", "seconds_since_view"
     )
 
 
-def _replay(
+def _catch_up(
     spark: SparkSession, inputs: Inputs, warehouse: Warehouse | None, keep: Keeper, name: str
-) -> DataFrame:
+) -> Table:
     warehouse = warehouse or Warehouse(spark)
-    warehouse.drop_table(name)
-    messages = read_spread(spark, inputs, "click_messages")
-    middle = messages.agg(F.zeroifnull(F.avg("msg_offset")).cast("long")).first()[0]
-    topic = FileTopic(new_folder(spark, "topic"))
-    for half in (F.col("msg_offset") <= middle, F.col("msg_offset") > middle):
-        topic.replay(messages.where(half))
-        wait_for(keep(click_stream(spark, topic), warehouse, name))
-    return warehouse.table(name).read()
+    topic = FileTopic(dataset_files(spark, inputs, "click_messages"))
+    wait_for(keep(click_stream(spark, topic), warehouse, name))
+    return warehouse.table(name)

@@ -70,11 +70,10 @@ def trip_correction_feed(
 ) -> DataFrame:
     """Merge the corrections and list the rows that this removed (-1) and added (+1).
 
-    A copy of the table, or a sum over it, can follow these changes without reading it again.
+    They have all the table's columns, so a copy of it can follow them without reading it again.
     """
     table = _load_and_correct(warehouse or Warehouse(spark), inputs)
-    changes = changed_rows(table, table.log.version(table.head).parent, table.head)
-    return changes.select("trip_id", "file_month", *CORRECTED_AMOUNTS, "change")
+    return changed_rows(table, table.log.version(table.head).parent, table.head)
 
 
 def merge_corrections(table: Table, corrections: DataFrame) -> int:

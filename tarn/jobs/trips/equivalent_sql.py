@@ -210,8 +210,11 @@ QUALIFY tip_amount > 0 AND tip_amount < 3 * stddev_pop(tip_amount) OVER ()
 
 CORRECTION_FEED_SQL = f"""
 WITH merged AS ({CORRECTED_TRIPS_SQL})
-SELECT * EXCLUDE (corrected), 1::BIGINT AS change FROM merged WHERE corrected
+SELECT t.* REPLACE (
+        m.fare_amount AS fare_amount, m.tip_amount AS tip_amount, m.total_amount AS total_amount),
+       corrected, 1::BIGINT AS change
+FROM taxi_trips t JOIN merged m USING (trip_id) WHERE corrected
 UNION ALL
-SELECT trip_id, file_month, fare_amount, tip_amount, total_amount, -1 FROM taxi_trips
+SELECT *, false, -1 FROM taxi_trips
 WHERE trip_id NOT IN (SELECT trip_id FROM merged WHERE NOT corrected)
 """

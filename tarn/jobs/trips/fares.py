@@ -20,7 +20,7 @@ from tarn.operators.statistics import OUTLIER_DEVIATIONS, histogram, summarize
 from tarn.sources.datasets import Inputs, read_dataset
 from tarn.sources.files import literal_rows
 from tarn.sources.schemas import TRIP
-from tarn.sources.trips import PICKUP, deliveries
+from tarn.sources.trips import DELIVERY, PICKUP
 from tarn.tables import TimeRange, Warehouse, by_day
 from tarn.tables.loading import truncate_and_reload
 from tarn.workspace import store
@@ -38,8 +38,8 @@ def trip_reload_fare_tip_study(
     """Reload the trip table and give histograms of recent fares and tips, raw and trimmed."""
     warehouse = warehouse or Warehouse(spark)
     table = warehouse.ensure_table("taxi.daily_trips", TRIP, [by_day(PICKUP)])
-    batches = deliveries(read_dataset(spark, inputs, "taxi_trips"))
-    truncate_and_reload(table, reversed(batches.values()))
+    loads = table.write_split(read_dataset(spark, inputs, "taxi_trips"), DELIVERY)
+    truncate_and_reload(table, list(reversed(loads.values())))
     return fare_and_tip_histograms(table.read(TimeRange(PICKUP, start=since)))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 from tarn.functions.numbers import finite, is_true
 from tarn.functions.times import utc_day, utc_month
 from tarn.operators.joins import Lookup
-from tarn.operators.relational import count_by, union_all
+from tarn.operators.relational import count_by, filter_equal, union_all
 from tarn.sources.datasets import Inputs, read_dataset
 from tarn.sources.files import literal_rows, read_parquet
 from tarn.sources.schemas import DATE, DOUBLE, LONG, TEXT, TRIP, optional_columns
-from tarn.sources.trips import DROPOFF, PICKUP, deliveries
+from tarn.sources.trips import DELIVERY, DROPOFF, PICKUP, delivery_months
 from tarn.tables import Table, Warehouse
 from tarn.tables.changes import rewrite_matches
-from tarn.tables.loading import append_each, write_each
-from tarn.tables.publishing import publish, published_version, staged_version
+from tarn.tables.loading import append_each, append_split
+from tarn.tables.publishing import publish, staged_version, was_published
+from tarn.workspace import checkpoint_measured
 
 MAX_FAULTY_PERCENT = 5
 
@@ -48,9 +49,9 @@ def trip_time_travel(
 ) -> DataFrame:
     """Count trips per day in every past version, to show how late deliveries restated a day."""
     table = (warehouse or Warehouse(spark)).replace_table("taxi.versioned_trips", TRIP)
-    batches = deliveries(read_dataset(spark, inputs, "taxi_trips"))
+    versions = append_split(table, read_dataset(spark, inputs, "taxi_trips"), DELIVERY)
     states = [table.read().withColumn("as_of_month", F.lit(None).cast("string"))]
-    for month, version in zip(batches, append_each(table, batches.values())):
+    for month, version in versions.items():
         states.append(table.read(version=version).withColumn("as_of_month", F.lit(month)))
     as_of = union_all(states)
     daily = count_by(as_of, "as_of_month", utc_day(PICKUP).alias("pickup_day"), name="n_trips")
@@ -63,23 +64,28 @@ def trip_time_travel(
 def trip_daily_summary_refresh(
     spark: SparkSession, inputs: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Fold the deliveries that it has not seen into the table of daily revenue per vendor."""
+    """Fold the deliveries that it has not seen into the table of daily revenue per vendor.
+
+    One pass adds up all new deliveries, and each then becomes a version that records it as done.
+    """
     summary = (warehouse or Warehouse(spark)).ensure_table("taxi.daily_summary", DAILY_SUMMARY)
-    for month, trips in deliveries(read_dataset(spark, inputs, "taxi_trips")).items():
-        if target := summary.once(f"delivery/{month}"):
-            fold_into_summary(target, trips)
+    done = [name.removeprefix("delivery/") for name, _ in summary.log.marks(summary.head)]
+    trips = read_dataset(spark, inputs, "taxi_trips").where(~F.col(DELIVERY).isin(*done))
+    as_totals = trips.select(
+        utc_day(PICKUP), "vendorid", F.lit(1), finite("total_amount"), DELIVERY
+    )
+    days = as_totals.toDF(*DAILY_SUMMARY.names).groupBy("pickup_day", "vendorid", "last_file_month")
+    totals, new = checkpoint_measured(days.agg(*_sums()), months=F.collect_set("last_file_month"))
+    for month in sorted(new["months"]):
+        increments = filter_equal(totals, "last_file_month", month)
+        fold_into_summary(summary.once(f"delivery/{month}"), increments)
     return summary.read().withColumn("revenue", F.round("revenue", 2))
 
 
-def fold_into_summary(summary: Table, trips: DataFrame) -> int:
-    """Add one delivery to the stored totals of the days that it has trips for."""
-    as_totals = trips.select(
-        utc_day(PICKUP), "vendorid", F.lit(1), finite("total_amount"), "file_month"
-    ).toDF(*DAILY_SUMMARY.names)
-    # With the month among the keys, the pass over the trips has only numbers to add up.
-    per_month = as_totals.groupBy("pickup_day", "vendorid", "last_file_month").agg(*_sums())
-    increments = Lookup(_add_up(per_month), ["pickup_day", "vendorid"])
-    return rewrite_matches(summary, increments, lambda rows: _add_up(rows.union(increments.rows)))
+def fold_into_summary(summary: Table, totals: DataFrame) -> int:
+    """Add one delivery's totals to the stored ones of the days that it has trips for."""
+    new = Lookup(totals, ["pickup_day", "vendorid"])
+    return rewrite_matches(summary, new, lambda rows: _add_up(rows.unionByName(new.rows)))
 
 
 def trip_delivery_audit_gate(
@@ -95,18 +101,17 @@ def trip_delivery_audit_gate(
     and publishes nothing twice.
     """
     table = (warehouse or Warehouse(spark)).ensure_table("taxi.audited_trips", TRIP)
-    batches = deliveries(read_dataset(spark, inputs, "taxi_trips"))
-    _stage_missing(table, {f"delivery-{month}": trips for month, trips in batches.items()})
     report, main_trips = [], 0
-    for month in batches:
+    for month in _stage_deliveries(table, read_dataset(spark, inputs, "taxi_trips")):
         audit_id = f"delivery-{month}"
         version = staged_version(table, audit_id)
         faults = count_faults(table.read_added(version)).first()
         passed = 100 * faults.n_faulty <= max_faulty_percent * faults.n_trips
-        if passed:
-            head = published_version(table, audit_id) or publish(table, version)
+        if passed and was_published(table, audit_id):
+            main_trips += faults.n_trips
+        elif passed:
             # The table only ever grows by whole loads, whose rows were counted when written.
-            main_trips = sum(load.n_rows for load in table.log.contents(head))
+            main_trips = sum(load.n_rows for load in table.log.contents(publish(table, version)))
         report.append((month, *faults, passed, main_trips))
     return literal_rows(spark, report, GATE_REPORT)
 
@@ -125,10 +130,14 @@ def count_faults(trips: DataFrame) -> DataFrame:
     )
 
 
-def _stage_missing(table: Table, batches: Mapping[str, DataFrame]) -> None:
-    missing = {key: trips for key, trips in batches.items() if table.find_staged(key) is None}
-    for audit_id, load in zip(missing, write_each(table, missing.values())):
-        table.staged(audit_id).commit("append", [load])
+def _stage_deliveries(table: Table, trips: DataFrame) -> list[str]:
+    """Stage, from one write, the deliveries that are not staged yet. Returns the months of all."""
+    months = delivery_months(trips)
+    missing = [month for month in months if table.find_staged(f"delivery-{month}") is None]
+    loads = table.write_split(trips.where(F.col(DELIVERY).isin(*missing)), DELIVERY)
+    for month, load in loads.items():
+        table.staged(f"delivery-{month}").commit("append", [load])
+    return months
 
 
 def _sums() -> list[Column]:

@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.functions.numbers import finite
 from tarn.functions.times import Moment, utc_day
-from tarn.operators.relational import stack_labelled, union_all
+from tarn.operators.joins import lookup_join
+from tarn.operators.relational import stack_labelled
 from tarn.operators.statistics import is_floating
 from tarn.plans.compaction import TARGET_FILE_BYTES
 from tarn.sources.datasets import Inputs, read_dataset
 from tarn.sources.files import literal_rows
 from tarn.sources.schemas import TRIP
-from tarn.sources.trips import PICKUP, deliveries, newest_first
+from tarn.sources.trips import DELIVERY, PICKUP, newest_first
 from tarn.tables import Table, TimeRange, Warehouse, by_day, by_hour, by_value, reports
 from tarn.tables.changes import delete_time_range
+from tarn.tables.clustering import ROWS_PER_FILE, cluster_files, lookup_costs
 from tarn.tables.data import ORIGIN
 from tarn.tables.exports import export_sorted, read_in_file_order
-from tarn.tables.loading import append, append_each, insert_by_position
+from tarn.tables.loading import append, append_split, insert_by_position
 from tarn.tables.migration import change_layout
-from tarn.tables.upkeep import compact_files, expire_versions, rewrite_layout
+from tarn.tables.retention import expire_versions
+from tarn.tables.upkeep import compact_files, rewrite_layout
+from tarn.workspace import checkpoint
 
 # The size of a file in a bulk load: 5 MiB.
 LOAD_FILE_BYTES = 5_242_880
@@ -39,16 +46,17 @@ def trip_load_and_relayout(
     """
     warehouse = warehouse or Warehouse(spark)
     table = warehouse.replace_table("taxi.hourly_trips", TRIP, [by_day(PICKUP)])
-    append_each(table, deliveries(read_dataset(spark, inputs, "taxi_trips")).values())
-    loaded = reports.partitions_report(table)
+    partitions = cache(lambda version: checkpoint(reports.partitions_report(table, version)))
+    append_split(table, read_dataset(spark, inputs, "taxi_trips"), DELIVERY)
+    loaded = partitions(table.head)
     change_layout(table, add=[by_hour(PICKUP)], drop=[by_day(PICKUP)])
-    switched = reports.partitions_report(table)
+    switched = partitions(table.head)
     rewrite_layout(table)
-    rewritten = reports.partitions_report(table)
 
     warehouse.save_table(f"{table.name}_versions", reports.versions_report(table).coalesce(1))
     warehouse.save_table(f"{table.name}_loads", reports.loads_report(table))
-    warehouse.save_table(f"{table.name}_files", table.files().hint("rebalance"))
+    files = warehouse.save_table(f"{table.name}_files", reports.files_report(table))
+    rewritten = reports.partitions_of(files.read())
     return stack_labelled("stage", loaded=loaded, switched=switched, rewritten=rewritten).select(
         "stage",
         F.col("time_unit").alias("unit"),
@@ -117,8 +125,7 @@ def trip_table_maintenance(
     """
     warehouse = warehouse or Warehouse(spark)
     table = warehouse.replace_table("taxi.compacted_trips", TRIP)
-    trips = read_dataset(spark, inputs, "taxi_trips")
-    insert_by_position(table, union_all(deliveries(trips).values() or [trips]), load_file_bytes)
+    insert_by_position(table, read_dataset(spark, inputs, "taxi_trips"), load_file_bytes)
     stages, small_files = [("loaded", *_measure(table))], table.files()
 
     compact_files(table, target_file_bytes)
@@ -161,10 +168,45 @@ def trip_file_statistics(
     )
 
 
+def trip_clustered_rewrite(
+    spark: SparkSession,
+    inputs: Inputs,
+    warehouse: Warehouse | None = None,
+    columns: Sequence[str] = (PICKUP, "pulocationid"),
+    rows_per_file: int = ROWS_PER_FILE,
+) -> DataFrame:
+    """Cluster the trips on pickup time and zone, and give each trip its new file's bounds.
+
+    The file reports from before and after, and what a lookup costs in each, are saved as tables.
+    """
+    warehouse = warehouse or Warehouse(spark)
+    table = warehouse.save_table("taxi.clustered_trips", read_dataset(spark, inputs, "taxi_trips"))
+    before = warehouse.save_table(f"{table.name}_files_before", reports.files_report(table)).read()
+    cluster_files(table, columns, rows_per_file)
+    after = warehouse.save_table(f"{table.name}_files_after", reports.files_report(table)).read()
+    old, new = (lookup_costs(table.read(), files, columns) for files in (before, after))
+    warehouse.save_table(f"{table.name}_costs", stack_labelled("stage", before=old, after=new))
+
+    pickup, zone = F.col("statistics")[PICKUP], F.col("statistics.pulocationid")
+    bounds = after.select(
+        "file_path",
+        F.col("record_count").alias("file_rows"),
+        pickup.lower_bound.alias("min_pickup"),
+        pickup.upper_bound.alias("max_pickup"),
+        zone.lower_bound.alias("min_zone"),
+        zone.upper_bound.alias("max_zone"),
+    )
+    trips = table.scan().select("trip_id", PICKUP, "pulocationid", f"{ORIGIN}.file_path")
+    return lookup_join(trips, bounds, ["file_path"])
+
+
 def trip_sorted_export(
     spark: SparkSession, inputs: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Export all trips, newest first, in place of any earlier export; return each one's place."""
+    """Export all trips, newest first, in place of any earlier export; return each one's place.
+
+    ``exports.export_folder`` of the table ``taxi.trip_export`` names the folder with the files.
+    """
     export = (warehouse or Warehouse(spark)).ensure_table("taxi.trip_export", TRIP)
     export_sorted(export, read_dataset(spark, inputs, "taxi_trips"), newest_first())
     return read_in_file_order(export).select("trip_id", PICKUP, "position", "file_number")

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarn.errors import NotFound
 from tarn.sources import schemas
-from tarn.sources.files import spread_lone_file
 from tarn.workspace import new_folder
 
 # A folder with a Parquet file or folder ``<name>.parquet`` per data set, or DataFrames by name.
@@ -22,6 +21,7 @@ DATASETS = {
     "film_permits": schemas.PERMIT,
     "permit_feed": schemas.DOCUMENT,
     "ref_moves": schemas.REF_MOVE,
+    "storage_files": schemas.STORAGE_FILE,
     "table_commits": schemas.COMMIT,
     "taxi_trips": schemas.TRIP,
     "taxi_zones": schemas.ZONE,
@@ -39,14 +39,6 @@ def read_dataset(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
     return spark.read.schema(DATASETS[name]).parquet(dataset_path(inputs, name))
 
 
-def read_spread(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
-    """Scan a data set so that all cores have rows to work on, even if it is one small file."""
-    rows = read_dataset(spark, inputs, name)
-    if isinstance(inputs, Mapping):
-        return rows
-    return spread_lone_file(spark, rows, dataset_path(inputs, name))
-
-
 def dataset_files(spark: SparkSession, inputs: Inputs, name: str) -> str:
     """The path of a data set, for a job that works on files. A DataFrame is written out first."""
     if not isinstance(inputs, Mapping):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,29 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tarn.filesystem import FileSystem
-from tarn.functions.json_text import text_fields
-
-# Less input than this is not worth a task of its own.
-MIN_TASK_BYTES = 256 * 1024
-# Spark does not cut a file into smaller splits than this.
-MIN_SPLIT_BYTES = 4 * 1024 * 1024
-
 
 def read_parquet(spark: SparkSession, *paths: str) -> DataFrame:
     """Scan Parquet files with the schema that they were written with."""
     return spark.read.parquet(*paths)
 
 
-def spread_lone_file(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    """Share the rows of one small file among the cores, ahead of costly work such as decoding.
-
-    A folder, or a file that Spark can split among the cores itself, is left as it is.
-    """
-    filesystem, cores = FileSystem(spark, path), spark.sparkContext.defaultParallelism
-    n_bytes = filesystem.size(path) if filesystem.is_file(path) else 0
-    n_tasks = min(cores, n_bytes // MIN_TASK_BYTES)
-    return rows.repartition(n_tasks) if n_tasks > 1 + n_bytes // MIN_SPLIT_BYTES else rows
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` are read from, or zero if there are none."""
+    paths = rows.inputFiles()
+    if not paths:
+        return 0
+    listing = rows.sparkSession.read.format("binaryFile").load([*map(unquote, paths)])
+    return listing.agg(F.zeroifnull(F.sum("length"))).first()[0]
 
 
 def read_json_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -40,29 +31,6 @@ def read_json_documents(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.json(path, multiLine=True)
 
 
-def read_json_documents_as_text(
-    spark: SparkSession, path: str, expected: Sequence[str] = ()
-) -> DataFrame:
-    """Scan files of one JSON array each, with inferred columns, in name order, that hold text.
-
-    Only the keys are inferred, so no mix of types or repeated key can fail the load, and values
-    that are not strings keep their JSON text. The ``expected`` columns are present even if no
-    record has them. Keys that start with ``_`` could pass for Spark's own columns and are left
-    out. Of keys that differ only in case, the expected one is taken, or else the last by name.
-    """
-    records = F.explode(F.from_json("value", "array<map<string,string>>")).alias("record")
-    keys = (
-        spark.read.text(path, wholetext=True)
-        .select(records)
-        .select(F.explode(F.map_keys("record")).alias("key"))
-        .where(~F.col("key").startswith("_"))
-        .distinct()
-    )
-    found = sorted(row.key for row in keys.collect())
-    names = {name.lower(): name for name in [*found, *expected]}
-    return spark.read.json(path, text_fields(sorted(names.values())), multiLine=True)
-
-
 def literal_rows(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

@@ -136,3 +136,5 @@ COMMIT_FILE = optional_columns(
 REF_MOVE = optional_columns(
     move_id=LONG, table_name=TEXT, ref_name=TEXT, snapshot_id=LONG, moved_at=TIME
 )
+
+STORAGE_FILE = optional_columns(entry_id=LONG, file_path=TEXT, file_bytes=LONG, modified_at=TIME)

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarn.filesystem import FileSystem
-from tarn.sources.files import spread_lone_file
 from tarn.sources.schemas import MESSAGE
 
 BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+OFFSETS_PER_PARTITION = 10**15
 
 
 def watch_files(
@@ -33,7 +33,7 @@ def watch_files(
         return reader.parquet(path)
     # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
     folder, slash, name = path.rpartition("/")
-    return spread_lone_file(spark, reader.parquet(f"{folder}{slash}{{{name}}}"), path)
+    return reader.parquet(f"{folder}{slash}{{{name}}}")
 
 
 @dataclass(frozen=True)
@@ -85,9 +85,9 @@ class KafkaTopic:
         }
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """All messages from the earliest on. Offsets are unique within a topic partition."""
-        records = spark.readStream.format("kafka").options(**self.reader_options()).load()
-        return records.select("offset", "timestamp", "key", "value").toDF(*MESSAGE.names)
+        """All messages from the earliest on, as a stream."""
+        reader = spark.readStream.format("kafka").options(**self.reader_options())
+        return kafka_messages(reader.load())
 
     def publish(self, messages: DataFrame) -> None:
         """Send ``msg_key`` and ``msg_value`` pairs to the topic."""
@@ -95,4 +95,10 @@ class KafkaTopic:
         writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
 
 
+def kafka_messages(records: DataFrame) -> DataFrame:
+    """Kafka records as messages. In ``msg_offset`` the partition precedes 15 digits of offset."""
+    offset = F.col("partition") * OFFSETS_PER_PARTITION + F.col("offset")
+    return records.select(offset, "timestamp", "key", "value").toDF(*MESSAGE.names)
+
+
 Topic = FileTopic | KafkaTopic

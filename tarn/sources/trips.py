@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarn.operators.relational import distinct_values, filter_equal
+from tarn.operators.relational import distinct_values
 from tarn.sources.schemas import TRIP
 
+# The trips with one value of this column came in one file.
+DELIVERY = "file_month"
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
 
@@ -22,9 +24,4 @@ def newest_first() -> list[Column]:
 
 def delivery_months(trips: DataFrame) -> list[str]:
     """The months for which a file was delivered, in ascending order."""
-    return sorted(month for (month,) in distinct_values(trips, "file_month").collect())
-
-
-def deliveries(trips: DataFrame) -> dict[str, DataFrame]:
-    """The trips of each monthly file, in ascending order. Each is a filter pushed to the scan."""
-    return {month: filter_equal(trips, "file_month", month) for month in delivery_months(trips)}
+    return sorted(month for (month,) in distinct_values(trips, DELIVERY).collect())

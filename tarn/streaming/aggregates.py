@@ -14,10 +14,10 @@ from tarn.functions.times import days_touched
 from tarn.operators.joins import Lookup
 from tarn.operators.relational import first_per_key
 from tarn.sources.clicks import CLICK_IDENTITY, PURCHASE, is_event, timed_clicks
-from tarn.sources.schemas import CLICK
+from tarn.sources.schemas import CLICK, LONG
 from tarn.streaming.runner import start_updating
 from tarn.tables import OnDays, Table, Warehouse, by_day
-from tarn.tables.changes import replace_keys, upsert
+from tarn.tables.changes import REVISION, append_revisions, read_latest, replace_keys
 from tarn.tables.loading import append
 
 WINDOW_LENGTH = "1 hour"
@@ -29,13 +29,14 @@ def keep_distinct_clicks(
 ) -> StreamingQuery:
     """Append each click of a stream once, however far apart its copies arrive.
 
-    ``dropDuplicates`` would shuffle every copy to one task. This keeps each click's first
-    arrival in an aggregation instead, and lets it through only in the batch of that arrival,
-    known by the batch time, which Spark saves with the batch and repeats on a replay.
+    ``dropDuplicates`` would shuffle every copy to one task. This keeps each click in an aggregation
+    instead, and lets it through only while all its copies have come in one batch. Batch times are
+    only compared for equality, so a clock that is set back does no harm.
     """
     stamped = clicks.withColumn("batch_time", F.current_timestamp())
-    firsts = first_per_key(stamped, CLICK_IDENTITY, ["batch_time", "msg_offset"])
-    new = firsts.where(F.col("batch_time") == F.current_timestamp()).select(CLICK.names)
+    is_new = F.min("batch_time") == F.max("batch_time")
+    firsts = first_per_key(stamped, CLICK_IDENTITY, ["msg_offset"], is_new=is_new)
+    new = firsts.where("is_new").select(CLICK.names)
     return start_updating(new, warehouse.ensure_table(name, CLICK), append, interval_ms, "update")
 
 
@@ -62,7 +63,11 @@ def keep_site_windows(
 def keep_user_profiles(
     clicks: DataFrame, warehouse: Warehouse, name: str, interval_ms: int | None = None
 ) -> StreamingQuery:
-    """Keep a row per user with totals and the latest click. A late click overwrites nothing."""
+    """Keep each user's totals and latest click. A late click overwrites nothing.
+
+    Users lie in all files, so a batch only appends the profiles that it changed, with a higher
+    ``revision``. Read the table through ``current_profiles``.
+    """
     profiles = (
         timed_clicks(clicks, "user_id")
         .groupBy("user_id")
@@ -81,14 +86,19 @@ def keep_user_profiles(
         )
         .drop("last")
     )
-    table = warehouse.ensure_table(name, profiles.schema.toNullable())
+    table = warehouse.ensure_table(name, profiles.schema.toNullable().add(REVISION, LONG))
     return start_updating(profiles, table, _upsert_profiles, interval_ms, "update")
 
 
+def current_profiles(table: Table) -> DataFrame:
+    """The one current row of each user in a table that ``keep_user_profiles`` keeps."""
+    return read_latest(table, ["user_id"])
+
+
 def _upsert_windows(table: Table, changed: DataFrame) -> None:
     windows = Lookup(changed, ["window_start", "site_id"], days=days_touched("window_start"))
     replace_keys(table, windows, windows.rows, OnDays("window_start", windows.metrics["days"]))
 
 
 def _upsert_profiles(table: Table, changed: DataFrame) -> None:
-    upsert(table, changed, ["user_id"])
+    append_revisions(table, changed, ["user_id"])

@@ -53,7 +53,7 @@ def keep_attributions(
 
 
 def _attribute(batch: Batch, purchases: Table, views: Table) -> None:
-    result = purchases.once(batch.token)
+    result = batch.once(purchases)
     if result is None:
         return
     # A view reopens purchases up to two look-backs away, and those need their own views again.
@@ -62,7 +62,7 @@ def _attribute(batch: Batch, purchases: Table, views: Table) -> None:
     days = measured["days"]
     new_views = filter_present(clicks.where(is_event(VIEW_ITEM)), *_ITEM)
     new_views = new_views.drop("event").toDF(*VIEW.names)
-    if target := views.once(batch.token):
+    if target := batch.once(views):
         append(target, new_views)
 
     pending = clicks.where(is_event(PURCHASE)).drop("event").toDF(*_PURCHASE)
@@ -77,8 +77,7 @@ def _attribute(batch: Batch, purchases: Table, views: Table) -> None:
     )
     gap = F.unix_seconds("purchase_time") - F.unix_seconds("view_time")
     rows = matched.withColumn("seconds_since_view", gap).drop("view_time")
-    # Offsets are unique within a topic partition, and a user's messages share one.
-    upsert(result, rows, ["purchase_offset", "user_id"], OnDays("purchase_time", days))
+    upsert(result, rows, ["purchase_offset"], OnDays("purchase_time", days))
 
 
 def _reopened(stored: DataFrame, new_views: DataFrame) -> DataFrame:

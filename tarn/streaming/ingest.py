@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
 from tarn.errors import InvalidMessage
+from tarn.operators.joins import join_null_safe
 from tarn.plans.compaction import TARGET_FILE_BYTES
 from tarn.session import session_settings
 from tarn.sources.click_messages import (
@@ -17,13 +19,14 @@ from tarn.sources.click_messages import (
     valid_clicks,
     without_valid_payloads,
 )
+from tarn.sources.clicks import CLICK_IDENTITY
 from tarn.sources.schemas import CLICK, MESSAGE, TEXT
 from tarn.sources.topics import Topic
 from tarn.streaming.runner import Batch, start_stream
 from tarn.tables import MAIN, Table, Warehouse
-from tarn.tables.loading import append
+from tarn.tables.exports import DEFAULT_WRITERS, writer_of
 from tarn.tables.publishing import ensure_branch
-from tarn.tables.upkeep import compact_files, expire_versions
+from tarn.tables.upkeep import tidy_up
 
 CHECKPOINT_INTERVAL_MS = 10_000
 REJECTED_MESSAGE = StructType([*MESSAGE, StructField("reason", TEXT)])
@@ -39,21 +42,38 @@ def ingest_clicks(
     branch: str = MAIN,
     checkpoint_interval_ms: int | None = CHECKPOINT_INTERVAL_MS,
     strict: bool = False,
+    distribute_by: Sequence[str] = CLICK_IDENTITY,
+    n_writers: int | None = DEFAULT_WRITERS,
+    upkeep_batches: int | None = None,
+    target_file_bytes: int = TARGET_FILE_BYTES,
     after_batch: Callable[[Table, Batch], None] | None = None,
 ) -> StreamingQuery:
-    """Start streaming ``source`` from its earliest message into ``database.table``.
+    """Start streaming ``source`` into ``database.table``, from where the branch's rows end.
 
     The table and the branch are created if they are absent. Late and repeated clicks are kept.
     Invalid messages go to ``<table>_rejects``, or with ``strict`` stop the job before their batch
     is written. Each interval commits a version and saves progress; with ``None`` the job catches
     up and stops. ``after_batch`` runs once a batch is committed, before progress is saved.
+
+    A batch is hashed on ``distribute_by`` to ``n_writers`` tasks, which write one file each. The
+    default keys spread a busy user over all of them. With ``None`` there is no shuffle and each
+    reading task writes a file, which suits a large backlog. After every ``upkeep_batches`` batches
+    the table and its quarantine are compacted, and all but their last versions expire.
     """
     name = f"{database}.{table}"
     clicks = ensure_branch(warehouse.ensure_table(name, CLICK), branch)
     rejects = warehouse.ensure_table(rejects_table(name), REJECTED_MESSAGE)
 
+    def to_writers(rows: DataFrame) -> DataFrame:
+        if n_writers is None:
+            return rows
+        return rows.repartitionById(n_writers, writer_of(distribute_by, n_writers))
+
     def handle(batch: Batch) -> None:
-        _land(batch, clicks, rejects, strict)
+        _land(batch, clicks, rejects, strict, to_writers)
+        if upkeep_batches and (batch.number + 1) % upkeep_batches == 0:
+            tidy_up(clicks, target_file_bytes)
+            tidy_up(rejects, target_file_bytes)
         if after_batch is not None:
             after_batch(clicks, batch)
 
@@ -71,23 +91,36 @@ def rejects_table(name: str) -> str:
     return f"{name}_rejects"
 
 
-def tidy_up(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Merge the small files that short batches leave, and expire all versions but the last."""
-    compact_files(table, target_file_bytes)
-    expire_versions(table, retain_last=1)
-
-
-def _land(batch: Batch, clicks: Table, rejects: Table, strict: bool) -> None:
+def _land(
+    batch: Batch,
+    clicks: Table,
+    rejects: Table,
+    strict: bool,
+    to_writers: Callable[[DataFrame], DataFrame],
+) -> None:
     # The batch is decoded once for two writes, and is gone too soon for compression to pay.
     with session_settings(batch.rows.sparkSession, {_COMPRESS_CACHE: "false"}):
         decoded = batch.rows.persist()
     try:
         invalid = rejected_messages(decoded)
-        if strict and (first := invalid.orderBy("msg_offset").first()):
-            raise InvalidMessage(f"message {first.msg_offset} is invalid: {first.reason}")
-        if target := clicks.once(batch.token):
-            append(target, valid_clicks(decoded))
-        if target := rejects.once(batch.token):
-            append(target, invalid.hint("rebalance"))
+        reason, first, last = invalid.agg(
+            F.min_by("reason", "msg_offset"), F.min("msg_offset"), F.max("msg_offset")
+        ).first()
+        if strict and reason:
+            raise InvalidMessage(f"message {first} is invalid: {reason}")
+        if target := batch.once(clicks):
+            target.commit_on_latest("append", [target.write(to_writers(valid_clicks(decoded)))])
+        if reason:
+            _quarantine(batch, rejects, invalid, first, last)
     finally:
         decoded.unpersist()
+
+
+def _quarantine(batch: Batch, rejects: Table, invalid: DataFrame, first: int, last: int) -> None:
+    """All branches share the quarantine, so the stream of another may have met these messages."""
+    rejects.log.catch_up()
+    if target := batch.once(rejects):
+        if any(source != batch.stream for source, _ in rejects.log.marks(rejects.head)):
+            known = rejects.read().where(F.col("msg_offset").between(first, last))
+            invalid = join_null_safe(invalid, known.drop("reason"), MESSAGE.names, "left_anti")
+        target.commit_on_latest("append", [target.write(invalid.hint("rebalance"))])

@@ -5,14 +5,14 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from typing import NamedTuple
-from urllib.parse import quote
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tarn.errors import TarnError
+from tarn.errors import CannotResume, TarnError
 from tarn.session import session_settings
+from tarn.streaming.progress import stream_to_resume
 from tarn.tables import Table
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -21,11 +21,15 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 
 class Batch(NamedTuple):
-    """A micro-batch. After a crash it comes again with the same rows and the same ``token``."""
+    """A micro-batch. After a crash it comes again with the same rows and the same ``number``."""
 
     rows: DataFrame
+    stream: str
     number: int
-    token: str
+
+    def once(self, table: Table) -> Table | None:
+        """A handle for committing this batch to a table, or ``None`` if the table has it."""
+        return table.once(self.stream, self.number)
 
 
 def start_stream(
@@ -37,16 +41,18 @@ def start_stream(
 ) -> StreamingQuery:
     """Pass ``handle`` a batch every ``interval_ms``, or without one catch up and then stop.
 
-    Starting again with the same table and branch goes on where the last run ended. Other runs may
-    change the table between two batches.
+    The stream starts after the last batch that the table's branch holds, so ``handle`` must commit
+    every batch through ``Batch.once``. Other runs may change the table between two batches.
     """
+    name, first_number = stream_to_resume(table)
 
     def on_batch(rows: DataFrame, number: int) -> None:
         table.log.catch_up()
-        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if number > first_number and table.once(name, number - 1):
+            raise CannotResume(f"{table.name} was rolled back; start its stream again")
         # A stateful stream turns adaptive execution off, but the batch jobs behind it can use it.
         with session_settings(rows.sparkSession, {_ADAPTIVE: table.spark.conf.get(_ADAPTIVE)}):
-            handle(Batch(rows, number, f"{query_id}/{number}"))
+            handle(Batch(rows, name, number))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     if interval_ms is None:
@@ -54,7 +60,7 @@ def start_stream(
     else:
         writer = writer.trigger(processingTime=f"{interval_ms} milliseconds")
     with session_settings(table.spark, _state_defaults(table.spark)):
-        return writer.option("checkpointLocation", progress_folder(table)).start()
+        return writer.option("checkpointLocation", f"{table.location}/{name}").start()
 
 
 def start_updating(
@@ -67,7 +73,7 @@ def start_updating(
     """Let ``update`` commit each batch to the table as one version, and skip replayed batches."""
 
     def handle(batch: Batch) -> None:
-        if target := table.once(batch.token):
+        if target := batch.once(table):
             update(target, batch.rows)
         else:
             # Spark saves the state behind a batch only when the batch is computed.
@@ -90,11 +96,6 @@ def wait_for(query: StreamingQuery) -> None:
         raise
 
 
-def progress_folder(table: Table) -> str:
-    """The checkpoint of the stream that feeds a branch. A replaced table starts afresh."""
-    return f"{table.location}/streams/{table.log.generation}-{quote(table.branch, safe='')}"
-
-
 def _state_defaults(spark: SparkSession) -> dict[str, str]:
     """Unless the session says otherwise: state on disk and not on the heap, one store a core."""
     defaults = {

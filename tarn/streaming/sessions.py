@@ -2,8 +2,9 @@
 
 Spark's session windows need a watermark or rewrite all sessions in every batch. Here the table is
 the state: a batch is merged with just the stored sessions that it could touch. To find those
-without a full scan, a session is filed under the day on which it starts. The few long ones, which
-a click of a much later day could touch, are filed together under a day that every batch reads.
+without a full scan, a session is filed on a *shelf*: the period in which it starts, of 1, 4, 16 or
+more days, the shortest that is four times its length. A click can then touch only the sessions of
+one or two shelves per period length, however long the table has been kept.
 """
 
 from __future__ import annotations
@@ -14,23 +15,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tarn.functions.times import DAY, HOUR, days_touched
+from tarn.functions.times import DAY, days_touched
 from tarn.operators.joins import Lookup, lookup_join
 from tarn.operators.relational import distinct_values
 from tarn.operators.sessions import SESSION_GAP_SECONDS, merge_fragments, session_fragments
 from tarn.sources.clicks import timed_clicks
 from tarn.sources.schemas import LONG, TEXT, TIME, optional_columns
 from tarn.streaming.runner import start_updating
-from tarn.tables import OnDays, Table, Warehouse, by_day
+from tarn.tables import OneOf, Table, Warehouse, by_value
 from tarn.tables.changes import replace_keys
 from tarn.workspace import checkpoint_measured
 
 SESSION = optional_columns(
-    user_id=TEXT, session_start=TIME, session_end=TIME, n_clicks=LONG, filed_at=TIME
+    user_id=TEXT, session_start=TIME, session_end=TIME, n_clicks=LONG, shelf=TEXT
 )
 
-LONG_SESSION_SECONDS = 6 * HOUR
-LONG_SESSIONS_DAY = 0
+# The longest period is four times the ten thousand years that a click's time can span.
+_PERIOD_DAYS = [4**power for power in range(13)]
 
 
 def keep_sessions(
@@ -41,7 +42,7 @@ def keep_sessions(
     gap_seconds: int = SESSION_GAP_SECONDS,
 ) -> StreamingQuery:
     """Keep a row per user session, open ones included."""
-    table = warehouse.ensure_table(name, SESSION, [by_day("filed_at")])
+    table = warehouse.ensure_table(name, SESSION, [by_value("shelf")])
     times = timed_clicks(clicks, "user_id").select("user_id", "click_time")
     update = partial(merge_into_sessions, gap_seconds=gap_seconds)
     return start_updating(times, table, update, interval_ms)
@@ -51,11 +52,11 @@ def merge_into_sessions(table: Table, clicks: DataFrame, gap_seconds: int) -> No
     """Replace the stored sessions that ``clicks`` may touch by the sessions of both together."""
     fragments, measured = checkpoint_measured(
         session_fragments(clicks, ["user_id"], "click_time", gap_seconds, n_clicks=F.count("*")),
-        days=days_touched("session_start", LONG_SESSION_SECONDS + 2 * gap_seconds),
+        days=days_touched("session_start", 2 * gap_seconds),
     )
-    nearby = OnDays("filed_at", [*measured["days"], LONG_SESSIONS_DAY])
+    nearby = OneOf("shelf", _shelves_reaching(measured["days"]))
     users = distinct_values(fragments, "user_id")
-    stored = lookup_join(table.read(nearby).drop("filed_at"), users, ["user_id"], "left_semi")
+    stored = lookup_join(table.read(nearby).drop("shelf"), users, ["user_id"], "left_semi")
     superseded = Lookup(stored, ["user_id", "session_start"])
     merged = merge_fragments(
         superseded.rows.unionByName(fragments), "user_id", gap_seconds, n_clicks=F.sum("n_clicks")
@@ -65,5 +66,11 @@ def merge_into_sessions(table: Table, clicks: DataFrame, gap_seconds: int) -> No
 
 def _filed(sessions: DataFrame) -> DataFrame:
     start, end = F.unix_seconds("session_start"), F.unix_seconds("session_end")
-    filed_at = F.when(end - start > LONG_SESSION_SECONDS, LONG_SESSIONS_DAY * DAY).otherwise(start)
-    return sessions.withColumn("filed_at", F.timestamp_seconds(filed_at))
+    n_days = F.coalesce(*[F.when(4 * (end - start) <= n * DAY, n) for n in _PERIOD_DAYS])
+    return sessions.withColumn("shelf", F.concat_ws("_", n_days, F.floor(start / DAY / n_days)))
+
+
+def _shelves_reaching(days: list[int]) -> list[str]:
+    """The shelves of all sessions that may last into one of the days."""
+    starts = ((n, day - back) for n in _PERIOD_DAYS for day in days for back in (0, max(n // 4, 1)))
+    return sorted({f"{n}_{day // n}" for n, day in starts})

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tarn.functions.numbers import is_true
 from tarn.operators.joins import Lookup, join_null_safe
-from tarn.operators.relational import union_all
+from tarn.operators.relational import last_per_key, union_all
 from tarn.tables import columns
 from tarn.tables.data import ORIGIN
 from tarn.tables.layout import Scope, TimeRange
-from tarn.tables.loading import append
+from tarn.tables.loading import append, overwrite
 from tarn.tables.log import Load
 from tarn.tables.table import Table
 
@@ -21,6 +21,10 @@ from tarn.tables.table import Table
 Expression = Column | str
 Files = dict[Load, set[str]]
 
+REVISION = "revision"
+# Appended revisions are merged at the latest when there are this many loads of them.
+MAX_REVISION_LOADS = 256
+
 _FILE = [f"{ORIGIN}.load", f"{ORIGIN}.file_path"]
 
 
@@ -91,6 +95,27 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], *scopes: Scope) -
     return replace_keys(table, source, source.rows, *scopes)
 
 
+def append_revisions(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Upsert into a table with a ``revision`` column without rewriting other keys' rows.
+
+    Superseded rows stay until the appended ones outnumber the oldest load. Only then is the table
+    rewritten, so the cost per changed row is constant. ``read_latest`` hides them meanwhile.
+    """
+    append(table, rows.withColumn(REVISION, F.lit(table.log.n_versions)).hint("rebalance"))
+    *recent, oldest = list(table.log.contents(table.head)) or [None]
+    if recent and sum(load.n_rows for load in recent) > oldest.n_rows:
+        overwrite(table, last_per_key(table.read(), keys, [REVISION]))
+    elif len(recent) >= MAX_REVISION_LOADS:
+        files = {load: names for load, names in table.selection().items() if load != oldest}
+        merged = last_per_key(table.scan(files=files).drop(ORIGIN), keys, [REVISION])
+        table.commit("overwrite", [table.write(merged)], files)
+
+
+def read_latest(table: Table, keys: Sequence[str]) -> DataFrame:
+    """The highest revision of each key in a table that ``append_revisions`` writes."""
+    return last_per_key(table.read(), keys, [REVISION]).drop(REVISION)
+
+
 def insert_missing(table: Table, rows: DataFrame, keys: Sequence[str]) -> int:
     """Append those of ``rows``, whose keys are distinct, that have a key which the table lacks."""
     present = table.read().select(*keys).distinct()

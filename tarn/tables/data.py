@@ -34,28 +34,30 @@ _NO_CHECKSUM_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 
+# The load folders that this process has written. It deletes no others.
+_WRITTEN_HERE: set[str] = set()
+
 # Some files of some loads. ``None`` stands for all files of the load.
 Selection = Mapping[Load, Iterable[str] | None]
 
 
-def write_settings(spark: SparkSession, layout: Layout) -> AbstractContextManager[None]:
+def write_settings(spark: SparkSession, is_partitioned: bool) -> AbstractContextManager[None]:
     """The settings under which loads are written."""
     # Spark's default timestamp encoding has no statistics for time filters to skip by.
     settings = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-    if layout:
+    if is_partitioned:
         # Opening a file costs more than a small partition's rows, so all cores should take part.
         settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "16k"
     return session_settings(spark, settings)
 
 
 class DataFolder:
-    """The loads of one table, each in ``tarn_load=<name>/<partition folders>/``."""
+    """The loads of one generation of a table, each in ``tarn_load=<name>/<partition folders>/``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.root = root
         self._spark = spark
         self._filesystem = FileSystem(spark, root)
-        self._made_here: dict[str, str] = {}
         # Loads never change, so a scan's listing of their files can be used again.
         self._open = lru_cache(_CACHED_SCANS)(self._open_paths)
 
@@ -75,21 +77,27 @@ class DataFolder:
         A partitioned write first gathers each partition's rows, so that it gets few files. Spark
         splits a partition that is too large for one task while it does so.
         """
-        helpers = {field.helper.name: field.folder_value(quoted(field.column)) for field in layout}
-        rows = rows.withColumns(helpers)
-        if layout and shuffle:
-            rows = rows.hint("rebalance", *helpers)
-        name = uuid.uuid4().hex
-        observation = Observation()
-        writer = rows.observe(observation, F.count("*").alias("n_rows")).write
-        writer = writer.options(**_NO_CHECKSUM_FILES)
-        if rows_per_file is not None:
-            writer = writer.option("maxRecordsPerFile", rows_per_file)
-        with write_settings(rows.sparkSession, layout):
-            writer.partitionBy(list(helpers)).parquet(self.folder(name))
-        self._made_here[name] = self.folder(name)
+        name, observation = uuid.uuid4().hex, Observation()
+        rows, folders = _arranged(rows, layout, shuffle)
+        counted = rows.observe(observation, F.count("*").alias("n_rows"))
+        _save(counted, self.folder(name), folders, rows_per_file)
+        _WRITTEN_HERE.add(self.folder(name))
         return Load(name, layout, observation.get["n_rows"])
 
+    def write_split(self, rows: DataFrame, layout: Layout, column: str) -> dict[str, Load]:
+        """Write a load for each of the few values of a text column, in one pass over the rows."""
+        batch = uuid.uuid4().hex
+        rows = rows.withColumn(_LOAD, F.concat_ws("-", F.lit(batch), F.md5(quoted(column))))
+        sizes = rows.groupBy(quoted(column), _LOAD).count().collect()
+        draft = f"{self.root}/_draft-{batch}"
+        rows, folders = _arranged(rows, layout, True, _LOAD)
+        _save(rows, draft, folders)
+        for _, name, _ in sizes:
+            self._filesystem.move(f"{draft}/{_LOAD}={name}", self.folder(name))
+            _WRITTEN_HERE.add(self.folder(name))
+        self._filesystem.delete(draft)
+        return {value: Load(name, layout, n_rows) for value, name, n_rows in sorted(sizes)}
+
     def without_empty(self, loads: Iterable[Load]) -> list[Load]:
         """The loads that have rows. Spark writes a file even for none, and that is cleared away."""
         filled = []
@@ -129,18 +137,20 @@ class DataFolder:
         return listing.select("_metadata.file_path", F.col("length").alias("file_bytes"))
 
     def remove(self, load: Load, files: Iterable[str] | None = None) -> bool:
-        """Delete a load, or some of its files, if this run wrote it. Returns whether it did.
+        """Delete a load, or some of its files, if this process wrote it. Returns whether it did.
 
         What an earlier run wrote is only known from the log, and is never deleted on its word.
         """
-        folder = self._made_here.get(load.name)
-        if folder is None:
+        folder = self.folder(load.name)
+        if folder not in _WRITTEN_HERE:
             return False
         if files is None:
             self._filesystem.delete(folder)
+            _WRITTEN_HERE.remove(folder)
         else:
             for name in self.file_names(load).intersection(files):
                 self._filesystem.delete(f"{folder}/{name}")
+            self._open.cache_clear()
         return True
 
     def _by_layout(
@@ -179,6 +189,23 @@ class DataFolder:
         )
 
 
+def _arranged(
+    rows: DataFrame, layout: Layout, shuffle: bool, *outer: str
+) -> tuple[DataFrame, list[str]]:
+    """The rows with their helper columns, and all columns that name folders."""
+    helpers = {field.helper.name: field.folder_value(quoted(field.column)) for field in layout}
+    rows = rows.withColumns(helpers)
+    return rows.hint("rebalance", *helpers) if layout and shuffle else rows, [*outer, *helpers]
+
+
+def _save(rows: DataFrame, path: str, folders: list[str], rows_per_file: int | None = None) -> None:
+    writer = rows.write.options(**_NO_CHECKSUM_FILES)
+    if rows_per_file is not None:
+        writer = writer.option("maxRecordsPerFile", rows_per_file)
+    with write_settings(rows.sparkSession, bool(folders)):
+        writer.partitionBy(folders).parquet(path)
+
+
 def _origin(layout: Layout) -> list[Column]:
     time = next((field for field in layout if field.is_time), None)
     folders = [

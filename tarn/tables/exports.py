@@ -11,6 +11,7 @@ from tarn.operators.joins import lookup_join
 from tarn.operators.ordering import Order, running_totals
 from tarn.tables.data import ORIGIN
 from tarn.tables.loading import overwrite
+from tarn.tables.retention import expire_versions
 from tarn.tables.table import Table
 
 DEFAULT_WRITERS = 2
@@ -19,11 +20,17 @@ DEFAULT_WRITERS = 2
 def export_sorted(table: Table, rows: DataFrame, order: Order) -> str | None:
     """Replace the table's rows by one folder whose files, by name, hold them in total order.
 
-    Returns that folder, or ``None`` without rows. Readers of the earlier export are not
-    disturbed: it stays on storage until its version expires.
+    Returns that folder, or ``None`` without rows. The earlier export is freed once the new one is
+    complete.
     """
-    added = table.log.version(overwrite(table, rows.orderBy(*order))).added
-    return table.data.folder(added[0].name) if added else None
+    overwrite(table, rows.orderBy(*order))
+    expire_versions(table)
+    return export_folder(table)
+
+
+def export_folder(table: Table) -> str | None:
+    """The folder of the latest export, or ``None`` if it had no rows."""
+    return next((table.data.folder(load.name) for load in table.log.contents(table.head)), None)
 
 
 def read_in_file_order(table: Table) -> DataFrame:

@@ -28,7 +28,7 @@ from tarn.functions.times import DAY, HOUR, Moment, epoch_micros, instant, perio
 
 PERIOD_SECONDS = {"day": DAY, "hour": HOUR}
 
-_SAFE_FOLDER_NAME = r"\A-?[A-Za-z0-9][A-Za-z0-9_.-]{0,63}\z"
+_SAFE_FOLDER_NAME = "-?[A-Za-z0-9][A-Za-z0-9_.-]{0,63}"
 
 
 class PartitionField(NamedTuple):
@@ -60,7 +60,7 @@ class PartitionField(NamedTuple):
             return period_number(value, PERIOD_SECONDS[self.unit])
         text = value.cast("string")
         hashed = F.concat(F.lit("~"), F.md5(text))
-        return F.when(text.rlike(_SAFE_FOLDER_NAME), text).otherwise(hashed)
+        return F.when(text.rlike(rf"\A{_SAFE_FOLDER_NAME}\z"), text).otherwise(hashed)
 
     def period_start(self) -> Column:
         """The second at which a row's day or hour partition starts."""
@@ -150,8 +150,13 @@ class OneOf:
         return F.col(self.column).isin(*self.values)
 
     def partitions(self, field: PartitionField, data_type: DataType) -> Column:
-        folders = [field.folder_value(F.lit(value).try_cast(data_type)) for value in self.values]
-        return F.col(field.helper.name).isin(*folders)
+        def folder(value: object) -> Column | str:
+            is_text = isinstance(data_type, StringType) and isinstance(value, str)
+            if is_text and re.fullmatch(_SAFE_FOLDER_NAME, value):
+                return value
+            return field.folder_value(F.lit(value).try_cast(data_type))
+
+        return F.col(field.helper.name).isin(*map(folder, self.values))
 
 
 # A filter that can state itself both on ``rows`` and on a layout's ``partitions``.

@@ -4,38 +4,39 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.errors import SchemaMismatch
-from tarn.filesystem import FileSystem
 from tarn.session import run_concurrently
-from tarn.sources.files import literal_rows, read_parquet
+from tarn.sources.files import input_bytes, literal_rows, read_parquet
 from tarn.tables import columns
-from tarn.tables.data import write_settings
+from tarn.tables.data import ORIGIN, write_settings
 from tarn.tables.log import Load
 from tarn.tables.table import Table
-from tarn.workspace import new_folder
 
-# This many rows are written on trial to learn how many bytes a row takes.
-SIZING_ROWS = 50_000
+# A file that exceeds its target size by more than this factor is cut up.
+OVERSIZE = 1.5
 
 
 def append(table: Table, rows: DataFrame, target_file_bytes: int | None = None) -> int:
     """Append a batch, matching columns by name, in files of about the target size if given."""
-    limit = None if target_file_bytes is None else rows_per_file(rows, target_file_bytes)
-    return table.commit("append", [table.write(rows, limit)])
+    if target_file_bytes is None:
+        return table.commit("append", [table.write(rows)])
+    return table.commit("append", write_sized(table, rows, target_file_bytes))
 
 
 def append_each(table: Table, batches: Iterable[DataFrame]) -> list[int]:
     """Append several batches as one version each, in order. If one is refused, all are."""
-    return [table.commit("append", [load]) for load in write_each(table, batches)]
+    with write_settings(table.spark, bool(table.log.layout)):
+        loads = run_concurrently(table.spark, table.write, batches)
+    return [table.commit("append", [load]) for load in loads]
 
 
-def write_each(table: Table, batches: Iterable[DataFrame]) -> list[Load]:
-    """Write several batches side by side, as loads that no version uses yet."""
-    with write_settings(table.spark, table.log.layout):
-        return run_concurrently(table.spark, table.write, batches)
+def append_split(table: Table, rows: DataFrame, column: str) -> dict[str, int]:
+    """Append one version per value of a text column, in ascending order, from a single write."""
+    loads = table.write_split(rows, column)
+    return {value: table.commit("append", [load]) for value, load in loads.items()}
 
 
 def insert_by_position(table: Table, rows: DataFrame, target_file_bytes: int | None = None) -> int:
@@ -86,22 +87,35 @@ def truncate(table: Table) -> int:
     return table.commit("delete", dropped=_everything(table))
 
 
-def truncate_and_reload(table: Table, batches: Iterable[DataFrame]) -> list[int]:
-    """Empty the table and append the batches. It is only emptied once all are written."""
-    loads = write_each(table, batches)
+def truncate_and_reload(table: Table, loads: Sequence[Load]) -> list[int]:
+    """Empty the table and append loads that are written already, as one version each."""
     truncate(table)
     return [table.commit("append", [load]) for load in loads]
 
 
-def rows_per_file(rows: DataFrame, target_file_bytes: int) -> int:
-    """How many rows like these fill a Parquet file of the target size."""
-    folder, trial = new_folder(rows.sparkSession, "sizing"), Observation()
-    # A plain limit would take that many rows from every split. One task stops when it has enough.
-    first_rows = rows.coalesce(1).limit(SIZING_ROWS)
-    with write_settings(rows.sparkSession, ()):
-        first_rows.observe(trial, F.count("*").alias("n_rows")).write.parquet(folder)
-    n_bytes = FileSystem(rows.sparkSession, folder).size(folder)
-    return max(1, target_file_bytes * trial.get["n_rows"] // n_bytes)
+def write_sized(table: Table, rows: DataFrame, target_file_bytes: int) -> list[Load]:
+    """Write rows in files of about the target size, without a shuffle.
+
+    Files are cut by the mean size of a row in the input's files. Wherever rows are much wider than
+    that, or come from no files, the written files are measured and the large ones are cut again.
+    """
+    n_bytes, loads = input_bytes(rows), []
+    limit = max(target_file_bytes * rows.count() // n_bytes, 1) if n_bytes else None
+    load = table.write(rows, limit)
+    while limit != 1 and (large := _oversized(table, load, OVERSIZE * target_file_bytes)):
+        rows = table.scan(files={load: large}).drop(ORIGIN)
+        limit = max(target_file_bytes * rows.count() // sum(large.values()), 1)
+        cut = table.write(rows, limit, shuffle=False)
+        table.data.remove(load, large)
+        loads.append(load._replace(n_rows=load.n_rows - cut.n_rows))
+        load = cut
+    return [*loads, load]
+
+
+def _oversized(table: Table, load: Load, max_bytes: float) -> dict[str, int]:
+    files = table.files({load: None}).where(F.col("file_bytes") > max_bytes)
+    name = F.substring_index("file_path", f"={load.name}/", -1)
+    return dict(files.select(name, "file_bytes").collect())
 
 
 def _everything(table: Table) -> dict[Load, None]:

@@ -12,6 +12,8 @@ from tarn.sources.files import literal_rows
 from tarn.tables.columns import COMMENT, quoted
 from tarn.tables.data import ORIGIN
 from tarn.tables.layout import Scope
+from tarn.tables.log import EXPIRED
+from tarn.tables.retention import expired_versions, expiry_runs, freed_paths
 from tarn.tables.table import Table
 
 _PARTITION = ["partition", "time_unit", "partition_start"]
@@ -29,6 +31,9 @@ def create_views(table: Table, name: str) -> None:
         "loads": loads_report,
         "partitions": partitions_report,
         "files": files_report,
+        "expiry_runs": expiry_runs,
+        "expired_versions": expired_versions,
+        "freed_paths": freed_paths,
     }.items():
         named_query(f"{name}_{suffix}", report(table))
 
@@ -72,11 +77,10 @@ def history_report(table: Table) -> DataFrame:
     """Each time that a kept version became current, and whether the head descends from it."""
     log = table.log
     ancestors = {version.id for version in log.lineage(table.head)}
-    moves = [move for move in log.moves if move.branch == table.branch and move.version]
     rows = [
         (entry, at, version, log.versions[version].parent, version in ancestors)
-        for entry, (_, version, at) in enumerate(moves, start=1)
-        if version not in log.expired
+        for branch, entry, version, at in log.moves
+        if branch == table.branch
     ]
     return literal_rows(
         table.spark,
@@ -92,31 +96,41 @@ def branches_report(table: Table) -> DataFrame:
 
 
 def loads_report(table: Table) -> DataFrame:
-    """The loads of the head, with the version that added each and the files left of it."""
-    added_in = literal_rows(
-        table.spark,
-        [(load.name, v.id, load.n_rows) for v in table.log.lineage(table.head) for load in v.added],
-        "load string, added_in int, written_rows bigint",
-    )
+    """The loads of the head, with the files left of each and the kept version that added it."""
+    loads = [
+        (load.name, None if version.operation == EXPIRED else version.id, load.n_rows)
+        for version in table.log.lineage(table.head)
+        for load in version.added
+    ]
+    added_in = literal_rows(table.spark, loads, "load string, added_in int, written_rows bigint")
     sizes = [F.count("*").alias("n_files"), F.sum("file_bytes").alias("n_bytes")]
     return added_in.join(table.files().groupBy("load").agg(*sizes), "load")
 
 
 def partitions_report(table: Table, version: int | None = None) -> DataFrame:
     """The rows, files and bytes of each partition that has rows. No column is read."""
+    opens_file = F.col("row_index") == 0
     return (
         table.scan(files=table.selection(version))
-        .groupBy(_origin_columns())
-        .count()
+        .select(f"{ORIGIN}.*")
         .groupBy(_PARTITION)
         .agg(
-            F.sum("count").alias("n_rows"),
-            F.count("*").alias("n_files"),
-            F.sum("file_bytes").alias("n_bytes"),
+            F.count("*").alias("n_rows"),
+            F.count_if(opens_file).alias("n_files"),
+            F.sum(F.when(opens_file, F.col("file_bytes"))).alias("n_bytes"),
         )
     )
 
 
+def partitions_of(files: DataFrame) -> DataFrame:
+    """The partition report that follows from a file report, without another look at the table."""
+    return files.groupBy(_PARTITION).agg(
+        F.sum("record_count").alias("n_rows"),
+        F.count("*").alias("n_files"),
+        F.sum("file_bytes").alias("n_bytes"),
+    )
+
+
 def files_report(table: Table) -> DataFrame:
     """Each data file's path, format, size and rows, and its ``statistics`` per column.
 
@@ -141,11 +155,10 @@ def matching_files(table: Table, *scopes: Scope, where: Column | None = None) ->
 def unused_files(table: Table) -> DataFrame:
     """The files on storage that no kept version uses, for storage tools to clear away.
 
-    They are left by failed writes, replaced tables, and expiry in a later run than their own. A
-    write that is still under way shows here too.
+    They are left by failed writes, and by expiry in a later run than their own. A write that is
+    still under way shows here too.
     """
-    used = table.log.used_by({version.id for version in table.log.kept_versions()})
-    in_use = table.files(table.data.select(used))
+    in_use = table.files(table.data.select(table.log.used_by()))
     return table.data.stored_files().join(in_use, "file_path", "left_anti")
 
 

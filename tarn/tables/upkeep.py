@@ -2,32 +2,37 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
-from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.functions.times import Moment, epoch_micros
 from tarn.operators.joins import Lookup, lookup_join
 from tarn.operators.ordering import running_totals
 from tarn.plans.compaction import TARGET_FILE_BYTES, plan_compaction
 from tarn.tables.changes import name_files
 from tarn.tables.data import ORIGIN, Selection
+from tarn.tables.log import Load
+from tarn.tables.retention import expire_versions
 from tarn.tables.table import Table
 
 
-class Expiry(NamedTuple):
-    """What an expiry did.
+class Compaction(NamedTuple):
+    """Files that are ``merged`` but unseen by readers, and the ``small`` ones that they replace."""
+
+    merged: Load
+    small: Selection
+
+    def commit(self, table: Table) -> int:
+        """Swap the files, whatever a stream has appended meanwhile."""
+        return table.commit_on_latest("replace", [self.merged], self.small)
 
-    ``n_files`` counts the files that no kept version uses any more. Those that this run wrote are
-    deleted. The others are ``released``: named, as files or whole folders, but left on storage.
-    """
 
-    n_versions: int
-    n_files: int
-    released: list[str]
+def tidy_up(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Merge the small files that short batches leave, and expire all versions but the last."""
+    table.log.catch_up()
+    compact_files(table, target_file_bytes)
+    expire_versions(table, retain_last=1)
 
 
 def compact_files(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> int | None:
@@ -35,6 +40,14 @@ def compact_files(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> i
 
     Returns the new version, or ``None`` if no partition would end up with fewer files.
     """
+    compaction = merge_small_files(table, target_file_bytes)
+    return compaction.commit(table) if compaction else None
+
+
+def merge_small_files(
+    table: Table, target_file_bytes: int = TARGET_FILE_BYTES
+) -> Compaction | None:
+    """The long first step of ``compact_files``, which changes nothing that readers see."""
     files = table.files(table.files_outside(table.selection(), _in_old_layouts(table)))
     plan = plan_compaction(files, ["partition"], target_file_bytes)
     planned = Lookup(plan, ["partition"], n_files=F.sum("files_after"))
@@ -44,7 +57,7 @@ def compact_files(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> i
         files = planned.join(files, "left_semi")
     small = name_files(table, files.where(F.col("file_bytes") < target_file_bytes))
     rows = _one_task_per_file(table.scan(files=small), planned).drop(ORIGIN)
-    return table.commit("replace", [table.write(rows, shuffle=False)], small)
+    return Compaction(table.write(rows, shuffle=False), small)
 
 
 def rewrite_layout(table: Table) -> int | None:
@@ -52,44 +65,8 @@ def rewrite_layout(table: Table) -> int | None:
     old = _in_old_layouts(table)
     if not old:
         return None
-    return table.commit("replace", [table.write(table.scan(files=old).drop(ORIGIN))], old)
-
-
-def expire_versions(table: Table, older_than: Moment | None = None, retain_last: int = 1) -> Expiry:
-    """Drop the versions older than a time, by default now, and free the files only they use.
-
-    The last ``retain_last`` versions of every branch stay, however old. A staged version is on no
-    branch, so only its age protects it.
-    """
-    if retain_last < 1:
-        raise ValueError("every branch must retain its head")
-    log = table.log
-    cutoff = epoch_micros(datetime.now(UTC) if older_than is None else older_than)
-    before = {version.id for version in log.kept_versions()}
-    retained = {
-        version.id
-        for head in log.branches.values()
-        for version in islice(log.lineage(head), retain_last)
-    }
-    old = {each for each in before if epoch_micros(log.versions[each].committed_at) < cutoff}
-    expired = old - retained
-    if not expired:
-        return Expiry(0, 0, [])
-    was_used, still_used = log.used_by(before), log.used_by(before - expired)
-    log.record(expired=sorted(expired))
-
-    n_files, released = 0, []
-    for load, unused_before in was_used.items():
-        folder = table.data.folder(load.name)
-        if load not in still_used:
-            n_files += len(table.data.file_names(load) - unused_before)
-            if not table.data.remove(load):
-                released.append(folder)
-        elif freed := still_used[load] - unused_before:
-            n_files += len(freed)
-            if not table.data.remove(load, freed):
-                released.extend(f"{folder}/{name}" for name in sorted(freed))
-    return Expiry(len(expired), n_files, released)
+    rewritten = table.write(table.scan(files=old).drop(ORIGIN))
+    return table.commit_on_latest("replace", [rewritten], old)
 
 
 def _in_old_layouts(table: Table) -> Selection:

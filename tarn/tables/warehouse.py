@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,8 @@ from tarn.filesystem import FileSystem
 from tarn.tables.columns import as_stored
 from tarn.tables.data import DataFolder
 from tarn.tables.layout import PartitionField
-from tarn.tables.log import MAIN, RunLog, version_entry
+from tarn.tables.log import MAIN, Clock, RunLog, Version, wall_clock
+from tarn.tables.retention import free_files, freed_paths
 from tarn.tables.table import Table, stored_layout
 from tarn.workspace import new_folder
 
@@ -24,11 +26,15 @@ _TABLE_NAME = re.compile(r"(\w+)\.(\w+)", re.ASCII)
 class Warehouse:
     """The tables below ``root``, named ``database.table``.
 
-    Without a root the warehouse is a fresh folder inside the cluster's shared folder.
+    Without a root the warehouse is a fresh folder inside the cluster's shared folder. The
+    ``clock`` dates commits and tells expiry what time it is.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, clock: Clock = wall_clock
+    ) -> None:
         self.spark = spark
+        self.clock = clock
         self.root = new_folder(spark, "warehouse") if root is None else str(root).rstrip("/")
         self._tables: dict[str, Table] = {}
 
@@ -66,7 +72,7 @@ class Warehouse:
         """Drop any old table of this name and create an empty one, in one step."""
         self.create_database(_split(name)[0])
         table = self._handle(name)
-        table.log.record(**_creation(schema, layout), moves={MAIN: None})
+        _start_anew(table, **_creation(schema, layout), moves={MAIN: None})
         return table
 
     def save_table(
@@ -78,21 +84,26 @@ class Warehouse:
         """
         self.create_database(_split(name)[0])
         table, schema = self._handle(name), rows.schema.toNullable()
-        load = table.data.write(as_stored(rows, schema), stored_layout(schema, layout))
-        version = version_entry(1, None, "append", added=table.data.without_empty([load]))
-        table.log.record(**_creation(schema, layout), version=version, moves={MAIN: 1})
+        data = table.data_of_generation(table.log.position + 1)
+        load = data.write(as_stored(rows, schema), stored_layout(schema, layout))
+        version = Version(1, None, "append", self.clock(), added=data.without_empty([load]))
+        _start_anew(table, **_creation(schema, layout), version=version, moves={MAIN: 1})
         return table
 
     def drop_table(self, name: str) -> None:
-        """Forget a table and all its versions, if it exists. Its files stay on storage."""
+        """Forget a table and all its versions, if it exists, and free its files as expiry does."""
         if self.exists(name):
-            self._tables[name].log.record(reset=True)
+            _start_anew(self._tables[name])
+
+    def freed_paths(self, name: str) -> DataFrame:
+        """The paths that present and earlier tables of this name have stopped using."""
+        return freed_paths(self._handle(name))
 
     def _handle(self, name: str) -> Table:
         if name not in self._tables:
             folder = "/".join([self.root, *_split(name)])
-            log = RunLog(self.spark, f"{folder}/log")
-            data = DataFolder(self.spark, f"{folder}/data")
+            log = RunLog(self.spark, f"{folder}/log", self.clock)
+            data = lru_cache(2)(lambda number: DataFolder(self.spark, f"{folder}/data/{number}"))
             self._tables[name] = Table(self.spark, name, folder, log, data)
         self._tables[name].log.catch_up()
         return self._tables[name]
@@ -105,5 +116,11 @@ def _split(name: str) -> tuple[str, str]:
     return match[1], match[2]
 
 
+def _start_anew(table: Table, **changes: Any) -> None:
+    data, was_used = table.data, table.log.used_by()
+    table.log.record(reset=True, **changes)
+    free_files(table, data, was_used)
+
+
 def _creation(schema: StructType, layout: Sequence[PartitionField]) -> dict[str, Any]:
-    return {"reset": True, "schema": schema.jsonValue(), "layout": stored_layout(schema, layout)}
+    return {"schema": schema.jsonValue(), "layout": stored_layout(schema, layout)}

@@ -42,7 +42,7 @@ def ids(rows: DataFrame) -> list[int]:
 
 def data_files(table: Table) -> set[Path]:
     """The table's data files on storage, in use or not."""
-    return set(Path(table.location).rglob("*.parquet"))
+    return set(Path(table.location, "data").rglob("*.parquet"))
 
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:

@@ -206,7 +206,16 @@ def _commit_log(rng: random.Random) -> dict[str, list]:
             moves.append((table, "main", own[-2], at(days=31)))
     entries += _entries(rng, next(ids), 10)
     numbered = [(number, *move) for number, move in enumerate(moves)]
-    return {"table_commits": commits, "commit_files": entries, "ref_moves": numbered}
+    log = {"table_commits": commits, "commit_files": entries, "ref_moves": numbered}
+    return {**log, "storage_files": _storage(rng)}
+
+
+def _storage(rng: random.Random) -> list[tuple]:
+    stray = ["lake/web/deep/a", "lake/web/deep/", "lake/web/deep", "lake/web/deeper/a", "", "/"]
+    stray += ["lake/web/tiny/x/_tmp", "Lake/web/tiny/a", "lake//web/tiny/a", "file-1 "]
+    paths = stray + [f"file-{number}" for number in range(160) if number % 9]
+    sizes, times = [None] * 9 + [100], [None, at(), at(days=24), at(days=24, microseconds=-1)]
+    return [(i, path, rng.choice(sizes), times[i % 4]) for i, path in enumerate(paths)]
 
 
 def _tags(rng: random.Random) -> list[dict]:

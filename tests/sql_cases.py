@@ -80,6 +80,8 @@ SQL_BY_JOB = {
     jobs.partition_report: commit_sql.PARTITION_REPORT_SQL,
     jobs.load_report: commit_sql.LOAD_REPORT_SQL,
     jobs.compaction_plan: commit_sql.COMPACTION_PLAN_SQL,
+    jobs.orphan_file_report: commit_sql.ORPHAN_FILES_SQL,
+    jobs.table_recovery_points: commit_sql.RECOVERY_POINTS_SQL,
     jobs.expiry_plan: commit_sql.EXPIRY_PLAN_SQL,
     jobs.file_skipping_report: commit_sql.FILE_SKIPPING_SQL,
 }

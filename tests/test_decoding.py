@@ -15,7 +15,7 @@ from tarn.sources.datasets import read_dataset
 from tarn.sources.documents import parse_documents
 from tarn.sources.files import literal_rows, read_json_documents
 from tarn.sources.schemas import CLICK, INT, MESSAGE
-from tarn.sources.topics import FileTopic, KafkaTopic
+from tarn.sources.topics import FileTopic, KafkaTopic, kafka_messages
 from tests.comparing import assert_same_rows, rows_of
 from tests.inputs import at, click, message
 
@@ -66,6 +66,7 @@ def test_each_kind_of_value_in_a_text_and_an_integer_field(spark):
     tokens = r"""
         null true false 0 -0 7 -7 007 1.50 1e3 1E+2 -0.9 55.7 0.99999999999999999999 1e-999999999
         2147483647 2147483647.9 2147483648 -2147483648.5 -2147483649 1e400 123456789012345678901234
+        0.99999999999999999999e0 2.1474836479999999999e9 -0.0012e4 0e999 12.5e-1 2.147483648e9
         .5 5. +5 - NaN Infinity 0x10 "55" "-007" "+5" "5.0" "1e2" "5\n" "٣" "" "null" "|" "|7" "7|"
         "2147483648" "{}" {} [] [1] {"a":{"b":[1.0,"]"]}} "a\"b\\" "é🧦" "\x" 'a' tru
     """.split()
@@ -124,6 +125,7 @@ def test_a_kafka_topic_is_read_from_its_start():
 def test_a_document_is_good_only_as_one_array_of_objects(spark):
     good = {"[]": [], ' [{}, {"id": "07"}]\n': [None, "07"], '[{"id": 1, "id": true}]': ["true"]}
     bad = [None, "", "null", "{}", "[null]", "[1]", '["{}"]', "[[]]", "[{}", "[{},]", "[{'id': 1}]"]
+    bad += ['[{"id": 01}]', '[{"id": 1.}]', '[{"id": -}]', "[{1: 2}]", '[{"id": 1 2}]']
     bad += ["[] []", "[],[]", "[]]", '[],[{"id": "0"}]]', '[{"id": NaN}]', '[{}, ""]']
     bodies = literal_rows(spark, [(body,) for body in [*good, *bad]], "body string")
     parsed = parse_documents(bodies, ["id"]).select("body", "records.id")
@@ -155,3 +157,28 @@ def test_loaded_values_do_not_depend_on_a_documents_layout(spark, data_of):
     expected = [("7", "false", "Peña", '["007",{"a":1.5}]')]
     assert_same_rows(jobs.permit_json_load(spark, feed).select(*record[0]), expected * 2)
     assert_same_rows(jobs.permit_change_history(spark, feed).select(*record[0]), expected)
+
+
+def test_numbers_stay_as_they_were_written(spark, data_of):
+    numbers = ["1.50", "1.5", "1e3", "-0", "12345678901234567890.12", "1234567890123456789012"]
+    records = [f'{{"eventid": {n}, "zipcode_s": [{n}, "7 \\" 1.50"]}}' for n in numbers]
+    folder = data_of(permit_feed=[(1, at(), f"[{', '.join(records)}]")], film_permits=[])
+    expected = [(number, f'[{number},"7 \\" 1.50"]') for number in numbers]
+    for job in (jobs.permit_json_load, jobs.permit_feed_upsert, jobs.permit_change_history):
+        assert_same_rows(job(spark, folder).select("eventid", "zipcode_s"), expected)
+
+
+def test_every_key_gets_a_column(spark, data_of, warehouse):
+    body = '[{"_id": 1, "Note": "a", "note": "b", "EventId": "c", "eventid": "d"}]'
+    jobs.permit_json_load(spark, data_of(permit_feed=[(1, at(), body)]), warehouse)
+    row = warehouse.table("city.downloads").read().first().asDict()
+    filled = {name: value for name, value in row.items() if value is not None}
+    assert filled == {"key_id": "1", "Note_": "a", "note": "b", "EventId_": "c", "eventid": "d"}
+
+
+def test_a_kafka_offset_names_its_partition(spark):
+    schema = "partition int, offset long, timestamp timestamp, key binary, value binary"
+    records = literal_rows(
+        spark, [(partition, 7, at(), None, b"{}") for partition in (0, 12)], schema
+    )
+    assert rows_of(kafka_messages(records).select("msg_offset")) == [(12 * 10**15 + 7,), (7,)]

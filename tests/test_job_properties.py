@@ -20,8 +20,9 @@ from tarn.sources.datasets import read_dataset
 from tarn.sources.files import literal_rows
 from tarn.sources.schemas import DOUBLE, PERMIT, TRIP
 from tarn.tables import Warehouse
-from tarn.tables.publishing import staged_version
-from tarn.tables.upkeep import expire_versions
+from tarn.tables.exports import export_folder
+from tarn.tables.publishing import roll_back, staged_version
+from tarn.tables.retention import expire_versions, expiry_runs
 from tests.comparing import assert_same_rows, data_files, rows_of, run_sql
 from tests.inputs import BOROUGHS, at
 from tests.sql_cases import SQL_BY_JOB
@@ -112,8 +113,9 @@ def test_relayout_reports_days_and_then_hours(spark, awkward_data, warehouse):
     assert [version.operation for version in versions] == ["append"] * 6 + ["replace"]
 
 
-def test_maintenance_keeps_every_row_in_fewer_files(spark, awkward_data):
-    stages = jobs.trip_table_maintenance(spark, awkward_data).collect()
+def test_maintenance_keeps_every_row_in_fewer_files_also_on_a_rerun(spark, awkward_data, warehouse):
+    for run in (warehouse, Warehouse(spark, warehouse.root)):
+        stages = jobs.trip_table_maintenance(spark, awkward_data, run, 8000).collect()
     totals = "SELECT count(*), sum(fare_amount) FILTER (isfinite(fare_amount)) FROM taxi_trips"
     assert_same_rows([row[1:3] for row in stages], rows_of(run_sql(awkward_data, totals)) * 3)
     loaded = stages[0].n_files
@@ -136,7 +138,7 @@ def test_the_export_is_in_total_order_and_replaces_the_last(
     spark, small_data, awkward_data, warehouse, as_if_large
 ):
     jobs.trip_sorted_export(spark, small_data, warehouse)
-    exported = jobs.trip_sorted_export(spark, awkward_data, warehouse)
+    exported = jobs.trip_sorted_export(spark, awkward_data, Warehouse(spark, warehouse.root))
     expected = """
         SELECT trip_id, tpep_pickup_datetime,
                row_number() OVER (ORDER BY tpep_pickup_datetime DESC NULLS LAST, trip_id)
@@ -145,6 +147,24 @@ def test_the_export_is_in_total_order_and_replaces_the_last(
     assert_same_rows(exported.drop("file_number"), run_sql(awkward_data, expected))
     files = [row.file_number for row in exported.orderBy("position").collect()]
     assert files == sorted(files) and set(files) == set(range(1, 9))
+    table = warehouse.table("taxi.trip_export")
+    assert {str(path.parent) for path in data_files(table)} == {export_folder(table)}
+
+
+def test_clustering_lets_either_column_skip_most_files(spark, medium_data, warehouse):
+    trips = jobs.trip_clustered_rewrite(spark, medium_data, warehouse).toArrow().to_pandas()
+    files, table = trips.drop_duplicates("file_path"), warehouse.table("taxi.clustered_trips")
+    assert len(files) <= 64 and files.file_rows.sum() == len(trips)
+    assert_same_rows(table.read(), table.read(version=1))
+    costs = {row[:2]: row[2] for row in rows_of(warehouse.table(f"{table.name}_costs").read())}
+    for name, short in (("tpep_pickup_datetime", "pickup"), ("pulocationid", "zone")):
+        values, by_file = trips[name].dropna(), trips.groupby("file_path")[name]
+        assert trips[f"min_{short}"].equals(
+            by_file.transform("min").astype(trips[f"min_{short}"].dtype)
+        )
+        bounds = zip(files[f"min_{short}"], files[f"max_{short}"], files.file_rows)
+        cost = sum(values.between(low, high).mean() * n for low, high, n in bounds) / len(trips)
+        assert cost == pytest.approx(costs["after", name]) and cost < 0.3
 
 
 def test_the_level_scan_names_each_rows_file(spark, awkward_data, warehouse):
@@ -187,6 +207,14 @@ def test_a_rerun_takes_no_delivery_twice(spark, data_of, warehouse, job):
     assert_same_rows(job(spark, folder, Warehouse(spark, warehouse.root)), job(spark, folder))
 
 
+def test_a_delivery_that_was_rolled_back_is_folded_in_again(spark, data_of, warehouse):
+    folder = data_of(taxi_trips=[(1, "2022-03"), (2, "2022-04")])
+    jobs.trip_daily_summary_refresh(spark, folder, warehouse)
+    roll_back(warehouse.table("taxi.daily_summary"), 1)
+    again = jobs.trip_daily_summary_refresh(spark, folder, warehouse)
+    assert rows_of(again) == [(None, None, 2, None, "2022-04")]
+
+
 def test_the_audit_gate_can_be_rerun_after_expiry(spark, data_of, warehouse):
     trips = [
         {"trip_id": days, "file_month": f"{at(days=days):%Y-%m}", "fare_amount": 1.0}
@@ -247,6 +275,7 @@ def test_expiry_clears_away_an_insert_that_failed_its_audit(spark, warehouse):
     totals = stages.groupBy("stage", "n_versions").sum("permit_cnt")
     assert_same_rows(totals, [("staged", 3, 5), ("main_after", 2, 4), ("first_after", 2, 5)])
     assert len(data_files(table)) == 2
+    assert rows_of(expiry_runs(table).select("n_versions", "n_deleted_files")) == [(1, 1)]
 
 
 @pytest.mark.parametrize(("retain_last", "kept"), [(2, 4), (5, 8)])

@@ -4,6 +4,7 @@ import inspect
 
 import pytest
 
+from tarn import jobs
 from tarn.tables import Warehouse
 from tests.comparing import assert_matches_sql
 from tests.sql_cases import SQL_BY_JOB
@@ -11,6 +12,15 @@ from tests.sql_cases import SQL_BY_JOB
 each_job = pytest.mark.parametrize("job", SQL_BY_JOB, ids=lambda job: job.__name__)
 
 
+def some_by_default(*chosen):
+    """Like ``each_job``, where all but the chosen jobs are left to the thorough run."""
+    cases = [
+        pytest.param(job, id=job.__name__, marks=[] if job in chosen else pytest.mark.thorough)
+        for job in SQL_BY_JOB
+    ]
+    return pytest.mark.parametrize("job", cases)
+
+
 @each_job
 def test_on_awkward_rows(spark, awkward_data, job):
     assert_matches_sql(job(spark, awkward_data), awkward_data, SQL_BY_JOB[job])
@@ -22,14 +32,19 @@ def test_on_sample_tables(spark, medium_data, job):
     assert_matches_sql(job(spark, medium_data), medium_data, SQL_BY_JOB[job])
 
 
-@pytest.mark.thorough
-@each_job
+@some_by_default(
+    jobs.live_files,
+    jobs.branch_divergence,
+    jobs.account_identity_groups,
+    jobs.trip_corrections_merge,
+    jobs.permit_feed_upsert,
+    jobs.click_backfill_merge,
+)
 def test_on_the_paths_of_large_inputs(spark, awkward_data, as_if_large, job):
     assert_matches_sql(job(spark, awkward_data), awkward_data, SQL_BY_JOB[job])
 
 
-@pytest.mark.thorough
-@each_job
+@some_by_default(jobs.click_stream_ingest, jobs.permit_json_load, jobs.trip_time_travel)
 def test_on_empty_tables(spark, empty_data, job):
     assert_matches_sql(job(spark, empty_data), empty_data, SQL_BY_JOB[job])
 

@@ -8,12 +8,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tarn.errors import AlreadyExists, NotFound, PublishRefused
-from tarn.tables import MAIN, Warehouse, by_value, publishing, reports
+from tarn.errors import AlreadyExists, CannotResume, ConcurrentWrite, NotFound, PublishRefused
+from tarn.filesystem import FileSystem
+from tarn.tables import MAIN, Warehouse, by_value, data, publishing, reports
 from tarn.tables.changes import delete_rows
+from tarn.tables.following import follow_appends
 from tarn.tables.loading import append, insert_values
 from tarn.tables.migration import change_layout
-from tarn.tables.upkeep import compact_files, expire_versions, rewrite_layout
+from tarn.tables.retention import expire_versions, expired_versions
+from tarn.tables.upkeep import compact_files, merge_small_files, rewrite_layout
 from tests.comparing import assert_same_rows, data_files, ids
 
 
@@ -92,7 +95,8 @@ def test_expiry_spares_shared_files_but_not_staged_versions(table):
         table.read(version=1)
 
 
-def test_expiry_only_names_the_files_of_earlier_runs(spark, warehouse, table):
+def test_expiry_only_names_the_files_of_earlier_runs(spark, warehouse, table, monkeypatch):
+    monkeypatch.setattr(data, "_WRITTEN_HERE", set())
     earlier = data_files(table)
     reopened = Warehouse(spark, warehouse.root).table(table.name)
     delete_rows(reopened, F.col("id") == 0)
@@ -102,6 +106,75 @@ def test_expiry_only_names_the_files_of_earlier_runs(spark, warehouse, table):
     (unused,) = reports.unused_files(reopened).collect()
     assert Path(unused.file_path).name == Path(expiry.released[0]).name
 
+    warehouse.drop_table(table.name)
+    freed = warehouse.freed_paths(table.name).groupBy("deleted").sum("n_files")
+    assert_same_rows(freed, [(False, 2), (True, 1)])
+    assert data_files(table) == earlier
+
+
+def test_after_expiry_a_table_opens_without_its_old_history(spark, warehouse, table, monkeypatch):
+    for number in range(2000):
+        table.once("source", number).commit("append")
+    insert_values(table, [(4,)])
+    compact_files(table)
+    expire_versions(table)
+    insert_values(table, [(5,)])
+
+    paths, read = set(), FileSystem.read
+    monkeypatch.setattr(
+        FileSystem, "read", lambda files, path: paths.add(path) or read(files, path)
+    )
+    reopened = Warehouse(spark, warehouse.root).table(table.name)
+    assert len(paths) == 2 and sum(Path(path).stat().st_size for path in paths) < 2000
+    assert ids(reopened.read()) == [0, 1, 2, 3, 4, 5] and history(reopened) == [2003, 2004]
+    assert reopened.once("source", 1999) is None and reopened.once("source", 2000)
+    assert expired_versions(reopened).count() == 2002
+
+
+def test_a_compaction_commits_over_appends_but_not_over_deletes(spark, warehouse, table):
+    def merged_elsewhere():
+        other = Warehouse(spark, warehouse.root).table(table.name)
+        return other, merge_small_files(other)
+
+    other, compaction = merged_elsewhere()
+    insert_values(table, [(4,)])
+    compaction.commit(other)
+    assert (ids(warehouse.table(table.name).read()), table.files().count()) == ([0, 1, 2, 3, 4], 2)
+
+    other, compaction = merged_elsewhere()
+    delete_rows(table, F.col("id") == 4)
+    with pytest.raises(ConcurrentWrite):
+        compaction.commit(other)
+    assert ids(warehouse.table(table.name).read()) == [0, 1, 2, 3]
+
+
+@pytest.mark.parametrize(
+    "disturb",
+    [expire_versions, lambda t: delete_rows(t, "id = 0"), lambda t: publishing.roll_back(t, 1)],
+    ids=["expired", "deleted", "rolled_back"],
+)
+def test_a_follower_skips_compactions_and_refuses_gaps(warehouse, table, disturb):
+    copy = warehouse.create_table("lab.copy", table.schema)
+    compact_files(table)
+    assert [follow_appends(table, copy, lambda rows, _: rows) for _ in range(2)] == [1, 0]
+    assert ids(copy.read()) == [0, 1, 2, 3]
+    insert_values(table, [(4,)])
+    insert_values(table, [(5,)])
+    disturb(table)
+    with pytest.raises(CannotResume):
+        follow_appends(table, copy, lambda rows, _: rows)
+
+
+def test_files_keep_their_target_size_when_narrow_rows_come_first(spark, warehouse, tmp_path):
+    wide = "if(id >= 60000, concat(sha2(string(id), 512), sha2(string(-id), 512)), '') AS text"
+    spark.range(0, 66_000, numPartitions=1).selectExpr("id", wide).write.parquet(f"{tmp_path}/a b")
+    rows = spark.read.parquet(f"{tmp_path}/a b")
+    table = warehouse.create_table("lab.uneven", rows.schema)
+    append(table, rows, target_file_bytes=100_000)
+    sizes = [path.stat().st_size for path in data_files(table)]
+    assert max(sizes) < 200_000 and sum(sizes) / len(sizes) > 50_000
+    assert ids(table.read()) == list(range(66_000))
+
 
 def test_files_are_written_and_compacted_to_their_target_sizes(spark, warehouse):
     rows = spark.range(0, 60_000, numPartitions=2).withColumn("noise", F.xxhash64("id"))

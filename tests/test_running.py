@@ -1,5 +1,6 @@
 """The command line, the shared folder and scoped settings."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +10,7 @@ from tarn.errors import NotFound, TarnError
 from tarn.session import session_settings
 from tarn.sources.datasets import dataset_path, read_dataset
 from tarn.tables import Warehouse
-from tarn.workspace import new_folder
+from tarn.workspace import keeps_only_result, new_folder, store
 from tests.comparing import assert_same_rows
 from tests.inputs import click, message
 
@@ -43,6 +44,10 @@ def test_a_topic_is_ingested_once_and_tidied(spark, tarn, data_of, warehouse):
         tarn("ingest", topic, "--warehouse", warehouse.root, "--table", "hits", "--catch-up")
     report = tarn("tidy", "web.hits", "--warehouse", warehouse.root, "--older-than", "2999-01-01")
     assert report.startswith("expired 0 versions")
+    for moment in ("today", "7d", "1648000000000"):
+        assert tarn("expire", "web.hits", "--warehouse", warehouse.root, "--older-than", moment)
+    tarn("follow", "web.hits", "web.typed", "--warehouse", warehouse.root)
+    assert warehouse.table("web.typed").read().count() == 1
     assert Warehouse(spark, warehouse.root).table("web.hits").read().count() == 1
 
 
@@ -53,7 +58,7 @@ def test_a_report_on_the_ingested_table_agrees_with_the_live_table(spark, tarn,
     tarn("keep", "sessions", topic, *place, "--catch-up")
     output, landed = f"{folder}/sessions", ["--input", "click_history", "web.clicks"]
     tarn("run", "click_sessions", *landed, *place, "--output", output)
-    live = warehouse.table("web.sessions").read().drop("filed_at")
+    live = warehouse.table("web.sessions").read().drop("shelf")
     assert live.count() == 2
     assert_same_rows(spark.read.parquet(output).select(live.columns), live)
 
@@ -78,6 +83,15 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert new_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir") + "/")
 
 
+def test_an_operator_leaves_only_its_result_in_the_shared_folder(spark):
+    @keeps_only_result
+    def doubled(rows):
+        return store(rows, "halfway").selectExpr("2 * id AS id")
+
+    assert_same_rows(doubled(spark.range(2)), [(0,), (2,)])
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("halfway-*"))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(TarnError, match="spark.checkpoint.dir"):

@@ -13,13 +13,21 @@ from tarn.jobs.streams import equivalent_sql
 from tarn.sources.files import literal_rows
 from tarn.sources.schemas import MESSAGE
 from tarn.sources.topics import FileTopic
-from tarn.streaming.aggregates import keep_distinct_clicks, keep_site_windows, keep_user_profiles
+from tarn.streaming.aggregates import (
+    current_profiles,
+    keep_distinct_clicks,
+    keep_site_windows,
+    keep_user_profiles,
+)
 from tarn.streaming.attribution import keep_attributions
-from tarn.streaming.ingest import click_stream, ingest_clicks, tidy_up
+from tarn.streaming.ingest import click_stream, ingest_clicks
+from tarn.streaming.quarantine import replay_quarantine
 from tarn.streaming.sessions import keep_sessions
 from tarn.tables import Table, Warehouse
-from tarn.tables.publishing import create_branch
-from tests.comparing import assert_same_rows, data_files, run_sql
+from tarn.tables.migration import add_column
+from tarn.tables.publishing import create_branch, drop_branch, fast_forward, roll_back
+from tarn.tables.upkeep import tidy_up
+from tests.comparing import assert_same_rows, data_files, rows_of, run_sql
 from tests.inputs import at, click, message
 
 # A made-up message that was cut off.
@@ -90,11 +98,113 @@ def test_a_replayed_batch_is_recognised_after_its_version_has_expired(spark, war
     assert (table.read().count(), restarted.table("web.clicks_rejects").read().count()) == (2, 1)
 
 
-def test_upkeep_leaves_only_the_current_files(spark, awkward_data, warehouse):
-    jobs.stream_ingest_with_upkeep(spark, awkward_data, warehouse)
-    table = warehouse.table("web.tidied_clicks")
-    assert len(table.log.tokens) >= 4 and len(table.log.kept_versions()) == 1
-    assert len(data_files(table)) == len(table.read().inputFiles()) == 1
+def test_upkeep_leaves_only_the_current_files_also_on_a_rerun(spark, awkward_data, warehouse):
+    for run in (warehouse, Warehouse(spark, warehouse.root)):
+        jobs.stream_ingest_with_upkeep(spark, awkward_data, run)
+    table, rejects = map(warehouse.table, ("web.tidied_clicks", "web.tidied_clicks_rejects"))
+    assert next(table.log.marks(table.head))[1] >= 3
+    for each in (table, rejects):
+        assert len(data_files(each)) == len(each.read().inputFiles()) == 1
+        assert len(each.log.kept_versions()) == 1
+
+
+def test_progress_follows_the_rows_through_branches_and_rollbacks(spark, warehouse, topic):
+    def landed(branch="main"):
+        table = catch_up(warehouse, topic, branch=branch)
+        return sorted(row.on_site_seconds for row in table.on_branch(branch).read().collect())
+
+    def arrives(n):
+        send(
+            spark, topic, [message(2 * n, click(0, on_site_seconds=n)), message(2 * n + 1, BROKEN)]
+        )
+
+    arrives(1)
+    assert landed("landing") == [1]
+    table = warehouse.table("web.clicks")
+    drop_branch(table, "landing")
+    assert landed("landing") == [1]
+    fast_forward(table, "landing")
+    drop_branch(table, "landing")
+    published = table.head
+    arrives(2)
+    assert landed() == [1, 2]
+
+    arrives(3)
+    assert landed("landing") == [1, 2, 3]
+    drop_branch(table, "landing")
+    assert landed() == [1, 2, 3]
+    for earlier in (table.log.version(table.head).parent, published):
+        roll_back(table, earlier)
+        assert landed() == [1, 2, 3]
+    rejects = warehouse.table("web.clicks_rejects").read()
+    assert rows_of(rejects.select("msg_offset")) == [(3,), (5,), (7,)]
+
+
+def test_each_batch_has_a_file_per_writer_and_one_user_is_spread(spark, warehouse, topic):
+    for start in (0, 300):
+        send(spark, topic, [message(n, click(n, user="guest")) for n in range(start, start + 300)])
+    table = catch_up(warehouse, topic, n_writers=3)
+    sizes = table.scan().groupBy("_origin.file_path").count().collect()
+    assert table.head == 2 and len(sizes) == 6 and all(60 < n < 140 for _, n in sizes)
+    assert warehouse.table("web.clicks_rejects").head is None
+
+
+def test_distributed_ingestion_names_each_rows_writer(spark, medium_data):
+    landed = jobs.stream_distributed_ingest(spark, medium_data)
+    expected = run_sql(medium_data, equivalent_sql.INGESTED_CLICKS_SQL)
+    assert_same_rows(landed.select(expected.column_names), expected)
+    files = rows_of(landed.select("batch_id", "writer", "file_path").distinct())
+    assert [file[:2] for file in files] == [(0, 0), (0, 1)]
+    clicks = landed.select("timestamp", "event", "user_id", "writer").distinct()
+    assert clicks.count() == clicks.drop("writer").distinct().count()
+
+
+@pytest.mark.parametrize("n_commits_before_crash", [1, 2])
+def test_a_replay_that_stopped_halfway_lands_nothing_twice(
+    spark, warehouse, topic, n_commits_before_crash
+):
+    values = [
+        click(0),
+        {"url": "a", "campaign": 1.5},
+        b'{"URL": "x", "Url": "B", "CAMPAIGN": null}',
+    ]
+    values += [BROKEN, {"campaign": []}, {"colour": "red"}]
+    send(spark, topic, [message(offset, value) for offset, value in enumerate(values)])
+    table, rejects = catch_up(warehouse, topic), warehouse.table("web.clicks_rejects")
+    add_column(table, "campaign", "string")
+    commit, allowed = Table.commit, iter(range(n_commits_before_crash))
+
+    def commit_or_crash(*arguments):
+        if next(allowed, None) is None:
+            raise RuntimeError("on purpose")
+        return commit(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="on purpose"):
+        patch.setattr(Table, "commit", commit_or_crash)
+        replay_quarantine(table, rejects)
+    send(spark, topic, [message(9, {"url": "c", "campaign": "late"})])
+    replay_quarantine(catch_up(warehouse, topic), rejects)
+    heads = table.head, rejects.head
+    replay_quarantine(table, rejects)
+
+    assert (table.head, rejects.head) == heads
+    expected = [("/item/1", None), ("a", "1.5"), ("B", None), ("c", "late")]
+    assert_same_rows(table.read().select("url", "campaign"), expected)
+    remaining = rows_of(rejects.read().select("msg_offset", "reason"))
+    assert remaining == [(3, "not_json"), (4, "bad_value"), (5, "unknown_key")]
+
+
+def test_a_batch_of_one_user_rewrites_no_other_profile(spark, warehouse, topic):
+    def run(users, first_offset):
+        send(spark, topic, [message(first_offset + n, click(n, user=f"u{n}")) for n in users])
+        keep_user_profiles(click_stream(spark, topic), warehouse, "web.profiles").awaitTermination()
+        return warehouse.table("web.profiles")
+
+    files = set(run(range(20), 0).read().inputFiles())
+    table = run([3], 100)
+    assert files < set(table.read().inputFiles()) and table.read_added(table.head).count() == 1
+    assert rows_of(current_profiles(table).groupBy("n_clicks").count()) == [(1, 19), (2, 1)]
+    assert run(range(20), 200).read().count() == 20
 
 
 @pytest.mark.parametrize(
@@ -135,11 +245,15 @@ def test_late_clicks_count_once_despite_a_crash(spark, warehouse, topic, data_of
     send(spark, topic, messages[8:])
     run()
     expected = run_sql(data_of(click_messages=messages), sql)
-    assert_same_rows(warehouse.table("web.result").read().select(expected.column_names), expected)
+    read = current_profiles if keep is keep_user_profiles else Table.read
+    assert_same_rows(read(warehouse.table("web.result")).select(expected.column_names), expected)
 
 
-def test_a_session_of_several_days_is_extended_from_its_end(spark, data_of):
+def test_a_session_of_several_days_is_extended_from_its_end(spark, warehouse, topic):
     times = [*range(0, 3 * 86400, 1800), *range(3 * 86400, 3 * 86400 + 144)]
     messages = [message(offset, click(second)) for offset, second in enumerate(times)]
-    sessions = jobs.stream_click_sessions(spark, data_of(click_messages=messages))
+    send(spark, topic, messages[:144])
+    send(spark, topic, messages[144:])
+    keep_sessions(click_stream(spark, topic), warehouse, "web.sessions").awaitTermination()
+    sessions = warehouse.table("web.sessions").read().drop("shelf")
     assert_same_rows(sessions, [("ann", at(), at(seconds=times[-1]), len(times))])

@@ -116,11 +116,26 @@ def test_required_fields_and_elements_are_enforced(spark, warehouse):
 
 def test_a_reload_doubles_nothing(table):
     batches = [table.read_added(2), table.read_added(1)]
-    loading.truncate_and_reload(table, batches)
-    loading.truncate_and_reload(table, batches)
+    for _ in range(2):
+        loading.truncate_and_reload(table, [*map(table.write, batches)])
     assert ids(table.read()) == [1, 2, 3]
 
 
+def test_a_split_write_takes_as_many_jobs_for_twelve_batches_as_for_two(spark, table):
+    def n_jobs(n_batches):
+        rows = spark.range(24).selectExpr(
+            "int(id)", f"concat('a/', char(97 + id % {n_batches})) name"
+        )
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"split-{n_batches}")
+        versions = loading.append_split(table, rows, "name")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert list(versions) == sorted(versions) and len(versions) == n_batches
+        assert ids(table.read_added(versions["a/b"])) == list(range(1, 24, n_batches))
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"split-{n_batches}"))
+
+    assert n_jobs(2) == n_jobs(12) > 0
+
+
 def test_a_delete_keeps_undecided_rows_and_untouched_files(table):
     untouched = set(table.read_added(2).inputFiles())
     changes.delete_rows(table, F.col("name") == "a")
