@@ -8,6 +8,7 @@ the others are shuffled to a join. No key in that join can be hot, and no occurr
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tarn.llm.arrays import Ragged
 from tarn.llm.tasks import Batches, Columns, map_batches, map_texts, text_slices
+from tarn.session import session_settings
 from tarn.workspace import store
 
 BROADCAST_BYTES = 16 << 20
@@ -30,27 +32,11 @@ KeysOf = Callable[[pa.Array], pa.ListArray]
 
 def count_keys(docs: DataFrame, keys_of: KeysOf, key_type: str) -> DataFrame:
     """Each ``key`` with its occurrences in all texts and in those marked ``is_training``."""
-
-    def merged(tables: list[pa.Table]) -> pa.Table:
-        groups = pa.concat_tables(tables).group_by("key", use_threads=False)
-        sums = groups.aggregate([("n_all", "sum"), ("n_train", "sum")])
-        return sums.select(["key", "n_all_sum", "n_train_sum"]).rename_columns(tables[0].schema.names)
-
-    def count(batches: Batches) -> Iterator[Columns]:
-        pending: list[pa.Table] = []
-        for batch in text_slices(batches, _SLICE_BYTES):
-            pending.append(_count_slice(keys_of(batch["text"]), batch["is_training"]))
-            if sum(map(len, pending)) > _MAX_PENDING_COUNTS:
-                pending = [merged(pending)]
-                if 2 * len(pending[0]) > _MAX_PENDING_COUNTS:
-                    yield pending.pop().columns
-        if pending:
-            yield merged(pending).columns
-
     schema = f"key {key_type}, n_all long, n_train long"
-    partial = map_batches(docs.select("text", "is_training"), count, schema)
+    count = partial(_count_partition, keys_of=keys_of)
+    counts = map_batches(docs.select("text", "is_training"), count, schema)
     totals = [F.sum(name).alias(name) for name in ("n_all", "n_train")]
-    return store(partial.groupBy("key").agg(*totals), "key-counts")
+    return _store(counts.groupBy("key").agg(*totals), "key-counts")
 
 
 def sum_over_keys(
@@ -74,15 +60,42 @@ def sum_over_keys(
 
     sums = ", ".join(f"{name} double" for name in amounts)
     schema = f"doc_id long, n_keys long, rare array<{key_type}>, {sums}"
-    partial = map_texts(docs.select("doc_id", "text"), sum_frequent, schema, _SLICE_BYTES)
-    partial = store(partial, "key-sums")
-    rare = partial.select("doc_id", F.explode("rare").alias("key"), F.lit(0).alias("n_keys"))
+    local = map_texts(docs.select("doc_id", "text"), sum_frequent, schema, _SLICE_BYTES)
+    local = _store(local, "key-sums")
+    shared.destroy()
+    rare = local.select("doc_id", F.explode("rare").alias("key"), F.lit(0).alias("n_keys"))
     rare = rare.join(table.where(~is_frequent).hint("merge"), "key")
     columns = ["n_keys", *amounts]
-    both = partial.select("doc_id", *columns).union(rare.select("doc_id", *columns))
+    both = local.select("doc_id", *columns).union(rare.select("doc_id", *columns))
     return both.groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in columns])
 
 
+def _store(rows: DataFrame, label: str) -> DataFrame:
+    """Hand Python the texts in small batches, since the tables of keys take much of its memory."""
+    batch_bytes = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * _SLICE_BYTES)}
+    with session_settings(rows.sparkSession, batch_bytes):
+        return store(rows, label)
+
+
+def _count_partition(batches: Batches, keys_of: KeysOf) -> Iterator[Columns]:
+    """Add up the slices' counts, and pass them on whenever adding no longer keeps them few."""
+    pending: list[pa.Table] = []
+    for batch in text_slices(batches, _SLICE_BYTES):
+        pending.append(_count_slice(keys_of(batch["text"]), batch["is_training"]))
+        if sum(map(len, pending)) > _MAX_PENDING_COUNTS:
+            pending = [_added_up(pending)]
+            if 2 * len(pending[0]) > _MAX_PENDING_COUNTS:
+                yield pending.pop().columns
+    if pending:
+        yield _added_up(pending).columns
+
+
+def _added_up(tables: list[pa.Table]) -> pa.Table:
+    groups = pa.concat_tables(tables).group_by("key", use_threads=False)
+    sums = groups.aggregate([("n_all", "sum"), ("n_train", "sum")])
+    return sums.select(["key", "n_all_sum", "n_train_sum"]).rename_columns(tables[0].schema.names)
+
+
 def _count_slice(keys: pa.ListArray, is_training: pa.BooleanArray) -> pa.Table:
     encoded = keys.flatten().dictionary_encode()
     numbers, n_distinct = encoded.indices.to_numpy(), len(encoded.dictionary)
