@@ -1,8 +1,9 @@
 """Find benchmark items in documents by greedy string tiling, even if their parts are reordered.
 
-Tokens are the words between ASCII white space and punctuation, with A to Z in lower case. Short runs
-of them are the *seeds* on which documents are joined to items. Where the seeds could cover enough of
-an item, the pair is tiled: the longest common runs are marked first, and no token is used twice.
+Tokens are the words between ASCII white space and punctuation, with A to Z in lower case. Short
+runs of them are the *seeds* on which documents are joined to items. Where the seeds could cover
+enough of an item, the pair is tiled: the longest common runs are marked first, and no token is used
+twice.
 
 The benchmark is broadcast in blocks of a measured size, with one pass over the documents for each
 block, so the documents are never shuffled.
@@ -71,7 +72,9 @@ def contamination_report(
     docs: DataFrame, benchmark: DataFrame, rule: TilingRule = TilingRule()
 ) -> DataFrame:
     """Per ``doc_id``: ``contaminated``, ``n_items``, and the best covered item, least id first."""
-    best = F.min_by(F.struct("item_id", "coverage", "tiles"), F.struct(-F.col("coverage"), "item_id"))
+    best = F.min_by(
+        F.struct("item_id", "coverage", "tiles"), F.struct(-F.col("coverage"), "item_id")
+    )
     leaks = find_leaks(docs, benchmark, rule).groupBy("doc_id")
     leaks = leaks.agg(F.count("*").alias("n_items"), best.alias("best"))
     ids = docs.select("doc_id").dropna().distinct()

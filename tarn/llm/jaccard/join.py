@@ -27,13 +27,14 @@ def similarity_join(
     """Per ``doc_id``: ``n_shingles``, ``component_id`` and, if counted, ``n_links``.
 
     A document's set holds its distinct five-word shingles, with A to Z in lower case. Two documents
-    link if their intersection is at least ``similarity`` of their union, and ``component_id`` is the
-    least id that links reach. Documents with equal sets are joined once, and pairs are never listed.
-    Leaving out the count spares most comparisons within large groups of near copies.
+    link if their intersection is at least ``similarity`` of their union, and ``component_id`` is
+    the least id that links reach. Documents with equal sets are joined once, and pairs are never
+    listed. Leaving out the count spares most comparisons within large groups of near copies.
 
     Odd input: fewer than five words are one shingle, and a null or blank text has none and links to
     nothing. Rows without a ``doc_id`` are left out, and rows that share one are one document with
-    the greatest of their texts. Other columns are ignored, and an empty table gives an empty result.
+    the greatest of their texts. Other columns are ignored, and an empty table gives an empty
+    result.
     """
     if not 0 < similarity <= 1:
         raise ValueError("the similarity must be above 0 and at most 1")

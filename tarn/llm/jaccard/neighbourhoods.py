@@ -79,6 +79,8 @@ def _private_shingles(docs: DataFrame, threshold: Fraction) -> DataFrame:
         return [batch["doc_id"].take(probed.owners), probed.values >> _PROBE_BITS]
 
     postings = map_texts(docs, probes, "doc_id long, probe long")
-    holders = postings.groupBy("probe").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
+    holders = postings.groupBy("probe").agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("doc_id")
+    )
     private = holders.where(F.col("n") == 1).groupBy("doc_id").agg(F.count("*").alias("n_private"))
     return store(private, "private-shingles")

@@ -1,7 +1,8 @@
 """Voronoi regions and their windows, for sets that fit in one task.
 
-Every set is *at home* in one region. A region's *window* holds all sets that the triangle inequality
-cannot rule out as partners of those at home, so each set finds all its links in its own region.
+Every set is *at home* in one region. A region's *window* holds all sets that the triangle
+inequality cannot rule out as partners of those at home, so each set finds all its links in its own
+region.
 """
 
 from __future__ import annotations
@@ -29,7 +30,9 @@ class SetSpace:
 
     def __init__(self, shingles: pa.ListArray, threshold: Fraction) -> None:
         numbered = shingles.flatten().dictionary_encode()
-        self._sets = Ragged.of_sizes(numbered.indices.to_numpy(), shingles.value_lengths().to_numpy())
+        self._sets = Ragged.of_sizes(
+            numbered.indices.to_numpy(), shingles.value_lengths().to_numpy()
+        )
         self._n_shingles = len(numbered.dictionary)
         self._threshold = threshold
         self._radius = float(1 - threshold)

@@ -59,8 +59,8 @@ def join_regions(
         n_links = F.when(F.col("is_home"), F.col("core_weight") - F.col("weight")).otherwise(0)
         core_links.append(clusters.where("is_core").select("node", "core_root", n_links))
     tile = F.xxhash64("region", F.least("block", "other"), F.greatest("block", "other"))
-    join_tile, schema = partial(_join_tile, threshold=threshold), "node long, root long, n_links long"
-    links = map_groups(union_all(tiles).withColumn("tile", tile), "tile", join_tile, schema)
+    tiled, schema = union_all(tiles).withColumn("tile", tile), "node long, root long, n_links long"
+    links = map_groups(tiled, "tile", partial(_join_tile, threshold=threshold), schema)
     return union_all([links, *core_links])
 
 
@@ -109,7 +109,8 @@ def _split(members: DataFrame, threshold: Fraction, max_load: int) -> DataFrame:
 
 def _describe_clusters(members: DataFrame, core_radius: float, max_load: int) -> DataFrame:
     """Mark each region's core, and add its totals and the numbers of blocks to every member."""
-    members, is_core = members.withColumn("is_core", F.col("distance") <= core_radius), F.col("is_core")
+    members = members.withColumn("is_core", F.col("distance") <= core_radius)
+    is_core = F.col("is_core")
 
     def n_blocks(is_counted: Column) -> Column:
         return F.ceil(F.sum(F.when(is_counted, _load()).otherwise(0)) / max_load)
@@ -138,7 +139,9 @@ def _join_tile(tile: pa.RecordBatch, threshold: Fraction) -> Iterator[Columns]:
     node, weight, is_home, block, other = (tile[n].to_numpy(zero_copy_only=False) for n in names)
     space, found = SetSpace(tile["shingles"], threshold), []
     for near, far in {(block[0], other[0]), (other[0], block[0])}:
-        found += space.links(np.flatnonzero(is_home & (block == near)), np.flatnonzero(block == far))
+        found += space.links(
+            np.flatnonzero(is_home & (block == near)), np.flatnonzero(block == far)
+        )
     pairs = np.hstack(found)
     n_links = np.bincount(pairs[0], weight[pairs[1]], len(tile)).astype(np.int64)
     root = node[least_connected(len(tile), pairs)]

@@ -45,7 +45,9 @@ def ppm_scores(
     model = store(code_lengths(count_keys(docs, grams_of, "long"), order), "ppm-model")
     sums = sum_over_keys(docs, grams_of, model, ["code_bits"], broadcast_bytes)
     score = -F.col("code_bits") * F.log10(F.lit(2.0))
-    return sums.select("doc_id", F.col("n_keys").alias("n_bytes"), score.alias("score"), "code_bits")
+    return sums.select(
+        "doc_id", F.col("n_keys").alias("n_bytes"), score.alias("score"), "code_bits"
+    )
 
 
 def code_lengths(grams: DataFrame, order: int) -> DataFrame:
@@ -75,7 +77,9 @@ def code_lengths(grams: DataFrame, order: int) -> DataFrame:
         edges = level.join(parents, _last_bytes(depth) == F.col("suffix"))
         edges = edges.withColumns({**node_counts, "excluded": excluded})
         total, n_seen = shorter.total - F.col("excluded"), shorter.n_seen - F.col("n_seen")
-        edges = edges.withColumn("fallback", _bits(shorter.n_train, total, n_seen, shorter.fallback))
+        edges = edges.withColumn(
+            "fallback", _bits(shorter.n_train, total, n_seen, shorter.fallback)
+        )
     bits = _bits(count, F.col("total"), F.col("n_seen"), F.col("fallback"))
     return edges.select("key", "n_all", bits.alias("code_bits"))
 

@@ -117,7 +117,9 @@ def _excerpts(suspects: DataFrame) -> DataFrame:
 def _verify(excerpts: DataFrame, docs: DataFrame, rule: PassageRule) -> DataFrame:
     n_pieces = F.ceil(F.sum(F.octet_length("text") + _LOAD_PER_EXCERPT) / _PIECE_LOAD)
     loads = Lookup(excerpts.groupBy("source_id").agg(n_pieces.alias("n_pieces")), ["source_id"])
-    sources = docs.selectExpr("doc_id AS source_id", "doc_id", "0L AS offset", "binary(text) AS text")
+    sources = docs.selectExpr(
+        "doc_id AS source_id", "doc_id", "0L AS offset", "binary(text) AS text"
+    )
     every_piece = F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1))
     own_piece = F.pmod(F.xxhash64("doc_id", "offset"), "n_pieces")
     dealt = loads.join(sources).withColumn("piece", every_piece)

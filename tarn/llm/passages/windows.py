@@ -1,9 +1,9 @@
 """Compact windows of texts, the interval join over them, and the check of what it proposes.
 
-A *passage* is a fixed number of consecutive words, and its tokens are its shingles. In the Cartesian
-tree of a text's token hashes, every passage that lies within a node's subtree and covers the node
-has that node as its min-hash. One *compact window* per node therefore stands for all those passages,
-and a text has about two windows per passage length, instead of one signature per word.
+A *passage* is a fixed number of consecutive words, and its tokens are its shingles. In the
+Cartesian tree of a text's token hashes, every passage that lies within a node's subtree and covers
+the node has that node as its min-hash. One *compact window* per node therefore stands for all those
+passages, and a text has about two windows per passage length, instead of one signature per word.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ _PASSAGES_PER_CHECK = 4096
 class PassageRule:
     """Passages of ``n_words`` repeat if the Jaccard ``similarity`` of their shingles is reached.
 
-    A passage is checked if ``n_agreeing`` of its ``n_hashes`` min-hashes occur in earlier documents.
+    A passage is checked if ``n_agreeing`` of its ``n_hashes`` min-hashes occur in earlier
+    documents.
     """
 
     n_words: int = 50
@@ -114,7 +115,9 @@ class Source:
             if last - first + 1 >= width:
                 yield int(first), int(last) + SHINGLE_WORDS
 
-    def _are_similar(self, excerpt: np.ndarray, starts: np.ndarray, shifts: np.ndarray) -> np.ndarray:
+    def _are_similar(
+        self, excerpt: np.ndarray, starts: np.ndarray, shifts: np.ndarray
+    ) -> np.ndarray:
         steps = np.arange(self._rule.width)
         aligned = (starts + shifts).clip(0, len(self._shingles) - len(steps))
         own, theirs = excerpt[starts[:, None] + steps], self._shingles[aligned[:, None] + steps]

@@ -83,7 +83,9 @@ def _grow(rows: np.ndarray, residual: np.ndarray, curvature: np.ndarray, depth:
     return Split(feature, limit, *sides)
 
 
-def _best_limit(values: np.ndarray, residual: np.ndarray, curvature: np.ndarray) -> tuple[float, int]:
+def _best_limit(
+    values: np.ndarray, residual: np.ndarray, curvature: np.ndarray
+) -> tuple[float, int]:
     """The greatest gain of a split on one feature, and where that split is."""
     limits, bins = np.unique(values, return_inverse=True)
     pull, weight = np.cumsum(np.bincount(bins, residual)), np.cumsum(np.bincount(bins, curvature))

@@ -3,7 +3,7 @@
 Strict generators come with a check, and what passes it is a *base* span, which is always redacted.
 Loose ones aim at recall: their spans overlap, and most are dates, versions or order numbers.
 
-No pattern backtracks over a long run or recurses, so that no text can stall or overflow the matcher.
+No pattern backtracks over a long run or recurses, so no text can stall or overflow the matcher.
 """
 
 from __future__ import annotations
@@ -68,12 +68,16 @@ GENERATORS = (
     Generator("phone", _NUMBER, r"(?<![0-9])\(?[0-9](?:[ ()./-]{0,2}[0-9]){6,14}(?![0-9])"),
     Generator("id", _NUMBER, r"(?<![0-9])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![0-9])"),
     Generator("ip", _NUMBER, r"(?<![\w:])\p{XDigit}{1,4}(?:::?\p{XDigit}{1,4}){2,7}(?![\w:])"),
-    Generator("email", r"[\[(]at[\])]| dot ", f"{_MAILBOX}{_SPELLED_AT}{_LABEL}(?:{_SPELLED_DOT}{_LABEL})++"),
+    Generator(
+        "email",
+        r"[\[(]at[\])]| dot ",
+        f"{_MAILBOX}{_SPELLED_AT}{_LABEL}(?:{_SPELLED_DOT}{_LABEL})++",
+    ),
 )
 
 
 def candidates(text: Column) -> Column:
-    """All proposals: ``kind``, ``start``, ``end``, ``is_base``, ``value``, ``before``, ``after``."""
+    """The ``matches`` of all generators, each with its ``end``, ``kind`` and ``is_base``."""
 
     def proposals(generator: Generator) -> Column:
         def describe(match: Column) -> Column:
@@ -89,7 +93,9 @@ def candidates(text: Column) -> Column:
         return F.flatten(F.filter(F.array(arrays), F.isnotnull))
 
     by_hint = groupby(GENERATORS, lambda generator: generator.hint)
-    return joined([F.when(text.rlike(hint), joined([*map(proposals, some)])) for hint, some in by_hint])
+    return joined(
+        [F.when(text.rlike(hint), joined([*map(proposals, some)])) for hint, some in by_hint]
+    )
 
 
 def features(candidate: Column) -> Column:

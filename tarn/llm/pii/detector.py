@@ -10,9 +10,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarn.functions.evaluation import let
 from tarn.llm.pii import boosting
 from tarn.llm.pii.candidates import KINDS, candidates, features
-from tarn.llm.pii.expressions import let, preceding, replace_spans
+from tarn.llm.pii.expressions import preceding, replace_spans
 
 MAX_EXAMPLES = 20_000
 MIN_PRECISION = 0.97
@@ -24,8 +25,8 @@ _CALIBRATION_FOLDS = 3
 class Detector:
     """Trees, the line that calibrates their margin, and the least probability to redact per kind.
 
-    Both jobs work row by row without a shuffle, and keep all of a table's rows and columns, whatever
-    their names and values. A null text has no spans and stays null.
+    Both jobs work row by row without a shuffle, and keep all of a table's rows and columns,
+    whatever their names and values. A null text has no spans and stays null.
     """
 
     trees: list[boosting.Tree]
@@ -50,7 +51,9 @@ class Detector:
         text = replace_spans(
             F.col("doc.text"), F.col("spans"), lambda span: F.format_string("<%S>", span.kind)
         )
-        redacted = self.find(docs).select(F.array(F.col("doc").withField("text", text)).alias("doc"))
+        redacted = self.find(docs).select(
+            F.array(F.col("doc").withField("text", text)).alias("doc")
+        )
         return redacted.select(F.inline("doc"))
 
     def _score(self, proposals: Column) -> Column:
@@ -76,38 +79,46 @@ class Detector:
 def fit_detector(
     annotated: DataFrame, max_examples: int = MAX_EXAMPLES, min_precision: float = MIN_PRECISION
 ) -> Detector:
-    """Fit a detector to rows of a ``text`` and its true ``spans`` of ``kind``, ``start`` and ``end``.
+    """Fit a detector to rows of a ``text`` and its true ``spans``.
 
-    A candidate is right if it equals a true span. At most ``max_examples`` candidates, chosen by
-    hash, are collected. Two thirds grow the trees. The others calibrate them, and give each kind the
-    lowest threshold, from even odds up, at which ``min_precision`` of its redactions are right.
+    A span has a ``kind``, a ``start`` and an ``end``, and a candidate is right if it equals one. At
+    most ``max_examples`` candidates, chosen by hash, are collected. Two thirds grow the trees. The
+    others calibrate them, and give each kind the lowest threshold, from even odds up, at which
+    ``min_precision`` of its redactions are right.
     """
-    candidate = F.col("candidate")
-    proposed = annotated.select("text", "spans", F.explode_outer(candidates(F.col("text"))).alias("candidate"))
-    is_right = F.exists(
-        "spans",
-        lambda s: (s.kind == candidate.kind) & (s.start == candidate.start) & (s.end == candidate.end),
-    )
-    examples = proposed.where(candidate.isNotNull()).select(
-        F.xxhash64("text", "candidate").alias("order"),
-        F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0,
-        candidate.kind,
-        features(candidate),
-        is_right.eqNullSafe(True),
-    )
-    sample = examples.orderBy("order").take(max_examples)
-    if len({is_held_out for _, is_held_out, *_ in sample}) < 2:
+    sample = _labelled_candidates(annotated).orderBy("order").drop("order").take(max_examples)
+    if len({example.is_held_out for example in sample}) < 2:
         raise ValueError("the annotated texts hold too few candidates to fit and calibrate on")
-    _, is_held_out, kinds, rows, labels = map(np.array, zip(*sample))
-
+    is_held_out, kinds, rows, labels = map(np.array, zip(*sample))
     trees = boosting.fit_trees(rows[~is_held_out], labels[~is_held_out])
-    margins, labels, kinds = boosting.margins(trees, rows[is_held_out]), labels[is_held_out], kinds[is_held_out]
+
+    kinds, rows, labels = kinds[is_held_out], rows[is_held_out], labels[is_held_out]
+    margins = boosting.margins(trees, rows)
     slope, intercept = boosting.platt_scaling(margins, labels)
     chances = boosting.sigmoid(slope * margins + intercept)
-    thresholds = {k: _threshold(chances[kinds == k], labels[kinds == k], min_precision) for k in KINDS}
+    thresholds = {
+        kind: _threshold(chances[kinds == kind], labels[kinds == kind], min_precision)
+        for kind in KINDS
+    }
     return Detector(trees, slope, intercept, thresholds)
 
 
+def _labelled_candidates(annotated: DataFrame) -> DataFrame:
+    candidate, proposals = F.col("candidate"), F.explode(candidates(F.col("text")))
+
+    def is_same(span: Column) -> Column:
+        is_in_place = (span.start == candidate.start) & (span.end == candidate.end)
+        return is_in_place & (span.kind == candidate.kind)
+
+    return annotated.select("text", "spans", proposals.alias("candidate")).select(
+        F.xxhash64("text", "candidate").alias("order"),
+        (F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0).alias("is_held_out"),
+        candidate.kind,
+        features(candidate).alias("features"),
+        F.exists("spans", is_same).eqNullSafe(True).alias("label"),
+    )
+
+
 def _threshold(chances: np.ndarray, labels: np.ndarray, min_precision: float) -> float:
     for threshold in np.unique(np.maximum(chances, 0.5)):
         chosen = labels[chances >= threshold]

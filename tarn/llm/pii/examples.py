@@ -16,10 +16,28 @@ N_EXAMPLES = 4000
 _PLACEHOLDERS = {"#": string.digits, "?": string.ascii_lowercase, "%": "0123456789abcdef"}
 # Formats that are personal data wherever they stand.
 PERSONAL_FORMATS = {
-    "email": ["????.??@?????.???", "????? [at] ???? [dot] ???", "????(at)?????.??", "???? at ????? dot ???"],
+    "email": [
+        "????.??@?????.???",
+        "????? [at] ???? [dot] ???",
+        "????(at)?????.??",
+        "???? at ????? dot ???",
+    ],
     "ip": ["1##.##.#.1##", "20##:%%%%:%%%%:%%%:%%%%:%%%%:%%:%%%%", "20##:%%%::%%%%:%%"],
-    "card": ["4##############!", "5### #### #### ###!", "4###.####.####.###!", "37## ###### ####!", "37############!"],
-    "phone": ["+# (###) ###-####", "+## ## #### ####", "(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##"],
+    "card": [
+        "4##############!",
+        "5### #### #### ###!",
+        "4###.####.####.###!",
+        "37## ###### ####!",
+        "37############!",
+    ],
+    "phone": [
+        "+# (###) ###-####",
+        "+## ## #### ####",
+        "(###) ###-####",
+        "###-###-####",
+        "###.###.####",
+        "0# ## ## ## ##",
+    ],
     "id": ["###-##-####"],
 }
 # Formats that are personal data only after a word that says so.
@@ -36,46 +54,59 @@ HARMLESS_FORMATS = [
 
 
 def starter_examples(spark: SparkSession, n_examples: int = N_EXAMPLES, seed: int = 0) -> DataFrame:
-    """Rows of a ``text`` with one value in it, and ``spans`` that mark the value if it is personal."""
-
-    def draw(n: int, *purpose: Column | str) -> Column:
-        return F.pmod(F.xxhash64("id", F.lit(seed), *map(F.lit, purpose)), F.lit(n)).cast("int")
-
-    def pick(options: list[str], purpose: str) -> Column:
-        return F.lit(options)[draw(len(options), purpose)]
-
-    def fill(form: Column, purpose: str) -> Column:
-        def character(sign: Column, place: Column) -> Column:
-            drawn = [
-                F.when(sign == mark, F.lit(options).substr(draw(len(options), purpose, place) + 1, F.lit(1)))
-                for mark, options in _PLACEHOLDERS.items()
-            ]
-            return F.coalesce(*drawn, sign)
-
-        return F.array_join(F.transform(F.split(form, ""), character), "")
-
+    """Rows of a ``text`` with one value in it, and ``spans`` that mark it if it is personal."""
     formats = [("", "never", form) for form in HARMLESS_FORMATS]
     for when, by_kind in (("always", PERSONAL_FORMATS), ("announced", AMBIGUOUS_FORMATS)):
         formats += [(kind, when, form) for kind, forms in by_kind.items() for form in forms]
-    kind, when, form = (pick(list(column), "format") for column in zip(*formats))
-    setting = pick(["personal", "technical", "plain"], "setting")
+    kind, when, form = (_pick(list(column), "format") for column in zip(*formats))
+    setting = _pick(["personal", "technical", "plain"], "setting")
     cue = (
-        F.when(setting == "personal", pick(PERSONAL_CUES, "cue"))
-        .when(setting == "technical", pick(TECHNICAL_CUES, "cue"))
+        F.when(setting == "personal", _pick(PERSONAL_CUES, "cue"))
+        .when(setting == "technical", _pick(TECHNICAL_CUES, "cue"))
         .otherwise("?????")
     )
-    unit = F.when((setting == "technical") & (when != "always"), pick(UNITS + ["???"] * 8, "unit"))
-    drawn = spark.range(n_examples).select(
+    has_unit = (setting == "technical") & (when != "always") & (_draw(2, "has unit") == 0)
+    unit = F.when(has_unit, _pick(UNITS, "unit")).otherwise("????")
+    parts = {
+        "before": F.concat(F.lit("???? "), cue, _pick([" ", ": ", " ?? ", ". "], "link")),
+        "value": form,
+        "after": F.concat(_pick([" ", ", ", ". "], "end"), unit),
+    }
+    numbered = spark.range(n_examples).select(F.xxhash64("id", F.lit(seed)).alias("id"))
+    drawn = numbered.select(
         kind.alias("kind"),
         ((when == "always") | (when == "announced") & (setting == "personal")).alias("is_personal"),
-        fill(F.concat(F.lit("???? "), cue, pick([" ", ": ", " ?? ", ". "], "link")), "before").alias("before"),
-        fill(form, "value").alias("value"),
-        fill(F.concat(pick([" ", ", ", ". "], "end"), F.coalesce(unit, F.lit("????"))), "after").alias("after"),
+        *[_fill(part, name).alias(name) for name, part in parts.items()],
     )
-    checked = F.explode(F.array([F.translate("value", "!", digit) for digit in string.digits]))
-    drawn = drawn.withColumn("checked", checked)
-    drawn = drawn.where(~F.col("value").contains("!") | passes_luhn(digits_of(F.col("checked")))).distinct()
     start = F.length("before")
-    span = F.struct("kind", start.alias("start"), (start + F.length("checked")).alias("end"))
-    spans = F.filter(F.array(span), lambda _: F.col("is_personal"))
-    return drawn.select(F.concat("before", "checked", "after").alias("text"), spans.alias("spans"))
+    span = F.struct("kind", start.alias("start"), (start + F.length("value")).alias("end"))
+    return drawn.select(
+        F.concat("before", _with_check_digit(F.col("value")), "after").alias("text"),
+        F.filter(F.array(span), lambda _: F.col("is_personal")).alias("spans"),
+    )
+
+
+def _draw(n: int, *purpose: Column | str) -> Column:
+    """A number below ``n`` that depends only on the row's ``id`` and on what it is for."""
+    return F.pmod(F.xxhash64("id", *map(F.lit, purpose)), F.lit(n)).cast("int")
+
+
+def _pick(options: list[str], purpose: str) -> Column:
+    return F.lit(options)[_draw(len(options), purpose)]
+
+
+def _fill(form: Column, purpose: str) -> Column:
+    def character(sign: Column, place: Column) -> Column:
+        def one_of(options: str) -> Column:
+            return F.substring(F.lit(options), _draw(len(options), purpose, place) + 1, 1)
+
+        drawn = [F.when(sign == mark, one_of(options)) for mark, options in _PLACEHOLDERS.items()]
+        return F.coalesce(*drawn, sign)
+
+    return F.array_join(F.transform(F.split(form, ""), character), "")
+
+
+def _with_check_digit(value: Column) -> Column:
+    options = F.array([F.translate(value, "!", digit) for digit in string.digits])
+    valid = F.filter(options, lambda option: passes_luhn(digits_of(option)))
+    return F.when(value.contains("!"), valid[0]).otherwise(value)

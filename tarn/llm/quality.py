@@ -63,7 +63,9 @@ class Ftrl:
         beyond_l1 = sums - sums.clip(-self.l1, self.l1)
         return -beyond_l1 / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
 
-    def learn(self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: float) -> None:
+    def learn(
+        self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: float
+    ) -> None:
         """Update ``state`` with one example."""
         sums, squares = own = state.take(features, axis=1)
         weights = self.weights(own)
@@ -111,7 +113,9 @@ def score(docs: DataFrame, weights: np.ndarray, threshold: float = THRESHOLD) ->
     return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def drop_low_quality(docs: DataFrame, weights: np.ndarray, threshold: float = THRESHOLD) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, weights: np.ndarray, threshold: float = THRESHOLD
+) -> DataFrame:
     """Keep one row, with all columns, of each document that scores at least the threshold.
 
     Weights that were learned from nothing reject nothing.
@@ -164,7 +168,7 @@ def _summed_changes(examples: DataFrame, start: np.ndarray, optimiser: Ftrl) ->
 
 
 def _shapes(words: Words) -> Ragged:
-    """The classes of a word's first, middle and last byte, and whether it repeats the one before."""
+    """The classes of a word's first, middle and last byte, and whether it is a repetition."""
     shapes = (words.hashes.values == _previous(words.hashes)).astype(np.int64)
     for place in (words.starts, (words.starts + words.ends) // 2, words.ends - 1):
         shapes = shapes << 8 | _BYTE_CLASSES[words.texts.values[place]]

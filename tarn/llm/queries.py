@@ -126,7 +126,9 @@ def _span_columns(spans: Column, base: Column, base_kinds: list[str]) -> list[Co
     """The count of base spans per kind, a digest of them, and all spans as text."""
 
     def listed(some: Column) -> Column:
-        return F.array_join(F.transform(some, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        return F.array_join(
+            F.transform(some, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ","
+        )
 
     counts = [_count(base.kind, kind) for kind in base_kinds]
     return [*counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(spans).alias("spans")]

@@ -5,8 +5,8 @@ and stays with a single owner is probably live. Only a hash of each value leaves
 it.
 
 Odd input: a null text is empty. A null owner or repository counts as one more of them. Rows without
-a ``doc_id`` are left out, and rows that share one are one document with the greatest of their texts.
-Other columns are ignored, and an empty table gives an empty result.
+a ``doc_id`` are left out, and rows that share one are one document with the greatest of their
+texts. Other columns are ignored, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -42,8 +42,9 @@ _PLACEHOLDER = re.compile(r"example|sample|changeme|placeholder|dummy|your|xxxx"
 class Rule:
     """Matches of ``pattern`` whose last group, or whole, is a value of ``min_length`` or more.
 
-    Only texts that hold the ``hint`` are searched; that test runs over whole batches in linear time.
-    The matches of a base rule are always reported, and those of the others only if they look live.
+    Only texts that hold the ``hint`` are searched; that test runs over whole batches in linear
+    time. The matches of a base rule are always reported, and those of the others only if they look
+    live.
     """
 
     kind: str
@@ -59,13 +60,24 @@ _SERVICE_PREFIXES = "(?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|AI
 _LONG_BASE64 = "[A-Za-z0-9+/_-]{32,}"
 
 RULES = (
-    Rule("assign", _SECRET_NAMES + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", _SECRET_NAMES, 12, True),
-    Rule("access", "AKIA[A-Z0-9]+", "AKIA", 18, True),
-    Rule("hex", "[0-9a-f]{16,}", "[0-9a-f]{16}", 16, True),
+    Rule(
+        "assign",
+        _SECRET_NAMES + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        _SECRET_NAMES,
+        12,
+        is_base=True,
+    ),
+    Rule("access", "AKIA[A-Z0-9]+", "AKIA", 18, is_base=True),
+    Rule("hex", "[0-9a-f]{16,}", "[0-9a-f]{16}", 16, is_base=True),
     Rule("service", rf"\b{_SERVICE_PREFIXES}[\w-]+", _SERVICE_PREFIXES, 24),
     Rule("jwt", r"(?<![\w-])eyJ[\w-]++\.eyJ[\w-]++\.[\w-]+", r"\.eyJ", 40),
     Rule("url", r"://[^\s:/@]++:([^\s/@]++)@", "://", 8),
-    Rule("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s*([\w+/=]++(?:\s++[\w+/=]++)*+)", "PRIVATE KEY", 40),
+    Rule(
+        "pem",
+        r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s*([\w+/=]++(?:\s++[\w+/=]++)*+)",
+        "PRIVATE KEY",
+        40,
+    ),
     Rule("random", _LONG_BASE64 + "=*", _LONG_BASE64, 32),
 )
 KINDS = [rule.kind for rule in RULES]
@@ -84,10 +96,12 @@ def find_secrets(
 
     ``value_hash`` identifies the value, and ``n_owners`` and ``n_repositories`` count its distinct
     holders in the whole corpus, by the columns named. The ``verdict`` is ``example`` from
-    ``example_owners`` owners, or from ``example_repositories`` repositories that do not all have one
-    owner. Otherwise it is ``live`` if the value looks random, or else ``placeholder``.
+    ``example_owners`` owners, or from ``example_repositories`` repositories that do not all have
+    one owner. Otherwise it is ``live`` if the value looks random, or else ``placeholder``.
     """
-    docs = keyed_texts(docs, owner=F.col(owner).cast("string"), repository=F.col(repository).cast("string"))
+    docs = keyed_texts(
+        docs, owner=F.col(owner).cast("string"), repository=F.col(repository).cast("string")
+    )
     schema = (
         "doc_id long, owner string, repository string, "
         "kind string, start long, end long, value_hash string, looks_random boolean"
@@ -100,9 +114,12 @@ def find_secrets(
     spread = by_owner.groupBy("value_hash").agg(
         F.count("*").alias("n_owners"), F.sum("count").alias("n_repositories")
     )
-    n_owners, n_repositories = F.col("n_owners"), F.col("n_repositories")
-    is_copied = (n_owners >= example_owners) | (n_owners > 1) & (n_repositories >= example_repositories)
-    verdict = F.when(is_copied, "example").when(F.col("looks_random"), "live").otherwise("placeholder")
+    is_forked_often = (F.col("n_owners") > 1) & (F.col("n_repositories") >= example_repositories)
+    verdict = (
+        F.when((F.col("n_owners") >= example_owners) | is_forked_often, "example")
+        .when(F.col("looks_random"), "live")
+        .otherwise("placeholder")
+    )
     judged = lookup_join(candidates, spread, ["value_hash"]).withColumn("verdict", verdict)
     reported = judged.where(F.col("kind").isin(BASE_KINDS) | (F.col("verdict") == "live"))
     return reported.drop("owner", "repository", "looks_random")
@@ -119,11 +136,12 @@ def _scan(batches: Batches) -> Iterator[Columns]:
             found += [(row, *candidate) for candidate in _candidates(text, rules)]
         if found:
             rows, *columns = zip(*found)
-            yield [*batch.select(["doc_id", "owner", "repository"]).take(list(rows)).columns, *columns]
+            holders = batch.select(["doc_id", "owner", "repository"]).take(list(rows))
+            yield [*holders.columns, *columns]
 
 
 def _candidates(text: str, rules: list[Rule]) -> Iterator[tuple[str, int, int, str, bool]]:
-    """The matches in a text. Beyond the base, those that an earlier rule has covered are skipped."""
+    """The matches in a text. Beyond the base, those within earlier ones are skipped."""
     is_covered = np.zeros(len(text), bool)
     for rule in rules:
         for match in re.finditer(rule.pattern, text, re.ASCII):

@@ -146,7 +146,7 @@ def read_documents(
 
 
 def read_id_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
-    """The stored ids from position ``start`` to before ``stop``: ``start`` and ``ids`` per frame."""
+    """The ids from position ``start`` to before ``stop``, as ``start`` and ``ids`` per frame."""
 
     def unpack(batches: Batches) -> Iterator[Columns]:
         for row, frame in _frames(batches):

@@ -18,7 +18,7 @@ _LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 
 @dataclass(frozen=True)
 class Words:
-    """Each text's word ``hashes``. ``starts`` and ``ends`` point into the bytes of all ``texts``."""
+    """Each text's word ``hashes``. ``starts`` and ``ends`` point into the bytes of ``texts``."""
 
     hashes: Ragged
     texts: Ragged

@@ -18,13 +18,13 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "One",
     "  one  ",
-    "ÉCOLE école Straße a b \U0001f600 \x00 x\x1cy",
+    "ÉCOLE école Straße a\u00a0b \U0001f600 \x00 x\x1cy",
     "same " * 3000,
     "x" * 70_000,
     "x" * 69_999 + "y",
 ]
 # Names that the operators use for their own columns.
-CLASHING_NAMES = "score count key row doc spans label shard node region ids n_private cuts kind".split()
+CLASHING_NAMES = "score count key row doc spans label shard node ids n_private cuts kind".split()
 
 
 def prose(seed: int, n_words: int) -> list[str]:
@@ -45,7 +45,7 @@ def words_of(text: str | None) -> list[str]:
 
 
 def documents(spark: SparkSession, texts: Mapping[int, str | None] | Iterable) -> DataFrame:
-    """Texts by id, or pairs of id and text, over three partitions and with clashing extra columns."""
+    """Texts by id, or pairs of id and text, in three partitions with clashing extra columns."""
     rows = texts.items() if isinstance(texts, Mapping) else texts
     docs = literal_rows(spark, rows, "doc_id long, text string").repartition(3)
     return docs.withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("extra")))

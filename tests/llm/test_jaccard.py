@@ -16,7 +16,8 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, with_o
 
 
 def corpus():
-    chance, original, long_line, footer = random.Random(0), prose(1, 120), prose(2, 500), prose(3, 60)
+    chance = random.Random(0)
+    original, long_line, footer = prose(1, 120), prose(2, 500), prose(3, 60)
     cluster = [edited(original, chance.sample(range(120), n % 4), n) for n in range(90)]
     chain = [long_line[start : start + 80] for start in range(0, 420, 6)]
     with_footer = [prose(100 + n, 1 + n) + footer for n in range(25)]
@@ -50,7 +51,11 @@ def expected_rows(texts):
 
 
 @pytest.mark.parametrize(
-    ("count_links", "max_load"), [(True, MAX_LOAD), (True, 24 * LOAD_PER_SET), (False, 24 * LOAD_PER_SET)]
+    ("count_links", "max_load"), [
+        (True, MAX_LOAD),
+        (True, 24 * LOAD_PER_SET),
+        (False, 24 * LOAD_PER_SET),
+    ]
 )
 def test_the_join_finds_exactly_the_links_of_all_pairs(spark, count_links, max_load):
     texts = corpus()

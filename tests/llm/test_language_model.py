@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tarn.llm.language_model import BOUNDARY, ppm_scores, unigram_scores
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_odd_ids, words_of
 
-TEXTS = dict(enumerate([*ODD_TEXTS, *(" ".join(prose(n % 7, 20 + n)) for n in range(12)), "zq zqz"]))
+TEXTS = dict(
+    enumerate([*ODD_TEXTS, *(" ".join(prose(n % 7, 20 + n)) for n in range(12)), "zq zqz"])
+)
 LEARNED = [text for doc_id, text in TEXTS.items() if doc_id % 3]
 
 

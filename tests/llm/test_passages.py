@@ -22,7 +22,9 @@ def test_each_passage_lies_in_one_window_that_has_its_min_hash(texts, width):
         for start in range(len(own) - width + 1)
     ]
     windows = compact_windows(tokens, width, 3).T
-    found = [(text, at, least) for text, least, first, last in windows for at in range(first, last + 1)]
+    found = [
+        (text, at, least) for text, least, first, last in windows for at in range(first, last + 1)
+    ]
     assert sorted(found) == expected
 
 

@@ -36,7 +36,8 @@ def detector(spark):
 
 
 def test_base_spans_are_those_of_the_plain_patterns(spark, tmp_path):
-    parts = [*"@.+- (1é\U0001f600\n", "a.b", "@x.y", "0255.", "256.", "0.", "19.7", "+49", "5550", CARD]
+    parts = [*"@.+- (1é\U0001f600\n", "a.b", "@x.y"]
+    parts += ["0255.", "256.", "0.", "19.7", "+49", "5550", CARD]
     chance = random.Random(0)
     texts = dict(enumerate([None, "", *("".join(chance.choices(parts, k=60)) for _ in range(300))]))
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
@@ -52,7 +53,9 @@ def test_base_spans_are_those_of_the_plain_patterns(spark, tmp_path):
         row = found[doc_id]
         assert [span for span in row.spans.split(",") if span in spans] == spans
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
-        assert row[1:5] == tuple(sum(span.startswith(kind) for span in spans) for kind in BASE_RULES)
+        assert row[1:5] == tuple(
+            sum(span.startswith(kind) for span in spans) for kind in BASE_RULES
+        )
     assert all(sum(row[place] for row in found.values()) > 10 for place in range(1, 5))
 
 
@@ -65,7 +68,7 @@ def test_unseen_examples_are_found_with_high_precision_and_recall(spark, detecto
 
 def test_redaction_follows_format_and_context(spark, detector, capsys):
     changed = {
-        "﻿é\U0001f600 ann@host.example, ﻿10.0.0.1": "﻿é\U0001f600 <EMAIL>, ﻿<IP>",
+        "\ufeffé\U0001f600 ann@host.example, \ufeff10.0.0.1": "\ufeffé\U0001f600 <EMAIL>, \ufeff<IP>",
         f"pay with {CARD} now": "pay with <CARD> now",
         "write to ann [at] host [dot] org soon": "write to <EMAIL> soon",
         "we are on (212) 555-0147 today": "we are on <PHONE> today",
@@ -73,9 +76,15 @@ def test_redaction_follows_format_and_context(spark, detector, capsys):
         "overlap +1 212 555 0147@host.example end": "overlap <PHONE> end",
         "a@b.cd " * 3000: "<EMAIL> " * 3000,
     }
-    harmless = ["your order 2125550147 is late", "on 2021-03-14 at 10:20:30", "7 " * 30_000, "a." * 30_000 + "@"]
+    harmless = [
+        "your order 2125550147 is late",
+        "on 2021-03-14 at 10:20:30",
+        "7 " * 30_000,
+        "a." * 30_000 + "@",
+    ]
     expected = changed | {text: text for text in harmless + ODD_TEXTS}
-    docs = documents(spark, [(None, text) for text in expected] * 2).withColumn("a.b", F.col("text"))
+    docs = documents(spark, [(None, text) for text in expected] * 2)
+    docs = docs.withColumn("a.b", F.col("text"))
     redacted = detector.redact(docs)
     rows = redacted.collect()
     assert redacted.columns == docs.columns and len(rows) == 2 * len(expected)

@@ -14,7 +14,9 @@ from tests.llm.corpora import CLASHING_NAMES, by_id, edited, prose
 
 def write_corpus(spark, folder, **tables):
     for name in ("documents", "labels", "benchmark"):
-        literal_rows(spark, tables.get(name, []), SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+        literal_rows(spark, tables.get(name, []), SCHEMAS[name]).write.parquet(
+            f"{folder}/{name}.parquet"
+        )
     return str(folder)
 
 
@@ -23,16 +25,25 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     # Made-up junk, copies, a leak and an address.
     texts |= {n: "!! ".join(prose(n, 80)).upper() for n in range(40, 60)}
     texts |= {60: texts[1], 61: " ".join(edited(prose(2, 150), [75]))}
-    texts |= {62: " ".join(prose(62, 99) + prose(500, 20)), 63: texts[3][:200] + " ann@host.example"}
+    texts |= {
+        62: " ".join(prose(62, 99) + prose(500, 20)),
+        63: texts[3][:200] + " ann@host.example",
+    }
     texts |= {64: None, 65: " ".join(prose(65, 30_000))}
-    rows = [(n, text, None, None, None) for n, text in [*texts.items(), (5, texts[5]), (None, "no id")]]
+    rows = [
+        (n, text, None, None, None) for n, text in [*texts.items(), (5, texts[5]), (None, "no id")]
+    ]
     labels = [(n, int(not 40 <= n < 60), None) for n in range(5, 55)]
     benchmark = [(1, " ".join(prose(500, 20)))]
     folder = write_corpus(spark, tmp_path, documents=rows, labels=labels, benchmark=benchmark)
 
-    docs = read_table(spark, folder, "documents").withColumns(dict.fromkeys(CLASHING_NAMES, F.lit(1)))
+    docs = read_table(spark, folder, "documents").withColumns(
+        dict.fromkeys(CLASHING_NAMES, F.lit(1))
+    )
     columns, kept = docs.dtypes, texts.keys() - {64}
-    for (name, stage), dropped in zip(corpus_pipeline.STAGES, [range(40, 60), [60, 61], [62], [], []]):
+    for (name, stage), dropped in zip(
+        corpus_pipeline.STAGES, [range(40, 60), [60, 61], [62], [], []]
+    ):
         docs, kept = store(stage(spark, docs, folder), name), kept - set(dropped)
         assert by_id(docs).keys() - {64} == kept
         assert name == "tokens" or docs.dtypes == columns
@@ -58,4 +69,5 @@ def test_queries_match_their_sql(spark, medium_data, query, sql):
     for name in SCHEMAS:
         database.read_parquet(f"{medium_data}/{name}.parquet").create_view(name)
     expected, found = database.sql(sql), query(spark, medium_data)
-    assert found.columns == expected.columns and sorted(found.collect()) == sorted(expected.fetchall())
+    assert found.columns == expected.columns
+    assert sorted(found.collect()) == sorted(expected.fetchall())

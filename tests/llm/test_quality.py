@@ -31,14 +31,25 @@ def test_held_out_documents_are_classified_well(spark, medium_data):
 
 def test_shards_learn_junk_that_uses_unseen_words(spark):
     # Made-up junk: every third text is shouted.
-    texts = {n: " ".join(prose(n, 40)) if n % 3 else "!! ".join(prose(n, 40)).upper() for n in range(150)}
-    labels = [(n, int(n % 3 > 0)) for n in range(120)] + [(None, 0), (1, None), (2, 7), (999, 0), (1, 1)]
-    weights = quality.train(documents(spark, texts), literal_rows(spark, labels, LABEL), shard_examples=40)
+    texts = {
+        n: " ".join(prose(n, 40)) if n % 3 else "!! ".join(prose(n, 40)).upper() for n in range(150)
+    }
+    labels = [(n, int(n % 3 > 0)) for n in range(120)] + [
+        (None, 0),
+        (1, None),
+        (2, 7),
+        (999, 0),
+        (1, 1),
+    ]
+    weights = quality.train(
+        documents(spark, texts), literal_rows(spark, labels, LABEL), shard_examples=40
+    )
     kept = quality.drop_low_quality(documents(spark, texts), weights)
     assert by_id(kept).keys() == {n for n in texts if n % 3}
     assert kept.columns == documents(spark, texts).columns
 
-    odd = quality.score(documents(spark, [(None, text) for text in ODD_TEXTS * 2]), weights).collect()
+    unnumbered = documents(spark, [(None, text) for text in ODD_TEXTS * 2])
+    odd = quality.score(unnumbered, weights).collect()
     assert len(odd) == 2 * len(ODD_TEXTS) and all(0 <= row.score <= 1 for row in odd)
 
 

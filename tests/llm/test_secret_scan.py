@@ -10,7 +10,12 @@ from tarn.sources.files import literal_rows
 from tests.llm.corpora import ODD_TEXTS, by_id, documents
 
 BASE_RULES = {
-    "assign": (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    "assign": (
+        "(?i:(password|passwd|secret|token|api_?key))"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        2,
+        12,
+    ),
     "access": ("AKIA[A-Z0-9]+", 0, 18),
     "hex": ("[0-9a-f]+", 0, 16),
 }
@@ -27,7 +32,8 @@ def base_spans(text):
 
 
 def test_base_spans_are_those_of_the_plain_patterns(spark, tmp_path):
-    parts = ["token", "API_key", "toKen", "=", " : ", '"', "0123abcd", "AKIA", "Q7Q7Q7Q", "é\U0001f600", " "]
+    parts = ["token", "API_key", "to\u212aen", "=", " : ", '"', "0123abcd"]
+    parts += ["AKIA", "Q7Q7Q7Q", "é\U0001f600", " "]
     chance = random.Random(0)
     texts = dict(enumerate(ODD_TEXTS + ["".join(chance.choices(parts, k=60)) for _ in range(300)]))
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
@@ -35,7 +41,9 @@ def test_base_spans_are_those_of_the_plain_patterns(spark, tmp_path):
     for doc_id, text in texts.items():
         spans, row = base_spans(text), found[doc_id]
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
-        assert row[1:4] == tuple(sum(span.startswith(kind) for span in spans) for kind in BASE_RULES)
+        assert row[1:4] == tuple(
+            sum(span.startswith(kind) for span in spans) for kind in BASE_RULES
+        )
         assert [span for span in row.spans.split(",") if span in spans] == spans
 
 
@@ -49,7 +57,8 @@ def test_ownership_separates_examples_from_live_values(spark):
     rows += [(None, own, "stranger", "repo")]
     docs = literal_rows(spark, rows, "doc_id long, text string, source string, kind string")
     found = find_secrets(docs, repository="kind", example_repositories=4)
-    assert set(found.groupBy("kind", "n_owners", "n_repositories", "verdict").count().collect()) == {
+    counts = found.groupBy("kind", "n_owners", "n_repositories", "verdict").count()
+    assert set(counts.collect()) == {
         ("access", 3, 3, "example", 9),
         ("service", 1, 5, "live", 16),
         ("hex", 2, 4, "example", 4),

@@ -17,7 +17,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 DEFINITION = Path(os.environ["TOKENIZER_DIR"], tokenizing.DEFAULT_TOKENIZER).read_text("utf-8")
 LIBRARY = Tokenizer.from_str(DEFINITION)
-PARTS = [*" \n\t\r\x1c\x85  　᠎'<é7٣中\U0001f600", "\n\n", "'ll", "aa", "<|endoftext|>"]
+PARTS = [*" \n\t\r\x1c\x85\u00a0\u2003\u3000\u180e'<é7٣中\U0001f600", "\n\n", "'ll", "aa", "<|endoftext|>"]
 ROWS = [
     *enumerate([*ODD_TEXTS, "a\n\n<|endoftext|> b", *(" ".join(prose(n, 300)) for n in range(20))]),
     (None, "no id"),
@@ -84,7 +84,9 @@ def test_any_range_of_a_frame_comes_back(ids, plane_bits, data):
 @pytest.mark.parametrize("plane_bits", [1, 8])
 def test_token_files_hold_all_documents_in_order(spark, tmp_path, as_if_large, plane_bits):
     folder = str(tmp_path / "tokens")
-    token_files.write_token_files(documents(spark, ROWS), folder, block_ids=100, plane_bits=plane_bits)
+    token_files.write_token_files(
+        documents(spark, ROWS), folder, block_ids=100, plane_bits=plane_bits
+    )
     ordered = sorted(ROWS, key=lambda row: (-1 if row[0] is None else row[0], row[1] or ""))
     ids = [[*library_ids(text), 0] for _, text in ordered]
     starts = accumulate(map(len, ids), initial=0)

@@ -29,7 +29,14 @@ def best_by_sorting(queries, candidates, k):
 def test_blocks_find_the_exact_best_with_ties_to_the_smaller_id(spark, k, block_components):
     chance = random.Random(0)
     rows = [(n, [chance.choice([-2, 0, 0, 1]) for _ in range(6)]) for n in range(-10, 110)]
-    rows += [(200, []), (205, [0] * 6), (210, [1] * 9), (215, [2**62, 2**62]), (5, [3]), (7, [0, 9])]
+    rows += [
+        (200, []),
+        (205, [0] * 6),
+        (210, [1] * 9),
+        (215, [2**62, 2**62]),
+        (5, [3]),
+        (7, [0, 9]),
+    ]
     unusable = [(None, [1]), (300, None), (305, [1, None])]
     vectors = literal_rows(spark, rows + unusable, VECTOR).withColumn("block", F.lit("extra"))
     found = search(vectors.where("vec_id % 5 = 0"), vectors, k, block_components)
