@@ -3,9 +3,9 @@
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder,
 which also holds ``labels`` and ``benchmark``. All but the last return the documents' own columns.
 
-Odd input: the filtering stages drop rows without a ``doc_id`` and keep one row of a repeated id, the
-one with the greatest text. A null text counts as empty and stays null. Nulls elsewhere and extra
-columns pass through, and an empty table stays empty.
+Odd input: the filtering stages drop rows without a ``doc_id`` and keep one row of a repeated id,
+the one with the greatest text. A null text counts as empty and stays null. Nulls elsewhere and
+extra columns pass through, and an empty table stays empty.
 """
 
 from __future__ import annotations
