@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 
 from tarn.llm.arrays import Ragged
 from tarn.llm.tasks import Batches, Columns, map_batches, map_texts
-from tarn.llm.tokenizing import SLICE_BYTES, TextEncoder, broadcast_definition
+from tarn.llm.tokenizing import TextEncoder, broadcast_definition
 
 # How byte-level tokenizers cut a text into the pieces that no merge crosses.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # The bytes that stand for themselves in a vocabulary. The others are numbered from U+0100.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_REMEMBERED_PIECES = 1 << 17
+_REMEMBERED_PIECES = 1 << 14
+_SLICE_BYTES = 2 << 20
 _GONE = -1
 
 # For two neighbouring ids: the rank of their merge and the id that it gives.
@@ -42,7 +43,7 @@ def encode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     def work(batch: pa.RecordBatch) -> Columns:
         return [batch["doc_id"], codec(definition.value).encode(batch["text"]).to_lists()]
 
-    return map_texts(docs.select("doc_id", "text"), work, "doc_id long, ids array<int>", SLICE_BYTES)
+    return map_texts(docs.select("doc_id", "text"), work, "doc_id long, ids array<int>", _SLICE_BYTES)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -70,7 +71,7 @@ def round_trip(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
         return [batch["doc_id"], ids.to_lists(), tokenizer.decode(ids)]
 
     schema = "doc_id long, ids array<int>, decoded string"
-    return map_texts(docs.select("doc_id", "text"), work, schema, SLICE_BYTES)
+    return map_texts(docs.select("doc_id", "text"), work, schema, _SLICE_BYTES)
 
 
 def merge_symbols(ids: list[int], merges: Merges) -> list[int]:

@@ -71,7 +71,10 @@ def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTE
     """Cut batches into slices that exceed ``slice_bytes`` of ``text`` by one row at most."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        yield from _cut_at_changes(batch, (np.cumsum(sizes) - sizes) // slice_bytes)
+        for piece in _cut_at_changes(batch, (np.cumsum(sizes) - sizes) // slice_bytes):
+            yield piece
+            # Arrow's allocator would otherwise hold on to all that the largest slice has needed.
+            pa.default_memory_pool().release_unused()
 
 
 def groups_of(batches: Batches, key: str) -> Iterator[Batches]:
