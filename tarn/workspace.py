@@ -19,7 +19,7 @@ from tarn.session import session_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_stored_folders: ContextVar[list[str]] = ContextVar("stored_folders")
+_stored_folders: ContextVar[dict[str, SparkSession]] = ContextVar("stored_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -82,7 +82,7 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     with itself squares that estimate on every turn. Written files tell their true size.
     """
     folder = new_folder(rows.sparkSession, label)
-    _stored_folders.get([]).append(folder)
+    _stored_folders.get({})[folder] = rows.sparkSession
     with releasing_shuffles(rows.sparkSession):
         rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
@@ -93,15 +93,16 @@ def keeps_only_result[**P](operator: Callable[P, DataFrame]) -> Callable[P, Data
 
     @wraps(operator)
     def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
-        folders: list[str] = []
-        outer = _stored_folders.set(folders)
+        stored: dict[str, SparkSession] = {}
+        outer = _stored_folders.set(stored)
         try:
-            rows = operator(*args, **kwargs)
+            result = store(operator(*args, **kwargs), operator.__name__)
+            result_folder, spark = stored.popitem()
         finally:
             _stored_folders.reset(outer)
-        result = store(rows, operator.__name__.strip("_"))
-        for folder in folders:
-            FileSystem(rows.sparkSession, folder).delete(folder)
+            for folder, session in stored.items():
+                FileSystem(session, folder).delete(folder)
+        _stored_folders.get({})[result_folder] = spark
         return result
 
     return run
