@@ -10,11 +10,14 @@ extra columns pass through, and an empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.llm import bpe, decontamination, jaccard, pii, quality
 from tarn.llm.corpus import read_table
+from tarn.session import build_session
 from tarn.workspace import keeps_only_result, store
 
 
@@ -63,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in earlier:
         docs = store(stage(spark, docs, sf_dir), name)
     return last_stage(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline on the folder that the process's arguments name."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder of the corpus tables")
+    parser.add_argument("output", help="new folder for the result, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
