@@ -26,11 +26,8 @@ from tarn.jobs.clicks.messages import (
     click_message_export,
     click_message_rejects,
 )
-from tarn.jobs.clicks.predictions import (
-    click_purchase_model,
-    click_robot_scores,
-    item_recommendations,
-)
+from tarn.jobs.clicks.predictions import click_purchase_model, item_recommendations
+from tarn.jobs.clicks.robots import click_robot_scores, gateway_robot_model
 from tarn.jobs.clicks.traffic import (
     approx_active_users,
     click_retention_cohorts,
@@ -55,7 +52,12 @@ from tarn.jobs.commits.versions import (
     table_history,
 )
 from tarn.jobs.logs.log_table import log_level_scan, log_validated_load
-from tarn.jobs.logs.patterns import log_error_bursts, log_error_signatures, log_message_templates
+from tarn.jobs.logs.patterns import (
+    log_error_bursts,
+    log_error_signatures,
+    log_message_templates,
+    service_log_templates,
+)
 from tarn.jobs.permits.audited_changes import (
     permit_borough_audit,
     permit_branch_audit_publish,
@@ -159,6 +161,7 @@ __all__ = [
     "fare_repeated_trim",
     "fare_tariff_fit",
     "file_skipping_report",
+    "gateway_robot_model",
     "item_navigation_rank",
     "item_recommendations",
     "live_files",
@@ -182,6 +185,7 @@ __all__ = [
     "permit_street_search",
     "permit_time_typing",
     "permit_unpivot",
+    "service_log_templates",
     "staged_commit_status",
     "stream_click_dedupe",
     "stream_click_sessions",

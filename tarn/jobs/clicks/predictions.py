@@ -1,15 +1,12 @@
-"""Jobs that learn from past clicks: who will buy, what to show them, and who is no person."""
+"""Jobs that learn from past clicks: who will buy, and what to show them."""
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarn.functions.numbers import clamp, is_true, within
-from tarn.functions.times import MINUTE, Moment, hour_of_day, instant, time_bucket, utc_day
+from tarn.functions.numbers import is_true, within
+from tarn.functions.times import Moment, instant, utc_day
 from tarn.models.linear import Features, LinearModel, fit_logistic
 from tarn.models.metrics import area_under_curve, count_hits
 from tarn.models.recommender import Recommender
@@ -20,16 +17,6 @@ from tarn.workspace import checkpoint
 
 LEARN_BEFORE = "2022-03-07"
 
-# For each sign of a robot or a shared account: where it starts to count, and where it is certain.
-ROBOT_SIGNS = {
-    "peak_hours_per_day": (8, 22),
-    "peak_clicks_per_day": (150, 1500),
-    "peak_clicks_per_minute": (8, 40),
-    "multi_site_share": (0.05, 0.5),
-}
-# A few minutes of activity are too little to go by, so shares are of at least this many.
-MIN_OBSERVED_MINUTES = 30
-
 
 def click_purchase_model(
     spark: SparkSession,
@@ -77,54 +64,6 @@ def item_recommendations(
     return saved
 
 
-def click_robot_scores(spark: SparkSession, inputs: Inputs, threshold: float = 0.5) -> DataFrame:
-    """Score from 0 to 1 how automated or shared each user's clicking looks.
-
-    The signs are clicking around the clock, very many clicks in a day or a minute, and being on
-    several sites within a minute. One certain sign suffices, and weaker ones add up. Clicks in
-    one second count once, so copies do no harm. Reports can leave out those marked ``is_suspect``.
-    """
-    clicks = timed_clicks(read_dataset(spark, inputs, "click_history"), "user_id")
-    users = _robot_signs(clicks)
-    doubts = [
-        1 - clamp((F.col(sign) - low) / (high - low), 0.0, 1.0)
-        for sign, (low, high) in ROBOT_SIGNS.items()
-    ]
-    scored = users.withColumn("robot_score", 1 - reduce(operator.mul, doubts))
-    return scored.withColumn("is_suspect", F.col("robot_score") >= threshold)
-
-
-def _robot_signs(clicks: DataFrame) -> DataFrame:
-    """Roll clicks up by minute, then by day, then by user."""
-    site = F.when(F.isnotnull("site_id"), F.xxhash64("site_id"))
-    minutes = clicks.groupBy("user_id", time_bucket("click_time", MINUTE).alias("minute")).agg(
-        _count_small_numbers(F.pmod(F.unix_seconds("click_time"), F.lit(MINUTE))).alias("clicks"),
-        (F.min(site) < F.max(site)).alias("is_multi_site"),
-    )
-    days = minutes.groupBy("user_id", utc_day("minute")).agg(
-        F.sum("clicks").alias("clicks"),
-        F.max("clicks").alias("peak"),
-        F.count("*").alias("minutes"),
-        F.count_if("is_multi_site").alias("multi_site_minutes"),
-        _count_small_numbers(hour_of_day("minute")).alias("hours"),
-    )
-    observed_minutes = F.greatest(F.sum("minutes"), F.lit(MIN_OBSERVED_MINUTES))
-    return days.groupBy("user_id").agg(
-        F.sum("clicks").alias("n_clicks"),
-        F.count("*").alias("active_days"),
-        F.max("hours").alias("peak_hours_per_day"),
-        F.max("clicks").alias("peak_clicks_per_day"),
-        F.max("peak").alias("peak_clicks_per_minute"),
-        (F.sum("multi_site_minutes") / observed_minutes).alias("multi_site_share"),
-    )
-
-
-def _count_small_numbers(number: Column) -> Column:
-    """Count distinct numbers below 64 as bits, without the shuffle of a distinct aggregate."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), number.cast("int"))
-    return F.bit_count(F.bit_or(bit))
-
-
 def _user_days(clicks: DataFrame) -> DataFrame:
     """A row per user and day: whether they ``bought``, the first click, and their earlier days."""
     seconds, percent = within("on_site_seconds", 0, 100), within("viewed_percent", 0, 100)

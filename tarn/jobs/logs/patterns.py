@@ -67,5 +67,20 @@ def log_message_templates(
     return assign_templates(logs, "message", learned.read())
 
 
+def service_log_templates(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Sum up the back-office logs by learned template: lines, errors, and first and last time."""
+    logs = filter_present(read_dataset(spark, inputs, "service_logs"), "message")
+    return (
+        assign_templates(logs, "message", learn_templates(logs, "message"))
+        .groupBy("template_id", "template")
+        .agg(
+            F.count("*").alias("n_logs"),
+            F.count_if(_is_error()).alias("n_errors"),
+            F.min("event_time").alias("first_seen"),
+            F.max("event_time").alias("last_seen"),
+        )
+    )
+
+
 def _is_error() -> Column:
     return equals_any_case("level", "error")

@@ -1,8 +1,9 @@
 """Learn the templates from which log messages were printed.
 
 Numbers and hexadecimal ids are masked first, which leaves far fewer distinct *shapes* than lines.
-The remaining variable words are then found by counting: among the messages that start alike, a
-word is variable if it is rare in its place, or if many different words follow the same word there.
+The remaining variable words are then found by counting: a word is variable if many different words
+stand between the same two neighbours, or if it is rare in its place among messages that start
+alike.
 """
 
 from __future__ import annotations
@@ -62,16 +63,16 @@ def _shape(column: str) -> Column:
 def _variable_words(shapes: DataFrame) -> DataFrame:
     """The ``shape_id`` and ``place`` of every word that stands for a value."""
     words = shapes.select("*", F.posexplode("words").alias("place", "word"))
-    words = checkpoint(
-        words.where(F.col("place") > 0)
-        .withColumns({"start": F.get("words", 0), "before": F.get("words", F.col("place") - 1)})
-        .drop("words")
-    )
+    place = F.col("place")
+    around = F.struct(F.get("words", place - 1), F.get("words", place + 1))
+    context = {"start": F.get("words", 0), "around": around, "is_alone": F.size("words") == 1}
+    words = checkpoint(words.withColumns(context).drop("words"))
     starts = shapes.groupBy(F.get("words", 0).alias("start")).agg(F.sum("n_lines").alias("n_alike"))
-    in_place, after_word = ["start", "place", "word"], ["start", "place", "before"]
+    in_place = ["start", "place", "word"]
     supports = words.groupBy(in_place).agg(F.sum("n_lines").alias("support"))
-    wordings = words.groupBy(after_word).agg(F.count_distinct("word").alias("n_wordings"))
-    for totals, keys in ((starts, ["start"]), (supports, in_place), (wordings, after_word)):
+    wordings = words.groupBy("around").agg(F.count_distinct("word").alias("n_wordings"))
+    for totals, keys in ((starts, ["start"]), (supports, in_place), (wordings, ["around"])):
         words = lookup_join(words, totals, keys)
     is_rare = (F.col("support") < MIN_SUPPORT) & (F.col("n_alike") >= 10 * F.col("support"))
-    return words.where(is_rare | (F.col("n_wordings") > MAX_WORDINGS)).select("shape_id", "place")
+    is_varied = (F.col("n_wordings") > MAX_WORDINGS) & ~F.col("is_alone")
+    return words.where(is_rare | is_varied).select("shape_id", "place")

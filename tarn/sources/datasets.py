@@ -19,13 +19,16 @@ DATASETS = {
     "click_messages": schemas.MESSAGE,
     "commit_files": schemas.COMMIT_FILE,
     "film_permits": schemas.PERMIT,
+    "gateway_clicks": schemas.CLICK,
     "permit_feed": schemas.DOCUMENT,
     "ref_moves": schemas.REF_MOVE,
+    "service_logs": schemas.SERVICE_LOG,
     "storage_files": schemas.STORAGE_FILE,
     "table_commits": schemas.COMMIT,
     "taxi_trips": schemas.TRIP,
     "taxi_zones": schemas.ZONE,
     "trip_corrections": schemas.TRIP_CORRECTION,
+    "user_challenges": schemas.CHALLENGE,
     "user_events": schemas.USER_EVENT,
 }
 

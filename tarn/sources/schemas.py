@@ -100,6 +100,8 @@ DOCUMENT = optional_columns(document_id=LONG, fetched_at=TIME, body=TEXT)
 
 RAW_LOG = optional_columns(level=TEXT, event_time=TIME, message=TEXT, call_stack=ArrayType(TEXT))
 
+SERVICE_LOG = optional_columns(level=TEXT, event_time=TIME, message=TEXT)
+
 LOG = StructType(
     [
         StructField("level", TEXT, nullable=False),
@@ -138,3 +140,5 @@ REF_MOVE = optional_columns(
 )
 
 STORAGE_FILE = optional_columns(entry_id=LONG, file_path=TEXT, file_bytes=LONG, modified_at=TIME)
+
+CHALLENGE = optional_columns(challenge_id=LONG, user_id=TEXT, challenged_at=TIME, outcome=TEXT)

@@ -62,6 +62,9 @@ def awkward_datasets(seed: int = 0) -> dict[str, list]:
         "app_logs": _logs(rng),
         "user_events": _user_events(rng),
         **_commit_log(rng),
+        "service_logs": _logs(rng),
+        "gateway_clicks": _clicks(rng),
+        "user_challenges": _challenges(rng),
     }
 
 
@@ -86,6 +89,11 @@ def _clicks(rng: random.Random) -> list[dict]:
     return rows + rng.choices(rows, k=60)
 
 
+def _challenges(rng: random.Random) -> list[tuple]:
+    users, outcomes = ["guest", "ann", "Ann", "", "unknown", None], ["passed", "failed", None]
+    return [(number, rng.choice(users), at(), rng.choice(outcomes)) for number in range(40)]
+
+
 def _messages(rng: random.Random) -> list[tuple]:
     broken = [None, b"", b"{}", b"[]", b"\xff", b'{"url": ', b'{"URL": 1}', b'{"url": []}']
     coerced = [b'{"site_id": 7, "on_site_seconds": "-07", "viewed_percent": 55.7}']

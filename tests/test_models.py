@@ -204,6 +204,7 @@ def test_templates_mask_values_but_not_wordings(spark, data_of):
     # The messages, with their names and ids, are made up for the test.
     names = [first + last for first in ("al", "bo", "cy") for last in ("den", "fry", "gus", "hal")]
     templates = {f"user {name} signed in": "user <*> signed in" for name in names}
+    templates |= {f"{name} basket is ready": "<*> basket is ready" for name in names}
     templates |= {f"disk {n} is {s}": f"disk <*> is {s}" for n in (1, 22) for s in ("full", "slow")}
     templates["job 0a1b2c3d-0000-4000-8000-00000000beef\n took 1.5s"] = "job <*> took <*>s"
     messages = list(templates) * 5 + ["disk 3 is full of odd things", "seen only once", "", None]
@@ -222,3 +223,22 @@ def test_robots_and_shared_accounts_outscore_people(spark, data_of):
     suspects = dict.fromkeys(["fast", "sleepless", "shared"], 1.0)
     expected = {"person": 0.0, "copied": 0.0, **suspects}
     assert dict(scores.select("user_id", "robot_score").collect()) == expected
+
+
+def test_few_templates_cover_most_service_logs(spark, medium_data):
+    sizes = sorted(row.n_logs for row in jobs.service_log_templates(spark, medium_data).collect())
+    assert [(sum(sizes),)] == rows_of(
+        run_sql(medium_data, "SELECT count(message) FROM service_logs")
+    )
+    assert len(sizes) > 100 and sum(sizes[-200:]) > 0.9 * sum(sizes)
+
+
+def test_failed_challenges_of_held_out_users_are_predicted(spark, medium_data, warehouse):
+    scores = jobs.gateway_robot_model(spark, medium_data, warehouse).where("held_out")
+    predicted, by_outcome = dict(scores.drop("held_out").collect()), defaultdict(list)
+    for _, user, _, outcome in rows_of(run_sql(medium_data, "FROM user_challenges")):
+        if user in predicted:
+            by_outcome[outcome].append(predicted[user])
+    auc = (np.sign(np.subtract.outer(by_outcome["failed"], by_outcome["passed"])).mean() + 1) / 2
+    assert auc > 0.75
+    assert warehouse.table("web.robot_model_quality").read().first().auc == pytest.approx(auc)
