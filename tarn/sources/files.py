@@ -17,13 +17,11 @@ def read_parquet(spark: SparkSession, *paths: str) -> DataFrame:
     return spark.read.parquet(*paths)
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the files that ``rows`` are read from, or zero if there are none."""
-    paths = rows.inputFiles()
-    if not paths:
-        return 0
-    listing = rows.sparkSession.read.format("binaryFile").load([*map(unquote, paths)])
-    return listing.agg(F.zeroifnull(F.sum("length"))).first()[0]
+def stored_row_bytes(rows: DataFrame) -> float | None:
+    """The mean size of a row in all Parquet files behind ``rows``, if any. No column is read."""
+    paths = [unquote(path) for path in rows.inputFiles() if path.endswith(".parquet")]
+    files, origin = rows.sparkSession.read.schema("unread int").parquet(*paths), F.col("_metadata")
+    return files.agg(F.avg(F.when(origin.row_index == 0, origin.file_size).otherwise(0))).first()[0]
 
 
 def read_json_documents(spark: SparkSession, path: str) -> DataFrame:

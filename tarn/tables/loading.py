@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tarn.errors import SchemaMismatch
 from tarn.session import run_concurrently
-from tarn.sources.files import input_bytes, literal_rows, read_parquet
+from tarn.sources.files import literal_rows, read_parquet, stored_row_bytes
 from tarn.tables import columns
 from tarn.tables.data import ORIGIN, write_settings
 from tarn.tables.log import Load
@@ -99,8 +99,8 @@ def write_sized(table: Table, rows: DataFrame, target_file_bytes: int) -> list[L
     Files are cut by the mean size of a row in the input's files. Wherever rows are much wider than
     that, or come from no files, the written files are measured and the large ones are cut again.
     """
-    n_bytes, loads = input_bytes(rows), []
-    limit = max(target_file_bytes * rows.count() // n_bytes, 1) if n_bytes else None
+    row_bytes, loads = stored_row_bytes(rows), []
+    limit = max(int(target_file_bytes / row_bytes), 1) if row_bytes else None
     load = table.write(rows, limit)
     while limit != 1 and (large := _oversized(table, load, OVERSIZE * target_file_bytes)):
         rows = table.scan(files={load: large}).drop(ORIGIN)
