@@ -51,10 +51,7 @@ class Detector:
         text = replace_spans(
             F.col("doc.text"), F.col("spans"), lambda span: F.format_string("<%S>", span.kind)
         )
-        redacted = self.find(docs).select(
-            F.array(F.col("doc").withField("text", text)).alias("doc")
-        )
-        return redacted.select(F.inline("doc"))
+        return self.find(docs).select(F.inline(F.array(F.col("doc").withField("text", text))))
 
     def _score(self, proposals: Column) -> Column:
         def probability(numbers: Column) -> Column:
