@@ -59,10 +59,12 @@ def margin_column(trees: list[Tree], features: Column) -> Column:
 def platt_scaling(margin: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """The slope and intercept that turn margins of held-out rows into calibrated log odds."""
     inputs, prior = np.stack([margin, np.ones_like(margin)]), np.array([1.0, 0.0])
+    # Targets short of 0 and 1 keep a sample without errors from promising certainty.
+    labels = np.where(labels, 1 - 1 / (labels.sum() + 2), 1 / ((~labels).sum() + 2))
     # The curvature of the loss never exceeds this, so every step goes downhill.
     damping = np.linalg.inv(inputs @ inputs.T / 4 + _L2 * np.eye(2))
     line, step = prior, np.ones(2)
-    while np.abs(step).max() > 1e-7:
+    while np.abs(step).max() > 1e-6:
         step = damping @ (inputs @ (labels - sigmoid(line @ inputs)) - _L2 * (line - prior))
         line = line + step
     return float(line[0]), float(line[1])

@@ -117,7 +117,7 @@ def _labelled_candidates(annotated: DataFrame) -> DataFrame:
 
 
 def _threshold(chances: np.ndarray, labels: np.ndarray, min_precision: float) -> float:
-    for threshold in np.unique(np.maximum(chances, 0.5)):
+    for threshold in np.unique([0.5, *chances[chances > 0.5]]):
         chosen = labels[chances >= threshold]
         if len(chosen) and chosen.mean() >= min_precision:
             return float(threshold)
