@@ -14,7 +14,6 @@ from collections.abc import Iterator, Mapping
 from functools import lru_cache
 from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -43,7 +42,8 @@ def encode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     def work(batch: pa.RecordBatch) -> Columns:
         return [batch["doc_id"], codec(definition.value).encode(batch["text"]).to_lists()]
 
-    return map_texts(docs.select("doc_id", "text"), work, "doc_id long, ids array<int>", _SLICE_BYTES)
+    schema = "doc_id long, ids array<int>"
+    return map_texts(docs.select("doc_id", "text"), work, schema, _SLICE_BYTES)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:

@@ -153,8 +153,13 @@ def read_id_range(spark: SparkSession, folder: str, start: int, stop: int) -> Da
             first = max(start, row["start"])
             yield [[first], [frame.unpack(first - row["start"], stop - row["start"])]]
 
+    parts = _scan_parts(spark, folder)
+    holders = [F.max(F.when(parts.part_start <= place, parts.part)) for place in (start, stop)]
+    # This filter reaches the scan, which then skips the files of all other parts.
+    is_near = F.col("part").between(*parts.agg(*map(F.zeroifnull, holders)).first())
     end = F.least(F.col("start") + F.col("n_ids"), F.lit(stop))
-    frames = _placed_frames(spark, folder).where(F.greatest("start", F.lit(start)) < end)
+    overlaps = F.greatest("start", F.lit(start)) < end
+    frames = _placed_frames(spark, folder).where(is_near & overlaps)
     return map_batches(frames.drop("doc_ids", "doc_sizes"), unpack, "start long, ids array<int>")
 
 
@@ -162,9 +167,12 @@ def _scan_frames(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(f"{_FRAME_SCHEMA}, part int").parquet(f"{folder}/frames")
 
 
+def _scan_parts(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema("part int, part_start long").parquet(f"{folder}/parts")
+
+
 def _placed_frames(spark: SparkSession, folder: str) -> DataFrame:
-    parts = spark.read.schema("part int, part_start long").parquet(f"{folder}/parts")
-    frames = lookup_join(_scan_frames(spark, folder), parts, ["part"])
+    frames = lookup_join(_scan_frames(spark, folder), _scan_parts(spark, folder), ["part"])
     return frames.withColumn("start", F.col("part_start") + F.col("offset"))
 
 

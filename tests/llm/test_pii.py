@@ -68,7 +68,7 @@ def test_unseen_examples_are_found_with_high_precision_and_recall(spark, detecto
 
 def test_redaction_follows_format_and_context(spark, detector, capsys):
     changed = {
-        "\ufeffé\U0001f600 ann@host.example, \ufeff10.0.0.1": "\ufeffé\U0001f600 <EMAIL>, \ufeff<IP>",
+        "\ufeffé\U0001f600 a@b.test, \ufeff10.0.0.1": "\ufeffé\U0001f600 <EMAIL>, \ufeff<IP>",
         f"pay with {CARD} now": "pay with <CARD> now",
         "write to ann [at] host [dot] org soon": "write to <EMAIL> soon",
         "we are on (212) 555-0147 today": "we are on <PHONE> today",

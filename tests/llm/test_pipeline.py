@@ -20,7 +20,7 @@ def write_corpus(spark, folder, **tables):
     return str(folder)
 
 
-def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
+def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, definition, tmp_path):
     texts = {n: " ".join(prose(n, 150)) for n in range(40)}
     # Made-up junk, copies, a leak and an address.
     texts |= {n: "!! ".join(prose(n, 80)).upper() for n in range(40, 60)}
@@ -52,7 +52,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert all(final[n].text == texts[n] for n in kept - {63})
 
 
-def test_an_empty_corpus_stays_empty(spark, tmp_path):
+def test_an_empty_corpus_stays_empty(spark, definition, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path)).isEmpty()
 
 

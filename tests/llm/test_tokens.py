@@ -2,7 +2,6 @@
 
 import os
 from itertools import accumulate
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +14,8 @@ from tarn.llm import bpe, token_files, tokenizing
 from tarn.sources.files import literal_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
-DEFINITION = Path(os.environ["TOKENIZER_DIR"], tokenizing.DEFAULT_TOKENIZER).read_text("utf-8")
-LIBRARY = Tokenizer.from_str(DEFINITION)
-PARTS = [*" \n\t\r\x1c\x85\u00a0\u2003\u3000\u180e'<é7٣中\U0001f600", "\n\n", "'ll", "aa", "<|endoftext|>"]
+PARTS = [*" \n\t\r\x1c\x85\u00a0\u2003\u3000\u180e'<é7٣中\U0001f600"]
+PARTS += ["\n\n", "'ll", "aa", "<|endoftext|>"]
 ROWS = [
     *enumerate([*ODD_TEXTS, "a\n\n<|endoftext|> b", *(" ".join(prose(n, 300)) for n in range(20))]),
     (None, "no id"),
@@ -26,20 +24,22 @@ ROWS = [
 ]
 
 
-def library_ids(text):
-    return LIBRARY.encode(text or "", add_special_tokens=False).ids
+@pytest.fixture(scope="module", autouse=True)
+def library_ids(definition):
+    library = Tokenizer.from_str(definition)
+    return lambda text: library.encode(text or "", add_special_tokens=False).ids
 
 
 @settings(deadline=None, max_examples=300, database=None)
 @given(st.lists(st.lists(st.sampled_from(PARTS), max_size=12).map("".join), max_size=4))
-def test_both_encoders_agree_with_the_library_on_awkward_white_space(texts):
-    for encoder in (bpe.codec(DEFINITION), tokenizing.library_encoder(DEFINITION)):
+def test_both_encoders_agree_with_the_library_on_white_space(definition, library_ids, texts):
+    for encoder in (bpe.codec(definition), tokenizing.library_encoder(definition)):
         ids = encoder.encode(pa.array(texts, pa.string()))
         assert ids.to_lists().to_pylist() == [library_ids(text) for text in texts]
-        assert bpe.codec(DEFINITION).decode(ids) == texts
+        assert bpe.codec(definition).decode(ids) == texts
 
 
-def test_an_encoder_that_must_forget_words_stays_right(monkeypatch):
+def test_an_encoder_that_must_forget_words_stays_right(library_ids, monkeypatch):
     monkeypatch.setattr(tokenizing, "_MEMORY_BYTES", 500)
     encoder = tokenizing.TextEncoder(lambda words: [*map(library_ids, words)], [])
     for text in (" ".join(prose(seed % 3, 100)) for seed in range(7)):
@@ -52,7 +52,7 @@ def test_equal_merges_apply_from_the_left_and_stale_ones_are_skipped():
     assert bpe.merge_symbols([], merges) == []
 
 
-def test_every_row_is_encoded_and_decoded(spark):
+def test_every_row_is_encoded_and_decoded(spark, library_ids):
     docs = documents(spark, ROWS)
     expected = sorted(((i, library_ids(text), text or "") for i, text in ROWS), key=str)
     assert sorted(map(tuple, bpe.round_trip(docs).collect()), key=str) == expected
@@ -60,11 +60,11 @@ def test_every_row_is_encoded_and_decoded(spark):
     assert sorted(row.text for row in decoded) == sorted(text or "" for _, text in ROWS)
 
 
-def test_decoding_skips_unknown_ids_and_marks_broken_characters(spark):
+def test_decoding_skips_unknown_ids_and_marks_broken_characters(spark, library_ids):
     half = library_ids("\U0001f600")[:1]
     rows = [(1, None), (2, [64, None, -1, 10**6, 65]), (3, half)]
     decoded = bpe.decode(literal_rows(spark, rows, "doc_id long, ids array<int>"))
-    assert dict(decoded.collect()) == {1: "", 2: "ab", 3: LIBRARY.decode(half)}
+    assert dict(decoded.collect()) == {1: "", 2: "ab", 3: "\ufffd"}
 
 
 def test_another_kind_of_tokenizer_is_refused(spark):
@@ -82,7 +82,7 @@ def test_any_range_of_a_frame_comes_back(ids, plane_bits, data):
 
 
 @pytest.mark.parametrize("plane_bits", [1, 8])
-def test_token_files_hold_all_documents_in_order(spark, tmp_path, as_if_large, plane_bits):
+def test_token_files_hold_all_rows_in_order(spark, library_ids, tmp_path, as_if_large, plane_bits):
     folder = str(tmp_path / "tokens")
     token_files.write_token_files(
         documents(spark, ROWS), folder, block_ids=100, plane_bits=plane_bits
