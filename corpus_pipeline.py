@@ -22,8 +22,8 @@ from tarn.workspace import keeps_only_result, store
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn quality from the labelled documents, and drop those that the classifier rejects."""
-    weights = quality.train(docs, read_table(spark, sf_dir, "labels"))
+    """Learn quality from the corpus's labelled documents, and drop what the classifier rejects."""
+    weights = quality.train(*(read_table(spark, sf_dir, name) for name in ("documents", "labels")))
     return quality.drop_low_quality(docs, weights)
 
 
