@@ -20,18 +20,19 @@ import heapq
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.llm.arrays import Ragged, runs_of_true
 from tarn.llm.corpus import keyed_texts, one_row_per_id
-from tarn.llm.tasks import Batches, Columns, map_batches, text_slices
+from tarn.llm.tasks import text_function
 from tarn.llm.words import karp_rabin, ngrams, split_words
-from tarn.operators.joins import lookup_join
 from tarn.operators.relational import union_all
 from tarn.workspace import checkpoint_measured, store
 
@@ -39,9 +40,9 @@ BLOCK_BYTES = 8 << 20
 
 _SEPARATORS = string.whitespace + string.punctuation
 _BYTES_PER_ITEM = 32
-_MATCH_SCHEMA = (
-    "doc_id long, item_id long, coverage double, "
-    "tiles array<struct<item_word int, doc_word int, n_words int>>"
+_LEAKS_TYPE = (
+    "array<struct<item_id long, coverage double, "
+    "tiles array<struct<item_word int, doc_word int, n_words int>>>>"
 )
 
 
@@ -60,12 +61,8 @@ def find_leaks(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Each ``doc_id`` and ``item_id`` that leaked into it, with the ``coverage`` and ``tiles``."""
-    docs = keyed_texts(docs)
-    items = benchmark.select("item_id", "text").where(F.col("text").isNotNull()).distinct()
-    items, size = checkpoint_measured(items, n=F.sum(F.octet_length("text") + _BYTES_PER_ITEM))
-    n_blocks = ceil((size["n"] or 1) / block_bytes)
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-    return union_all([_leaks_of(items.where(block == n), docs, rule) for n in range(n_blocks)])
+    docs, blocks = keyed_texts(docs), _leak_columns(benchmark, rule, block_bytes)
+    return union_all([store(docs.select("doc_id", F.inline(leaks)), "leaks") for leaks in blocks])
 
 
 def contamination_report(
@@ -89,11 +86,17 @@ def contamination_report(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rule: TilingRule = TilingRule()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: TilingRule = TilingRule(),
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Keep the documents into which no item has leaked, with all their columns."""
-    leaked = find_leaks(docs, benchmark, rule).select("doc_id").distinct()
-    return lookup_join(one_row_per_id(docs), leaked, ["doc_id"], "left_anti")
+    docs = one_row_per_id(docs)
+    for number, leaks in enumerate(_leak_columns(benchmark, rule, block_bytes)):
+        # Each block gets a pass of its own, so that a task holds only one of them.
+        docs = (store(docs, "clean") if number else docs).where(F.size(leaks) == 0)
+    return docs
 
 
 def greedy_tiles(item: np.ndarray, doc: np.ndarray, min_words: int) -> list[tuple[int, int, int]]:
@@ -157,26 +160,27 @@ class SeedIndex:
         return hashes & (len(self._may_be_seed) - 1)
 
 
-def _leaks_of(items: DataFrame, docs: DataFrame, rule: TilingRule) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(SeedIndex(items.toArrow(), rule))
-
-    def match(batches: Batches) -> Iterator[Columns]:
-        for batch in text_slices(batches):
-            if rows := list(_tile_candidates(batch, shared.value)):
-                yield list(zip(*rows))
-
-    leaks = store(map_batches(docs, match, _MATCH_SCHEMA), "leaks")
-    shared.destroy()
-    return leaks
+def _leak_columns(benchmark: DataFrame, rule: TilingRule, block_bytes: int) -> Iterator[Column]:
+    """For each block of the benchmark, a column with the leaks of its items into ``text``."""
+    spark = benchmark.sparkSession
+    items = benchmark.select("item_id", "text").where(F.col("text").isNotNull()).distinct()
+    items, size = checkpoint_measured(items, n=F.sum(F.octet_length("text") + _BYTES_PER_ITEM))
+    n_blocks = ceil((size["n"] or 1) / block_bytes)
+    for number in range(n_blocks):
+        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number)
+        index = spark.sparkContext.broadcast(SeedIndex(block.toArrow(), rule))
+        yield text_function(spark, partial(_leaks, shared=index), _LEAKS_TYPE)("text")
 
 
-def _tile_candidates(batch: pa.RecordBatch, index: SeedIndex) -> Iterator[tuple]:
-    words = split_words(batch["text"], _SEPARATORS).hashes
+def _leaks(texts: pa.Array, shared: Broadcast[SeedIndex]) -> list[list[tuple]]:
+    index, words = shared.value, split_words(texts, _SEPARATORS).hashes
+    found = [[] for _ in range(len(texts))]
     for doc, item in index.candidates(words):
         tiles = greedy_tiles(index.words[item], words[doc], index.rule.min_words)
         coverage = sum(n_words for _, _, n_words in tiles) / len(index.words[item])
         if coverage >= index.rule.min_coverage:
-            yield batch["doc_id"][doc].as_py(), index.item_ids[item], coverage, tiles
+            found[doc].append((index.item_ids[item], coverage, tiles))
+    return found
 
 
 def _alignments(item_hashes: np.ndarray, doc_hashes: np.ndarray) -> set[int]:

@@ -19,14 +19,14 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.llm.arrays import Ragged, scramble
 from tarn.llm.corpus import one_row_per_id
-from tarn.llm.tasks import Batches, Columns, groups_of, map_batches, map_texts, text_slices
+from tarn.llm.tasks import Batches, Columns, groups_of, map_batches, text_function, text_slices
 from tarn.llm.words import Words, split_words
-from tarn.operators.joins import Lookup, lookup_join
+from tarn.operators.joins import Lookup
 from tarn.workspace import checkpoint, releasing_shuffles
 
 THRESHOLD = 0.7
@@ -102,14 +102,7 @@ def train(
 
 def score(docs: DataFrame, weights: np.ndarray, threshold: float = THRESHOLD) -> DataFrame:
     """Each ``doc_id`` with its ``score`` from 0 to 1, and ``predicted`` 1 from the threshold up."""
-    shared = docs.sparkSession.sparkContext.broadcast(weights)
-
-    def dot_products(batch: pa.RecordBatch) -> Columns:
-        features, values = hashed_features(batch["text"])
-        terms = Ragged(shared.value[features.values] * values.values, features.bounds)
-        return [batch["doc_id"], _sigmoid(terms.sums())]
-
-    scores = map_texts(docs.select("doc_id", "text"), dot_products, "doc_id long, score double")
+    scores = docs.select("doc_id", _score_column(docs.sparkSession, weights).alias("score"))
     return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
@@ -118,13 +111,12 @@ def drop_low_quality(
 ) -> DataFrame:
     """Keep one row, with all columns, of each document that scores at least the threshold.
 
-    Weights that were learned from nothing reject nothing.
+    No text is shuffled. Weights that were learned from nothing reject nothing.
     """
     docs = one_row_per_id(docs)
     if not weights.any():
         return docs
-    rejected = score(docs, weights, threshold).where(F.col("predicted") == 0).select("doc_id")
-    return lookup_join(docs, rejected, ["doc_id"], "left_anti")
+    return docs.where(_score_column(docs.sparkSession, weights) >= threshold)
 
 
 def hashed_features(texts: pa.Array) -> tuple[Ragged, Ragged]:
@@ -144,6 +136,17 @@ def hashed_features(texts: pa.Array) -> tuple[Ragged, Ragged]:
     return with_bias(features.values, _BIAS), with_bias(values, 1)
 
 
+def _score_column(spark: SparkSession, weights: np.ndarray) -> Column:
+    shared = spark.sparkContext.broadcast(weights)
+
+    def dot_products(texts: pa.Array) -> np.ndarray:
+        features, values = hashed_features(texts)
+        terms = Ragged(shared.value[features.values] * values.values, features.bounds)
+        return _sigmoid(terms.sums())
+
+    return text_function(spark, dot_products, "double")("text")
+
+
 def _summed_changes(examples: DataFrame, start: np.ndarray, optimiser: Ftrl) -> np.ndarray:
     """Run one epoch on every shard and add up how each changed the state."""
     shared = examples.sparkSession.sparkContext.broadcast(start)

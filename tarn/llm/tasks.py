@@ -12,9 +12,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
 import tarn
 from tarn.filesystem import FileSystem
@@ -52,6 +53,22 @@ def map_texts(
     return map_batches(rows, lambda batches: map(work, text_slices(batches, slice_bytes)), schema)
 
 
+def text_function(
+    spark: SparkSession, work: Callable[[pa.Array], np.ndarray | list], result_type: str
+) -> Callable[[Column | str], Column]:
+    """A column function with one result per text. The rows' other columns stay in the JVM."""
+    _ship_package(spark)
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+
+    def run(texts: pa.Array) -> pa.Array:
+        slices = text_slices([pa.record_batch({"text": texts})])
+        results = [pa.array(work(piece["text"]), arrow_type) for piece in slices]
+        return pa.chunked_array(results, arrow_type).combine_chunks()
+
+    # The mark keeps Spark from copying the call into filters, which would compute it twice.
+    return F.arrow_udf(run, result_type).asNondeterministic()
+
+
 def map_groups(
     rows: DataFrame, key: str, work: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str
 ) -> DataFrame:

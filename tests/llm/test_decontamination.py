@@ -8,7 +8,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tarn.llm.arrays import scramble
-from tarn.llm.decontamination import BLOCK_BYTES, contamination_report, find_leaks, greedy_tiles
+from tarn.llm.decontamination import (
+    BLOCK_BYTES,
+    contamination_report,
+    drop_contaminated,
+    find_leaks,
+    greedy_tiles,
+)
 from tarn.sources.files import literal_rows
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_odd_ids
 
@@ -67,6 +73,8 @@ def test_whole_reordered_and_restyled_items_are_caught(spark, block_bytes):
     report = by_id(contamination_report(docs, benchmark))
     assert report.keys() == texts.keys() and report[27].n_items == 2
     assert {n for n in texts if report[n].contaminated} == {20, 21, 22, 23, 27}
+    clean = drop_contaminated(docs, benchmark, block_bytes=block_bytes)
+    assert by_id(clean).keys() == texts.keys() - {20, 21, 22, 23, 27}
 
 
 def test_an_empty_benchmark_or_corpus_has_no_leaks(spark):
