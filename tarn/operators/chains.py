@@ -19,7 +19,7 @@ BATCH_ROWS_SETTING = "spark.tarn.chainBatchRows"
 DEFAULT_BATCH_ROWS = 250_000
 
 # Doubling joins a result with itself, so every so many steps it is stored with its true size.
-_STEPS_PER_STORE = 4
+STEPS_PER_STORE = 4
 
 
 def follow_links(links: DataFrame, amounts: Sequence[str], locality: Sequence[str]) -> DataFrame:
@@ -58,7 +58,7 @@ def _double_until_done(links: DataFrame, amounts: Sequence[str]) -> Lookup:
         if 2 ** (step - 1) > onward.n_rows:
             raise ValueError("the links form a cycle")
         links = _jump(links, onward, amounts)
-        if step % _STEPS_PER_STORE == 0:
+        if step % STEPS_PER_STORE == 0:
             links = store(links, "chain-entries")
 
 

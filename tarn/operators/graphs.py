@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.operators.chains import follow_links
+from tarn.operators.chains import STEPS_PER_STORE
 from tarn.operators.joins import Lookup
-from tarn.operators.relational import union_all
 from tarn.session import shuffle_partitions
 from tarn.workspace import checkpoint_measured, store
 
@@ -24,18 +25,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
     resulting trees shrink to their roots, and edges inside a tree disappear. The number of
     nodes with edges at least halves every two passes, however long the chains are.
     """
-    merges = []
     edges = _distinct_edges(edges)
-    while not merges or not edges.isEmpty():
-        hooks = edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("target"))
-        roots = Lookup(follow_links(hooks, [], []), ["node"])
-        merges.append(roots.rows)
-        for end in ("a", "b"):
-            joined = roots.join(edges.withColumnRenamed(end, "node"), "left")
-            edges = joined.withColumn(end, F.coalesce("target", "node")).select("a", "b")
-        edges = _distinct_edges(edges)
-    final = merges[0] if len(merges) == 1 else follow_links(union_all(merges), [], [])
-    return final.withColumnRenamed("target", "component")
+    components = edges.toDF("node", "component").limit(0)
+    while not edges.isEmpty():
+        roots = _roots(edges.groupBy(F.col("b").alias("child")).agg(F.min("a").alias("parent")))
+        merged = _to_parents(components, "component", roots).union(roots.rows.drop("has_moved"))
+        components = store(merged, "components")
+        edges = _distinct_edges(_to_parents(_to_parents(edges, "a", roots), "b", roots))
+    return components
+
+
+def _roots(forest: DataFrame) -> Lookup:
+    """Point each ``child`` at the root of its tree. Every step halves the depth of the trees."""
+    parents = Lookup(forest, ["child"])
+    for step in count(1):
+        links = parents.rows.selectExpr("child AS node", "parent AS old", "parent AS new")
+        forest = _to_parents(links, "new", parents).selectExpr(
+            "node AS child", "new AS parent", "new <> old AS has_moved"
+        )
+        forest = forest if step % STEPS_PER_STORE else store(forest, "forest")
+        parents = Lookup(forest, ["child"], n_moved=F.count_if("has_moved"))
+        if not parents.metrics["n_moved"]:
+            return parents
+
+
+def _to_parents(rows: DataFrame, column: str, parents: Lookup) -> DataFrame:
+    """Replace the nodes in a column by their parents, where they have one."""
+    joined = parents.join(rows.withColumn("child", F.col(column)), "left")
+    return joined.withColumn(column, F.coalesce("parent", column)).select(rows.columns)
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
