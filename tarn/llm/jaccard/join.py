@@ -45,8 +45,8 @@ def similarity_join(
     classes = store(copies.agg(F.min("doc_id").alias("node"), F.count("*").alias("weight")), "sets")
 
     every_set = linkable.select(F.col("doc_id").alias("node"), "shingles")
-    nodes = lookup_join(every_set, classes.select("node", "weight"), ["node"])
-    members = lookup_join(nodes, neighbourhoods(nodes, threshold), ["node"])
+    nodes = store(lookup_join(every_set, classes.select("node", "weight"), ["node"]), "nodes")
+    members = store(lookup_join(nodes, neighbourhoods(nodes, threshold), ["node"]), "members")
     links = store(join_regions(members, threshold, count_links, max_load), "links")
 
     grouped = lookup_join(linkable, _class_results(classes, links), ["fingerprint"])

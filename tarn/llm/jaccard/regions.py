@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +19,18 @@ from pyspark.sql import functions as F
 
 from tarn.llm.jaccard.pivots import N_CANDIDATES, ROUNDING, USEFUL_SHRINK, SetSpace, least_connected
 from tarn.llm.tasks import Columns, map_groups
-from tarn.operators.joins import Lookup, lookup_join
+from tarn.operators.joins import Lookup
 from tarn.operators.ordering import top_k
 from tarn.operators.relational import union_all
+from tarn.session import shuffle_partitions
 from tarn.workspace import store
 
 # A set weighs its shingles plus a fixed amount, which bounds both a task's memory and its pairs.
 MAX_LOAD = 1 << 20
 LOAD_PER_SET = 1 << 11
 
+_TILES_PER_TASK = 2
+_MIN_BLOCK_LOAD = 32 * LOAD_PER_SET
 _MEMBER = ["node", "weight", "is_home", "shingles"]
 
 
@@ -108,20 +112,24 @@ def _split(members: DataFrame, threshold: Fraction, max_load: int) -> DataFrame:
 
 
 def _describe_clusters(members: DataFrame, core_radius: float, max_load: int) -> DataFrame:
-    """Mark each region's core, and add its totals and the numbers of blocks to every member."""
-    members = members.withColumn("is_core", F.col("distance") <= core_radius)
-    is_core = F.col("is_core")
-
-    def n_blocks(is_counted: Column) -> Column:
-        return F.ceil(F.sum(F.when(is_counted, _load()).otherwise(0)) / max_load)
+    """Mark each region's core, and add its totals and the numbers of blocks to every member.
 
-    regions = members.groupBy("region").agg(
+    Blocks are made smaller than they could be if that is needed to give every task some tiles.
+    """
+    members = members.withColumn("is_core", F.col("distance") <= core_radius)
+    is_core, core, rim = F.col("is_core"), F.col("core_load"), F.col("rim_load")
+    totals = members.groupBy("region").agg(
         F.min(F.when(is_core, F.col("node"))).alias("core_root"),
         F.sum(F.when(is_core, F.col("weight"))).alias("core_weight"),
-        n_blocks(is_core).alias("n_core_blocks"),
-        n_blocks(~is_core).alias("n_rim_blocks"),
+        F.sum(F.when(is_core, _load()).otherwise(0)).alias("core_load"),
+        F.sum(F.when(~is_core, _load()).otherwise(0)).alias("rim_load"),
+        F.count("*").alias("n_sets"),
     )
-    return lookup_join(members, regions, ["region"])
+    regions = Lookup(totals, ["region"], area=F.sum(rim * (rim / 2 + core)))
+    n_tiles = _TILES_PER_TASK * shuffle_partitions(members.sparkSession)
+    block_load = min(max(sqrt(regions.metrics["area"] / n_tiles), _MIN_BLOCK_LOAD), max_load)
+    n_core, n_rim = (F.least(F.ceil(load / block_load), "n_sets") for load in (core, rim))
+    return regions.join(members).withColumns({"n_core_blocks": n_core, "n_rim_blocks": n_rim})
 
 
 def _rim_tiles(clusters: DataFrame) -> DataFrame:
