@@ -18,6 +18,9 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 MAX_SALTED_KEYS = 256
 HOT_KEY_SAMPLE = 0.01
 
+# A lookup is read again and again, so a small one should not cost a task per shuffle partition.
+MIN_TASK_BYTES = 256 * 1024
+
 _SALT = "_salt"
 
 
@@ -31,11 +34,12 @@ class Lookup:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], **metrics: Column) -> None:
         self.keys = list(keys)
-        self.rows, self.metrics = checkpoint_measured(
+        rows, self.metrics = checkpoint_measured(
             rows, n_rows=F.count("*"), n_bytes=F.sum(_row_bytes(rows.schema)), **metrics
         )
         self.n_rows = self.metrics["n_rows"]
         self.n_bytes = self.metrics["n_bytes"] or 0
+        self.rows = rows.coalesce(self.n_bytes // MIN_TASK_BYTES + 2)
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``facts`` to the lookup: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
