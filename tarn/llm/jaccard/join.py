@@ -68,10 +68,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Dat
 def _class_results(classes: DataFrame, links: DataFrame) -> DataFrame:
     """The component of each distinct set, and how many others each of its documents links to."""
     components = connected_components(links.selectExpr("node AS a", "root AS b"))
-    counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    described = classes.join(components, "node", "left").join(counts, "node", "left")
-    return described.select(
-        "fingerprint",
-        F.coalesce("component", "node").alias("component_id"),
-        (F.zeroifnull("n_links") + F.col("weight") - 1).alias("n_links"),
+    facts = classes.unionByName(components, allowMissingColumns=True)
+    facts = facts.unionByName(links, allowMissingColumns=True)
+    results = facts.groupBy("node").agg(
+        F.max("fingerprint").alias("fingerprint"),
+        F.coalesce(F.max("component"), "node").alias("component_id"),
+        (F.zeroifnull(F.sum("n_links")) + F.sum("weight") - 1).alias("n_links"),
     )
+    return results.drop("node")
