@@ -54,9 +54,9 @@ def trip_load_and_relayout(
     rewrite_layout(table)
 
     warehouse.save_table(f"{table.name}_versions", reports.versions_report(table).coalesce(1))
-    warehouse.save_table(f"{table.name}_loads", reports.loads_report(table))
-    files = warehouse.save_table(f"{table.name}_files", reports.files_report(table))
-    rewritten = reports.partitions_of(files.read())
+    files = warehouse.save_table(f"{table.name}_files", reports.files_report(table)).read()
+    warehouse.save_table(f"{table.name}_loads", reports.loads_report(table, files))
+    rewritten = reports.partitions_of(files)
     return stack_labelled("stage", loaded=loaded, switched=switched, rewritten=rewritten).select(
         "stage",
         F.col("time_unit").alias("unit"),

@@ -95,8 +95,12 @@ def branches_report(table: Table) -> DataFrame:
     return literal_rows(table.spark, table.log.branches.items(), "branch string, version int")
 
 
-def loads_report(table: Table) -> DataFrame:
-    """The loads of the head, with the files left of each and the kept version that added it."""
+def loads_report(table: Table, files: DataFrame | None = None) -> DataFrame:
+    """The loads of the head, with the files left of each and the kept version that added it.
+
+    A file report that is at hand spares a listing.
+    """
+    files = table.files() if files is None else files
     loads = [
         (load.name, None if version.operation == EXPIRED else version.id, load.n_rows)
         for version in table.log.lineage(table.head)
@@ -104,7 +108,7 @@ def loads_report(table: Table) -> DataFrame:
     ]
     added_in = literal_rows(table.spark, loads, "load string, added_in int, written_rows bigint")
     sizes = [F.count("*").alias("n_files"), F.sum("file_bytes").alias("n_bytes")]
-    return added_in.join(table.files().groupBy("load").agg(*sizes), "load")
+    return added_in.join(files.groupBy("load").agg(*sizes), "load")
 
 
 def partitions_report(table: Table, version: int | None = None) -> DataFrame:
