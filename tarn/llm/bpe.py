@@ -18,6 +18,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from tarn.llm.arrays import Ragged
 from tarn.llm.tasks import Batches, Columns, map_batches, map_texts
@@ -114,6 +116,7 @@ class BytePairCodec:
         self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = map(regex.escape, sorted(self._added, key=len, reverse=True))
         self._added_pattern = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
+        self._splitter = Split(Regex(PIECE.pattern), "isolated")
 
         spelled = {number: bytes(map(letters.get, token)) for token, number in vocabulary.items()}
         spelled |= {number: token.encode() for token, number in self._added.items()}
@@ -137,10 +140,16 @@ class BytePairCodec:
             if part in self._added:
                 ids.append(self._added[part])
             else:
-                for piece in PIECE.findall(part):
+                for piece in self._pieces(part):
                     ids += self._piece_ids(piece)
         return ids
 
+    def _pieces(self, text: str) -> list[str]:
+        """Beyond ASCII, what is a letter depends on the Unicode version that the tokenizer uses."""
+        if text.isascii():
+            return PIECE.findall(text)
+        return [piece for piece, _ in self._splitter.pre_tokenize_str(text)]
+
     def _merge_piece(self, piece: str) -> tuple[int, ...]:
         return tuple(merge_symbols([self._byte_ids[b] for b in piece.encode()], self._merges))
 

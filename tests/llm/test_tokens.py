@@ -39,6 +39,14 @@ def test_both_encoders_agree_with_the_library_on_white_space(definition, library
         assert bpe.codec(definition).decode(ids) == texts
 
 
+def test_letters_of_any_unicode_version_are_split_as_by_the_library(definition, library_ids):
+    # The ending becomes one token after a letter or digit, and is torn apart after anything else.
+    points = [*range(0x80, 0xD800, 7), *range(0xE000, 0x34000, 7)]
+    texts = [f"{chr(point)}'ll" for point in points]
+    ids = bpe.codec(definition).encode(pa.array(texts))
+    assert sum(own.tolist() != library_ids(text) for own, text in zip(ids, texts)) == 0
+
+
 def test_an_encoder_that_must_forget_words_stays_right(library_ids, monkeypatch):
     monkeypatch.setattr(tokenizing, "_MEMORY_BYTES", 500)
     encoder = tokenizing.TextEncoder(lambda words: [*map(library_ids, words)], [])
