@@ -8,15 +8,23 @@ are ignored, and an empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.llm.arrays import Ragged, runs_of_true
+from tarn.llm.arrays import Ragged, ranges, runs_of_true
 from tarn.llm.corpus import keyed_texts
-from tarn.llm.passages.windows import PassageRule, Source, compact_windows, suspect_ranges
+from tarn.llm.passages.windows import (
+    PassageRule,
+    Source,
+    compact_windows,
+    familiar_starts,
+    runs_without,
+    suspect_ranges,
+)
 from tarn.llm.tasks import Batches, Columns, map_batches, map_groups, map_texts
 from tarn.llm.words import SHINGLE_WORDS, ngrams, split_words
 from tarn.operators.joins import Lookup, lookup_join
@@ -25,6 +33,8 @@ from tarn.workspace import keeps_only_result, store
 # A source's excerpts are checked in pieces of this load, each with its own copy of the source.
 _PIECE_LOAD = 1 << 20
 _LOAD_PER_EXCERPT = 1 << 13
+_WINDOWS_SCHEMA = "doc_id long, signature long, first int, last int"
+_RUNS_TYPE = "array<array<long>>"
 
 
 @keeps_only_result
@@ -35,14 +45,21 @@ def find_repeats(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFram
     been verified on the texts, and rows with different sources may overlap.
 
     A window is matched with the first document that has its min-hash, so a passage in a million
-    documents costs a million checks and not all their pairs. The search is by chance, like any on
-    min-hashes. With the default rule it passes over one in 37 of the shortest passages that are
-    barely similar, and an exact copy only if all four min-hashes turn up before its original.
+    documents costs a million checks and not all their pairs. That leads a copy to its original,
+    unless all its min-hashes turn up before the original. Then both are left unsettled, and a
+    second search over just the unsettled passages brings them together by their fingerprints.
+
+    So every exact repeat is reported with its first document. Near repeats are found by chance, as
+    in any search on min-hashes: the default rule passes over one in 37 of the shortest passages
+    that are barely similar, and more if their min-hashes first occur in unrelated documents.
     """
     docs = keyed_texts(docs)
-    suspects = store(_suspects(_matched_windows(docs, rule), rule), "suspects")
-    excerpts = store(_excerpts(lookup_join(docs, suspects, ["doc_id"])), "excerpts")
-    return _verify(excerpts, docs, rule)
+    suspects = _suspects(_min_hash_windows(docs, rule), rule)
+    repeats = store(_verify(suspects, docs, rule), "repeats")
+    unsettled = lookup_join(docs, _unsettled_passages(suspects, repeats), ["doc_id"])
+    one_hash = replace(rule, n_hashes=1, n_agreeing=1)
+    further = _verify(_suspects(_fingerprint_windows(unsettled, rule), one_hash), docs, rule)
+    return repeats.union(further).drop("copied").distinct()
 
 
 def remove_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
@@ -63,8 +80,8 @@ def _shingles(texts: pa.Array) -> Ragged:
     return ngrams(split_words(texts).hashes, SHINGLE_WORDS)
 
 
-def _matched_windows(docs: DataFrame, rule: PassageRule) -> DataFrame:
-    """The windows whose min-hash an earlier document has too, with the first such ``source_id``."""
+def _min_hash_windows(docs: DataFrame, rule: PassageRule) -> DataFrame:
+    """The compact windows of all texts, each with its min-hash as its ``signature``."""
 
     def windows_of(batch: pa.RecordBatch) -> Columns:
         shingles = _shingles(batch["text"])
@@ -73,29 +90,69 @@ def _matched_windows(docs: DataFrame, rule: PassageRule) -> DataFrame:
         order = np.argsort(texts)
         return [batch["doc_id"].take(texts[order]), *(column[order] for column in columns)]
 
-    schema = "doc_id long, min_hash long, first int, last int"
-    windows = store(map_texts(docs, windows_of, schema), "windows")
-    holders = windows.groupBy("min_hash").agg(
+    return map_texts(docs, windows_of, _WINDOWS_SCHEMA)
+
+
+def _fingerprint_windows(docs: DataFrame, rule: PassageRule) -> DataFrame:
+    """A window of its own for each passage in the runs of ``starts``, signed by all its words."""
+
+    def windows_of(batch: pa.RecordBatch) -> Columns:
+        passages = ngrams(split_words(batch["text"]).hashes, rule.n_words)
+        low, high = batch["starts"].flatten().flatten().to_numpy().reshape(-1, 2).T
+        texts = np.repeat(np.arange(len(batch)), batch["starts"].value_lengths()).repeat(high - low)
+        starts = ranges(low, high - low)
+        fingerprints = passages.values[passages.bounds[texts] + starts]
+        return [batch["doc_id"].take(texts), fingerprints, starts, starts]
+
+    return map_texts(docs, windows_of, _WINDOWS_SCHEMA)
+
+
+def _matched(windows: DataFrame) -> DataFrame:
+    """The windows whose signature an earlier document has too, with the first such as source."""
+    windows = store(windows, "windows")
+    holders = windows.groupBy("signature").agg(
         F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest")
     )
     shared = store(holders.where(F.col("source_id") < F.col("latest")).drop("latest"), "sources")
-    matched = Lookup(shared, ["min_hash"]).shuffle_join(windows)
+    matched = Lookup(shared, ["signature"]).shuffle_join(windows)
     return matched.where(F.col("source_id") < F.col("doc_id"))
 
 
 def _suspects(windows: DataFrame, rule: PassageRule) -> DataFrame:
-    """Per ``doc_id``, the ``ranges`` of words to check, each against one source."""
+    """Per ``doc_id``, the ``ranges`` of words to check, each against one source.
+
+    ``familiar`` tells where the passages start whose signatures all occur in earlier documents.
+    """
 
     def join_intervals(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             flat = np.stack(batch["windows"].flatten().flatten(), axis=1)
             by_text = Ragged.of_sizes(flat, batch["windows"].value_lengths().to_numpy())
-            yield [batch["doc_id"], [suspect_ranges(own.T, rule) for own in by_text]]
+            to_check = [suspect_ranges(own.T, rule) for own in by_text]
+            yield [batch["doc_id"], to_check, [familiar_starts(own.T, rule) for own in by_text]]
 
     listed = F.collect_list(F.struct("source_id", "first", "last")).alias("windows")
-    schema = "doc_id long, ranges array<struct<source_id long, first_word long, end_word long>>"
-    suspects = map_batches(windows.groupBy("doc_id").agg(listed), join_intervals, schema)
-    return suspects.where(F.size("ranges") > 0)
+    schema = (
+        "doc_id long, ranges array<struct<source_id long, first_word long, end_word long>>, "
+        f"familiar {_RUNS_TYPE}"
+    )
+    suspects = map_batches(_matched(windows).groupBy("doc_id").agg(listed), join_intervals, schema)
+    return store(suspects.where(F.size("ranges") > 0), "suspects")
+
+
+def _unsettled_passages(suspects: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Per ``doc_id``, the ``starts`` of familiar passages that no source had word for word."""
+
+    def subtract(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            runs = zip(batch["familiar"].to_pylist(), batch["copied"].to_pylist())
+            yield [batch["doc_id"], [runs_without(own, copied or []) for own, copied in runs]]
+
+    copies = repeats.groupBy("doc_id").agg(F.flatten(F.collect_set("copied")).alias("copied"))
+    familiar = suspects.select("doc_id", "familiar").where(F.size("familiar") > 0)
+    both = familiar.join(copies.hint("merge"), "doc_id", "left")
+    unsettled = map_batches(both, subtract, f"doc_id long, starts {_RUNS_TYPE}")
+    return unsettled.where(F.size("starts") > 0)
 
 
 def _excerpts(suspects: DataFrame) -> DataFrame:
@@ -114,7 +171,10 @@ def _excerpts(suspects: DataFrame) -> DataFrame:
     return map_texts(suspects, excerpts_of, "source_id long, doc_id long, offset long, text binary")
 
 
-def _verify(excerpts: DataFrame, docs: DataFrame, rule: PassageRule) -> DataFrame:
+def _verify(suspects: DataFrame, docs: DataFrame, rule: PassageRule) -> DataFrame:
+    """The repeats in the suspect ranges, and where their exactly ``copied`` passages start."""
+    to_check = lookup_join(docs, suspects.select("doc_id", "ranges"), ["doc_id"])
+    excerpts = store(_excerpts(to_check), "excerpts")
     n_pieces = F.ceil(F.sum(F.octet_length("text") + _LOAD_PER_EXCERPT) / _PIECE_LOAD)
     loads = Lookup(excerpts.groupBy("source_id").agg(n_pieces.alias("n_pieces")), ["source_id"])
     sources = docs.selectExpr(
@@ -129,16 +189,19 @@ def _verify(excerpts: DataFrame, docs: DataFrame, rule: PassageRule) -> DataFram
         source_id, doc_ids = piece["source_id"][0].as_py(), piece["doc_id"].to_pylist()
         shingles = _shingles(piece["text"])
         source = Source(shingles[doc_ids.index(source_id)], rule)
-        rows = [
-            (doc_id, source_id, offset + first, offset + end)
-            for doc_id, offset, excerpt in zip(doc_ids, piece["offset"].to_pylist(), shingles)
-            if doc_id != source_id
-            for first, end in source.repeats(excerpt)
-        ]
+        rows = []
+        for doc_id, offset, excerpt in zip(doc_ids, piece["offset"].to_pylist(), shingles):
+            if doc_id == source_id:
+                continue
+            for first, end in source.repeats(excerpt):
+                start, repeat = offset + first, excerpt[first : end - SHINGLE_WORDS + 1]
+                runs = runs_of_true(source.copies(repeat))
+                copied = [(start + low, start + high) for low, high in runs]
+                rows.append((doc_id, source_id, start, offset + end, copied))
         if rows:
             yield list(zip(*rows))
 
-    schema = "doc_id long, source_id long, first_word long, end_word long"
+    schema = f"doc_id long, source_id long, first_word long, end_word long, copied {_RUNS_TYPE}"
     pieces = dealt.withColumn("piece", F.xxhash64("source_id", "piece"))
     return map_groups(pieces, "piece", check, schema)
 

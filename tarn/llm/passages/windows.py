@@ -86,6 +86,22 @@ def suspect_ranges(windows: np.ndarray, rule: PassageRule) -> list[tuple[int, in
     return found
 
 
+def familiar_starts(windows: np.ndarray, rule: PassageRule) -> list[list[int]]:
+    """The runs of starts of those passages whose min-hashes are all among the matched windows."""
+    _, first, last = windows
+    return runs_of_true(_depth(first, last + 1) == rule.n_hashes)
+
+
+def runs_without(runs: list[list[int]], others: list[list[int]]) -> list[list[int]]:
+    """What the ``others`` leave of the ``runs``, each given as its start and its end."""
+    is_left = np.zeros(max((end for _, end in runs), default=0), bool)
+    for start, end in runs:
+        is_left[start:end] = True
+    for start, end in others:
+        is_left[start:end] = False
+    return runs_of_true(is_left)
+
+
 class Source:
     """The shingles of an earlier document, ready for checking excerpts against them."""
 
@@ -94,10 +110,13 @@ class Source:
         self._distinct, self._positions = np.unique(shingles, return_index=True)
         self._passages = np.sort(karp_rabin(shingles, rule.width))
 
+    def copies(self, excerpt: np.ndarray) -> np.ndarray:
+        """For each passage of the excerpt, whether the source has it word for word."""
+        return _search(self._passages, karp_rabin(excerpt, self._rule.width))[1]
+
     def repeats(self, excerpt: np.ndarray) -> Iterator[tuple[int, int]]:
         """The word ranges that similar passages cover, without ends that the source lacks."""
-        width = self._rule.width
-        _, is_repeat = _search(self._passages, karp_rabin(excerpt, width))
+        width, is_repeat = self._rule.width, self.copies(excerpt)
         places, is_known = _search(self._distinct, excerpt)
         known = np.flatnonzero(is_known)
         shifts = self._positions[places[known]] - known

@@ -1,5 +1,7 @@
 """Compact windows against min-hashes of every passage, and planted repeats."""
 
+import random
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -8,7 +10,7 @@ from hypothesis import strategies as st
 from tarn.llm.arrays import Ragged, scramble
 from tarn.llm.passages import PassageRule, find_repeats, remove_repeats
 from tarn.llm.passages.windows import Source, compact_windows, suspect_ranges
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, with_odd_ids
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, with_odd_ids, words_of
 
 
 @settings(deadline=None, database=None)
@@ -71,6 +73,24 @@ def test_planted_passages_go_from_all_but_their_first_document(spark):
         assert cleaned[n].has_repeat == (n not in (25, 26, 27))
 
 
+def test_exact_repeats_are_found_even_if_all_their_shingles_occur_earlier(spark, as_if_large):
+    chance, passage, lines = random.Random(0), prose(1, 60), [prose(n, 20) for n in range(2, 8)]
+    texts = [passage[:45] + prose(8, 5), prose(9, 5) + passage[15:], passage, ["so", *passage]]
+    texts += [sum(chance.choices(lines, k=chance.randint(2, 7)), []) for _ in range(150)]
+    texts = dict(enumerate(map(" ".join, texts)))
+    first_holders, expected = {}, set()
+    for doc_id, words in enumerate(map(words_of, texts.values())):
+        for start in range(len(words) - 49):
+            source_id = first_holders.setdefault(tuple(words[start : start + 50]), doc_id)
+            if source_id < doc_id:
+                expected |= {(doc_id, source_id, word) for word in range(start, start + 50)}
+
+    repeats = find_repeats(documents(spark, texts)).collect()
+    found = {(*ids, word) for *ids, first, end in repeats for word in range(first, end)}
+    assert (3, 2, 1) in expected and len(expected - found) == 0
+    assert min(row.doc_id for row in repeats) >= 2
+
+
 def test_an_empty_table_has_no_repeats(spark):
     docs = documents(spark, {})
     assert remove_repeats(docs, find_repeats(docs)).isEmpty()
