@@ -8,14 +8,13 @@ are ignored, and an empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarn.llm.arrays import Ragged, ranges, runs_of_true
+from tarn.llm.arrays import Ragged, ranges, runs_of_true, scramble
 from tarn.llm.corpus import keyed_texts
 from tarn.llm.passages.windows import (
     PassageRule,
@@ -26,14 +25,13 @@ from tarn.llm.passages.windows import (
     suspect_ranges,
 )
 from tarn.llm.tasks import Batches, Columns, map_batches, map_groups, map_texts
-from tarn.llm.words import SHINGLE_WORDS, ngrams, split_words
+from tarn.llm.words import SHINGLE_WORDS, karp_rabin, ngrams, split_words
 from tarn.operators.joins import Lookup, lookup_join
 from tarn.workspace import keeps_only_result, store
 
 # A source's excerpts are checked in pieces of this load, each with its own copy of the source.
 _PIECE_LOAD = 1 << 20
 _LOAD_PER_EXCERPT = 1 << 13
-_WINDOWS_SCHEMA = "doc_id long, signature long, first int, last int"
 _RUNS_TYPE = "array<array<long>>"
 
 
@@ -41,13 +39,12 @@ _RUNS_TYPE = "array<array<long>>"
 def find_repeats(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """Rows of ``doc_id``, ``source_id``, ``first_word`` and ``end_word``, counted from zero.
 
-    Those words of the document repeat words of the source, which has a smaller id. Every row has
-    been verified on the texts, and rows with different sources may overlap.
+    Those words repeat words of the source, which has a smaller id. Rows may overlap.
 
-    A window is matched with the first document that has its min-hash, so a passage in a million
-    documents costs a million checks and not all their pairs. That leads a copy to its original,
-    unless all its min-hashes turn up before the original. Then both are left unsettled, and a
-    second search over just the unsettled passages brings them together by their fingerprints.
+    A window is verified on the text of the first document that has its min-hash, so a passage in a
+    million documents costs a million checks and not all their pairs. That leads a copy to its
+    original, unless all its min-hashes turn up before the original. Then both are left unsettled,
+    and a join of just the unsettled passages on 128-bit fingerprints brings them together.
 
     So every exact repeat is reported with its first document. Near repeats are found by chance, as
     in any search on min-hashes: the default rule passes over one in 37 of the shortest passages
@@ -57,9 +54,7 @@ def find_repeats(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFram
     suspects = _suspects(_min_hash_windows(docs, rule), rule)
     repeats = store(_verify(suspects, docs, rule), "repeats")
     unsettled = lookup_join(docs, _unsettled_passages(suspects, repeats), ["doc_id"])
-    one_hash = replace(rule, n_hashes=1, n_agreeing=1)
-    further = _verify(_suspects(_fingerprint_windows(unsettled, rule), one_hash), docs, rule)
-    return repeats.union(further).drop("copied").distinct()
+    return repeats.drop("copied").unionByName(_exact_repeats(unsettled, rule))
 
 
 def remove_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
@@ -90,21 +85,7 @@ def _min_hash_windows(docs: DataFrame, rule: PassageRule) -> DataFrame:
         order = np.argsort(texts)
         return [batch["doc_id"].take(texts[order]), *(column[order] for column in columns)]
 
-    return map_texts(docs, windows_of, _WINDOWS_SCHEMA)
-
-
-def _fingerprint_windows(docs: DataFrame, rule: PassageRule) -> DataFrame:
-    """A window of its own for each passage in the runs of ``starts``, signed by all its words."""
-
-    def windows_of(batch: pa.RecordBatch) -> Columns:
-        passages = ngrams(split_words(batch["text"]).hashes, rule.n_words)
-        low, high = batch["starts"].flatten().flatten().to_numpy().reshape(-1, 2).T
-        texts = np.repeat(np.arange(len(batch)), batch["starts"].value_lengths()).repeat(high - low)
-        starts = ranges(low, high - low)
-        fingerprints = passages.values[passages.bounds[texts] + starts]
-        return [batch["doc_id"].take(texts), fingerprints, starts, starts]
-
-    return map_texts(docs, windows_of, _WINDOWS_SCHEMA)
+    return map_texts(docs, windows_of, "doc_id long, signature long, first int, last int")
 
 
 def _matched(windows: DataFrame) -> DataFrame:
@@ -140,21 +121,6 @@ def _suspects(windows: DataFrame, rule: PassageRule) -> DataFrame:
     return store(suspects.where(F.size("ranges") > 0), "suspects")
 
 
-def _unsettled_passages(suspects: DataFrame, repeats: DataFrame) -> DataFrame:
-    """Per ``doc_id``, the ``starts`` of familiar passages that no source had word for word."""
-
-    def subtract(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            runs = zip(batch["familiar"].to_pylist(), batch["copied"].to_pylist())
-            yield [batch["doc_id"], [runs_without(own, copied or []) for own, copied in runs]]
-
-    copies = repeats.groupBy("doc_id").agg(F.flatten(F.collect_set("copied")).alias("copied"))
-    familiar = suspects.select("doc_id", "familiar").where(F.size("familiar") > 0)
-    both = familiar.join(copies.hint("merge"), "doc_id", "left")
-    unsettled = map_batches(both, subtract, f"doc_id long, starts {_RUNS_TYPE}")
-    return unsettled.where(F.size("starts") > 0)
-
-
 def _excerpts(suspects: DataFrame) -> DataFrame:
     """The text of each range, so that only this part of a document travels to its source."""
 
@@ -206,6 +172,42 @@ def _verify(suspects: DataFrame, docs: DataFrame, rule: PassageRule) -> DataFram
     return map_groups(pieces, "piece", check, schema)
 
 
+def _unsettled_passages(suspects: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Per ``doc_id``, the ``starts`` of familiar passages that no source had word for word."""
+
+    def subtract(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            runs = zip(batch["familiar"].to_pylist(), batch["copied"].to_pylist())
+            yield [batch["doc_id"], [runs_without(own, copied or []) for own, copied in runs]]
+
+    copies = repeats.groupBy("doc_id").agg(F.flatten(F.collect_set("copied")).alias("copied"))
+    familiar = suspects.select("doc_id", "familiar").where(F.size("familiar") > 0)
+    both = familiar.join(copies.hint("merge"), "doc_id", "left")
+    unsettled = map_batches(both, subtract, f"doc_id long, starts {_RUNS_TYPE}")
+    return unsettled.where(F.size("starts") > 0)
+
+
+def _exact_repeats(docs: DataFrame, rule: PassageRule) -> DataFrame:
+    """The repeats among the passages that begin in the documents' runs of ``starts``."""
+
+    def fingerprints_of(batch: pa.RecordBatch) -> Columns:
+        low, high = batch["starts"].flatten().flatten().to_numpy().reshape(-1, 2).T
+        texts = np.repeat(np.arange(len(batch)), batch["starts"].value_lengths()).repeat(high - low)
+        words, starts = split_words(batch["text"]).hashes, ranges(low, high - low)
+        places = words.bounds[texts] + starts
+        halves = [karp_rabin(scramble(words.values, seed), rule.n_words)[places] for seed in (0, 1)]
+        data = np.stack(halves, axis=1).view(np.uint8)
+        fingerprints = Ragged.of_sizes(data.ravel(), np.full(len(data), data.shape[1]))
+        return [batch["doc_id"].take(texts), fingerprints.to_binary(), starts]
+
+    copies = _matched(map_texts(docs, fingerprints_of, "doc_id long, signature binary, start long"))
+    # Consecutive starts differ from their ranks by the same amount.
+    rank = F.row_number().over(Window.partitionBy("doc_id", "source_id").orderBy("start"))
+    runs = copies.withColumn("run", F.col("start") - rank).groupBy("doc_id", "source_id", "run")
+    end_word = (F.max("start") + rule.n_words).alias("end_word")
+    return runs.agg(F.min("start").alias("first_word"), end_word).drop("run")
+
+
 def _cut_out(batch: pa.RecordBatch) -> Columns:
     words, texts = split_words(batch["text"]), batch["text"].cast(pa.large_binary()).to_pylist()
     n_removed = np.zeros(len(batch), np.int64)
