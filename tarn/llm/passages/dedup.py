@@ -159,11 +159,9 @@ def _verify(suspects: DataFrame, docs: DataFrame, rule: PassageRule) -> DataFram
         for doc_id, offset, excerpt in zip(doc_ids, piece["offset"].to_pylist(), shingles):
             if doc_id == source_id:
                 continue
-            for first, end in source.repeats(excerpt):
-                start, repeat = offset + first, excerpt[first : end - SHINGLE_WORDS + 1]
-                runs = runs_of_true(source.copies(repeat))
-                copied = [(start + low, start + high) for low, high in runs]
-                rows.append((doc_id, source_id, start, offset + end, copied))
+            for first, end, runs in source.check(excerpt):
+                copied = [(offset + low, offset + high) for low, high in runs]
+                rows.append((doc_id, source_id, offset + first, offset + end, copied))
         if rows:
             yield list(zip(*rows))
 

@@ -114,14 +114,29 @@ class Source:
         """For each passage of the excerpt, whether the source has it word for word."""
         return _search(self._passages, karp_rabin(excerpt, self._rule.width))[1]
 
-    def repeats(self, excerpt: np.ndarray) -> Iterator[tuple[int, int]]:
+    def check(self, excerpt: np.ndarray) -> Iterator[tuple[int, int, list[list[int]]]]:
+        """Each of the ``repeats``, with the runs of starts of the ``copies`` within it."""
+        is_copy = self.copies(excerpt)
+        if len(is_copy) and is_copy.all():
+            yield 0, len(excerpt) + SHINGLE_WORDS - 1, [[0, len(is_copy)]]
+            return
+        for first, end in self.repeats(excerpt, is_copy):
+            runs = runs_of_true(is_copy[first : end - self._rule.n_words + 1])
+            yield first, end, [[first + low, first + high] for low, high in runs]
+
+    def repeats(
+        self, excerpt: np.ndarray, is_copy: np.ndarray | None = None
+    ) -> Iterator[tuple[int, int]]:
         """The word ranges that similar passages cover, without ends that the source lacks."""
-        width, is_repeat = self._rule.width, self.copies(excerpt)
+        width = self._rule.width
+        is_repeat = self.copies(excerpt) if is_copy is None else is_copy.copy()
         places, is_known = _search(self._distinct, excerpt)
-        known = np.flatnonzero(is_known)
-        shifts = self._positions[places[known]] - known
         n_before = np.concatenate([[0], np.cumsum(is_known)])
         is_close = (n_before[width:] - n_before[:-width]) / width >= self._rule.similarity
+        if not is_close.any():
+            return
+        known = np.flatnonzero(is_known)
+        shifts = self._positions[places[known]] - known
         # An insertion or deletion shifts the alignment, so try those of both ends of a passage.
         for anchors in (n_before[:-width], n_before[width:] - 1):
             unsettled = np.flatnonzero(is_close & ~is_repeat)
