@@ -46,7 +46,7 @@ def find_repeats(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFram
     original, unless all its min-hashes turn up before the original. Then both are left unsettled,
     and a join of just the unsettled passages on 128-bit fingerprints brings them together.
 
-    So every exact repeat is reported with its first document. Near repeats are found by chance, as
+    So every exact repeat is reported, with some earlier holder. Near ones are found by chance, as
     in any search on min-hashes: the default rule passes over one in 37 of the shortest passages
     that are barely similar, and more if their min-hashes first occur in unrelated documents.
     """
