@@ -7,20 +7,23 @@ are ignored, and an empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarn.llm.arrays import Ragged, ranges, runs_of_true, scramble
 from tarn.llm.corpus import keyed_texts
+from tarn.llm.passages.probes import choose_probes
 from tarn.llm.passages.windows import (
     PassageRule,
     Source,
     compact_windows,
-    familiar_starts,
+    matched_starts,
+    repetitive_places,
     runs_without,
     suspect_ranges,
 )
@@ -32,7 +35,11 @@ from tarn.workspace import keeps_only_result, store
 # A source's excerpts are checked in pieces of this load, each with its own copy of the source.
 _PIECE_LOAD = 1 << 20
 _LOAD_PER_EXCERPT = 1 << 13
+# Each turn of the search for near repeats reaches this many times more holders of a shingle.
+_HOLDER_GROWTH = 16
 _RUNS_TYPE = "array<array<long>>"
+_RANGES_TYPE = "array<struct<source_id long, first_word long, end_word long>>"
+_PROBES_TYPE = "array<struct<signature long, frequency long, first long, last long>>"
 
 
 @keeps_only_result
@@ -43,18 +50,21 @@ def find_repeats(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFram
 
     A window is verified on the text of the first document that has its min-hash, so a passage in a
     million documents costs a million checks and not all their pairs. That leads a copy to its
-    original, unless all its min-hashes turn up before the original. Then both are left unsettled,
-    and a join of just the unsettled passages on 128-bit fingerprints brings them together.
+    original, unless the min-hashes that they share turn up before the original. Then both are left
+    unsettled. A join of the unsettled passages on 128-bit fingerprints brings exact copies
+    together, and the rest are checked against the holders of their rarest shingles.
 
-    So every exact repeat is reported, with some earlier holder. Near ones are found by chance, as
-    in any search on min-hashes: the default rule passes over one in 37 of the shortest passages
-    that are barely similar, and more if their min-hashes first occur in unrelated documents.
+    So every exact repeat is reported, with some earlier holder, and so is every near one that
+    shares enough min-hashes with its original, wherever else those occur. The default rule passes
+    over one in 37 of the shortest passages that are barely similar.
     """
     docs = keyed_texts(docs)
     suspects = _suspects(_min_hash_windows(docs, rule), rule)
-    repeats = store(_verify(suspects, docs, rule), "repeats")
-    unsettled = lookup_join(docs, _unsettled_passages(suspects, repeats), ["doc_id"])
-    return repeats.drop("copied").unionByName(_exact_repeats(unsettled, rule))
+    repeats = _verify(suspects, docs, rule)
+    familiar = lookup_join(docs, _unsettled_passages(suspects, "familiar", repeats), ["doc_id"])
+    repeats = repeats.unionByName(_exact_repeats(familiar, rule))
+    agreeing = lookup_join(docs, _unsettled_passages(suspects, "agreeing", repeats), ["doc_id"])
+    return _with_near_repeats(repeats, _shared_shingles(agreeing, rule), docs, rule).drop("copied")
 
 
 def remove_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
@@ -88,37 +98,49 @@ def _min_hash_windows(docs: DataFrame, rule: PassageRule) -> DataFrame:
     return map_texts(docs, windows_of, "doc_id long, signature long, first int, last int")
 
 
-def _matched(windows: DataFrame) -> DataFrame:
-    """The windows whose signature an earlier document has too, with the first such as source."""
+def _shared(windows: DataFrame, **totals: Column) -> DataFrame:
+    """The windows whose signature several documents have, with the first such as source."""
     windows = store(windows, "windows")
     holders = windows.groupBy("signature").agg(
-        F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest")
+        F.min("doc_id").alias("source_id"),
+        F.max("doc_id").alias("latest"),
+        *(total.alias(name) for name, total in totals.items()),
     )
     shared = store(holders.where(F.col("source_id") < F.col("latest")).drop("latest"), "sources")
-    matched = Lookup(shared, ["signature"]).shuffle_join(windows)
-    return matched.where(F.col("source_id") < F.col("doc_id"))
+    return Lookup(shared, ["signature"]).shuffle_join(windows)
+
+
+def _matched(windows: DataFrame) -> DataFrame:
+    """The windows whose signature an earlier document has too, with the first such as source."""
+    return _shared(windows).where(F.col("source_id") < F.col("doc_id"))
+
+
+def _tables(lists: pa.ListArray) -> list[np.ndarray]:
+    """Each list of structs of numbers as an array with a row per field."""
+    flat = np.stack(lists.flatten().flatten(), axis=1)
+    return [own.T for own in Ragged.of_sizes(flat, lists.value_lengths().to_numpy())]
 
 
+@keeps_only_result
 def _suspects(windows: DataFrame, rule: PassageRule) -> DataFrame:
     """Per ``doc_id``, the ``ranges`` of words to check, each against one source.
 
-    ``familiar`` tells where the passages start whose signatures all occur in earlier documents.
+    ``familiar`` tells where the passages start whose signatures all occur in earlier documents,
+    and ``agreeing`` where those start of which enough do.
     """
 
     def join_intervals(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            flat = np.stack(batch["windows"].flatten().flatten(), axis=1)
-            by_text = Ragged.of_sizes(flat, batch["windows"].value_lengths().to_numpy())
-            to_check = [suspect_ranges(own.T, rule) for own in by_text]
-            yield [batch["doc_id"], to_check, [familiar_starts(own.T, rule) for own in by_text]]
+            by_text = _tables(batch["windows"])
+            to_check = [suspect_ranges(own, rule) for own in by_text]
+            familiar = [matched_starts(own, rule.n_hashes) for own in by_text]
+            agreeing = [matched_starts(own, rule.n_agreeing) for own in by_text]
+            yield [batch["doc_id"], to_check, familiar, agreeing]
 
     listed = F.collect_list(F.struct("source_id", "first", "last")).alias("windows")
-    schema = (
-        "doc_id long, ranges array<struct<source_id long, first_word long, end_word long>>, "
-        f"familiar {_RUNS_TYPE}"
-    )
+    schema = f"doc_id long, ranges {_RANGES_TYPE}, familiar {_RUNS_TYPE}, agreeing {_RUNS_TYPE}"
     suspects = map_batches(_matched(windows).groupBy("doc_id").agg(listed), join_intervals, schema)
-    return store(suspects.where(F.size("ranges") > 0), "suspects")
+    return suspects.where(F.size("ranges") > 0)
 
 
 def _excerpts(suspects: DataFrame) -> DataFrame:
@@ -137,6 +159,7 @@ def _excerpts(suspects: DataFrame) -> DataFrame:
     return map_texts(suspects, excerpts_of, "source_id long, doc_id long, offset long, text binary")
 
 
+@keeps_only_result
 def _verify(suspects: DataFrame, docs: DataFrame, rule: PassageRule) -> DataFrame:
     """The repeats in the suspect ranges, and where their exactly ``copied`` passages start."""
     to_check = lookup_join(docs, suspects.select("doc_id", "ranges"), ["doc_id"])
@@ -170,21 +193,22 @@ def _verify(suspects: DataFrame, docs: DataFrame, rule: PassageRule) -> DataFram
     return map_groups(pieces, "piece", check, schema)
 
 
-def _unsettled_passages(suspects: DataFrame, repeats: DataFrame) -> DataFrame:
-    """Per ``doc_id``, the ``starts`` of familiar passages that no source had word for word."""
+def _unsettled_passages(suspects: DataFrame, kind: str, repeats: DataFrame) -> DataFrame:
+    """Per ``doc_id``, the ``starts`` of passages of a ``kind`` that no source had word for word."""
 
     def subtract(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            runs = zip(batch["familiar"].to_pylist(), batch["copied"].to_pylist())
+            runs = zip(batch[kind].to_pylist(), batch["copied"].to_pylist())
             yield [batch["doc_id"], [runs_without(own, copied or []) for own, copied in runs]]
 
     copies = repeats.groupBy("doc_id").agg(F.flatten(F.collect_set("copied")).alias("copied"))
-    familiar = suspects.select("doc_id", "familiar").where(F.size("familiar") > 0)
-    both = familiar.join(copies.hint("merge"), "doc_id", "left")
+    passages = suspects.select("doc_id", kind).where(F.size(kind) > 0)
+    both = passages.join(copies.hint("merge"), "doc_id", "left")
     unsettled = map_batches(both, subtract, f"doc_id long, starts {_RUNS_TYPE}")
     return unsettled.where(F.size("starts") > 0)
 
 
+@keeps_only_result
 def _exact_repeats(docs: DataFrame, rule: PassageRule) -> DataFrame:
     """The repeats among the passages that begin in the documents' runs of ``starts``."""
 
@@ -203,7 +227,112 @@ def _exact_repeats(docs: DataFrame, rule: PassageRule) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("doc_id", "source_id").orderBy("start"))
     runs = copies.withColumn("run", F.col("start") - rank).groupBy("doc_id", "source_id", "run")
     end_word = (F.max("start") + rule.n_words).alias("end_word")
-    return runs.agg(F.min("start").alias("first_word"), end_word).drop("run")
+    copied = F.array(F.array(F.min("start"), F.max("start") + 1)).alias("copied")
+    return runs.agg(F.min("start").alias("first_word"), end_word, copied).drop("run")
+
+
+@keeps_only_result
+def _shared_shingles(docs: DataFrame, rule: PassageRule) -> DataFrame:
+    """Each ``place`` of a shingle that the passages at the ``starts`` of several documents have."""
+
+    def shingles_of(batch: pa.RecordBatch) -> Columns:
+        shingles = _shingles(batch["text"])
+        is_wanted = np.zeros(len(shingles.values), bool)
+        for offset, runs in zip(shingles.bounds, batch["starts"].to_pylist()):
+            for low, high in runs:
+                is_wanted[offset + low : offset + high + rule.width - 1] = True
+        wanted = shingles.where(is_wanted)
+        places = np.flatnonzero(is_wanted) - shingles.bounds[wanted.owners]
+        is_repetitive = repetitive_places(wanted.values, rule.width)
+        return [batch["doc_id"].take(wanted.owners), wanted.values, places, is_repetitive]
+
+    schema = "doc_id long, signature long, place long, is_repetitive boolean"
+    repetitive = F.max("is_repetitive").cast("long")
+    shingles = map_texts(docs, shingles_of, schema)
+    return _shared(shingles, frequency=F.count("*"), repetitive=repetitive).drop("is_repetitive")
+
+
+def _with_near_repeats(
+    repeats: DataFrame, shingles: DataFrame, docs: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """Check passages against ever more holders, until they are settled or no holder is left."""
+    is_later = F.col("source_id") < F.col("doc_id")
+    known = F.collect_list(F.struct("place", "signature", "frequency", "repetitive"))
+    texts = shingles.where(is_later).groupBy("doc_id").agg(known.alias("known"))
+    waiting = _first_probes(texts, repeats, rule)
+    # A hash ranks the holders after the first, so that no task has to sort a common shingle's.
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(2**32)) / 2**32
+    rank = F.when(is_later, share * F.col("frequency")).otherwise(0)
+    low, high = 0, _HOLDER_GROWTH
+    while not waiting.isEmpty():
+        holders = shingles.where((rank >= low) & (rank < high))
+        found = _verify(_probed(waiting, holders, rule), docs, rule)
+        repeats, waiting = repeats.unionByName(found), _next_probes(waiting, found, high, rule)
+        low, high = high, high * _HOLDER_GROWTH
+    return repeats
+
+
+def _first_probes(texts: DataFrame, repeats: DataFrame, rule: PassageRule) -> DataFrame:
+    """Per ``doc_id``, the runs of ``open`` words that may yet repeat, and ``probes`` for them."""
+
+    def choose(batch: pa.RecordBatch) -> Iterator[tuple[list, list]]:
+        for known, found in zip(_tables(batch["known"]), batch["found"].to_pylist()):
+            yield choose_probes(known, found or [], rule)
+
+    return _store_probes(texts, repeats, choose)
+
+
+def _next_probes(
+    waiting: DataFrame, repeats: DataFrame, next_rank: int, rule: PassageRule
+) -> DataFrame:
+    """Keep the probes that have further holders, and words that the ``repeats`` leave open."""
+
+    def choose(batch: pa.RecordBatch) -> Iterator[tuple[list, list]]:
+        for row in batch.to_pylist():
+            left = runs_without(row["open"], row["found"] or [])
+            probes = [
+                each
+                for each in row["probes"]
+                if any(each["first"] < end and at < each["last"] + rule.n_words for at, end in left)
+            ]
+            yield left, probes
+
+    further = F.filter("probes", lambda probe: probe["frequency"] > next_rank)
+    waiting = waiting.withColumn("probes", further).where(F.size("probes") > 0)
+    return _store_probes(waiting, repeats, choose)
+
+
+def _store_probes(
+    texts: DataFrame,
+    repeats: DataFrame,
+    choose: Callable[[pa.RecordBatch], Iterator[tuple[list, list]]],
+) -> DataFrame:
+    def run(batches: Batches) -> Iterator[Columns]:
+        for batch in filter(len, batches):
+            yield [batch["doc_id"], *map(list, zip(*choose(batch)))]
+
+    found = F.collect_set(F.array("first_word", "end_word")).alias("found")
+    both = texts.join(repeats.groupBy("doc_id").agg(found).hint("merge"), "doc_id", "left")
+    schema = f"doc_id long, open {_RUNS_TYPE}, probes {_PROBES_TYPE}"
+    return store(map_batches(both, run, schema).where(F.size("probes") > 0), "probes")
+
+
+def _probed(waiting: DataFrame, holders: DataFrame, rule: PassageRule) -> DataFrame:
+    """Per ``doc_id``, the ``ranges`` to check against the earlier ``holders`` of its probes."""
+    any_probe = replace(rule, n_agreeing=1)
+
+    def join_intervals(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            by_text = _tables(batch["windows"])
+            yield [batch["doc_id"], [suspect_ranges(own, any_probe) for own in by_text]]
+
+    probes = waiting.select("doc_id", F.inline("probes"))
+    holders = lookup_join(holders, probes.select("signature").distinct(), ["signature"])
+    sources = holders.groupBy("signature").agg(F.collect_set("doc_id").alias("sources"))
+    met = lookup_join(probes, sources, ["signature"]).withColumn("source_id", F.explode("sources"))
+    listed = F.collect_set(F.struct("source_id", "first", "last")).alias("windows")
+    earlier = met.where(F.col("source_id") < F.col("doc_id")).groupBy("doc_id").agg(listed)
+    return map_batches(earlier, join_intervals, f"doc_id long, ranges {_RANGES_TYPE}")
 
 
 def _cut_out(batch: pa.RecordBatch) -> Columns:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -22,6 +23,7 @@ _SCATTER = 0x9E3779B1
 _GATHER = pow(_SCATTER, -1, 2**32)
 _LOW_HALF = 2**32 - 1
 _PASSAGES_PER_CHECK = 4096
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -46,6 +48,11 @@ class PassageRule:
         """The number of shingles in a passage."""
         return self.n_words - SHINGLE_WORDS + 1
 
+    @property
+    def max_lacking(self) -> int:
+        """The most places of a repeated passage whose shingles its source may lack."""
+        return int(self.width * (1 - self.similarity) + _ROUNDING)
+
 
 def compact_windows(shingles: Ragged, width: int, seed: int) -> np.ndarray:
     """Four rows: each window's text, its min-hash, and the first and last start of its passages.
@@ -86,10 +93,10 @@ def suspect_ranges(windows: np.ndarray, rule: PassageRule) -> list[tuple[int, in
     return found
 
 
-def familiar_starts(windows: np.ndarray, rule: PassageRule) -> list[list[int]]:
-    """The runs of starts of those passages whose min-hashes are all among the matched windows."""
+def matched_starts(windows: np.ndarray, n_matched: int) -> list[list[int]]:
+    """The runs of starts of those passages that lie in at least so many of the matched windows."""
     _, first, last = windows
-    return runs_of_true(_depth(first, last + 1) == rule.n_hashes)
+    return runs_of_true(_depth(first, last + 1) >= n_matched)
 
 
 def runs_without(runs: list[list[int]], others: list[list[int]]) -> list[list[int]]:
@@ -102,6 +109,43 @@ def runs_without(runs: list[list[int]], others: list[list[int]]) -> list[list[in
     return runs_of_true(is_left)
 
 
+def window_sums(values: np.ndarray, width: int) -> np.ndarray:
+    """The sum of every ``width`` consecutive values."""
+    before = np.concatenate([[0], np.cumsum(values)])
+    return before[width:] - before[:-width]
+
+
+def repetitive_places(shingles: np.ndarray, width: int) -> np.ndarray:
+    """For each shingle, whether a passage around it has some shingle twice."""
+    order = np.argsort(shingles, kind="stable")
+    twice = np.flatnonzero((np.diff(shingles[order]) == 0) & (np.diff(order) < width))
+    depth = _depth(np.maximum(order[twice + 1] - width + 1, 0), order[twice] + width)
+    is_repetitive = np.zeros(len(shingles), bool)
+    is_repetitive[: len(depth)] = depth[: len(shingles)] > 0
+    return is_repetitive
+
+
+def may_lack(is_repetitive: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """For each passage, how many of its shingles a similar one may lack.
+
+    Unless one of the two is repetitive, each lacking shingle also adds another to their union.
+    """
+    plain = int(rule.width * (1 - rule.similarity) / (1 + rule.similarity) + _ROUNDING)
+    is_plain = window_sums(is_repetitive, rule.width) < rule.width - rule.max_lacking
+    return np.where(is_plain, plain, rule.max_lacking)
+
+
+def covered_ranges(
+    is_repeat: np.ndarray, is_known: np.ndarray, width: int
+) -> Iterator[tuple[int, int]]:
+    """The word ranges under the marked passages, without ends whose shingles are not known."""
+    starts = np.flatnonzero(is_repeat)
+    for low, high in runs_of_true(_depth(starts, starts + width) > 0):
+        known = low + np.flatnonzero(is_known[low:high])
+        if len(known) and known[-1] - known[0] + 1 >= width:
+            yield int(known[0]), int(known[-1]) + SHINGLE_WORDS
+
+
 class Source:
     """The shingles of an earlier document, ready for checking excerpts against them."""
 
@@ -132,9 +176,12 @@ class Source:
         is_repeat = self.copies(excerpt) if is_copy is None else is_copy.copy()
         places, is_known = _search(self._distinct, excerpt)
         n_before = np.concatenate([[0], np.cumsum(is_known)])
-        is_close = (n_before[width:] - n_before[:-width]) / width >= self._rule.similarity
+        n_lacking = width - (n_before[width:] - n_before[:-width])
+        is_close = n_lacking <= self._rule.max_lacking
         if not is_close.any():
             return
+        is_repetitive = repetitive_places(excerpt, width) | self._is_repetitive[places] & is_known
+        is_close = n_lacking <= may_lack(is_repetitive, self._rule)
         known = np.flatnonzero(is_known)
         shifts = self._positions[places[known]] - known
         # An insertion or deletion shifts the alignment, so try those of both ends of a passage.
@@ -143,11 +190,41 @@ class Source:
             for offset in range(0, len(unsettled), _PASSAGES_PER_CHECK):
                 starts = unsettled[offset : offset + _PASSAGES_PER_CHECK]
                 is_repeat[starts] = self._are_similar(excerpt, starts, shifts[anchors[starts]])
-        starts = np.flatnonzero(is_repeat)
-        for low, high in runs_of_true(_depth(starts, starts + width) > 0):
-            first, last = known[n_before[low]], known[n_before[high] - 1]
-            if last - first + 1 >= width:
-                yield int(first), int(last) + SHINGLE_WORDS
+        # Those alignments go by a shingle's first place in the source, which may be the wrong one.
+        verdicts: dict[bytes, bool] = {}
+        for start in np.flatnonzero(is_close & ~is_repeat):
+            passage = excerpt[start : start + width]
+            if (key := passage.tobytes()) not in verdicts:
+                verdicts[key] = self._has_similar(passage)
+            is_repeat[start] = verdicts[key]
+        yield from covered_ranges(is_repeat, is_known, width)
+
+    @cached_property
+    def _codes(self) -> np.ndarray:
+        """For each shingle, its place among the distinct ones."""
+        return np.searchsorted(self._distinct, self._shingles)
+
+    @cached_property
+    def _is_repetitive(self) -> np.ndarray:
+        """For each distinct shingle, whether the source is repetitive around it anywhere."""
+        codes = self._codes[repetitive_places(self._shingles, self._rule.width)]
+        return np.bincount(codes, minlength=len(self._distinct)) > 0
+
+    @cached_property
+    def _distinct_starts(self) -> np.ndarray:
+        return np.unique(karp_rabin(self._shingles, self._rule.width), return_index=True)[1]
+
+    def _has_similar(self, passage: np.ndarray) -> bool:
+        """Compare a passage with every one of the source that has enough of its shingles."""
+        places, is_known = _search(self._distinct, np.unique(passage))
+        is_shared = np.bincount(places[is_known], minlength=len(self._distinct))[self._codes]
+        n_shared = window_sums(is_shared, len(passage))[self._distinct_starts]
+        starts = self._distinct_starts[n_shared / len(places) >= self._rule.similarity]
+        for offset in range(0, len(starts), _PASSAGES_PER_CHECK):
+            shifts = starts[offset : offset + _PASSAGES_PER_CHECK]
+            if self._are_similar(passage, np.zeros_like(shifts), shifts).any():
+                return True
+        return False
 
     def _are_similar(
         self, excerpt: np.ndarray, starts: np.ndarray, shifts: np.ndarray

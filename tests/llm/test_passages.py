@@ -1,13 +1,14 @@
 """Compact windows against min-hashes of every passage, and planted repeats."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tarn.llm.arrays import Ragged, scramble
+from tarn.llm.arrays import Ragged, runs_of_true, scramble
 from tarn.llm.passages import PassageRule, find_repeats, remove_repeats
 from tarn.llm.passages.windows import Source, compact_windows, suspect_ranges
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, with_odd_ids, words_of
@@ -91,6 +92,52 @@ def test_exact_repeats_are_found_even_if_all_their_shingles_occur_earlier(spark,
     assert min(row.doc_id for row in repeats) >= 2
 
 
+def repeated_words(repeats):
+    rows = repeats.collect()
+    return {(row.doc_id, word) for row in rows for word in range(row.first_word, row.end_word)}
+
+
+def repeated_words_by_all_pairs(texts):
+    shingles = [[tuple(words[at : at + 5]) for at in range(len(words) - 4)] for words in texts]
+    passages = [[set(own[at : at + 46]) for at in range(len(own) - 45)] for own in shingles]
+    repeated = set()
+    for source_id, doc_id in combinations(range(len(texts)), 2):
+        held, is_covered = set(shingles[source_id]), np.zeros(len(shingles[doc_id]), bool)
+        for start, own in enumerate(passages[doc_id]):
+            others = passages[source_id] if len(own & held) / len(own) >= 0.8 else []
+            if any(len(own & other) / len(own | other) >= 0.8 for other in others):
+                is_covered[start : start + 46] = True
+        for low, high in runs_of_true(is_covered):
+            known = [at for at in range(low, high) if shingles[doc_id][at] in held]
+            if known[-1] + 5 - known[0] >= 50:
+                repeated |= {(doc_id, word) for word in range(known[0], known[-1] + 5)}
+    return repeated
+
+
+def test_near_repeats_are_found_behind_earlier_holders_of_their_fragments(spark, as_if_large):
+    # The texts and their changed words are made up for the test.
+    chance, lines, texts = random.Random(0), [prose(n, 20) for n in range(2, 8)], []
+    for seed in (1, *range(10, 15)):
+        passage = prose(seed, 60)
+        texts += [passage[:45] + prose(8, 5), prose(9, 5) + passage[15:], passage]
+        texts.append(edited(["so", *passage], [30]))
+    for n in range(80):
+        words = sum(chance.choices(lines, k=chance.randint(2, 5)), [])
+        texts.append(edited(words, chance.sample(range(len(words)), n % 3), n))
+
+    expected = repeated_words_by_all_pairs(texts)
+    repeats = find_repeats(documents(spark, dict(enumerate(map(" ".join, texts)))))
+    assert (3, 2, 1, 61) in repeats.collect()
+    assert repeated_words(repeats) == expected
+
+
+def test_verification_looks_past_fragments_earlier_in_the_source():
+    passage, filler = scramble(np.arange(46)), scramble(np.arange(100, 160))
+    source = np.concatenate([passage[:9], filler, passage[-9:], filler[::-1], passage])
+    passage[20:25] += 1
+    assert list(Source(source, PassageRule()).repeats(passage)) == [(0, 50)]
+
+
 def test_an_empty_table_has_no_repeats(spark):
     docs = documents(spark, {})
     assert remove_repeats(docs, find_repeats(docs)).isEmpty()
