@@ -51,20 +51,22 @@ def find_repeats(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFram
     A window is verified on the text of the first document that has its min-hash, so a passage in a
     million documents costs a million checks and not all their pairs. That leads a copy to its
     original, unless the min-hashes that they share turn up before the original. Then both are left
-    unsettled. A join of the unsettled passages on 128-bit fingerprints brings exact copies
+    unsettled. A join of all such passages on 128-bit fingerprints brings exact copies
     together, and the rest are checked against the holders of their rarest shingles.
 
-    So every exact repeat is reported, with some earlier holder, and so is every near one that
+    So every exact repeat is reported, with its first holder, and so is every near one that
     shares enough min-hashes with its original, wherever else those occur. The default rule passes
-    over one in 37 of the shortest passages that are barely similar.
+    over about one in 13,000 of the shortest passages that are barely similar.
     """
     docs = keyed_texts(docs)
     suspects = _suspects(_min_hash_windows(docs, rule), rule)
     repeats = _verify(suspects, docs, rule)
-    familiar = lookup_join(docs, _unsettled_passages(suspects, "familiar", repeats), ["doc_id"])
+    starts = suspects.selectExpr("doc_id", "familiar AS starts").where(F.size("starts") > 0)
+    familiar = lookup_join(docs, starts, ["doc_id"])
     repeats = repeats.unionByName(_exact_repeats(familiar, rule))
     agreeing = lookup_join(docs, _unsettled_passages(suspects, "agreeing", repeats), ["doc_id"])
-    return _with_near_repeats(repeats, _shared_shingles(agreeing, rule), docs, rule).drop("copied")
+    repeats = _with_near_repeats(repeats, _shared_shingles(agreeing, rule), docs, rule)
+    return _without_second_hand(repeats).drop("copied")
 
 
 def remove_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
@@ -335,6 +337,23 @@ def _probed(waiting: DataFrame, holders: DataFrame, rule: PassageRule) -> DataFr
     return map_batches(earlier, join_intervals, f"doc_id long, ranges {_RANGES_TYPE}")
 
 
+def _without_second_hand(repeats: DataFrame) -> DataFrame:
+    """Leave out a repeat whose source has copied from an earlier one that accounts for all of it.
+
+    No cut is lost by that, and the source is still reported as a copy.
+    """
+    is_accounted_for = F.expr(
+        """
+        own.doc_id = other.doc_id AND other.source_id < own.source_id
+        AND other.first_word <= own.first_word AND own.end_word <= other.end_word
+        AND size(own.copied) > 0
+        AND forall(own.copied, a -> exists(other.copied, b -> b[0] <= a[0] AND a[1] <= b[1]))
+        """
+    )
+    others = repeats.alias("other").hint("merge")
+    return repeats.alias("own").join(others, is_accounted_for, "left_anti")
+
+
 def _cut_out(batch: pa.RecordBatch) -> Columns:
     words, texts = split_words(batch["text"]), batch["text"].cast(pa.large_binary()).to_pylist()
     n_removed = np.zeros(len(batch), np.int64)

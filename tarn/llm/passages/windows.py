@@ -36,7 +36,7 @@ class PassageRule:
 
     n_words: int = 50
     similarity: float = 0.8
-    n_hashes: int = 4
+    n_hashes: int = 8
     n_agreeing: int = 2
 
     def __post_init__(self) -> None:

@@ -31,6 +31,25 @@ def test_each_passage_lies_in_one_window_that_has_its_min_hash(texts, width):
     assert sorted(found) == expected
 
 
+def n_passed_over(rule, n_pairs):
+    originals = scramble(np.arange(n_pairs * 46)).reshape(n_pairs, 46)
+    copies = originals.copy()
+    copies[:, 20:25] += 1
+
+    def min_hashes(passages, seed):
+        shingles = Ragged.of_sizes(passages.ravel(), np.full(n_pairs, 46))
+        texts, least, _, _ = compact_windows(shingles, rule.width, seed)
+        return least[np.argsort(texts)]
+
+    seeds = range(rule.n_hashes)
+    n_agreeing = sum(min_hashes(originals, seed) == min_hashes(copies, seed) for seed in seeds)
+    return (n_agreeing < rule.n_agreeing).sum()
+
+
+def test_the_shortest_barely_similar_passages_are_proposed():
+    assert n_passed_over(PassageRule(), 100_000) <= 20
+
+
 def test_only_sources_of_overlapping_windows_are_suspects():
     windows = np.array([[7, 100, 110], [8, 110, 120], [9, 121, 130], [7, 112, 115]]).T
     assert suspect_ranges(windows, PassageRule()) == [(7, 50, 215), (8, 60, 220)]
