@@ -1,11 +1,12 @@
 """Separate sets that cannot link, before any pivot is chosen.
 
 Unrelated texts lie at distance 1 from each other and from every pivot, so no pivot tells them
-apart. Two counting arguments do, and neither loses a link.
+apart. Counting arguments do, and none of them loses a link.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -14,13 +15,19 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarn.llm.tasks import Columns, map_texts
+from tarn.llm.arrays import Ragged
+from tarn.llm.jaccard.pivots import least_connected
+from tarn.llm.jaccard.sketches import possible_links, sketch_sets
+from tarn.llm.tasks import Batches, Columns, map_batches, map_groups, map_texts
 from tarn.llm.words import shingle_sets
 from tarn.operators.graphs import connected_components
 from tarn.operators.joins import Lookup, lookup_join
-from tarn.workspace import store
+from tarn.workspace import keeps_only_result, store
 
 _PROBE_BITS = 16
+_SETS_PER_SLICE = 256
+# A larger group of sets stays together, and is left to the pivots.
+_MAX_SKETCHES = 1024
 
 
 def linkable_sets(docs: DataFrame, threshold: Fraction) -> DataFrame:
@@ -42,12 +49,13 @@ def linkable_sets(docs: DataFrame, threshold: Fraction) -> DataFrame:
     return map_texts(counted, describe, schema)
 
 
+@keeps_only_result
 def neighbourhoods(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     """Give each ``node`` that may have a link a ``region`` that holds all its partners.
 
     With all shingles ordered from rare to common, two similar sets share one among the first
-    ``1 - threshold`` of each. So both are connected to the least node that holds that shingle.
-    Boilerplate comes last in the order, and connects only sets that consist of little else.
+    ``1 - threshold`` of each. So both are in the group of the least node that holds that shingle.
+    Boilerplate comes last in the order, and groups only sets that consist of little else.
     """
     postings = nodes.select("node", F.explode("shingles").alias("shingle"))
     holders = postings.groupBy("shingle").agg(
@@ -58,13 +66,49 @@ def neighbourhoods(nodes: DataFrame, threshold: Fraction) -> DataFrame:
 
     common_first = Window.partitionBy("node").orderBy(F.desc("n_holders"), F.desc("least"))
     runs = runs.withColumn("n_from_here", F.sum("count").over(common_first))
-    runs = runs.join(nodes.select("node", F.size("shingles").cast("long").alias("size")), "node")
+    sketches = _sketches(nodes)
+    runs = runs.join(sketches.select("node", "size"), "node")
     is_early = F.col("n_from_here") * threshold.denominator >= F.col("size") * threshold.numerator
-    components = connected_components(runs.where(is_early).selectExpr("node AS a", "least AS b"))
+    groups = store(runs.where(is_early).select("node", "least").distinct(), "groups")
+    components = connected_components(_edges_within(groups, sketches, threshold))
     roots = components.select("component").distinct().select("component", "component")
     return components.select("node", "component").union(roots).toDF("node", "region")
 
 
+def _sketches(nodes: DataFrame) -> DataFrame:
+    """The ``size`` and the ``sketch`` of each node's set."""
+
+    def describe(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            for first in range(0, len(batch), _SETS_PER_SLICE):
+                piece = batch.slice(first, _SETS_PER_SLICE)
+                sets = Ragged.of_lists(piece["shingles"])
+                yield [piece["node"], sets.sizes, sketch_sets(sets).to_lists()]
+
+    schema = "node long, size long, sketch array<long>"
+    return store(map_batches(nodes.select("node", "shingles"), describe, schema), "sketches")
+
+
+def _edges_within(groups: DataFrame, sketches: DataFrame, threshold: Fraction) -> DataFrame:
+    """Edges ``(a, b)`` that connect the sets of each group, as far as they may be similar.
+
+    In a large corpus, unrelated texts share rare shingles by chance. Connecting them would chain
+    much of it into one region, which no pivot can split and whose pairs would all be compared.
+    """
+
+    def connect(group: pa.RecordBatch) -> Iterator[Columns]:
+        node, sizes = group["node"].to_numpy(), group["size"].to_numpy()
+        pairs = possible_links(Ragged.of_lists(group["sketch"]), sizes, threshold)
+        yield [node, node[least_connected(len(group), pairs)]]
+
+    totals = groups.groupBy("least").agg(F.count("*").alias("n_sets"), F.min("node").alias("root"))
+    members = lookup_join(groups, totals.where(F.col("n_sets") > 1), ["least"])
+    is_small = F.col("n_sets") <= _MAX_SKETCHES
+    sketched = members.where(is_small).select("node", "least").join(sketches, "node")
+    edges = map_groups(sketched, "least", connect, "a long, b long")
+    return edges.union(members.where(~is_small).select("node", "root"))
+
+
 def _private_shingles(docs: DataFrame, threshold: Fraction) -> DataFrame:
     """A lower bound ``n_private`` on the shingles that only this ``doc_id`` holds.
 

@@ -9,8 +9,10 @@ import pyarrow as pa
 import pytest
 
 from tarn.llm.jaccard import similarity_join
+from tarn.llm.jaccard.neighbourhoods import neighbourhoods
 from tarn.llm.jaccard.pivots import SetSpace
 from tarn.llm.jaccard.regions import LOAD_PER_SET, MAX_LOAD
+from tarn.llm.jaccard.sketches import possible_links, sketch_sets
 from tarn.llm.words import shingle_sets
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, with_odd_ids, words_of
 
@@ -74,5 +76,32 @@ def test_pivots_lose_no_link_and_spare_most_comparisons():
     assert at_home.sum(axis=0) @ in_window.sum(axis=0) < len(rows) ** 2 / 2
 
 
+def regions_of(spark, texts):
+    sets = shingle_sets(pa.array(map(" ".join, texts))).to_lists()
+    nodes = spark.createDataFrame(pa.table({"node": range(len(texts)), "shingles": sets}))
+    return dict(neighbourhoods(nodes, Fraction(4, 5)).collect())
+
+
+def test_stray_shared_phrases_do_not_chain_unrelated_texts_into_one_region(spark):
+    # Made-up pairs of near copies. Each pair shares one phrase with the next.
+    texts = [prose(n, 200) + prose(100 + n + side, 5) for n in range(30) for side in (0, 1)]
+    assert regions_of(spark, texts) == {node: node - node % 2 for node in range(60)}
+
+
+def test_a_group_too_large_for_comparing_sketches_stays_one_region(spark):
+    texts = [prose(1, 30) + [f"end{n}"] for n in range(1100)]
+    assert regions_of(spark, texts) == dict.fromkeys(range(1100), 0)
+
+
+def test_sketches_of_any_lengths_rule_out_no_link():
+    texts = [text for text in corpus().values() if words_of(text)]
+    texts += [" ".join(prose(6, n)) for n in (244, 304, 500, 516, 517, 624, 40_000, 49_000)]
+    sets = shingle_sets(pa.array(texts))
+    pairs = possible_links(sketch_sets(sets), sets.sizes, Fraction(4, 5)).T.tolist()
+    linked = linked_pairs(dict(enumerate(texts)))[1]
+    assert set(map(frozenset, linked)) <= set(map(frozenset, pairs))
+    assert len(pairs) < len(texts) ** 2 / 4
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert similarity_join(documents(spark, {})).isEmpty()
