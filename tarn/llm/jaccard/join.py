@@ -3,19 +3,28 @@
 from __future__ import annotations
 
 from fractions import Fraction
+from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.llm.corpus import keyed_texts, one_row_per_id
 from tarn.llm.jaccard.neighbourhoods import linkable_sets, neighbourhoods
 from tarn.llm.jaccard.regions import MAX_LOAD, join_regions
+from tarn.llm.tasks import Columns, map_texts
+from tarn.llm.words import shingle_sets
 from tarn.operators.graphs import connected_components
 from tarn.operators.joins import lookup_join
 from tarn.workspace import keeps_only_result, store
 
 SIMILARITY = 0.8
 
+# A shuffled shingle takes about three times the disk of its word, so a pass shuffles only this
+# share of the corpus's shingles.
+_SHARE_PER_PASS = 0.25
+_MIN_SHINGLES_PER_PASS = 1 << 24
+
 
 @keeps_only_result
 def similarity_join(
@@ -39,14 +48,20 @@ def similarity_join(
     if not 0 < similarity <= 1:
         raise ValueError("the similarity must be above 0 and at most 1")
     threshold = Fraction(similarity).limit_denominator()
-    sets = store(linkable_sets(keyed_texts(docs), threshold), "shingle-sets")
+    docs = keyed_texts(docs)
+    sets = store(linkable_sets(docs, threshold), "fingerprints")
     linkable = sets.where(F.col("fingerprint").isNotNull())
-    copies = linkable.groupBy("fingerprint")
-    classes = store(copies.agg(F.min("doc_id").alias("node"), F.count("*").alias("weight")), "sets")
+    classes = linkable.groupBy("fingerprint").agg(
+        F.min("doc_id").alias("node"),
+        F.count("*").alias("weight"),
+        F.min("n_shingles").alias("size"),
+    )
+    classes = store(classes, "sets")
 
-    every_set = linkable.select(F.col("doc_id").alias("node"), "shingles")
-    nodes = store(lookup_join(every_set, classes.select("node", "weight"), ["node"]), "nodes")
-    members = store(lookup_join(nodes, neighbourhoods(nodes, threshold), ["node"]), "members")
+    n_shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    n_linkable = classes.agg(F.sum("size")).first()[0] or 1
+    n_passes = ceil(n_linkable / max(_SHARE_PER_PASS * n_shingles, _MIN_SHINGLES_PER_PASS))
+    members = _with_shingles(_members(docs, classes, threshold, n_passes))
     links = store(join_regions(members, threshold, count_links, max_load), "links")
 
     grouped = lookup_join(linkable, _class_results(classes, links), ["fingerprint"])
@@ -65,6 +80,25 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Dat
     return lookup_join(docs, copies, ["doc_id"], "left_anti")
 
 
+@keeps_only_result
+def _members(docs: DataFrame, classes: DataFrame, threshold: Fraction, n_passes: int) -> DataFrame:
+    """The ``text``, ``weight`` and ``region`` of each ``node`` that may have a link."""
+    texts = docs.withColumnRenamed("doc_id", "node")
+    nodes = store(lookup_join(texts, classes.select("node", "weight"), ["node"]), "nodes")
+    return lookup_join(nodes, neighbourhoods(_with_shingles(nodes), threshold, n_passes), ["node"])
+
+
+def _with_shingles(rows: DataFrame) -> DataFrame:
+    """Replace ``text`` by its ``shingles``, which would take twice the disk if they were stored."""
+    numbers = [name for name in rows.columns if name != "text"]
+
+    def convert(batch: pa.RecordBatch) -> Columns:
+        return [*batch.select(numbers).columns, shingle_sets(batch["text"]).to_lists()]
+
+    schema = "".join(f"{name} long, " for name in numbers) + "shingles array<long>"
+    return map_texts(rows, convert, schema)
+
+
 def _class_results(classes: DataFrame, links: DataFrame) -> DataFrame:
     """The component of each distinct set, and how many others each of its documents links to."""
     components = connected_components(links.selectExpr("node AS a", "root AS b"))

@@ -21,7 +21,8 @@ from tarn.llm.jaccard.sketches import possible_links, sketch_sets
 from tarn.llm.tasks import Batches, Columns, map_batches, map_groups, map_texts
 from tarn.llm.words import shingle_sets
 from tarn.operators.graphs import connected_components
-from tarn.operators.joins import Lookup, lookup_join
+from tarn.operators.joins import lookup_join, salted_join
+from tarn.operators.relational import union_all
 from tarn.workspace import keeps_only_result, store
 
 _PROBE_BITS = 16
@@ -31,38 +32,37 @@ _MAX_SKETCHES = 1024
 
 
 def linkable_sets(docs: DataFrame, threshold: Fraction) -> DataFrame:
-    """Per ``doc_id``: ``n_shingles`` and, unless it cannot link, ``fingerprint`` and ``shingles``.
+    """Per ``doc_id``: ``n_shingles`` and, unless it cannot link, the ``fingerprint`` of its set.
 
     A document cannot link if more than ``1 - threshold`` of its shingles occur in no other.
     """
 
     def describe(batch: pa.RecordBatch) -> Columns:
         sets = shingle_sets(batch["text"])
-        n_sharable = sets.sizes - batch["n_private"].fill_null(0).to_numpy()
-        may_link = n_sharable * threshold.denominator >= sets.sizes * threshold.numerator
-        kept = sets.where(np.repeat(may_link, sets.sizes))
-        fingerprints = [xxhash.xxh3_128_digest(one) if len(one) else None for one in kept]
-        return [batch["doc_id"], sets.sizes, fingerprints, kept.to_lists()]
+        fingerprints = [xxhash.xxh3_128_digest(one) if len(one) else None for one in sets]
+        return [batch["doc_id"], sets.sizes, fingerprints]
 
-    counted = lookup_join(docs, _private_shingles(docs, threshold), ["doc_id"], "left")
-    schema = "doc_id long, n_shingles long, fingerprint binary, shingles array<long>"
-    return map_texts(counted, describe, schema)
+    sets = map_texts(docs, describe, "doc_id long, n_shingles long, fingerprint binary")
+    counted = sets.join(_private_shingles(docs, threshold).hint("merge"), "doc_id", "left")
+    n_sharable = F.col("n_shingles") - F.zeroifnull("n_private")
+    may_link = n_sharable * threshold.denominator >= F.col("n_shingles") * threshold.numerator
+    fingerprint = F.when(may_link, F.col("fingerprint")).alias("fingerprint")
+    return counted.select("doc_id", "n_shingles", fingerprint)
 
 
 @keeps_only_result
-def neighbourhoods(nodes: DataFrame, threshold: Fraction) -> DataFrame:
+def neighbourhoods(nodes: DataFrame, threshold: Fraction, n_passes: int = 1) -> DataFrame:
     """Give each ``node`` that may have a link a ``region`` that holds all its partners.
 
     With all shingles ordered from rare to common, two similar sets share one among the first
     ``1 - threshold`` of each. So both are in the group of the least node that holds that shingle.
     Boilerplate comes last in the order, and groups only sets that consist of little else.
+
+    The shingles are shuffled in ``n_passes`` parts, of which only one is on disk at a time.
     """
     postings = nodes.select("node", F.explode("shingles").alias("shingle"))
-    holders = postings.groupBy("shingle").agg(
-        F.count("*").alias("n_holders"), F.min("node").alias("least")
-    )
-    shared = Lookup(store(holders.where(F.col("n_holders") > 1), "shared-shingles"), ["shingle"])
-    runs = shared.shuffle_join(postings).groupBy("node", "n_holders", "least").count()
+    part = F.pmod("shingle", F.lit(n_passes))
+    runs = union_all([_shared_runs(postings.where(part == n)) for n in range(n_passes)])
 
     common_first = Window.partitionBy("node").orderBy(F.desc("n_holders"), F.desc("least"))
     runs = runs.withColumn("n_from_here", F.sum("count").over(common_first))
@@ -75,6 +75,16 @@ def neighbourhoods(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     return components.select("node", "component").union(roots).toDF("node", "region")
 
 
+@keeps_only_result
+def _shared_runs(postings: DataFrame) -> DataFrame:
+    """The ``count`` of a node's shared shingles, by their ``n_holders`` and ``least`` holder."""
+    holders = postings.groupBy("shingle").agg(
+        F.count("*").alias("n_holders"), F.min("node").alias("least")
+    )
+    shared = store(holders.where(F.col("n_holders") > 1), "shared-shingles")
+    return salted_join(postings, shared, ["shingle"]).groupBy("node", "n_holders", "least").count()
+
+
 def _sketches(nodes: DataFrame) -> DataFrame:
     """The ``size`` and the ``sketch`` of each node's set."""
 

@@ -2,7 +2,8 @@
 
 A region that pivots cannot shrink is usually one dense cluster. The triangle inequality links its
 *core*, the sets close to the pivot, without a comparison. Only the remaining *rim* is compared with
-the rest, in tiles of two bounded blocks.
+the rest, in tiles of two bounded blocks. Tiles hold many copies of each set, so they are shuffled
+in waves, of which only one is on disk at a time.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ LOAD_PER_SET = 1 << 11
 
 _TILES_PER_TASK = 2
 _MIN_BLOCK_LOAD = 32 * LOAD_PER_SET
+_LOADS_PER_WAVE = 64
 _MEMBER = ["node", "weight", "is_home", "shingles"]
 
 
@@ -55,17 +57,27 @@ def join_regions(
         members = store(_split(crowded.where("shrinks"), threshold, max_load), "regions")
 
     tiles, core_links = [union_all(small).selectExpr("*", "0L AS block", "0L AS other")], []
+    waves = []
     if dense:
         # Sets within half the radius of a pivot link to each other, and within all of it to it.
         core_radius = float(1 - threshold) / (2 if count_links else 1) - ROUNDING
-        clusters = _describe_clusters(union_all(dense), core_radius, max_load)
-        tiles.append(_rim_tiles(clusters))
+        clusters, n_waves = _describe_clusters(union_all(dense), core_radius, max_load)
+        wave = F.pmod(_tile(), F.lit(n_waves))
+        waves = [_rim_tiles(clusters).where(wave == n) for n in range(n_waves)]
+        tiles.append(waves.pop())
         n_links = F.when(F.col("is_home"), F.col("core_weight") - F.col("weight")).otherwise(0)
         core_links.append(clusters.where("is_core").select("node", "core_root", n_links))
-    tile = F.xxhash64("region", F.least("block", "other"), F.greatest("block", "other"))
-    tiled, schema = union_all(tiles).withColumn("tile", tile), "node long, root long, n_links long"
-    links = map_groups(tiled, "tile", partial(_join_tile, threshold=threshold), schema)
-    return union_all([links, *core_links])
+    links = [store(_join_tiles(wave, threshold), "wave-links") for wave in waves]
+    return union_all([_join_tiles(union_all(tiles), threshold), *links, *core_links])
+
+
+def _tile() -> Column:
+    return F.xxhash64("region", F.least("block", "other"), F.greatest("block", "other"))
+
+
+def _join_tiles(tiles: DataFrame, threshold: Fraction) -> DataFrame:
+    tiled, schema = tiles.withColumn("tile", _tile()), "node long, root long, n_links long"
+    return map_groups(tiled, "tile", partial(_join_tile, threshold=threshold), schema)
 
 
 def _load() -> Column:
@@ -111,10 +123,13 @@ def _split(members: DataFrame, threshold: Fraction, max_load: int) -> DataFrame:
     return children.withColumn("region", F.xxhash64("region", "child")).drop("child")
 
 
-def _describe_clusters(members: DataFrame, core_radius: float, max_load: int) -> DataFrame:
+def _describe_clusters(
+    members: DataFrame, core_radius: float, max_load: int
+) -> tuple[DataFrame, int]:
     """Mark each region's core, and add its totals and the numbers of blocks to every member.
 
     Blocks are made smaller than they could be if that is needed to give every task some tiles.
+    Also returns the number of waves. A wave is as large as the clusters, or of a fixed least size.
     """
     members = members.withColumn("is_core", F.col("distance") <= core_radius)
     is_core, core, rim = F.col("is_core"), F.col("core_load"), F.col("rim_load")
@@ -124,12 +139,18 @@ def _describe_clusters(members: DataFrame, core_radius: float, max_load: int) ->
         F.sum(F.when(is_core, _load()).otherwise(0)).alias("core_load"),
         F.sum(F.when(~is_core, _load()).otherwise(0)).alias("rim_load"),
         F.count("*").alias("n_sets"),
+        F.sum(F.size("shingles")).alias("n_shingles"),
     )
-    regions = Lookup(totals, ["region"], area=F.sum(rim * (rim / 2 + core)))
+    area, size = rim * (rim / 2 + core), F.col("n_shingles")
+    copied = F.sum(2 * area * size / (core + rim))
+    regions = Lookup(totals, ["region"], area=F.sum(area), copied=copied, size=F.sum(size))
     n_tiles = _TILES_PER_TASK * shuffle_partitions(members.sparkSession)
     block_load = min(max(sqrt(regions.metrics["area"] / n_tiles), _MIN_BLOCK_LOAD), max_load)
     n_core, n_rim = (F.least(F.ceil(load / block_load), "n_sets") for load in (core, rim))
-    return regions.join(members).withColumns({"n_core_blocks": n_core, "n_rim_blocks": n_rim})
+    wave_size = max(regions.metrics["size"], _LOADS_PER_WAVE * max_load)
+    n_waves = int(regions.metrics["copied"] / block_load / wave_size) + 1
+    blocks = {"n_core_blocks": n_core, "n_rim_blocks": n_rim}
+    return regions.join(members).withColumns(blocks), n_waves
 
 
 def _rim_tiles(clusters: DataFrame) -> DataFrame:

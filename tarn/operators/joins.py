@@ -49,21 +49,26 @@ class Lookup:
 
     def shuffle_join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Like ``join``, for a lookup that grows with the facts and is never worth a broadcast."""
-        n_salts = shuffle_partitions(facts.sparkSession)
-        is_hot = F.xxhash64(*self.keys).isin(_hot_key_hashes(facts, self.keys, n_salts))
-        # The input partition is the same when a task is retried, and costs no column to read.
-        own_salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
-        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
-        # Equal keys hash alike only if their types are the same on both sides.
-        aligned = self.rows.withColumns(
-            {key: F.col(key).cast(facts.schema[key].dataType) for key in self.keys}
-        )
-        return join_null_safe(
-            facts.withColumn(_SALT, own_salt),
-            aligned.withColumn(_SALT, every_salt).hint("merge"),
-            [*self.keys, _SALT],
-            how,
-        ).drop(_SALT)
+        return salted_join(facts, self.rows, self.keys, how)
+
+
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """The shuffle join of a ``Lookup``, for rows that are stored and need no second copy."""
+    n_salts = shuffle_partitions(facts.sparkSession)
+    is_hot = F.xxhash64(*keys).isin(_hot_key_hashes(facts, keys, n_salts))
+    # The input partition is the same when a task is retried, and costs no column to read.
+    own_salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
+    # Equal keys hash alike only if their types are the same on both sides.
+    aligned = lookup.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
+    return join_null_safe(
+        facts.withColumn(_SALT, own_salt),
+        aligned.withColumn(_SALT, every_salt).hint("merge"),
+        [*keys, _SALT],
+        how,
+    ).drop(_SALT)
 
 
 def lookup_join(

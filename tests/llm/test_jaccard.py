@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tarn.llm.jaccard import similarity_join
+from tarn.llm.jaccard import regions, similarity_join
 from tarn.llm.jaccard.neighbourhoods import neighbourhoods
 from tarn.llm.jaccard.pivots import SetSpace
 from tarn.llm.jaccard.regions import LOAD_PER_SET, MAX_LOAD
@@ -76,10 +76,10 @@ def test_pivots_lose_no_link_and_spare_most_comparisons():
     assert at_home.sum(axis=0) @ in_window.sum(axis=0) < len(rows) ** 2 / 2
 
 
-def regions_of(spark, texts):
+def regions_of(spark, texts, **options):
     sets = shingle_sets(pa.array(map(" ".join, texts))).to_lists()
     nodes = spark.createDataFrame(pa.table({"node": range(len(texts)), "shingles": sets}))
-    return dict(neighbourhoods(nodes, Fraction(4, 5)).collect())
+    return dict(neighbourhoods(nodes, Fraction(4, 5), **options).collect())
 
 
 def test_stray_shared_phrases_do_not_chain_unrelated_texts_into_one_region(spark):
@@ -103,5 +103,27 @@ def test_sketches_of_any_lengths_rule_out_no_link():
     assert len(pairs) < len(texts) ** 2 / 4
 
 
+def test_shuffling_the_shingles_in_passes_separates_no_linked_sets(spark):
+    texts = [words for words in map(words_of, corpus().values()) if words]
+    region = regions_of(spark, texts, n_passes=3)
+    _, pairs = linked_pairs(dict(enumerate(map(" ".join, texts))))
+    assert all(region[a] == region[b] for a, b in pairs)
+
+
+def test_a_dense_cluster_is_compared_in_waves_that_lose_no_link(spark, monkeypatch):
+    waves, join_tiles = [], regions._join_tiles
+
+    def recorded(tiles, threshold):
+        waves.append(tiles)
+        return join_tiles(tiles, threshold)
+
+    monkeypatch.setattr(regions, "_join_tiles", recorded)
+    # Made-up near copies that lie around the threshold.
+    chance, original = random.Random(0), prose(1, 1000)
+    texts = {n: " ".join(edited(original, chance.sample(range(1000), 12), n)) for n in range(110)}
+    found = similarity_join(documents(spark, texts), max_load=8 * LOAD_PER_SET)
+    assert by_id(found) == expected_rows(texts) and len(waves) > 1
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert similarity_join(documents(spark, {})).isEmpty()
