@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import replace
+from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tarn.llm.arrays import Ragged, ranges, runs_of_true, scramble
 from tarn.llm.corpus import keyed_texts
+from tarn.llm.passages.holders import Holders, is_among
 from tarn.llm.passages.probes import choose_probes
 from tarn.llm.passages.windows import (
     PassageRule,
@@ -26,20 +29,25 @@ from tarn.llm.passages.windows import (
     repetitive_places,
     runs_without,
     suspect_ranges,
+    window_sums,
 )
-from tarn.llm.tasks import Batches, Columns, map_batches, map_groups, map_texts
+from tarn.llm.tasks import Batches, Columns, map_batches, map_groups, map_texts, text_slices
 from tarn.llm.words import SHINGLE_WORDS, karp_rabin, ngrams, split_words
-from tarn.operators.joins import Lookup, lookup_join
+from tarn.operators.joins import Lookup, lookup_join, salted_join
 from tarn.workspace import keeps_only_result, store
 
 # A source's excerpts are checked in pieces of this load, each with its own copy of the source.
 _PIECE_LOAD = 1 << 20
 _LOAD_PER_EXCERPT = 1 << 13
+_LOAD_PER_TILE_ROW = 1 << 10
+# The hash table of a slice this large fits the processor's cache.
+_CHECK_BYTES = 1 << 18
 # Each turn of the search for near repeats reaches this many times more holders of a shingle.
 _HOLDER_GROWTH = 16
 _RUNS_TYPE = "array<array<long>>"
 _RANGES_TYPE = "array<struct<source_id long, first_word long, end_word long>>"
-_PROBES_TYPE = "array<struct<signature long, frequency long, first long, last long>>"
+_PROBES_TYPE = "array<struct<signature long, frequency long, holder long, first long, last long>>"
+_REPEATS = f"doc_id long, source_id long, first_word long, end_word long, copied {_RUNS_TYPE}"
 
 
 @keeps_only_result
@@ -109,7 +117,7 @@ def _shared(windows: DataFrame, **totals: Column) -> DataFrame:
         *(total.alias(name) for name, total in totals.items()),
     )
     shared = store(holders.where(F.col("source_id") < F.col("latest")).drop("latest"), "sources")
-    return Lookup(shared, ["signature"]).shuffle_join(windows)
+    return salted_join(windows, shared, ["signature"])
 
 
 def _matched(windows: DataFrame) -> DataFrame:
@@ -176,23 +184,52 @@ def _verify(suspects: DataFrame, docs: DataFrame, rule: PassageRule) -> DataFram
     dealt = loads.join(sources).withColumn("piece", every_piece)
     dealt = dealt.union(loads.join(excerpts).withColumn("piece", own_piece))
 
-    def check(piece: pa.RecordBatch) -> Iterator[Columns]:
-        source_id, doc_ids = piece["source_id"][0].as_py(), piece["doc_id"].to_pylist()
-        shingles = _shingles(piece["text"])
-        source = Source(shingles[doc_ids.index(source_id)], rule)
-        rows = []
-        for doc_id, offset, excerpt in zip(doc_ids, piece["offset"].to_pylist(), shingles):
-            if doc_id == source_id:
-                continue
-            for first, end, runs in source.check(excerpt):
-                copied = [(offset + low, offset + high) for low, high in runs]
-                rows.append((doc_id, source_id, offset + first, offset + end, copied))
-        if rows:
-            yield list(zip(*rows))
-
-    schema = f"doc_id long, source_id long, first_word long, end_word long, copied {_RUNS_TYPE}"
-    pieces = dealt.withColumn("piece", F.xxhash64("source_id", "piece"))
-    return map_groups(pieces, "piece", check, schema)
+    def check(batches: Batches) -> Iterator[Columns]:
+        for pieces in _whole_pieces(batches):
+            if rows := list(_check_pieces(pieces, rule)):
+                yield list(zip(*rows))
+
+    pieces = dealt.withColumn("piece", F.xxhash64("source_id", "piece")).drop("n_pieces")
+    return map_batches(pieces.repartition("piece").sortWithinPartitions("piece"), check, _REPEATS)
+
+
+def _whole_pieces(batches: Batches) -> Batches:
+    """Cut batches that are sorted by ``piece`` into slices of whole pieces."""
+    pending: list[pa.RecordBatch] = []
+    for batch in text_slices(batches, _CHECK_BYTES):
+        pieces = batch["piece"].to_numpy()
+        if n_whole := int(np.searchsorted(pieces, pieces[-1])):
+            yield pa.concat_batches([*pending, batch.slice(0, n_whole)])
+            pending = []
+        pending.append(batch.slice(n_whole))
+    if pending:
+        yield pa.concat_batches(pending)
+
+
+def _check_pieces(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple]:
+    """Check excerpts against the source in their piece, if it has enough of some passage."""
+    names = ("piece", "doc_id", "source_id", "offset")
+    pieces, doc_ids, source_ids, offsets = (batch[name].to_numpy() for name in names)
+    shingles, is_source = _shingles(batch["text"]), doc_ids == source_ids
+    keys = Ragged(shingles.values + pieces.repeat(shingles.sizes), shingles.bounds)
+    in_source = is_source.repeat(shingles.sizes)
+    excerpts = keys.where(~in_source)
+    n_known = window_sums(is_among(excerpts.values, keys.values[in_source]), rule.width)
+    starts, owners = np.flatnonzero(n_known >= rule.width - rule.max_lacking), excerpts.owners
+    starts = starts[owners[starts] == owners[starts + rule.width - 1]]
+    sources = dict(zip(pieces[is_source], np.flatnonzero(is_source)))
+    for piece, rows in groupby(np.flatnonzero(np.bincount(owners[starts])), pieces.__getitem__):
+        source = Source(shingles[sources[piece]], rule)
+        for row in rows:
+            for found in source.check(shingles[row]):
+                yield _repeat_row(doc_ids[row], offsets[row], source_ids[row], *found)
+
+
+def _repeat_row(
+    doc_id: int, offset: int, source_id: int, first: int, end: int, runs: list[list[int]]
+) -> tuple:
+    copied = [(offset + low, offset + high) for low, high in runs]
+    return doc_id, source_id, offset + first, offset + end, copied
 
 
 def _unsettled_passages(suspects: DataFrame, kind: str, repeats: DataFrame) -> DataFrame:
@@ -259,7 +296,7 @@ def _with_near_repeats(
 ) -> DataFrame:
     """Check passages against ever more holders, until they are settled or no holder is left."""
     is_later = F.col("source_id") < F.col("doc_id")
-    known = F.collect_list(F.struct("place", "signature", "frequency", "repetitive"))
+    known = F.collect_list(F.struct("place", "signature", "frequency", "source_id", "repetitive"))
     texts = shingles.where(is_later).groupBy("doc_id").agg(known.alias("known"))
     waiting = _first_probes(texts, repeats, rule)
     # A hash ranks the holders after the first, so that no task has to sort a common shingle's.
@@ -268,7 +305,7 @@ def _with_near_repeats(
     low, high = 0, _HOLDER_GROWTH
     while not waiting.isEmpty():
         holders = shingles.where((rank >= low) & (rank < high))
-        found = _verify(_probed(waiting, holders, rule), docs, rule)
+        found = _near_repeats(waiting, holders, docs, rule)
         repeats, waiting = repeats.unionByName(found), _next_probes(waiting, found, high, rule)
         low, high = high, high * _HOLDER_GROWTH
     return repeats
@@ -319,22 +356,66 @@ def _store_probes(
     return store(map_batches(both, run, schema).where(F.size("probes") > 0), "probes")
 
 
-def _probed(waiting: DataFrame, holders: DataFrame, rule: PassageRule) -> DataFrame:
-    """Per ``doc_id``, the ``ranges`` to check against the earlier ``holders`` of its probes."""
+@keeps_only_result
+def _near_repeats(
+    waiting: DataFrame, holders: DataFrame, docs: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """The repeats of open words in the ``holders`` of their probes.
+
+    Excerpts and holders are grouped by the first holder of a probe, and meet there in tiles of two
+    bounded blocks. So a text travels once per block of its partners, and pairs are never listed.
+    """
     any_probe = replace(rule, n_agreeing=1)
 
     def join_intervals(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            by_text = _tables(batch["windows"])
-            yield [batch["doc_id"], [suspect_ranges(own, any_probe) for own in by_text]]
-
-    probes = waiting.select("doc_id", F.inline("probes"))
-    holders = lookup_join(holders, probes.select("signature").distinct(), ["signature"])
-    sources = holders.groupBy("signature").agg(F.collect_set("doc_id").alias("sources"))
-    met = lookup_join(probes, sources, ["signature"]).withColumn("source_id", F.explode("sources"))
-    listed = F.collect_set(F.struct("source_id", "first", "last")).alias("windows")
-    earlier = met.where(F.col("source_id") < F.col("doc_id")).groupBy("doc_id").agg(listed)
-    return map_batches(earlier, join_intervals, f"doc_id long, ranges {_RANGES_TYPE}")
+            by_text = _tables(batch["probes"])
+            yield [batch["doc_id"], [suspect_ranges(own[2:], any_probe) for own in by_text]]
+
+    to_check = map_batches(waiting, join_intervals, f"doc_id long, ranges {_RANGES_TYPE}")
+    excerpts = _excerpts(lookup_join(docs, to_check, ["doc_id"]))
+    excerpts = excerpts.join(waiting.select("doc_id", "open"), "doc_id")
+    probed = waiting.select(F.explode("probes.signature").alias("signature")).distinct()
+    holders = lookup_join(holders, probed, ["signature"]).groupBy("doc_id")
+    texts = lookup_join(docs, holders.agg(F.collect_set("source_id").alias("groups")), ["doc_id"])
+    excerpts = excerpts.withColumn("groups", F.array("source_id")).drop("source_id")
+    rows = store(excerpts.unionByName(texts, allowMissingColumns=True), "partners")
+    rows = rows.withColumn("group", F.explode("groups")).drop("groups")
+    return map_groups(_tiles(rows), "tile", partial(_check_tile, rule=rule), _REPEATS)
+
+
+def _tiles(rows: DataFrame) -> DataFrame:
+    """A copy of each excerpt for every block of holders in its ``group``, and the reverse."""
+    is_holder = F.col("offset").isNull()
+    load = F.least((F.octet_length("text") + _LOAD_PER_TILE_ROW) / _PIECE_LOAD, F.lit(1.0))
+    blocks = rows.groupBy("group").agg(
+        F.ceil(F.sum(F.when(is_holder, load))).alias("n_holder_blocks"),
+        F.ceil(F.sum(F.when(~is_holder, load))).alias("n_excerpt_blocks"),
+    )
+    n_holder, n_excerpt = F.col("n_holder_blocks"), F.col("n_excerpt_blocks")
+    own = F.pmod(F.xxhash64("doc_id", "offset"), F.when(is_holder, n_holder).otherwise(n_excerpt))
+    others = F.sequence(F.lit(0), F.when(is_holder, n_excerpt).otherwise(n_holder) - 1)
+    tiled = lookup_join(rows, blocks.dropna(), ["group"]).withColumn("other", F.explode(others))
+    tile = F.when(is_holder, F.xxhash64("group", own, "other"))
+    tile = tile.otherwise(F.xxhash64("group", "other", own))
+    return tiled.select(tile.alias("tile"), "doc_id", "offset", "open", "text")
+
+
+def _check_tile(tile: pa.RecordBatch, rule: PassageRule) -> Iterator[Columns]:
+    tile = tile.sort_by([("doc_id", "ascending"), ("offset", "ascending")])
+    shingles, doc_ids = _shingles(tile["text"]), tile["doc_id"].to_numpy()
+    is_holder = tile["offset"].is_null().to_numpy(zero_copy_only=False)
+    texts, excerpts = (shingles.take(np.flatnonzero(side)) for side in (is_holder, ~is_holder))
+    holders, rows = Holders(doc_ids[is_holder], texts, excerpts.values, rule), []
+    waiting = tile.select(["doc_id", "offset", "open"]).filter(~is_holder).to_pydict().values()
+    for doc_id, offset, runs, excerpt in zip(*waiting, excerpts):
+        is_open = np.zeros(len(excerpt) + SHINGLE_WORDS - 1, bool)
+        for first, end in runs:
+            is_open[max(first - offset, 0) : max(end - offset, 0)] = True
+        for found in holders.check(doc_id, excerpt, is_open):
+            rows.append(_repeat_row(doc_id, offset, *found))
+    if rows:
+        yield list(zip(*rows))
 
 
 def _without_second_hand(repeats: DataFrame) -> DataFrame:

@@ -8,24 +8,24 @@ from __future__ import annotations
 
 import numpy as np
 
-from tarn.llm.arrays import runs_of_true
+from tarn.llm.arrays import ranges, runs_of_true
 from tarn.llm.passages.windows import PassageRule, covered_ranges, may_lack, window_sums
 from tarn.llm.words import SHINGLE_WORDS
 
 
 def choose_probes(
     known: np.ndarray, found: list[list[int]], rule: PassageRule
-) -> tuple[list[list[int]], list[tuple[int, int, int, int]]]:
+) -> tuple[list[list[int]], list[tuple[int, ...]]]:
     """The runs of words that may repeat beyond the ranges already ``found``, and their probes.
 
-    A probe is a shingle, its frequency, and the first and last start of the passages that need it.
-    ``known`` describes the text's shingles that occur earlier, in four rows: place, hash,
-    frequency, and whether any text is repetitive around it.
+    A probe is a shingle, its frequency and first holder, and the first and last start of the
+    passages that need it. ``known`` describes the text's shingles that occur earlier, in five rows:
+    place, hash, frequency, first holder, and whether any text is repetitive around it.
     """
     width, size = rule.width, known[0].max() + rule.n_words
-    dense = np.zeros((3, size), np.int64)
+    dense = np.zeros((4, size), np.int64)
     dense[:, known[0]] = known[1:]
-    hashes, counts, is_repetitive = dense
+    hashes, counts, _, is_repetitive = dense
     slack = may_lack(is_repetitive, rule)
     is_close = window_sums(counts == 0, width) <= slack
     is_open = np.zeros(size + SHINGLE_WORDS - 1, bool)
@@ -34,16 +34,34 @@ def choose_probes(
     for first, end in found:
         is_open[first:end] = False
 
-    spans: dict[tuple[int, int], list[int]] = {}
-    for start in np.flatnonzero(is_close & (window_sums(is_open, rule.n_words) > 0)).tolist():
-        words = start + np.flatnonzero(is_open[start : start + rule.n_words])
-        rarest = start + np.argsort(counts[start : start + width], kind="stable")
-        # Ends that a source lacks are not cut, so it needs a shingle on either side of a new word.
-        before = np.arange(start - rule.max_lacking, words[-1] + 1)
-        after = np.arange(words[0] - SHINGLE_WORDS + 1, start + width + rule.max_lacking)
-        choices = rarest[: slack[start] + 1], before[before >= 0], after[after < size]
-        places = min(choices, key=lambda each: counts[each].sum())
-        for shingle, count in zip(hashes[places].tolist(), counts[places].tolist()):
-            if count:
-                spans.setdefault((shingle, count), [start, start])[1] = start
-    return runs_of_true(is_open), [(*shingle, *span) for shingle, span in spans.items()]
+    starts = np.flatnonzero(is_close & (window_sums(is_open, rule.n_words) > 0))
+    if not len(starts):
+        return [], []
+    starts, places = _cheapest_places(starts, slack[starts], counts, np.flatnonzero(is_open), rule)
+    starts, places = starts[counts[places] > 0], places[counts[places] > 0]
+    order = np.lexsort([starts, hashes[places]])
+    _, low, n_uses = np.unique(hashes[places[order]], return_index=True, return_counts=True)
+    first, last = order[low], order[low + n_uses - 1]
+    probes = np.vstack([dense[:3, places[first]], starts[first], starts[last]])
+    return runs_of_true(is_open), list(zip(*probes.tolist()))
+
+
+def _cheapest_places(
+    starts: np.ndarray, slack: np.ndarray, counts: np.ndarray, words: np.ndarray, rule: PassageRule
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a start and a place. A source of open ``words`` has one place of their passage."""
+    ranks = np.arange(min(rule.max_lacking + 1, rule.width))
+    order = np.argsort(counts[starts[:, None] + np.arange(rule.width)], kind="stable")
+    rarest, is_needed = starts[:, None] + order[:, ranks], ranks <= slack[:, None]
+    # Ends that a source lacks are not cut, so it needs a shingle on either side of a new word.
+    first_word = words[np.searchsorted(words, starts)]
+    last_word = words[np.searchsorted(words, starts + rule.n_words) - 1]
+    low = np.maximum([starts - rule.max_lacking, first_word - SHINGLE_WORDS + 1], 0)
+    high = np.minimum([last_word + 1, starts + rule.width + rule.max_lacking], len(counts))
+    n_before = np.concatenate([[0], np.cumsum(counts)])
+    costs = [(counts[rarest] * is_needed).sum(axis=1), *(n_before[high] - n_before[low])]
+    is_chosen = np.argmin(costs, axis=0) == np.arange(len(costs))[:, None]
+    is_needed &= is_chosen[0][:, None]
+    sizes = ((high - low) * is_chosen[1:]).ravel()
+    owners = np.tile(starts, len(costs)).repeat(np.append(is_needed.sum(axis=1), sizes))
+    return owners, np.append(rarest[is_needed], ranges(low.ravel(), sizes))

@@ -23,6 +23,7 @@ _SCATTER = 0x9E3779B1
 _GATHER = pow(_SCATTER, -1, 2**32)
 _LOW_HALF = 2**32 - 1
 _PASSAGES_PER_CHECK = 4096
+_PASSAGES_PER_PRODUCT = 256
 _ROUNDING = 1e-9
 
 
@@ -116,9 +117,14 @@ def window_sums(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def repetitive_places(shingles: np.ndarray, width: int) -> np.ndarray:
-    """For each shingle, whether a passage around it has some shingle twice."""
-    order = np.argsort(shingles, kind="stable")
-    twice = np.flatnonzero((np.diff(shingles[order]) == 0) & (np.diff(order) < width))
+    """For each shingle, whether a passage around it may have some shingle twice.
+
+    Half of each hash is compared. A false alarm only makes a passage get the full comparison.
+    """
+    keys = np.sort(shingles & ~_LOW_HALF | np.arange(len(shingles)))
+    order, twice = keys & _LOW_HALF, np.flatnonzero(np.diff(keys).view(np.uint64) < width)
+    if not len(twice):
+        return np.zeros(len(shingles), bool)
     depth = _depth(np.maximum(order[twice + 1] - width + 1, 0), order[twice] + width)
     is_repetitive = np.zeros(len(shingles), bool)
     is_repetitive[: len(depth)] = depth[: len(shingles)] > 0
@@ -182,6 +188,8 @@ class Source:
             return
         is_repetitive = repetitive_places(excerpt, width) | self._is_repetitive[places] & is_known
         is_close = n_lacking <= may_lack(is_repetitive, self._rule)
+        if not any(covered_ranges(is_close, is_known, width)):
+            return
         known = np.flatnonzero(is_known)
         shifts = self._positions[places[known]] - known
         # An insertion or deletion shifts the alignment, so try those of both ends of a passage.
@@ -191,12 +199,10 @@ class Source:
                 starts = unsettled[offset : offset + _PASSAGES_PER_CHECK]
                 is_repeat[starts] = self._are_similar(excerpt, starts, shifts[anchors[starts]])
         # Those alignments go by a shingle's first place in the source, which may be the wrong one.
-        verdicts: dict[bytes, bool] = {}
-        for start in np.flatnonzero(is_close & ~is_repeat):
-            passage = excerpt[start : start + width]
-            if (key := passage.tobytes()) not in verdicts:
-                verdicts[key] = self._has_similar(passage)
-            is_repeat[start] = verdicts[key]
+        unsettled = np.flatnonzero(is_close & ~is_repeat)
+        for offset in range(0, len(unsettled), _PASSAGES_PER_PRODUCT):
+            starts = unsettled[offset : offset + _PASSAGES_PER_PRODUCT]
+            is_repeat[starts] = self._have_similar(excerpt[starts[:, None] + np.arange(width)])
         yield from covered_ranges(is_repeat, is_known, width)
 
     @cached_property
@@ -214,17 +220,23 @@ class Source:
     def _distinct_starts(self) -> np.ndarray:
         return np.unique(karp_rabin(self._shingles, self._rule.width), return_index=True)[1]
 
-    def _has_similar(self, passage: np.ndarray) -> bool:
-        """Compare a passage with every one of the source that has enough of its shingles."""
-        places, is_known = _search(self._distinct, np.unique(passage))
-        is_shared = np.bincount(places[is_known], minlength=len(self._distinct))[self._codes]
-        n_shared = window_sums(is_shared, len(passage))[self._distinct_starts]
-        starts = self._distinct_starts[n_shared / len(places) >= self._rule.similarity]
-        for offset in range(0, len(starts), _PASSAGES_PER_CHECK):
-            shifts = starts[offset : offset + _PASSAGES_PER_CHECK]
-            if self._are_similar(passage, np.zeros_like(shifts), shifts).any():
-                return True
-        return False
+    def _have_similar(self, passages: np.ndarray) -> np.ndarray:
+        """Compare passages with every one of the source that has enough of their shingles."""
+        width, similarity = self._rule.width, self._rule.similarity
+        places, is_known = _search(self._distinct, passages)
+        is_shared = np.bincount(places[is_known], minlength=len(self._distinct)) > 0
+        columns, n_columns = np.cumsum(is_shared) * is_shared, is_shared.sum()
+        own, sizes = _indicators(columns[places] * is_known, n_columns), _n_distinct(passages)
+        n_shared = window_sums(is_shared[self._codes], width)[self._distinct_starts]
+        starts = self._distinct_starts[n_shared / sizes.min() >= similarity]
+        has_similar = np.zeros(len(passages), bool)
+        for offset in range(0, len(starts), _PASSAGES_PER_PRODUCT):
+            some = starts[offset : offset + _PASSAGES_PER_PRODUCT]
+            theirs = self._codes[some[:, None] + np.arange(width)]
+            common = (own @ _indicators(columns[theirs], n_columns).T).astype(np.int64)
+            union = sizes[:, None] + _n_distinct(theirs) - common
+            has_similar |= (common / union >= similarity).any(axis=1)
+        return has_similar
 
     def _are_similar(
         self, excerpt: np.ndarray, starts: np.ndarray, shifts: np.ndarray
@@ -247,6 +259,13 @@ def _search(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nda
     return places, ordered[places] == values
 
 
+def _indicators(rows: np.ndarray, n_columns: int) -> np.ndarray:
+    """Which of the numbers from 1 to ``n_columns`` each row has."""
+    matrix = np.zeros((len(rows), n_columns + 1), np.float32)
+    matrix[np.arange(len(rows))[:, None], rows] = rows > 0
+    return matrix
+
+
 def _n_distinct(rows: np.ndarray) -> np.ndarray:
     ordered = np.sort(rows, axis=1)
     return 1 + (ordered[:, 1:] != ordered[:, :-1]).sum(axis=1)

@@ -4,13 +4,16 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tarn.llm.arrays import Ragged, runs_of_true, scramble
-from tarn.llm.passages import PassageRule, find_repeats, remove_repeats
+from tarn.llm.passages import PassageRule, dedup, find_repeats, remove_repeats
+from tarn.llm.passages.holders import Holders
 from tarn.llm.passages.windows import Source, compact_windows, suspect_ranges
+from tarn.llm.words import ngrams, split_words
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, with_odd_ids, words_of
 
 
@@ -157,6 +160,47 @@ def test_verification_looks_past_fragments_earlier_in_the_source():
     assert list(Source(source, PassageRule()).repeats(passage)) == [(0, 50)]
 
 
+def near_copies(original, n_copies):
+    # Made-up copies, in which a few words are replaced, dropped or added.
+    chance, copies = random.Random(0), [list(original) for _ in range(n_copies)]
+    for words in copies[1:]:
+        for _ in range(chance.randint(1, 4)):
+            at = chance.randrange(len(words))
+            words[at : at + chance.randint(0, 3)] = chance.choices("ab", k=chance.randint(0, 1))
+    return copies
+
+
+@pytest.mark.parametrize(
+    "original", [prose(1, 130), prose(2, 30) * 4, prose(3, 9) * 8 + prose(4, 50)]
+)
+def test_a_block_of_holders_repeats_the_same_open_words_as_its_texts_one_by_one(original):
+    texts = ngrams(split_words(pa.array(map(" ".join, near_copies(original, 50)))).hashes, 5)
+    holders = Holders(np.arange(len(texts)), texts, texts.values, PassageRule())
+    sources = [Source(text, PassageRule()) for text in texts]
+    for doc_id, excerpt in enumerate(texts):
+        expected, is_open = np.ones((2, len(excerpt) + 4), bool)
+        for source in sources[:doc_id]:
+            for first, end in source.repeats(excerpt):
+                expected[first:end] = False
+        assert all(found[0] < doc_id for found in holders.check(doc_id, excerpt, is_open))
+        assert is_open.tolist() == expected.tolist()
+
+
+def test_near_copies_are_not_sent_to_each_other_in_pairs(spark, monkeypatch):
+    n_sent, excerpts_of = [], dedup._excerpts
+
+    def counted(suspects):
+        n_sent.append(excerpts_of(suspects).count())
+        return excerpts_of(suspects)
+
+    monkeypatch.setattr(dedup, "_excerpts", counted)
+    monkeypatch.setattr(dedup, "_PIECE_LOAD", 1 << 16)
+    texts = near_copies(prose(1, 110), 100)
+    repeats = find_repeats(documents(spark, dict(enumerate(map(" ".join, texts)))))
+    assert repeated_words(repeats) == repeated_words_by_all_pairs(texts)
+    assert 0 < sum(n_sent[1:]) < 5 * len(texts)
+
+
 def test_an_empty_table_has_no_repeats(spark):
     docs = documents(spark, {})
     assert remove_repeats(docs, find_repeats(docs)).isEmpty()
