@@ -85,7 +85,7 @@ def _members(docs: DataFrame, classes: DataFrame, threshold: Fraction, n_passes:
     """The ``text``, ``weight`` and ``region`` of each ``node`` that may have a link."""
     texts = docs.withColumnRenamed("doc_id", "node")
     nodes = store(lookup_join(texts, classes.select("node", "weight"), ["node"]), "nodes")
-    return lookup_join(nodes, neighbourhoods(_with_shingles(nodes), threshold, n_passes), ["node"])
+    return lookup_join(nodes, neighbourhoods(nodes, threshold, n_passes), ["node"])
 
 
 def _with_shingles(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ apart. Counting arguments do, and none of them loses a link.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -58,9 +58,11 @@ def neighbourhoods(nodes: DataFrame, threshold: Fraction, n_passes: int = 1) ->
     ``1 - threshold`` of each. So both are in the group of the least node that holds that shingle.
     Boilerplate comes last in the order, and groups only sets that consist of little else.
 
+    A node's set is its ``shingles`` or, without that column, the shingles of its ``text``.
     The shingles are shuffled in ``n_passes`` parts, of which only one is on disk at a time.
     """
-    postings = nodes.select("node", F.explode("shingles").alias("shingle"))
+    shingled = _map_sets(nodes, lambda sets: [sets.to_lists()], "shingles array<long>")
+    postings = shingled.select("node", F.explode("shingles").alias("shingle"))
     part = F.pmod("shingle", F.lit(n_passes))
     runs = union_all([_shared_runs(postings.where(part == n)) for n in range(n_passes)])
 
@@ -88,15 +90,32 @@ def _shared_runs(postings: DataFrame) -> DataFrame:
 def _sketches(nodes: DataFrame) -> DataFrame:
     """The ``size`` and the ``sketch`` of each node's set."""
 
-    def describe(batches: Batches) -> Iterator[Columns]:
+    def describe(sets: Ragged) -> Columns:
+        return [sets.sizes, sketch_sets(sets).to_lists()]
+
+    return store(_map_sets(nodes, describe, "size long, sketch array<long>"), "sketches")
+
+
+def _map_sets(nodes: DataFrame, work: Callable[[Ragged], Columns], columns: str) -> DataFrame:
+    """Each ``node`` with the ``columns`` that ``work`` derives from its set.
+
+    Texts are shingled in the same step. Two Python steps in a row would give each task a second
+    worker, and an executor keeps all its workers, with their memory, for the jobs that follow.
+    """
+
+    def of_texts(batch: pa.RecordBatch) -> Columns:
+        return [batch["node"], *work(shingle_sets(batch["text"]))]
+
+    def of_lists(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             for first in range(0, len(batch), _SETS_PER_SLICE):
                 piece = batch.slice(first, _SETS_PER_SLICE)
-                sets = Ragged.of_lists(piece["shingles"])
-                yield [piece["node"], sets.sizes, sketch_sets(sets).to_lists()]
+                yield [piece["node"], *work(Ragged.of_lists(piece["shingles"]))]
 
-    schema = "node long, size long, sketch array<long>"
-    return store(map_batches(nodes.select("node", "shingles"), describe, schema), "sketches")
+    schema = f"node long, {columns}"
+    if "shingles" in nodes.columns:
+        return map_batches(nodes.select("node", "shingles"), of_lists, schema)
+    return map_texts(nodes.select("node", "text"), of_texts, schema)
 
 
 def _edges_within(groups: DataFrame, sketches: DataFrame, threshold: Fraction) -> DataFrame:

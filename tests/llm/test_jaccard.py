@@ -1,12 +1,15 @@
 """The similarity join against a comparison of all pairs."""
 
+import os
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from tarn.llm.jaccard import regions, similarity_join
 from tarn.llm.jaccard.neighbourhoods import neighbourhoods
@@ -125,5 +128,23 @@ def test_a_dense_cluster_is_compared_in_waves_that_lose_no_link(spark, monkeypat
     assert by_id(found) == expected_rows(texts) and len(waves) > 1
 
 
+def test_no_task_of_the_join_needs_a_second_python_worker(spark, monkeypatch, tmp_path):
+    texts = {n: " ".join(edited(prose(1, 200), [100], n)) for n in range(4)}
+    docs = documents(spark, texts)
+    map_in_arrow = type(docs).mapInArrow
+
+    def recorded(rows, work, schema):
+        def run(batches):
+            (tmp_path / f"{TaskContext.get().taskAttemptId()}.{os.getpid()}").touch()
+            return work(batches)
+
+        return map_in_arrow(rows, run, schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", recorded)
+    assert by_id(similarity_join(docs)) == expected_rows(texts)
+    workers_per_task = Counter(path.stem for path in tmp_path.iterdir())
+    assert set(workers_per_task.values()) == {1}
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert similarity_join(documents(spark, {})).isEmpty()
