@@ -14,13 +14,14 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarn.llm.arrays import Ragged, ranges, runs_of_true, scramble
 from tarn.llm.corpus import keyed_texts
 from tarn.llm.passages.holders import Holders, is_among
 from tarn.llm.passages.probes import choose_probes
+from tarn.llm.passages.signatures import shared_signatures
 from tarn.llm.passages.windows import (
     PassageRule,
     Source,
@@ -33,7 +34,8 @@ from tarn.llm.passages.windows import (
 )
 from tarn.llm.tasks import Batches, Columns, map_batches, map_groups, map_texts, text_slices
 from tarn.llm.words import SHINGLE_WORDS, karp_rabin, ngrams, split_words
-from tarn.operators.joins import Lookup, lookup_join, salted_join
+from tarn.operators.joins import Lookup, lookup_join
+from tarn.session import session_settings
 from tarn.workspace import keeps_only_result, store
 
 # A source's excerpts are checked in pieces of this load, each with its own copy of the source.
@@ -44,6 +46,10 @@ _LOAD_PER_TILE_ROW = 1 << 10
 _CHECK_BYTES = 1 << 18
 # Each turn of the search for near repeats reaches this many times more holders of a shingle.
 _HOLDER_GROWTH = 16
+# More words than any text can have.
+_TEXT_SPACING = 1 << 32
+# Batches for Python are built outside the JVM's heap, and a row here can be many kilobytes.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 _RUNS_TYPE = "array<array<long>>"
 _RANGES_TYPE = "array<struct<source_id long, first_word long, end_word long>>"
 _PROBES_TYPE = "array<struct<signature long, frequency long, holder long, first long, last long>>"
@@ -67,13 +73,14 @@ def find_repeats(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFram
     over about one in 13,000 of the shortest passages that are barely similar.
     """
     docs = keyed_texts(docs)
-    suspects = _suspects(_min_hash_windows(docs, rule), rule)
-    repeats = _verify(suspects, docs, rule)
-    starts = suspects.selectExpr("doc_id", "familiar AS starts").where(F.size("starts") > 0)
-    familiar = lookup_join(docs, starts, ["doc_id"])
-    repeats = repeats.unionByName(_exact_repeats(familiar, rule))
-    agreeing = lookup_join(docs, _unsettled_passages(suspects, "agreeing", repeats), ["doc_id"])
-    repeats = _with_near_repeats(repeats, _shared_shingles(agreeing, rule), docs, rule)
+    with session_settings(docs.sparkSession, _SMALL_BATCHES):
+        suspects = _suspects(docs, rule)
+        repeats = _verify(suspects, docs, rule)
+        starts = suspects.selectExpr("doc_id", "familiar AS starts").where(F.size("starts") > 0)
+        familiar = lookup_join(docs, starts, ["doc_id"])
+        repeats = repeats.unionByName(_exact_repeats(familiar, rule))
+        agreeing = lookup_join(docs, _unsettled_passages(suspects, "agreeing", repeats), ["doc_id"])
+        repeats = _with_near_repeats(repeats, _shared_shingles(agreeing, rule), docs, rule)
     return _without_second_hand(repeats).drop("copied")
 
 
@@ -95,34 +102,21 @@ def _shingles(texts: pa.Array) -> Ragged:
     return ngrams(split_words(texts).hashes, SHINGLE_WORDS)
 
 
-def _min_hash_windows(docs: DataFrame, rule: PassageRule) -> DataFrame:
-    """The compact windows of all texts, each with its min-hash as its ``signature``."""
+def _shared_windows(docs: DataFrame, rule: PassageRule) -> DataFrame:
+    """The compact windows whose min-hash several documents have, with the first such as source."""
 
     def windows_of(batch: pa.RecordBatch) -> Columns:
         shingles = _shingles(batch["text"])
         windows = [compact_windows(shingles, rule.width, seed) for seed in range(rule.n_hashes)]
         texts, *columns = np.hstack(windows)
-        order = np.argsort(texts)
-        return [batch["doc_id"].take(texts[order]), *(column[order] for column in columns)]
+        return [batch["doc_id"].take(texts), *columns]
 
-    return map_texts(docs, windows_of, "doc_id long, signature long, first int, last int")
+    return shared_signatures(docs, windows_of, "doc_id long, signature long, first int, last int")
 
 
-def _shared(windows: DataFrame, **totals: Column) -> DataFrame:
-    """The windows whose signature several documents have, with the first such as source."""
-    windows = store(windows, "windows")
-    holders = windows.groupBy("signature").agg(
-        F.min("doc_id").alias("source_id"),
-        F.max("doc_id").alias("latest"),
-        *(total.alias(name) for name, total in totals.items()),
-    )
-    shared = store(holders.where(F.col("source_id") < F.col("latest")).drop("latest"), "sources")
-    return salted_join(windows, shared, ["signature"])
-
-
-def _matched(windows: DataFrame) -> DataFrame:
-    """The windows whose signature an earlier document has too, with the first such as source."""
-    return _shared(windows).where(F.col("source_id") < F.col("doc_id"))
+def _matched(shared: DataFrame) -> DataFrame:
+    """The rows whose signature an earlier document has too."""
+    return shared.where(F.col("source_id") < F.col("doc_id"))
 
 
 def _tables(lists: pa.ListArray) -> list[np.ndarray]:
@@ -132,7 +126,7 @@ def _tables(lists: pa.ListArray) -> list[np.ndarray]:
 
 
 @keeps_only_result
-def _suspects(windows: DataFrame, rule: PassageRule) -> DataFrame:
+def _suspects(docs: DataFrame, rule: PassageRule) -> DataFrame:
     """Per ``doc_id``, the ``ranges`` of words to check, each against one source.
 
     ``familiar`` tells where the passages start whose signatures all occur in earlier documents,
@@ -140,19 +134,40 @@ def _suspects(windows: DataFrame, rule: PassageRule) -> DataFrame:
     """
 
     def join_intervals(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            by_text = _tables(batch["windows"])
-            to_check = [suspect_ranges(own, rule) for own in by_text]
-            familiar = [matched_starts(own, rule.n_hashes) for own in by_text]
-            agreeing = [matched_starts(own, rule.n_agreeing) for own in by_text]
-            yield [batch["doc_id"], to_check, familiar, agreeing]
+        for batch in filter(len, batches):
+            yield [batch["doc_id"], *_joined_windows(batch["windows"], rule)]
 
     listed = F.collect_list(F.struct("source_id", "first", "last")).alias("windows")
     schema = f"doc_id long, ranges {_RANGES_TYPE}, familiar {_RUNS_TYPE}, agreeing {_RUNS_TYPE}"
-    suspects = map_batches(_matched(windows).groupBy("doc_id").agg(listed), join_intervals, schema)
+    windows = _matched(_shared_windows(docs, rule))
+    suspects = map_batches(windows.groupBy("doc_id").agg(listed), join_intervals, schema)
     return suspects.where(F.size("ranges") > 0)
 
 
+def _joined_windows(lists: pa.ListArray, rule: PassageRule) -> Iterator[pa.ListArray]:
+    """Each text's suspect ranges, familiar starts and agreeing starts, from its matched windows.
+
+    The texts are laid out far apart on one line, so that they are all joined in one step.
+    """
+    borders = np.arange(len(lists) + 1) * _TEXT_SPACING
+    origins = borders[:-1] + rule.n_words
+    windows = np.stack(lists.flatten().flatten())
+    windows[1:] += origins.repeat(lists.value_lengths().to_numpy())
+
+    def in_text(places: np.ndarray) -> np.ndarray:
+        return np.maximum(places - origins[places // _TEXT_SPACING], 0)
+
+    found = np.array(suspect_ranges(windows, rule), np.int64).reshape(-1, 3)
+    sources, first, end = found[np.argsort(found[:, 1], kind="stable")].T
+    names = ["source_id", "first_word", "end_word"]
+    to_check = pa.StructArray.from_arrays([sources, in_text(first), in_text(end)], names)
+    yield pa.ListArray.from_arrays(np.searchsorted(first, borders), to_check)
+    for n_matched in (rule.n_hashes, rule.n_agreeing):
+        runs = matched_starts(windows, n_matched).T
+        pairs = Ragged.of_sizes(in_text(runs.ravel()), np.full(len(runs), 2)).to_lists()
+        yield pa.ListArray.from_arrays(np.searchsorted(runs[:, 0], borders), pairs)
+
+
 def _excerpts(suspects: DataFrame) -> DataFrame:
     """The text of each range, so that only this part of a document travels to its source."""
 
@@ -257,11 +272,10 @@ def _exact_repeats(docs: DataFrame, rule: PassageRule) -> DataFrame:
         words, starts = split_words(batch["text"]).hashes, ranges(low, high - low)
         places = words.bounds[texts] + starts
         halves = [karp_rabin(scramble(words.values, seed), rule.n_words)[places] for seed in (0, 1)]
-        data = np.stack(halves, axis=1).view(np.uint8)
-        fingerprints = Ragged.of_sizes(data.ravel(), np.full(len(data), data.shape[1]))
-        return [batch["doc_id"].take(texts), fingerprints.to_binary(), starts]
+        return [batch["doc_id"].take(texts), *halves, starts]
 
-    copies = _matched(map_texts(docs, fingerprints_of, "doc_id long, signature binary, start long"))
+    schema = "doc_id long, low_half long, high_half long, start long"
+    copies = _matched(shared_signatures(docs, fingerprints_of, schema, n_keys=2))
     # Consecutive starts differ from their ranks by the same amount.
     rank = F.row_number().over(Window.partitionBy("doc_id", "source_id").orderBy("start"))
     runs = copies.withColumn("run", F.col("start") - rank).groupBy("doc_id", "source_id", "run")
@@ -285,10 +299,9 @@ def _shared_shingles(docs: DataFrame, rule: PassageRule) -> DataFrame:
         is_repetitive = repetitive_places(wanted.values, rule.width)
         return [batch["doc_id"].take(wanted.owners), wanted.values, places, is_repetitive]
 
-    schema = "doc_id long, signature long, place long, is_repetitive boolean"
-    repetitive = F.max("is_repetitive").cast("long")
-    shingles = map_texts(docs, shingles_of, schema)
-    return _shared(shingles, frequency=F.count("*"), repetitive=repetitive).drop("is_repetitive")
+    schema = "doc_id long, signature long, place long, repetitive boolean"
+    shingles = shared_signatures(docs, shingles_of, schema, flags=["repetitive"])
+    return shingles.withColumn("repetitive", F.col("repetitive").cast("long"))
 
 
 def _with_near_repeats(

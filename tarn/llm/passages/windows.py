@@ -81,23 +81,27 @@ def suspect_ranges(windows: np.ndarray, rule: PassageRule) -> list[tuple[int, in
     Where enough of them overlap, each of their sources is worth a check. Returns that source with
     the first word and the end of what to check, which reaches a passage further on both sides.
     """
+    low, high = matched_starts(windows, rule.n_agreeing)
     _, first, last = windows
-    is_agreed = _depth(first, last + 1) >= rule.n_agreeing
-    n_before = np.concatenate([[0], np.cumsum(is_agreed)])
-    found = []
-    for source, low, high in sorted(windows[:, n_before[last + 1] > n_before[first]].T.tolist()):
-        low, high = max(low - rule.n_words, 0), high + 2 * rule.n_words
-        if found and found[-1][0] == source and low <= found[-1][2]:
-            _, low, reached = found.pop()
-            high = max(high, reached)
-        found.append((source, low, high))
-    return found
-
-
-def matched_starts(windows: np.ndarray, n_matched: int) -> list[list[int]]:
-    """The runs of starts of those passages that lie in at least so many of the matched windows."""
+    is_agreed = np.searchsorted(low, last, "right") > np.searchsorted(high, first, "right")
+    sources, first, last = windows[:, is_agreed]
+    by_first, by_last = np.lexsort([first, sources]), np.lexsort([last, sources])
+    low, high = np.maximum(first[by_first] - rule.n_words, 0), last[by_last] + 2 * rule.n_words
+    sources, is_border = sources[by_first], np.ones(len(low) + 1, bool)
+    is_border[1:-1] = (sources[1:] != sources[:-1]) | (low[1:] > high[:-1])
+    found = sources[is_border[:-1]], low[is_border[:-1]], high[is_border[1:]]
+    return list(zip(*(column.tolist() for column in found)))
+
+
+def matched_starts(windows: np.ndarray, n_matched: int) -> np.ndarray:
+    """The starts of passages in at least so many of the windows, as rows of runs' lows and ends."""
     _, first, last = windows
-    return runs_of_true(_depth(first, last + 1) >= n_matched)
+    low = np.sort(first)[n_matched - 1 :]
+    high = np.sort(last)[: len(low)] + 1
+    low, high = low[low < high], high[low < high]
+    is_border = np.ones(len(low) + 1, bool)
+    is_border[1:-1] = low[1:] > high[:-1]
+    return np.stack([low[is_border[:-1]], high[is_border[1:]]])
 
 
 def runs_without(runs: list[list[int]], others: list[list[int]]) -> list[list[int]]:
@@ -145,8 +149,12 @@ def covered_ranges(
     is_repeat: np.ndarray, is_known: np.ndarray, width: int
 ) -> Iterator[tuple[int, int]]:
     """The word ranges under the marked passages, without ends whose shingles are not known."""
-    starts = np.flatnonzero(is_repeat)
-    for low, high in runs_of_true(_depth(starts, starts + width) > 0):
+    covered: list[tuple[int, int]] = []
+    for low, end in runs_of_true(is_repeat):
+        if covered and low <= covered[-1][1]:
+            low, _ = covered.pop()
+        covered.append((low, end + width - 1))
+    for low, high in covered:
         known = low + np.flatnonzero(is_known[low:high])
         if len(known) and known[-1] - known[0] + 1 >= width:
             yield int(known[0]), int(known[-1]) + SHINGLE_WORDS
@@ -177,19 +185,26 @@ class Source:
     def repeats(
         self, excerpt: np.ndarray, is_copy: np.ndarray | None = None
     ) -> Iterator[tuple[int, int]]:
-        """The word ranges that similar passages cover, without ends that the source lacks."""
+        """The word ranges that similar passages cover, without ends that the source lacks.
+
+        They lie between what the proven passages cover and what the close ones would, so the
+        comparisons stop as soon as the two are the same.
+        """
         width = self._rule.width
         is_repeat = self.copies(excerpt) if is_copy is None else is_copy.copy()
         places, is_known = _search(self._distinct, excerpt)
+
+        def covered(passages: np.ndarray) -> list[tuple[int, int]]:
+            return list(covered_ranges(passages, is_known, width))
+
         n_before = np.concatenate([[0], np.cumsum(is_known)])
         n_lacking = width - (n_before[width:] - n_before[:-width])
-        is_close = n_lacking <= self._rule.max_lacking
-        if not is_close.any():
-            return
+        if (proven := covered(is_repeat)) == covered(n_lacking <= self._rule.max_lacking):
+            return iter(proven)
         is_repetitive = repetitive_places(excerpt, width) | self._is_repetitive[places] & is_known
         is_close = n_lacking <= may_lack(is_repetitive, self._rule)
-        if not any(covered_ranges(is_close, is_known, width)):
-            return
+        if proven == (possible := covered(is_close)):
+            return iter(proven)
         known = np.flatnonzero(is_known)
         shifts = self._positions[places[known]] - known
         # An insertion or deletion shifts the alignment, so try those of both ends of a passage.
@@ -198,12 +213,14 @@ class Source:
             for offset in range(0, len(unsettled), _PASSAGES_PER_CHECK):
                 starts = unsettled[offset : offset + _PASSAGES_PER_CHECK]
                 is_repeat[starts] = self._are_similar(excerpt, starts, shifts[anchors[starts]])
+            if covered(is_repeat) == possible:
+                return iter(possible)
         # Those alignments go by a shingle's first place in the source, which may be the wrong one.
         unsettled = np.flatnonzero(is_close & ~is_repeat)
         for offset in range(0, len(unsettled), _PASSAGES_PER_PRODUCT):
             starts = unsettled[offset : offset + _PASSAGES_PER_PRODUCT]
             is_repeat[starts] = self._have_similar(excerpt[starts[:, None] + np.arange(width)])
-        yield from covered_ranges(is_repeat, is_known, width)
+        return iter(covered(is_repeat))
 
     @cached_property
     def _codes(self) -> np.ndarray:

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
 from tarn.llm.arrays import Ragged, runs_of_true, scramble
 from tarn.llm.passages import PassageRule, dedup, find_repeats, remove_repeats
@@ -58,6 +59,33 @@ def test_only_sources_of_overlapping_windows_are_suspects():
     assert suspect_ranges(windows, PassageRule()) == [(7, 50, 215), (8, 60, 220)]
 
 
+WINDOWS = st.tuples(st.integers(-1, 1), st.integers(0, 60), st.integers(0, 9))
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(WINDOWS, min_size=1, max_size=25), min_size=1, max_size=4))
+def test_the_windows_of_a_batch_are_joined_like_those_of_each_text_alone(texts):
+    rule = PassageRule(n_words=5, n_hashes=3)
+    texts = [[(source, first, first + n) for source, first, n in own] for own in texts]
+    fields = pa.struct({"source_id": pa.int64(), "first": pa.int32(), "last": pa.int32()})
+    joined = dedup._joined_windows(pa.array(texts, pa.list_(fields)), rule)
+    for own, *found in zip(texts, *(lists.to_pylist() for lists in joined), strict=True):
+        depth, to_check = np.zeros(90, int), {source: np.zeros(90, bool) for source in (-1, 0, 1)}
+        for _, first, last in own:
+            depth[first : last + 1] += 1
+        for source, first, last in own:
+            to_check[source][max(first - 5, 0) : last + 10] |= depth[first : last + 1].max() >= 2
+        expected = [(source, *run) for source in to_check for run in runs_of_true(to_check[source])]
+        assert sorted(tuple(each.values()) for each in found[0]) == expected
+        assert found[1:] == [runs_of_true(depth >= 3), runs_of_true(depth >= 2)]
+
+
+def test_a_plain_copy_among_other_words_needs_no_comparison_of_passages(monkeypatch):
+    monkeypatch.delattr(Source, "_are_similar")
+    source = Source(scramble(np.arange(20, 90)), PassageRule())
+    assert list(source.repeats(scramble(np.arange(120)))) == [(20, 94)]
+
+
 @pytest.mark.parametrize(("n_changed", "expected"), [(0, [(0, 50)]), (5, [(0, 50)]), (6, [])])
 def test_verification_applies_the_similarity_exactly(n_changed, expected):
     excerpt = scramble(np.arange(46))
@@ -201,6 +229,19 @@ def test_near_copies_are_not_sent_to_each_other_in_pairs(spark, monkeypatch):
     assert 0 < sum(n_sent[1:]) < 5 * len(texts)
 
 
+def test_windows_that_no_other_text_has_are_not_stored(spark, monkeypatch):
+    n_stored, write = [], DataFrameWriter.parquet
+
+    def counted(writer, folder):
+        write(writer, folder)
+        n_stored.append(spark.read.parquet(folder).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    texts = {n: " ".join(prose(n, 500)) for n in range(100)} | {100: " ".join(prose(0, 60))}
+    assert find_repeats(documents(spark, texts)).collect() == [(100, 0, 0, 60)]
+    assert 0 < sum(n_stored) < 5 * len(texts)
+
+
 def test_an_empty_table_has_no_repeats(spark):
     docs = documents(spark, {})
     assert remove_repeats(docs, find_repeats(docs)).isEmpty()
