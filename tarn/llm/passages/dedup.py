@@ -272,16 +272,29 @@ def _exact_repeats(docs: DataFrame, rule: PassageRule) -> DataFrame:
         words, starts = split_words(batch["text"]).hashes, ranges(low, high - low)
         places = words.bounds[texts] + starts
         halves = [karp_rabin(scramble(words.values, seed), rule.n_words)[places] for seed in (0, 1)]
-        return [batch["doc_id"].take(texts), *halves, starts]
-
-    schema = "doc_id long, low_half long, high_half long, start long"
-    copies = _matched(shared_signatures(docs, fingerprints_of, schema, n_keys=2))
-    # Consecutive starts differ from their ranks by the same amount.
-    rank = F.row_number().over(Window.partitionBy("doc_id", "source_id").orderBy("start"))
-    runs = copies.withColumn("run", F.col("start") - rank).groupBy("doc_id", "source_id", "run")
-    end_word = (F.max("start") + rule.n_words).alias("end_word")
-    copied = F.array(F.array(F.min("start"), F.max("start") + 1)).alias("copied")
-    return runs.agg(F.min("start").alias("first_word"), end_word, copied).drop("run")
+        return [batch["doc_id"].take(texts), *halves, starts, starts]
+
+    schema = "doc_id long, low_half long, high_half long, first int, last int"
+    copies = _matched(shared_signatures(docs, fingerprints_of, schema, n_keys=2, condense=_as_runs))
+    # Adjoining runs have the same number of other starts before them.
+    in_order = Window.partitionBy("doc_id", "source_id").orderBy("first")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    n_starts = F.sum(F.col("last") - F.col("first") + 1).over(so_far)
+    runs = copies.withColumn("run", F.col("last") - n_starts).groupBy("doc_id", "source_id", "run")
+    first, last = F.min("first").cast("long"), F.max("last").cast("long")
+    end_word = (last + rule.n_words).alias("end_word")
+    copied = F.array(F.array(first, last + 1)).alias("copied")
+    return runs.agg(first.alias("first_word"), end_word, copied).drop("run")
+
+
+def _as_runs(passages: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Put rows into one where a document's consecutive passages have the same source."""
+    doc_ids, source_ids, first, last = map(passages.get, ("doc_id", "source_id", "first", "last"))
+    is_border = np.ones(len(doc_ids) + 1, bool)
+    is_border[1:-1] = (doc_ids[1:] != doc_ids[:-1]) | (source_ids[1:] != source_ids[:-1])
+    is_border[1:-1] |= first[1:] != last[:-1] + 1
+    runs = {name: column[is_border[:-1]] for name, column in passages.items()}
+    return runs | {"last": last[is_border[1:]]}
 
 
 @keeps_only_result

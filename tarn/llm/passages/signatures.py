@@ -30,16 +30,25 @@ _BUCKETS_PER_TASK = 8
 _ALWAYS_SAMPLED_BYTES = 1 << 20
 
 Signer = Callable[[pa.RecordBatch], Columns]
+Condenser = Callable[[dict[str, np.ndarray]], dict[str, np.ndarray]]
 
 
 def shared_signatures(
-    docs: DataFrame, sign: Signer, schema: str, n_keys: int = 1, flags: Sequence[str] = ()
+    docs: DataFrame,
+    sign: Signer,
+    schema: str,
+    n_keys: int = 1,
+    flags: Sequence[str] = (),
+    condense: Condenser | None = None,
 ) -> DataFrame:
     """Of the rows that ``sign`` makes of the texts, those whose signature several documents have.
 
     ``schema`` begins with ``doc_id`` and the ``n_keys`` 64-bit numbers that make up the signature.
     Each row gains the signature's first document as ``source_id``, and its number of rows as
     ``frequency``. The boolean columns among ``flags`` become true if they are in any of those rows.
+
+    A document's rows of very frequent signatures stay together and in order. ``condense`` gets them
+    in batches, with their totals, and may put several into one.
     """
     struct = StructType.fromDDL(schema)
     names, keys = struct.names, struct.names[1 : 1 + n_keys]
@@ -58,7 +67,7 @@ def shared_signatures(
     added = "source_id long, frequency long, is_hot boolean"
     rows = map_groups(buckets, "bucket", match, f"{schema}, {added}")
     if len(hot):
-        rows = _with_hot_totals(store(rows, "signatures"), keys, flags)
+        rows = _with_hot_totals(store(rows, "signatures"), keys, flags, condense)
     return rows.drop("is_hot")
 
 
@@ -100,7 +109,7 @@ def _gathered(pieces: Iterator[Columns]) -> Iterator[list[np.ndarray]]:
 def _by_bucket(columns: list[np.ndarray], n_buckets: int, hot: np.ndarray) -> Columns:
     """Each bucket with its part of the columns. A row alone decides its bucket, also on a retry."""
     doc_ids, signatures, *_ = columns
-    salted = signatures + doc_ids * is_among(signatures, hot) if len(hot) else signatures
+    salted = np.where(is_among(signatures, hot), doc_ids, signatures) if len(hot) else signatures
     size = len(salted)
     buckets, order = np.divmod(np.sort(scramble(salted) % n_buckets * size + np.arange(size)), size)
     bounds = _bounds_of_runs([buckets])
@@ -110,7 +119,7 @@ def _by_bucket(columns: list[np.ndarray], n_buckets: int, hot: np.ndarray) -> Co
 def _shared_in_bucket(
     columns: dict[str, np.ndarray], keys: Sequence[str], flags: Sequence[str], hot: np.ndarray
 ) -> Columns:
-    """The rows of shared signatures, and all of ``hot`` ones, whose totals are still partial."""
+    """The rows of shared signatures, then all of ``hot`` ones as they came, with partial totals."""
     parts = [columns[key] for key in keys]
     order = np.lexsort(parts) if len(parts) > 1 else np.argsort(parts[0])
     groups = Ragged(order, _bounds_of_runs([part[order] for part in parts]))
@@ -123,17 +132,26 @@ def _shared_in_bucket(
 
     source_ids = total(np.minimum, "doc_id")
     kept = groups.where((is_hot | (source_ids < total(np.maximum, "doc_id"))).repeat(groups.sizes))
-    owners = kept.owners
+    rows, owners = kept.values, kept.owners
+    if is_hot.any():
+        hot_last = np.argsort(np.where(is_hot[owners], rows, -1), kind="stable")
+        rows, owners = rows[hot_last], owners[hot_last]
     own = [
-        total(np.maximum, name)[owners] if name in flags else column[kept.values]
+        total(np.maximum, name)[owners] if name in flags else column[rows]
         for name, column in columns.items()
     ]
     return [*own, source_ids[owners], groups.sizes[owners], is_hot[owners]]
 
 
-def _with_hot_totals(rows: DataFrame, keys: Sequence[str], flags: Sequence[str]) -> DataFrame:
-    """Give the rows of signatures that were spread their totals over all buckets."""
-    spread = rows.where("is_hot")
+def _with_hot_totals(
+    rows: DataFrame, keys: Sequence[str], flags: Sequence[str], condense: Condenser | None
+) -> DataFrame:
+    """Give the rows of signatures that were spread their totals over all buckets.
+
+    There are no more such signatures than buckets, however many documents have them. So every task
+    gets all the totals, and can condense a document's rows before Spark has to sort them.
+    """
+    names, spread = rows.columns, rows.where("is_hot")
     totals = spread.groupBy(*keys).agg(
         F.min("doc_id").alias("source_id"),
         F.max("doc_id").alias("latest"),
@@ -141,10 +159,29 @@ def _with_hot_totals(rows: DataFrame, keys: Sequence[str], flags: Sequence[str])
         *(F.max(flag).alias(flag) for flag in flags),
     )
     shared = totals.where(F.col("source_id") < F.col("latest")).drop("latest")
-    spread = lookup_join(spread.drop("source_id", "frequency", *flags), shared, keys)
+    shared = shared.toArrow().combine_chunks()
+
+    def complete(batches: Batches) -> Iterator[Columns]:
+        known = _packed(shared, keys)
+        for batch in batches:
+            places = pc.index_in(_packed(batch, keys), known)
+            parts = batch.filter(places.is_valid()), shared.take(places.drop_null())
+            found = {name: np.asarray(part[name]) for part in parts for name in part.column_names}
+            if condense:
+                found = condense(found)
+            yield [found[name] for name in names]
+
+    spread = spread.drop("source_id", "frequency", *flags)
+    spread = map_batches(spread, complete, rows.schema.toDDL())
     return rows.where(~F.col("is_hot")).unionByName(spread)
 
 
+def _packed(rows: pa.Table | pa.RecordBatch, keys: Sequence[str]) -> pa.Array:
+    """Each row's whole signature as one binary value."""
+    numbers = pa.py_buffer(np.stack([np.asarray(rows[key]) for key in keys], axis=1))
+    return pa.Array.from_buffers(pa.binary(8 * len(keys)), len(rows), [None, numbers])
+
+
 def _bounds_of_runs(columns: list[np.ndarray]) -> np.ndarray:
     """Where the runs of equal rows begin, and where the last one ends."""
     is_border = np.ones(len(columns[0]) + 1, bool)

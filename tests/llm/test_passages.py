@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import DataFrameWriter
 
 from tarn.llm.arrays import Ragged, runs_of_true, scramble
-from tarn.llm.passages import PassageRule, dedup, find_repeats, remove_repeats
+from tarn.llm.passages import PassageRule, dedup, find_repeats, remove_repeats, signatures
 from tarn.llm.passages.holders import Holders
 from tarn.llm.passages.windows import Source, compact_windows, suspect_ranges
 from tarn.llm.words import ngrams, split_words
@@ -242,6 +242,40 @@ def test_windows_that_no_other_text_has_are_not_stored(spark, monkeypatch):
     assert 0 < sum(n_stored) < 5 * len(texts)
 
 
+def test_a_large_group_of_copies_is_matched_in_runs_of_passages(spark, monkeypatch):
+    n_rows = []
+
+    def counted(*args, **kwargs):
+        shared = signatures.shared_signatures(*args, **kwargs)
+        if "low_half" in shared.columns:
+            n_rows.append(shared.count())
+        return shared
+
+    monkeypatch.setattr(dedup, "shared_signatures", counted)
+    texts = dict.fromkeys(range(600), " ".join(prose(1, 90)))
+    repeats = find_repeats(documents(spark, texts))
+    assert sorted(repeats.collect()) == [(n, 0, 0, 90) for n in range(1, 600)]
+    assert 0 < sum(n_rows) < 2 * len(texts)
+
+
+def test_runs_of_exact_repeats_are_whole_across_frequent_and_rare_passages(spark):
+    texts = near_copies(prose(1, 80), 300)[::-1] * 2 + [prose(1, 80)] * 1500
+    first_holders, copied = {}, {}
+    for doc_id, words in enumerate(texts):
+        for start in range(len(words) - 49):
+            source_id = first_holders.setdefault(tuple(words[start : start + 50]), doc_id)
+            if source_id < doc_id:
+                copied.setdefault((doc_id, source_id), np.zeros(len(words), bool))[start] = True
+    expected = [
+        (*ids, low, high + 49, [[low, high]])
+        for ids, starts in copied.items()
+        for low, high in runs_of_true(starts)
+    ]
+    docs = documents(spark, dict(enumerate(map(" ".join, texts))))
+    docs = docs.selectExpr("*", "array(array(0L, size(split(text, ' ')) - 49L)) AS starts")
+    assert sorted(dedup._exact_repeats(docs, PassageRule()).collect()) == sorted(expected)
+
+
 def test_an_empty_table_has_no_repeats(spark):
     docs = documents(spark, {})
     assert remove_repeats(docs, find_repeats(docs)).isEmpty()
