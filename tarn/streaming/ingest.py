@@ -70,7 +70,8 @@ def ingest_clicks(
         return rows.repartitionById(n_writers, writer_of(distribute_by, n_writers))
 
     def handle(batch: Batch) -> None:
-        _land(batch, clicks, rejects, strict, to_writers)
+        if strict or not _is_landed(batch, clicks, rejects):
+            _land(batch, clicks, rejects, strict, to_writers)
         if upkeep_batches and (batch.number + 1) % upkeep_batches == 0:
             tidy_up(clicks, target_file_bytes)
             tidy_up(rejects, target_file_bytes)
@@ -91,6 +92,14 @@ def rejects_table(name: str) -> str:
     return f"{name}_rejects"
 
 
+def _is_landed(batch: Batch, clicks: Table, rejects: Table) -> bool:
+    """Whether both tables hold a replayed batch, so that it need not be read again.
+
+    The click table alone cannot tell, because a run may have crashed between the two commits.
+    """
+    return not (batch.once(clicks) or batch.once(rejects))
+
+
 def _land(
     batch: Batch,
     clicks: Table,

@@ -98,6 +98,53 @@ def test_a_replayed_batch_is_recognised_after_its_version_has_expired(spark, war
     assert (table.read().count(), restarted.table("web.clicks_rejects").read().count()) == (2, 1)
 
 
+def crash_after_commit(warehouse, topic, name):
+    commit = Table.commit
+
+    def commit_and_crash(table, *change):
+        commit(table, *change)
+        if table.name == name:
+            raise RuntimeError("on purpose")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "commit", commit_and_crash)
+        with pytest.raises(StreamingQueryException, match="on purpose"):
+            catch_up(warehouse, topic)
+
+
+@pytest.mark.parametrize(("crash_after", "n_read"), [("web.clicks", 5), ("web.clicks_rejects", 0)])
+def test_a_replayed_batch_is_read_only_if_a_table_lacks_it(
+    spark, warehouse, topic, crash_after, n_read
+):
+    messages = [message(1, click(0))] * 2 + [message(2, {}), message(3, BROKEN)]
+    send(spark, topic, [*messages, (4, at(), None, None)])
+    crash_after_commit(warehouse, topic, crash_after)
+    restarted, finished = Warehouse(spark, warehouse.root), []
+    query = ingest_clicks(
+        restarted,
+        topic,
+        "web",
+        "clicks",
+        checkpoint_interval_ms=None,
+        after_batch=lambda table, batch: finished.append(batch.number),
+    )
+    query.awaitTermination()
+
+    assert [progress.numInputRows for progress in query.recentProgress] == [n_read]
+    assert finished == [0]
+    users = restarted.table("web.clicks").read().select("user_id")
+    assert_same_rows(users, [("ann",), ("ann",), (None,)])
+    rejects = restarted.table("web.clicks_rejects").read().select("msg_offset", "reason")
+    assert rows_of(rejects) == [(3, "not_json"), (4, "empty")]
+
+
+def test_strict_ingestion_also_stops_at_a_replayed_batch(spark, warehouse, topic):
+    send(spark, topic, [message(1, click(0)), message(2, BROKEN)])
+    crash_after_commit(warehouse, topic, "web.clicks_rejects")
+    with pytest.raises(StreamingQueryException, match="message 2 is invalid: not_json"):
+        catch_up(warehouse, topic, strict=True)
+
+
 def test_upkeep_leaves_only_the_current_files_also_on_a_rerun(spark, awkward_data, warehouse):
     for run in (warehouse, Warehouse(spark, warehouse.root)):
         jobs.stream_ingest_with_upkeep(spark, awkward_data, run)
