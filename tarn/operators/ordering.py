Link sorted rows in one shuffle in table_recovery_points

Symptom: Working out the commits' ancestry shuffled every step of the tree walk four times just to find the step before it.
Evidence: On 100,000 commits with_previous wrote 35 of the job's 62 shuffle MB. Its pass over block edges took the first and last row of every group, which was 186,756 of 200,000 rows.
Fix: Let blocks that are cut by count overlap by one row. One window then links all rows, and only one row per block takes the second pass. A large group is still cut into blocks of 2**17 rows.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 424 -> 371 s, shuffle 0.96 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.25 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 170 -> 134 MB; at 6 GB of input CPU 1068 -> 765 s, shuffle 7.95 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.50 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 252 MB; with hot keys, at 1 GB of input CPU 557 -> 544 s, shuffle 0.75 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.28 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 243 -> 118 MB.

@@ -4,14 +4,14 @@ A plain window sends a whole group to one task. Here each group is cut into cons
 the window runs inside the blocks, and a second pass over a row or two per block joins them up.
 ``block`` may give that cut as an expression that never falls along ``order``. By default the rows
 are sorted and cut by count, which balances any distribution at the cost of one more shuffle.
-Without keys Spark warns of a window with no partition. It is the second pass, of one row a block.
+Spark may warn of a window with no partition. It is the second pass, of one row a block.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tarn.workspace import checkpoint
@@ -22,6 +22,7 @@ Order = Sequence[Column | str]
 _BLOCK_BITS = 17
 _BLOCK = "_block"
 _BLOCK_NUMBER = f"{_BLOCK}._number"
+_PLACE = "_place"
 
 
 def running_totals(
@@ -67,6 +68,8 @@ def with_previous(
     block: Column | None = None,
 ) -> DataFrame:
     """Add ``previous``: a struct of ``columns`` from the row before, null on a group's first."""
+    if block is None:
+        return _link_counted_blocks(rows, keys, order, columns)
     values, previous = F.struct(*columns), F.col("previous")
     in_block = Window.partitionBy(_BLOCK).orderBy(*order)
     linked = _in_blocks(rows, keys, order, block).withColumns(
@@ -98,14 +101,42 @@ def top_k(
     return rows.withColumn(name, position).where(F.col(name) <= k)
 
 
+def _link_counted_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Order, columns: Sequence[str]
+) -> DataFrame:
+    """Let blocks overlap: a block's first row also ends the block before, and is linked there.
+
+    So the second pass has one row per block, however many small groups the block holds.
+    """
+    placed = _with_place(rows, keys, order)
+    blocked = placed.withColumn(_BLOCK, F.shiftright(_PLACE, _BLOCK_BITS))
+    opens_block = F.col(_PLACE) == F.shiftleft(_BLOCK, _BLOCK_BITS)
+    block_before = F.lag(_BLOCK, default=-1).over(Window.orderBy(_PLACE))
+    overlapping = blocked.union(blocked.where(opens_block).withColumn(_BLOCK, block_before))
+    in_block = Window.partitionBy(*keys, _BLOCK).orderBy(_PLACE)
+    linked = overlapping.withColumn("previous", _row_before(columns, in_block))
+    return linked.where(~opens_block).drop(_PLACE, _BLOCK)
+
+
+def _row_before(columns: Sequence[str], window: WindowSpec) -> Column:
+    """Lag each column alone. Spark would build a lagged struct first and shuffle it as well."""
+    values = [F.lag(name).over(window).alias(name) for name in columns]
+    return F.when(F.lag(F.lit(True)).over(window), F.struct(*values))
+
+
 def _in_blocks(
     rows: DataFrame, keys: Sequence[str], order: Order, block: Column | None
 ) -> DataFrame:
     """Add a struct of the keys and a block number. Structs with null fields still match."""
     if block is not None:
         return rows.withColumn(_BLOCK, F.struct(*keys, block.alias("_number")))
+    number = F.shiftright(_PLACE, _BLOCK_BITS).alias("_number")
+    placed = _with_place(rows, keys, order)
+    return placed.select(*rows.columns, F.struct(*keys, number).alias(_BLOCK))
+
+
+def _with_place(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Sort the rows and give them rising numbers. Each task counts from the start of a block."""
     ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    number = F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS)
     # Range boundaries are sampled, so the cut is fixed before anything reads it twice.
-    numbered = checkpoint(ordered.withColumn("_number", number))
-    return numbered.select(*rows.columns, F.struct(*keys, "_number").alias(_BLOCK))
+    return checkpoint(ordered.withColumn(_PLACE, F.monotonically_increasing_id()))

@@ -13,7 +13,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from tarn.operators import relational, statistics
+from tarn.operators import ordering, relational, statistics
 from tarn.operators.audits import audit_value_set, has_exactly
 from tarn.operators.chains import follow_links
 from tarn.operators.distributions import exact_median
@@ -63,6 +63,24 @@ def test_running_totals_and_previous_rows_cross_blocks(spark, as_if_large, skewe
     assert_same_rows(linked.select("place", "previous.place"), expected_links)
 
 
+@pytest.mark.parametrize("block_size", [None, 2])
+def test_previous_rows_among_nulls_and_repeats(spark, as_if_large, monkeypatch, block_size):
+    monkeypatch.setattr(ordering, "_BLOCK_BITS", 1)
+    values = [(None, None), (1, None), (2, 5), (2, 5), (2, 5), (3, None), (9, 1)]
+    rows = [(key, *value) for key in (None, "") for value in values] + [("alone", 4, 4)]
+    block = F.floor(F.col("place") / block_size) if block_size else None
+    arguments = ["key"], ["place"], ["place", "amount"], block
+    linked = with_previous(frame(spark, rows), *arguments)
+    expected = []
+    for group in groups(rows):
+        before = [(True, None, None), *[(False, *row[1:]) for row in group]]
+        expected += [(*row, *previous) for row, previous in zip(group, before)]
+    assert linked.columns == ["key", "place", "amount", "previous"]
+    flat = linked.select("key", "place", "amount", F.isnull("previous"), "previous.*")
+    assert_same_rows(flat.collect(), expected)
+    assert with_previous(frame(spark, []), *arguments).isEmpty()
+
+
 def test_top_k_per_group_and_overall(spark, skewed):
     rows = frame(spark, skewed)
     expected = [(*row, n) for group in groups(skewed) for n, row in enumerate(group[:2], start=1)]

@@ -6,6 +6,7 @@ import pytest
 
 from tarn import jobs
 from tarn.operators.joins import BROADCAST_LIMIT_SETTING, lookup_join
+from tarn.operators.ordering import with_previous
 from tarn.session import session_settings
 from tarn.sources.click_messages import decode_clicks, valid_clicks
 from tarn.sources.clicks import timed_clicks
@@ -75,3 +76,9 @@ def test_standard_scores_need_no_join_or_shuffle(spark, small_data, plan_of):
 
 def test_sessions_take_two_shuffles(spark, small_data, plan_of):
     assert plan_of(jobs.click_sessions(spark, small_data), "simple").count("Exchange") == 2
+
+
+def test_sorted_rows_are_linked_in_one_shuffle(spark, plan_of):
+    pairs = spark.range(100).selectExpr("id DIV 2 AS pair", "id")
+    plan = plan_of(with_previous(pairs, ["pair"], ["id"], ["id"]), "simple")
+    assert plan.count("Exchange hashpartitioning") == 1
