Find damaged files before other joins in table_recovery_points

Symptom: Every file entry was joined to the lineage and every deletion was shuffled, although only those of lost or cut files count. With lookups too large to broadcast, the join to the storage listing also ran twice.
Evidence: Of 304,461 entries, 76,929 deletions were shuffled, and one stage held three broadcast lookups in 117 MB a task.
Fix: Hold the added entries against the listing first and keep that result. Only those entries and the deletions of their paths go on to the lineage, and the listing carries a flag in place of its entry id.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 424 -> 371 s, shuffle 0.96 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.25 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 170 -> 134 MB; at 6 GB of input CPU 1068 -> 765 s, shuffle 7.95 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.50 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 252 MB; with hot keys, at 1 GB of input CPU 557 -> 544 s, shuffle 0.75 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.28 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 243 -> 118 MB.

@@ -55,7 +55,7 @@ def table_recovery_points(
     lineage = checkpoint(
         published_lineage(commits, moves).select("table_name", "snapshot_id", "age")
     )
-    damaged = checkpoint(_damaged(lookup_join(entries, lineage, ["snapshot_id"]), stored))
+    damaged = checkpoint(_damaged(entries, stored, lineage))
 
     in_heads = damaged.where(F.col("live_from") == 0).drop("age", "live_from")
     saved = (warehouse or Warehouse(spark)).save_table("ops.damaged_files", in_heads).read()
@@ -79,16 +79,14 @@ def _innermost_tables(files: DataFrame, commits: DataFrame) -> DataFrame:
     return matches.agg(F.max_by("table_name", "depth").alias("table_name"))
 
 
-def _damaged(entries: DataFrame, stored: DataFrame) -> DataFrame:
-    """The added files that are lost or cut, each live from ``live_from`` to ``age``."""
-    sizes = stored.selectExpr("file_path", "file_bytes AS stored_bytes", "entry_id")
-    added = lookup_join(filter_equal(entries, "status", ADDED), sizes, ["file_path"], "left")
-    damaged = added.where(F.isnull("entry_id") | (F.col("stored_bytes") != F.col("file_bytes")))
+def _damaged(entries: DataFrame, stored: DataFrame, lineage: DataFrame) -> DataFrame:
+    """The lineage's added files that are lost or cut, each live from ``live_from`` to ``age``."""
+    published = checkpoint(lookup_join(_suspects(entries, stored), lineage, ["snapshot_id"]))
     path = ["table_name", "file_path"]
-    deletions = filter_equal(entries, "status", DELETED).groupBy(path)
+    deletions = filter_equal(published, "status", DELETED).groupBy(path)
     deletions = deletions.agg((F.max("age") + 1).alias("live_from"))
     return (
-        lookup_join(damaged, deletions, path, "left")
+        lookup_join(filter_equal(published, "status", ADDED), deletions, path, "left")
         .fillna({"live_from": 0})
         .where(F.col("live_from") <= F.col("age"))
         .select(
@@ -97,6 +95,22 @@ def _damaged(entries: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def _suspects(entries: DataFrame, stored: DataFrame) -> DataFrame:
+    """The entries that add a lost or cut file, and those that delete the path of such a file."""
+    entries = entries.select("snapshot_id", "file_path", "status", "record_count", "file_bytes")
+    sizes = stored.selectExpr(
+        "file_path", "file_bytes AS stored_bytes", "entry_id IS NOT NULL AS is_listed"
+    )
+    added = lookup_join(filter_equal(entries, "status", ADDED), sizes, ["file_path"], "left")
+    is_damaged = ~is_true(F.col("is_listed")) | (F.col("stored_bytes") != F.col("file_bytes"))
+    damaged = checkpoint(added.where(is_damaged).drop("is_listed"))
+    paths = damaged.select("file_path").distinct()
+    deleted = filter_equal(entries, "status", DELETED).drop("record_count", "file_bytes")
+    deleted = lookup_join(deleted, paths, ["file_path"], "left_semi")
+    # A shuffled lookup join samples its facts first, which would run the joins above again.
+    return checkpoint(damaged.unionByName(deleted, allowMissingColumns=True))
+
+
 def _first_intact_age(heads: DataFrame, damaged: DataFrame) -> DataFrame:
     """Sweep from each head backwards, counting the damaged files that are live."""
     ends = F.stack(F.lit(2), "live_from", F.lit(1), F.col("age") + 1, F.lit(-1))
