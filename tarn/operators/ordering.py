Share one shuffle of day blocks in click_event_transitions

Symptom: Finding each click's predecessor shuffled about nine times the size of the click table.
Evidence: On 1,500,000 clicks the two passes of with_previous each shuffled every distinct click (36 and 50 MB), with the user, time and event repeated in structs.
Fix: Partition once by the plain keys and the block, and lag plain columns, so that both passes read the same narrow shuffle. Repeats are still removed first, which keeps a busy user's day bounded. Nothing is broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 386 -> 336 s, shuffle 1.27 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 302 -> 202 MB; at 6 GB of input CPU 1429 -> 962 s, shuffle 8.09 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 365 -> 294 s, shuffle 1.21 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 269 -> 202 MB.

@@ -70,22 +70,7 @@ def with_previous(
     """Add ``previous``: a struct of ``columns`` from the row before, null on a group's first."""
     if block is None:
         return _link_counted_blocks(rows, keys, order, columns)
-    values, previous = F.struct(*columns), F.col("previous")
-    in_block = Window.partitionBy(_BLOCK).orderBy(*order)
-    linked = _in_blocks(rows, keys, order, block).withColumns(
-        {
-            "previous": F.lag(values).over(in_block),
-            "_is_last": F.lead(F.lit(False), default=True).over(in_block),
-        }
-    )
-    across_blocks = Window.partitionBy(*keys).orderBy(_BLOCK_NUMBER, "_is_last")
-    block_starts = (
-        linked.where(previous.isNull() | F.col("_is_last"))
-        .withColumn("_carried", F.lag(values).over(across_blocks))
-        .where(previous.isNull())
-        .select(*rows.columns, F.col("_carried").alias("previous"))
-    )
-    return linked.where(previous.isNotNull()).select(*rows.columns, previous).union(block_starts)
+    return _link_given_blocks(rows, keys, order, columns, block)
 
 
 def top_k(
@@ -118,6 +103,30 @@ def _link_counted_blocks(
     return linked.where(~opens_block).drop(_PLACE, _BLOCK)
 
 
+def _link_given_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Order, columns: Sequence[str], block: Column
+) -> DataFrame:
+    """Link the rows inside each block, and then each block's first row to the last one before."""
+    # Both passes read this one shuffle, which carries only the rows' own columns.
+    blocked = rows.repartition(*keys, block).withColumn(_BLOCK, block)
+    in_block = Window.partitionBy(*keys, _BLOCK).orderBy(*order)
+    marked = blocked.withColumns(
+        {
+            "_is_first": F.lag(F.lit(False), default=True).over(in_block),
+            "_is_last": F.lead(F.lit(False), default=True).over(in_block),
+        }
+    )
+    across_blocks = Window.partitionBy(*keys).orderBy(_BLOCK, F.desc("_is_first"))
+    block_starts = (
+        marked.where(F.col("_is_first") | F.col("_is_last"))
+        .withColumn("previous", _row_before(columns, across_blocks))
+        .where("_is_first")
+        .select(*rows.columns, "previous")
+    )
+    linked = blocked.select(*rows.columns, _row_before(columns, in_block).alias("previous"))
+    return linked.where(F.col("previous").isNotNull()).union(block_starts)
+
+
 def _row_before(columns: Sequence[str], window: WindowSpec) -> Column:
     """Lag each column alone. Spark would build a lagged struct first and shuffle it as well."""
     values = [F.lag(name).over(window).alias(name) for name in columns]

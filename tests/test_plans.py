@@ -82,3 +82,12 @@ def test_sorted_rows_are_linked_in_one_shuffle(spark, plan_of):
     pairs = spark.range(100).selectExpr("id DIV 2 AS pair", "id")
     plan = plan_of(with_previous(pairs, ["pair"], ["id"], ["id"]), "simple")
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_transitions_shuffle_the_clicks_by_day_only_once(spark, awkward_data, plan_of):
+    transitions = jobs.click_event_transitions(spark, awkward_data)
+    transitions.collect()
+    plan = plan_of(transitions, "simple").partition("== Initial Plan ==")[0]
+    # One each for the repeats, the days and the edges of the days.
+    assert len(re.findall(r"- Exchange hashpartitioning\((?:user_id|_block)", plan)) == 3
+    assert plan.count("FileScan") == 1 and "Broadcast" not in plan

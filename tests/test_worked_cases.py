@@ -20,6 +20,16 @@ def test_a_pause_of_exactly_the_gap_does_not_end_a_session(spark, data_of):
     assert_same_rows(sessions, [(at(), at(seconds=1800)), (at(seconds=3601), at(seconds=3601))])
 
 
+def test_transitions_cross_midnight_and_pass_over_repeats_and_nulls(spark, data_of):
+    midnight = 86400
+    clicks = [click(midnight - 1800, "a"), click(midnight, "b"), click(midnight, "")] * 2
+    clicks += [click(midnight + 1801, "a"), click(3 * midnight, "a"), click(midnight, "a", "bob")]
+    clicks += [click(midnight - 1, None), click(midnight - 1, "c", timestamp=None)]
+    clicks += [click(second, "a", None) for second in (1, 2)]
+    transitions = jobs.click_event_transitions(spark, data_of(click_history=clicks))
+    assert_same_rows(transitions, [("a", "", 1, 1.0, 1800.0), ("", "b", 1, 1.0, 0.0)])
+
+
 def test_a_delivery_with_exactly_five_percent_of_faults_is_published(spark, data_of):
     def delivery(days, n_trips):
         times = dict.fromkeys(["tpep_pickup_datetime", "tpep_dropoff_datetime"], at(days=days))
