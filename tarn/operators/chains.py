Keep refusing a repeated commit in table_recovery_points

Symptom: Since sorted rows are linked in one shuffle, a log with a repeated snapshot_id gave wrong rows where it used to raise an error.
Evidence: A repeated id makes a step of the tree walk link to itself. follow_links saw that cycle only if this copy of the step came first in its batch, which the earlier row order happened to ensure.
Fix: Refuse a link from a node to itself wherever it stands in the batch.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 424 -> 371 s, shuffle 0.96 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.25 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 170 -> 134 MB; at 6 GB of input CPU 1068 -> 765 s, shuffle 7.95 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.50 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 252 MB; with hot keys, at 1 GB of input CPU 557 -> 544 s, shuffle 0.75 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.28 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 243 -> 118 MB.

@@ -90,7 +90,8 @@ def _skip_inner_links(links: DataFrame) -> tuple[DataFrame, bool]:
                 for total in totals:
                     total[moving] += total[via]
                 last[moving], onward[moving] = last[via], onward[via]
-            if (onward >= 0).any():
+            # If a node is repeated, its link to itself may have been led on by the other copy.
+            if (onward >= 0).any() or pc.any(pc.equal(nodes, targets)).as_py():
                 raise ValueError("the links form a cycle")
             shortened = pa.record_batch([nodes, targets.take(last), *totals], schema=batch.schema)
             yield shortened.append_column("is_first", pa.array(np.arange(batch.num_rows) == 0))

@@ -1,6 +1,7 @@
 """Recovery points hold on an untidy log, and whole files take no part in finding them."""
 
 import pytest
+from pyspark.errors import PythonException
 
 from tarn import jobs
 from tarn.operators.joins import Lookup
@@ -61,3 +62,15 @@ def test_damage_among_nulls_and_repeats(spark, data_of, warehouse, request, is_l
         ("t", "lost", 2, 7, 100, None),
         ("t", "unnumbered", 3, 7, 100, 100),
     ]
+
+
+@pytest.mark.parametrize("repeated", [1, 2, 3])
+def test_a_repeated_commit_is_refused(spark, data_of, repeated):
+    folder = data_of(
+        table_commits=chain("t", (1, 2, 3, repeated)),
+        commit_files=[],
+        ref_moves=[(1, "t", "main", 3, at())],
+        storage_files=[],
+    )
+    with pytest.raises(PythonException, match="cycle"):
+        jobs.table_recovery_points(spark, folder)
